@@ -55,21 +55,16 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Hours from start to end, with their fraction."""
+    return micros_between(start, end) / micros(HOUR)
+
+
 def utc_date(time: Column | str) -> Column:
     """The calendar date of the time in UTC."""
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
-def hourly_trend(value: Column, time: Column | str, negligible: float) -> Column:
-    """Aggregate: the least-squares change of a value per hour; 0 if smaller than ``negligible``.
-
-    The fit runs on whole microseconds, which doubles hold exactly; fractional hours since 1970
-    would be rounded before the fit had seen them.
-    """
-    slope = F.regr_slope(value, F.unix_micros(time)) * micros(HOUR)
-    return F.when(F.abs(slope) < negligible, 0.0).otherwise(slope)
-
-
 def parse_instant(text: Column) -> Column:
     """The instant written in progress-report form; null for other forms and impossible dates."""
     return F.when(text.rlike(INSTANT_PATTERN), text.try_cast("timestamp_ltz"))

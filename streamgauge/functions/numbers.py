@@ -36,6 +36,9 @@ def array_total(values: Column) -> Column:
 
 
 def trend(y: Column, x: Column, negligible: float) -> Column:
-    """Aggregate: the least-squares slope of y against x; 0 if smaller than ``negligible``."""
+    """Aggregate: the least-squares slope of y against x; 0 if smaller than ``negligible``.
+
+    Measure x from a nearby origin: a large common offset costs the fit its last digits.
+    """
     slope = F.regr_slope(y, x)
     return F.when(F.abs(slope) < negligible, 0.0).otherwise(slope)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from streamgauge.functions.clock import MINUTE, micros_between
 from streamgauge.functions.numbers import array_total
 from streamgauge.functions.progress import batch_end, state_rows
-from streamgauge.jobs.health.state import is_growing, with_previous_size
+from streamgauge.jobs.health.state import is_growing
 from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ordered import Ordering, Previous, RunningSum
 from streamgauge.sources.stored import SnapshotTable
 from streamgauge.sources.tables import read_table
-from streamgauge.sources.telemetry import distinct_reports
+from streamgauge.sources.telemetry import BATCH_ORDER, distinct_reports
 from streamgauge.sources.workspace import job_folder, materialize
 
 FLAGS = ("state_growing", "mostly_idle", "overrunning", "dropping", "spilling")
@@ -35,7 +35,7 @@ def score_runs(runs: DataFrame, progress: DataFrame, tasks: DataFrame) -> DataFr
     batches = F.count("*")
     overruns = F.count_if(F.col("batch_duration_ms") > F.col("trigger_ms"))
     reported = (
-        with_previous_size(timed)
+        BATCH_ORDER.scan(timed, previous_rows=Previous(F.col("state_rows")))
         .groupBy("run_id")
         .agg(
             batches.alias("batches"),

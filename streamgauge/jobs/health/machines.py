@@ -7,10 +7,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import HOUR, MINUTE, floor_to, hourly_trend, shifted
+from streamgauge.functions.clock import HOUR, MINUTE, floor_to, hours_between, shifted
+from streamgauge.functions.numbers import trend
 from streamgauge.functions.progress import batch_end, state_rows
 from streamgauge.operators.lookup import lookup
-from streamgauge.operators.ordered import GroupTotal, Ordering, Previous, RunningMax, RunningSum
+from streamgauge.operators.ordered import (
+    First,
+    GroupTotal,
+    Ordering,
+    Previous,
+    RunningMax,
+    RunningSum,
+)
 from streamgauge.sources.tables import read_table, union_all
 from streamgauge.sources.telemetry import distinct_reports, usable_readings
 
@@ -32,7 +40,13 @@ def find_rising_levels(metrics: DataFrame) -> DataFrame:
     which noise and the saw-tooth of garbage collection do not achieve.
     """
     readings = usable_readings(metrics.where(~F.col("is_counter")))
-    numbered = _SAMPLE_ORDER.scan(readings, number=RunningSum(F.lit(1)), samples=GroupTotal(F.lit(1)))
+    numbered = _SAMPLE_ORDER.scan(
+        readings,
+        number=RunningSum(F.lit(1)),
+        samples=GroupTotal(F.lit(1)),
+        origin=First(F.col("sampled_at")),
+    )
+    hours = hours_between("origin", "sampled_at")
     reading, number, samples = F.col("reading"), F.col("number"), F.col("samples")
     early = F.when(number * 3 <= samples, reading)
     recent = F.when((samples - number + 1) * 3 <= samples, reading)
@@ -43,7 +57,7 @@ def find_rising_levels(metrics: DataFrame) -> DataFrame:
             F.count("*").alias("samples"),
             F.min_by(reading, number).alias("first_reading"),
             F.max_by(reading, number).alias("last_reading"),
-            hourly_trend(reading, "sampled_at", negligible=1e-6).alias("slope_per_hour"),
+            trend(reading, hours, negligible=1e-6).alias("slope_per_hour"),
             (F.min(recent) > F.max(early)).alias("growing"),
         )
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import hourly_trend
+from streamgauge.functions.clock import hours_between
 from streamgauge.functions.numbers import sum_or_zero, trend
 from streamgauge.functions.progress import state_rows, state_total
 from streamgauge.operators.lookup import lookup
-from streamgauge.operators.ordered import Previous
+from streamgauge.operators.ordered import First, Previous
 from streamgauge.sources.tables import read_table
 from streamgauge.sources.telemetry import BATCH_ORDER, cluster_sizes, distinct_reports
 
@@ -42,18 +42,13 @@ def state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_operators(read_table(spark, data_dir, "stream_progress"))
 
 
-def with_previous_size(reports: DataFrame) -> DataFrame:
-    """Add to reports with ``state_rows`` the run's last known size before them, for the tallies."""
-    return BATCH_ORDER.scan(reports, previous_rows=Previous(F.col("state_rows")))
-
-
 def rises() -> Column:
-    """Aggregate: the batches after which there was more state than before."""
+    """Aggregate: the batches after which ``state_rows`` was above ``previous_rows``."""
     return F.count_if(F.col("state_rows") > F.col("previous_rows"))
 
 
 def falls() -> Column:
-    """Aggregate: the batches after which there was less state than before."""
+    """Aggregate: the batches after which ``state_rows`` was below ``previous_rows``."""
     return F.count_if(F.col("state_rows") < F.col("previous_rows"))
 
 
@@ -65,14 +60,15 @@ def is_growing() -> Column:
 def measure_state_growth(progress: DataFrame) -> DataFrame:
     """Per stateful run, the trend of its state in keys per batch, and how often it rose or fell."""
     sizes = distinct_reports(progress, state_rows=state_rows()).dropna(subset="state_rows")
+    size, batch = F.col("state_rows"), F.col("batch_id")
     return (
-        with_previous_size(sizes)
+        BATCH_ORDER.scan(sizes, previous_rows=Previous(size), origin=First(batch))
         .groupBy("run_id")
         .agg(
             F.count("*").alias("batches"),
-            F.min_by("state_rows", "batch_id").alias("first_rows"),
-            F.max_by("state_rows", "batch_id").alias("last_rows"),
-            trend(F.col("state_rows"), F.col("batch_id"), negligible=1e-6).alias("slope"),
+            F.min_by(size, batch).alias("first_rows"),
+            F.max_by(size, batch).alias("last_rows"),
+            trend(size, batch - F.col("origin"), negligible=1e-6).alias("slope"),
             rises().alias("rises"),
             falls().alias("falls"),
             F.try_divide(rises(), F.count("*") - 1).alias("rising_share"),
@@ -115,13 +111,15 @@ def complete_output_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_exhaustion(progress: DataFrame, runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per run, a straight line through its state's bytes, extended to its cluster's memory."""
     sizes = distinct_reports(progress, "ts", size=state_total("memory_used_bytes"))
+    origin = progress.agg(F.timestamp_seconds(F.floor(F.avg(F.unix_seconds("ts"))))).scalar()
     fits = (
         sizes.dropna(subset="size")
+        .withColumn("hours", hours_between(origin, "ts"))
         .groupBy("run_id")
         .agg(
             F.count_distinct("ts").alias("instants"),
             F.max_by("size", "batch_id").alias("last_bytes"),
-            hourly_trend(F.col("size"), "ts", negligible=1.0).alias("bytes_per_hour"),
+            trend(F.col("size"), F.col("hours"), negligible=1.0).alias("bytes_per_hour"),
         )
         .where(F.col("instants") >= INSTANTS_FOR_FORECAST)
         .join(runs.select("run_id", "cluster_id"), "run_id", "left")

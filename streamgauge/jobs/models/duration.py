@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.progress import state_rows
-from streamgauge.jobs.models.features import feature_vector, log_size, run_setup
+from streamgauge.jobs.models.features import feature_vector, linear_score, log_size, run_setup
 from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ordered import GroupTotal, RunningSum
 from streamgauge.sources.tables import read_table
@@ -42,21 +42,19 @@ def predict_durations(examples: DataFrame) -> DataFrame:
     fleet. What remains is mostly the cost of each run's own logic, so a run's mean residual is
     added back, damped for runs with few examples.
     """
-    examples = materialize(examples).withColumns({"features": _features(), "label": F.log("actual_ms")})
+    examples, features, label = materialize(examples), _features(), F.log("actual_ms")
     training, held_out = examples.where(~F.col("held_out")), examples.where("held_out")
     if training.isEmpty():
         return held_out.select("run_id", "batch_id", "actual_ms", F.lit(1.0).alias("predicted_ms"))
 
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(training)
-    residual = F.col("label") - F.col("prediction")
-    offsets = (
-        model.transform(training)
-        .groupBy("run_id")
-        .agg((F.sum(residual) / (F.count("*") + 1)).alias("offset"))
+    labelled = training.select(feature_vector(features).alias("features"), label.alias("label"))
+    fitted = linear_score(LinearRegression(solver="normal", regParam=RIDGE).fit(labelled), features)
+    offsets = training.groupBy("run_id").agg(
+        (F.sum(label - fitted) / (F.count("*") + 1)).alias("offset")
     )
-    log_ms = F.col("prediction") + F.coalesce("offset", F.lit(0.0))
+    log_ms = fitted + F.coalesce("offset", F.lit(0.0))
     predicted = F.exp(F.least(F.greatest(log_ms, F.lit(0.0)), F.lit(LONGEST_LOG_MS)))
-    return lookup(model.transform(held_out), offsets, "run_id", spread_by=["batch_id"]).select(
+    return lookup(held_out, offsets, "run_id", spread_by=["batch_id"]).select(
         "run_id", "batch_id", "actual_ms", predicted.alias("predicted_ms")
     )
 
@@ -67,16 +65,14 @@ def batch_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_durations(batch_examples(*(read_table(spark, data_dir, name) for name in tables)))
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     """Squares and products let a straight line in logs bend where fixed costs give way to volume."""
     rows, state, cores = log_size("num_input_rows"), log_size("state_rows"), log_size("cores")
     stateful = F.col("state_rows") > 0
     partitions = F.when(stateful, log_size("shuffle_partitions"))
     complete = F.col("complete_mode")
-    return feature_vector(
-        [
-            *(rows, rows * rows, state, state * state, rows * state),
-            *(cores, cores * rows, F.isnull("cores"), partitions, partitions * rows),
-            *(stateful, stateful & F.col("disk_backed"), complete, F.when(complete, state)),
-        ]
-    )
+    return [
+        *(rows, rows * rows, state, state * state, rows * state),
+        *(cores, cores * rows, F.isnull("cores"), partitions, partitions * rows),
+        *(stateful, stateful & F.col("disk_backed"), complete, F.when(complete, state)),
+    ]

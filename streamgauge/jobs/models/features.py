@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,15 @@ def log_size(value: Column | str) -> Column:
 
 def feature_vector(features: Iterable[Column]) -> Column:
     """Numbers and flags as the vector that the learners take; whatever is unknown counts as 0."""
-    return array_to_vector(F.array(*(F.coalesce(each.cast("double"), F.lit(0.0)) for each in features)))
+    return array_to_vector(F.array(*map(_number, features)))
+
+
+def linear_score(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Iterable[Column]
+) -> Column:
+    """A fitted model's weighted sum as a plain expression, so that tasks need no model object."""
+    weighted = zip(model.coefficients.toArray().tolist(), features, strict=True)
+    return sum((weight * _number(feature) for weight, feature in weighted), F.lit(model.intercept))
 
 
 def run_setup(runs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -35,3 +45,7 @@ def run_setup(runs: DataFrame, nodes: DataFrame) -> DataFrame:
         (F.col("state_store") == "rocksdb").alias("disk_backed"),
     )
     return lookup(settings, cluster_sizes(nodes), "cluster_id", spread_by=["run_id"])
+
+
+def _number(feature: Column) -> Column:
+    return F.coalesce(feature.cast("double"), F.lit(0.0))

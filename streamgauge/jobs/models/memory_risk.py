@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.progress import state_rows, state_total
-from streamgauge.jobs.models.features import feature_vector, log_size, run_setup
+from streamgauge.jobs.models.features import feature_vector, linear_score, log_size, run_setup
 from streamgauge.operators.ranks import top_rows
 from streamgauge.sources.tables import read_table
 from streamgauge.sources.telemetry import distinct_reports
@@ -54,17 +53,18 @@ def score_risk(examples: DataFrame) -> DataFrame:
 
     Until both kinds of ending have been seen, all runs get the same smoothed base rate.
     """
-    examples = materialize(examples).withColumns(
-        {"features": _features(), "label": F.col("ran_out").cast("double")}
-    )
+    examples, features = materialize(examples), _features()
     training, held_out = examples.where(~F.col("held_out")), examples.where("held_out")
     ended, failures = training.agg(F.count("*"), F.count_if("ran_out")).first()
     if 0 < failures < ended:
-        scored = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(training).transform(held_out)
-        risk = vector_to_array(F.col("probability"))[1]
+        labelled = training.select(
+            feature_vector(features).alias("features"), F.col("ran_out").cast("int").alias("label")
+        )
+        model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(labelled)
+        risk = 1 / (1 + F.exp(-linear_score(model, features)))
     else:
-        scored, risk = held_out, F.lit((failures + 1) / (ended + 2))
-    return scored.select("run_id", "ran_out", risk.alias("risk"))
+        risk = F.lit((failures + 1) / (ended + 2))
+    return held_out.select("run_id", "ran_out", risk.alias("risk"))
 
 
 def memory_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +73,14 @@ def memory_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_risk(run_examples(*(read_table(spark, data_dir, name) for name in tables)))
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     stateful = F.isnotnull("keys")
     never_released = stateful & (F.col("complete_mode") | ~F.col("watermarked"))
     memory = F.log(F.nullif(F.col("memory_bytes"), F.lit(0)) / 2**30)
     growth = log_size("bytes_per_batch")
-    return feature_vector(
-        [
-            *map(F.col, ("complete_mode", "update_mode", "watermarked", "disk_backed")),
-            *map(log_size, ("trigger_ms", "shuffle_partitions", "input_rows", "bytes", "removed")),
-            *(stateful, never_released, growth, F.when(never_released, growth)),
-            *(memory, memory.isNull()),
-        ]
-    )
+    return [
+        *map(F.col, ("complete_mode", "update_mode", "watermarked", "disk_backed")),
+        *map(log_size, ("trigger_ms", "shuffle_partitions", "input_rows", "bytes", "removed")),
+        *(stateful, never_released, growth, F.when(never_released, growth)),
+        *(memory, memory.isNull()),
+    ]

@@ -119,6 +119,25 @@ class Previous:
         return F.coalesce(local, inherited)
 
 
+@dataclass(frozen=True, eq=False)
+class First:
+    """A never-null value as it is in the group's first row."""
+
+    value: Column
+
+    def local(self, chunk: WindowSpec) -> Column:
+        return F.first(self.value).over(_so_far(chunk))
+
+    def summary(self, local: Column, position: Column) -> Column:
+        return F.min_by(self.value, position)
+
+    def inherited(self, summary: Column, chunks: WindowSpec) -> Column:
+        return F.first(summary).over(_before(chunks))
+
+    def combined(self, local: Column, inherited: Column) -> Column:
+        return F.coalesce(inherited, local)
+
+
 @dataclass(frozen=True, eq=False)
 class RunningMax:
     """The greatest value up to the row, rows tied with it included.
