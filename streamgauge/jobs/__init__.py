@@ -2,5 +2,26 @@
 
 A job is a function of ``(spark, data_dir)`` that returns a DataFrame; those that store something
 also take an ``output_dir``. Beside most jobs stands the same logic as a function of DataFrames,
-for tables that are kept elsewhere than in a data folder.
+for rows that come from elsewhere.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+from streamgauge.jobs import events, health, models, streams, tables, telemetry
+
+Job = Callable[..., DataFrame]
+
+AREAS = (tables, streams, events, telemetry, health, models)
+
+
+def jobs_of(*areas: ModuleType) -> dict[str, Job]:
+    """The jobs of some areas, by name."""
+    return {name: getattr(area, name) for area in areas for name in area.__all__}
+
+
+JOBS = jobs_of(*AREAS)

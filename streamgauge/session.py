@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -21,8 +20,6 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_overriding = threading.RLock()
-
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's preferred settings. The jobs run on any other session too."""
@@ -34,22 +31,18 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def conf_overrides(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the old ones back, also after a failure.
-
-    Settings belong to the whole session, so blocks in different threads take turns.
-    """
-    with _overriding:
-        before = {key: spark.conf.get(key, None) for key in overrides}
-        try:
-            for key, value in overrides.items():
+    """Apply SQL settings inside the block and put the old ones back, also after a failure."""
+    before = {key: spark.conf.get(key, None) for key in overrides}
+    try:
+        for key, value in overrides.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 @contextmanager

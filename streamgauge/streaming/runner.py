@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,9 @@ LOCAL_CHECKPOINTS = {
     )
 }
 
+# A starting query copies its settings from the whole session, so threads take turns at starting.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -81,7 +85,7 @@ class Stream:
         properties = {"spark.scheduler.pool": pool} if pool else {}
         if self.replay is not None:
             self.replay.release(0)
-        with conf_overrides(spark, conf), job_properties(spark, properties):
+        with _starting, conf_overrides(spark, conf), job_properties(spark, properties):
             return writer.start()
 
     @contextmanager

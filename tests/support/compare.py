@@ -7,7 +7,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+from streamgauge.jobs import Job
+from streamgauge.jobs.crosscheck import equivalent_sql, exact_part_sql
 from streamgauge.sources.schemas import SCHEMAS
 
 
@@ -23,6 +26,15 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def assert_matches_sql(job: Job, spark: SparkSession, data_dir: str | Path, **options) -> pa.Table:
+    """Run a job, check all that its SQL states about the result, and return the result."""
+    found = job(spark, str(data_dir), **options).toArrow()
+    whole = equivalent_sql(job)
+    expected = run_sql(data_dir, whole or exact_part_sql(job))
+    assert_same_rows(found if whole else found.select(expected.column_names), expected)
+    return found
+
+
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; floats may differ by rounding."""
     assert _columns(found) == _columns(expected)
