@@ -34,11 +34,6 @@ def slot_number(time: Column | str, span: timedelta) -> Column:
     return floor_div(F.unix_micros(time), micros(span))
 
 
-def slot_start(number: Column, span: timedelta) -> Column:
-    """The first instant of a slot; the inverse of :func:`slot_number`."""
-    return F.timestamp_micros(number.cast("bigint") * micros(span))
-
-
 def floor_to(time: Column | str, span: timedelta) -> Column:
     """The time cut down to a whole multiple of ``span``, such as its UTC minute or hour."""
     instant = F.unix_micros(time)

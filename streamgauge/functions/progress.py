@@ -53,6 +53,6 @@ def longest_phase() -> Column:
 
 
 def event_time_entry(key: str) -> Column:
-    """An event-time statistic as an instant. Spark writes 1970 for "none yet", which is null here."""
+    """An event-time statistic as an instant. Spark's 1970 for "none yet" becomes null."""
     instant = parse_instant(F.col("event_time")[key])
     return F.when(F.unix_micros(instant) > 0, instant)

@@ -22,11 +22,11 @@ SKETCH_MARGIN = 0.0025
 
 def rank_ids(events: DataFrame, places: int = 3) -> DataFrame:
     """The ids with the most events in each minute, and their share of that minute's events."""
-    counts = in_windows(events.dropna(subset="id")).groupBy("start", "id").count()
+    counts = in_windows(events.where(F.isnotnull("id"))).groupBy("start", "id").count()
     totals = counts.groupBy("start").agg(F.sum("count").alias("window_rows"))
     leaders = top_rows(counts, ["start"], [F.desc("count"), "id"], places)
-    share = F.col("count") / F.col("window_rows")
-    return leaders.join(totals, "start").select("start", "place", "id", "count", share.alias("share"))
+    share = (F.col("count") / F.col("window_rows")).alias("share")
+    return leaders.join(totals, "start").select("start", "place", "id", "count", share)
 
 
 def top_ids_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def top_ids_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_hot_ids(events: DataFrame, one_in: int = 200) -> DataFrame:
-    """The ids that hold at least one in ``one_in`` of their table's rows, with their peak minute."""
+    """The ids with at least one in ``one_in`` of their table's rows, and their peak minute."""
     start, rows = F.col("start"), F.col("count")
     busiest_first = F.struct((-rows).alias("negated_rows"), start)
     ids = (
@@ -79,7 +79,7 @@ def estimate_heavy_ids(events: DataFrame, share: float = 0.01) -> DataFrame:
         "approx_top_k", F.col("id"), F.lit(int(1 / threshold) * 2), F.lit(TRACKED_IDS)
     )
     return (
-        events.dropna(subset="id")
+        events.where(F.isnotnull("id"))
         .groupBy(floor_to("arrived_at", HOUR).alias("arrival_hour"))
         .agg(leaders.alias("leaders"), F.count("*").alias("hour_rows"))
         .select("arrival_hour", F.inline("leaders").alias("id", "approx_rows"), "hour_rows")

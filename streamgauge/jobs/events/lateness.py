@@ -54,7 +54,7 @@ def estimate_delay_quantiles(events: DataFrame) -> DataFrame:
     """The approximate median, 90th and 99th percentile of the delay per table and arrival hour."""
     quantiles = F.percentile_approx(delay_us(), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        events.dropna(subset="event_time")
+        events.where(F.isnotnull("event_time"))
         .groupBy("table_name", floor_to("arrived_at", HOUR).alias("arrival_hour"))
         .agg(
             F.count("*").alias("row_count"),

@@ -40,9 +40,10 @@ def weigh_delays(events: DataFrame, delays: Sequence[int] = DELAY_MINUTES) -> Da
         .groupBy("start", "arrival_us")
         .agg(F.count("*").alias("groups"))
     )
+    outline = materialize(union_all([inserts, groups]))
     timeline = _BY_ARRIVAL.scan(
-        union_all([inserts, groups]), front=RunningMax(F.col("newest"), strictly_before=True)
-    ).withColumn("last_front", events.agg(F.max("event_time")).scalar())
+        outline, front=RunningMax(F.col("newest"), strictly_before=True)
+    ).withColumn("last_front", outline.agg(F.max("newest")).scalar())
 
     def outcome(minutes: int) -> Column:
         closes_at = shifted(window_end("start"), minutes * MINUTE)
@@ -56,11 +57,12 @@ def weigh_delays(events: DataFrame, delays: Sequence[int] = DELAY_MINUTES) -> Da
             sum_or_zero(F.when(still_open, F.col("groups"))).alias("open_groups"),
         )
 
-    return timeline.agg(F.array(*map(outcome, delays)).alias("outcomes")).select(F.inline("outcomes"))
+    outcomes = F.array(*map(outcome, delays)).alias("outcomes")
+    return timeline.agg(outcomes).select(F.inline("outcomes"))
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh, for delays from a minute to over a day, errors put at risk against groups kept open."""
+    """Weigh, for delays from a minute to over a day, errors at risk against groups kept open."""
     return weigh_delays(read_tables(spark, data_dir, ERROR_TABLES))
 
 
@@ -125,7 +127,7 @@ def state_size_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weigh_intervals(events: DataFrame, intervals: Sequence[int] = INTERVAL_SECONDS) -> DataFrame:
-    """For each table and trigger interval in seconds: idle triggers, largest batch and mean wait."""
+    """Per table and trigger interval in seconds: idle triggers, largest batch and mean wait."""
     to_next_second = micros(SECOND) - F.pmod(F.unix_micros("arrived_at"), F.lit(micros(SECOND)))
     seconds = events.groupBy("table_name", slot_number("arrived_at", SECOND).alias("second")).agg(
         F.count("*").alias("rows"), (F.sum(to_next_second) / micros(SECOND)).alias("wait_s")

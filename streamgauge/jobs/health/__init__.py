@@ -7,6 +7,7 @@ from streamgauge.jobs.health.durations import (
     slowest_batches,
 )
 from streamgauge.jobs.health.fleet import health_scorecard, restart_report, settings_comparison
+from streamgauge.jobs.health.hardware import instance_type_report
 from streamgauge.jobs.health.lineage import downstream_of_failures
 from streamgauge.jobs.health.machines import (
     batch_driver_memory,
@@ -47,6 +48,7 @@ __all__ = [
     "driver_or_worker_bound",
     "health_scorecard",
     "idle_trigger_report",
+    "instance_type_report",
     "node_load_heatmap",
     "rate_report",
     "resource_growth",

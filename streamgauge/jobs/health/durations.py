@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamgauge.functions.progress import longest_phase, phases
-from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ranks import top_rows, with_median
 from streamgauge.sources.tables import read_table
-from streamgauge.sources.telemetry import distinct_reports
+from streamgauge.sources.telemetry import distinct_reports, with_run
 
 # A quantile sketch of this accuracy misses a position by at most one in 1,000 batches.
 QUANTILE_ACCURACY = 1_000
@@ -21,7 +20,11 @@ def break_down_phases(progress: DataFrame) -> DataFrame:
         distinct_reports(progress, phases=phases())
         .select("run_id", F.inline("phases").alias("phase", "ms"))
         .groupBy("run_id", "phase")
-        .agg(F.count("*").alias("batches"), F.sum("ms").alias("total_ms"), F.max("ms").alias("max_ms"))
+        .agg(
+            F.count("*").alias("batches"),
+            F.sum("ms").alias("total_ms"),
+            F.max("ms").alias("max_ms"),
+        )
     )
     run = Window.partitionBy("run_id")
     return totals.withColumns(
@@ -39,7 +42,9 @@ def batch_phase_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_slowest(progress: DataFrame, tasks: DataFrame, places: int = 3) -> DataFrame:
     """Each query's slowest batches over all its runs, with their longest phase and task."""
-    reports = distinct_reports(progress, "query_id", "batch_duration_ms", main_phase=longest_phase())
+    reports = distinct_reports(
+        progress, "query_id", "batch_duration_ms", main_phase=longest_phase()
+    )
     slowest_first = [F.desc("batch_duration_ms"), "run_id", "batch_id"]
     slowest_tasks = tasks.groupBy("run_id", "batch_id").agg(
         F.min_by("task_id", F.struct(F.bitwise_not("run_ms"), "task_id")).alias("slowest_task_id"),
@@ -86,8 +91,7 @@ def find_outliers(progress: DataFrame, spreads: int = 6, min_batches: int = 10)
         .where(F.col("batches") >= min_batches)
         .drop("batches")
     )
-    judged = lookup(reports, usual, "run_id", spread_by=["batch_id"], how="inner")
-    return judged.where(excess > F.col("spread_ms") * spreads)
+    return with_run(reports, usual, progress, "inner").where(excess > F.col("spread_ms") * spreads)
 
 
 def batch_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

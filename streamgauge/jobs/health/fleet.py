@@ -9,11 +9,10 @@ from streamgauge.functions.clock import MINUTE, micros_between
 from streamgauge.functions.numbers import array_total
 from streamgauge.functions.progress import batch_end, state_rows
 from streamgauge.jobs.health.state import is_growing
-from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ordered import Ordering, Previous, RunningSum
 from streamgauge.sources.stored import SnapshotTable
 from streamgauge.sources.tables import read_table
-from streamgauge.sources.telemetry import BATCH_ORDER, distinct_reports
+from streamgauge.sources.telemetry import BATCH_ORDER, distinct_reports, with_run
 from streamgauge.sources.workspace import job_folder, materialize
 
 FLAGS = ("state_growing", "mostly_idle", "overrunning", "dropping", "spilling")
@@ -31,7 +30,7 @@ def score_runs(runs: DataFrame, progress: DataFrame, tasks: DataFrame) -> DataFr
         idle=F.col("num_input_rows") == 0,
         dropped=F.array_max("state_operators.num_rows_dropped_by_watermark") > 0,
     )
-    timed = lookup(reports, runs.select("run_id", "trigger_ms"), "run_id", spread_by=["batch_id"])
+    timed = with_run(reports, runs.select("run_id", "trigger_ms"), progress)
     batches = F.count("*")
     overruns = F.count_if(F.col("batch_duration_ms") > F.col("trigger_ms"))
     reported = (
@@ -55,7 +54,9 @@ def score_runs(runs: DataFrame, progress: DataFrame, tasks: DataFrame) -> DataFr
     )
 
 
-def health_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def health_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one line per run that flags growing state, idling, overruns, dropped rows and spill."""
     tables = ("stream_runs", "stream_progress", "task_metrics")
     scores = score_runs(*(read_table(spark, data_dir, name) for name in tables))
@@ -89,7 +90,7 @@ def compare_settings(progress: DataFrame, runs: DataFrame) -> DataFrame:
         F.sum(F.col("measured_bytes").cast("double")).alias("measured_bytes"),
         F.sum(F.col("measured_keys").cast("double")).alias("measured_keys"),
     )
-    chosen = runs.withColumn("watermarked", F.isnotnull("watermark_delay")).select("run_id", *SETTINGS)
+    chosen = runs.withColumn("watermarked", F.isnotnull("watermark_delay"))
     totals = (
         per_run.join(chosen, "run_id")
         .rollup(*SETTINGS)
@@ -132,12 +133,9 @@ def measure_restarts(runs: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
     batches = distinct_reports(progress)
-    inherited = lookup(
-        batches.withColumnRenamed("run_id", "previous_run_id"),
-        restarts.select("previous_run_id", "run_id"),
-        "previous_run_id",
-        spread_by=["batch_id"],
-        how="inner",
+    successors = restarts.select("previous_run_id", "run_id").toDF("run_id", "next_run_id")
+    inherited = with_run(batches, successors, progress, "inner").select(
+        F.col("next_run_id").alias("run_id"), "batch_id"
     )
     redone = inherited.join(batches, ["run_id", "batch_id"]).groupBy("run_id").count()
     firsts = progress.groupBy("run_id").agg(F.min("ts").alias("up_from"))

@@ -19,9 +19,12 @@ def trace_starvation(runs: DataFrame) -> DataFrame:
 
     The walk goes from table to table, so a table's writers are never paired with its readers.
     """
-    described = runs.select("query_id", "started_at", "run_id", "source_tables", "sink_table", "outcome")
+    described = runs.select(
+        "query_id", "started_at", "run_id", "source_tables", "sink_table", "outcome"
+    )
     queries = materialize(newest_per_key(described, ["query_id"], ["started_at", "run_id"]))
-    dead = queries.where(F.col("outcome").isin(*FATAL_OUTCOMES)).withColumn("seed", F.col("query_id"))
+    has_died = F.col("outcome").isin(*FATAL_OUTCOMES)
+    dead = queries.where(has_died).withColumn("seed", F.col("query_id"))
     reads = queries.withColumn("source", F.explode("source_tables"))
 
     stale_tables = nearest_seeds(

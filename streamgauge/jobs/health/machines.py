@@ -7,20 +7,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import HOUR, MINUTE, floor_to, hours_between, shifted
+from streamgauge.functions.clock import HOUR, MINUTE, floor_to, hours_between
 from streamgauge.functions.numbers import trend
 from streamgauge.functions.progress import batch_end, state_rows
+from streamgauge.operators.asof import latest_within
 from streamgauge.operators.lookup import lookup
-from streamgauge.operators.ordered import (
-    First,
-    GroupTotal,
-    Ordering,
-    Previous,
-    RunningMax,
-    RunningSum,
-)
+from streamgauge.operators.ordered import First, GroupTotal, Ordering, Previous, RunningSum
 from streamgauge.sources.tables import read_table, union_all
-from streamgauge.sources.telemetry import distinct_reports, usable_readings
+from streamgauge.sources.telemetry import distinct_reports, usable_readings, with_run
 
 BUSY_CPU_PCT = 80
 SAMPLES_FOR_TREND = 6
@@ -156,31 +150,23 @@ def node_load_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_heap_readings(
     progress: DataFrame, runs: DataFrame, nodes: DataFrame, metrics: DataFrame
 ) -> DataFrame:
-    """Each report with the latest recent heap reading from a driver node of its cluster.
-
-    Reports and readings are laid on one timeline per cluster, along which the newest reading is
-    carried forward. No report is ever paired with more than that one reading.
-    """
+    """Each report with the latest recent heap reading from a driver node of its cluster."""
     heads = nodes.where(F.col("node_role") == "driver").select("node_id", "cluster_id")
-    heap = usable_readings(metrics.where(F.col("metric") == "heap_used_bytes"))
+    heap = metrics.where(F.col("metric") == "heap_used_bytes")
     # The complement makes the least node id the greatest among simultaneous samples.
-    sample = F.struct("sampled_at", F.bitwise_not("node_id").alias("node_rank"), "reading")
-    samples = lookup(heap, heads, "node_id", spread_by=["sampled_at"], how="inner").select(
-        "cluster_id", F.col("sampled_at").alias("ts"), sample.alias("sample")
-    )
-    reports = _with_cluster(distinct_reports(progress, "ts", state_rows=state_rows()), runs, "left")
-
-    timeline = _CLUSTER_TIME.scan(union_all([reports, samples]), latest=RunningMax(F.col("sample")))
-    is_recent = F.col("latest.sampled_at") >= shifted("ts", -HEAP_READING_VALID_FOR)
-    latest = F.when(is_recent, F.col("latest"))
-    return timeline.where(F.isnotnull("run_id")).select(
-        "run_id",
-        "batch_id",
-        "ts",
-        "state_rows",
-        F.bitwise_not(latest["node_rank"]).alias("node_id"),
-        latest["sampled_at"].alias("sampled_at"),
-        latest["reading"].alias("heap_bytes"),
+    sample = F.struct(F.bitwise_not("node_id").alias("node_rank"), "sampled_at", "reading")
+    samples = lookup(
+        usable_readings(heap), heads, "node_id", spread_by=["sampled_at"], how="inner", census=heap
+    ).select("cluster_id", F.col("sampled_at").alias("ts"), sample.alias("sample"))
+
+    reports = distinct_reports(progress, "ts", state_rows=state_rows())
+    placed = with_run(reports, runs.select("run_id", "cluster_id"), progress)
+    joined = latest_within(placed, samples, "cluster_id", "ts", "sample", HEAP_READING_VALID_FOR)
+    return joined.select(
+        *reports.columns,
+        F.bitwise_not("sample.node_rank").alias("node_id"),
+        "sample.sampled_at",
+        F.col("sample.reading").alias("heap_bytes"),
     )
 
 
@@ -195,25 +181,27 @@ def measure_overlap(progress: DataFrame, runs: DataFrame) -> DataFrame:
 
     Starts count up and ends count down along the cluster's timeline, so batches are never paired.
     """
-    lasting = distinct_reports(progress.where(F.col("batch_duration_ms") > 0), "ts", end=batch_end())
+    lasting = progress.where(F.col("batch_duration_ms") > 0)
+    placed_runs = runs.where(F.isnotnull("cluster_id")).select("run_id", "cluster_id")
+    start_and_end = F.stack(F.lit(2), "ts", F.lit(1), "end", F.lit(-1))
     changes = (
-        _with_cluster(lasting, runs, "inner")
-        .select("cluster_id", F.stack(F.lit(2), "ts", F.lit(1), "end", F.lit(-1)).alias("ts", "step"))
+        with_run(distinct_reports(lasting, "ts", end=batch_end()), placed_runs, progress, "inner")
+        .select("cluster_id", start_and_end.alias("ts", "step"))
         .groupBy("cluster_id", "ts")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))
     )
-    active = F.col("active")
+    active, change = F.col("active"), F.col("change")
 
     def time_with(at_least: int) -> Column:
         """The total length of some periods is the sum of their ends less that of their starts."""
-        leaves = (active - F.col("change") >= at_least).cast("int") - (active >= at_least).cast("int")
+        leaves = (active - change >= at_least).cast("int") - (active >= at_least).cast("int")
         return F.sum((F.unix_micros("ts") * leaves).cast("decimal(28,0)")).cast("bigint")
 
     return (
-        _CLUSTER_TIME.scan(changes, active=RunningSum(F.col("change")))
+        _CLUSTER_TIME.scan(changes, active=RunningSum(change), started=RunningSum(F.col("starts")))
         .groupBy("cluster_id")
         .agg(
-            F.sum("starts").alias("batches"),
+            F.max("started").alias("batches"),
             F.max(active).alias("peak_active"),
             F.min_by("ts", F.struct(-active, "ts")).alias("peak_at"),
             time_with(1).alias("busy_us"),
@@ -231,8 +219,3 @@ def cluster_batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hour_start() -> Column:
     return floor_to("sampled_at", HOUR).alias("hour_start")
-
-
-def _with_cluster(reports: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    placed_runs = runs.select("run_id", "cluster_id").dropna()
-    return lookup(reports, placed_runs, "run_id", spread_by=["batch_id"], how=how)

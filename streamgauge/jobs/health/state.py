@@ -38,7 +38,7 @@ def summarize_operators(progress: DataFrame) -> DataFrame:
 
 
 def state_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report keys, memory, removals and watermark drops for every stateful operator of every run."""
+    """Report keys, memory, removals and watermark drops for each run's stateful operators."""
     return summarize_operators(read_table(spark, data_dir, "stream_progress"))
 
 
@@ -102,7 +102,7 @@ def measure_rewrites(progress: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def complete_output_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the result of complete-mode streams grows, and how much of it is rewritten in vain."""
+    """Show how the result of complete-mode streams grows, and how much is rewritten in vain."""
     return measure_rewrites(
         read_table(spark, data_dir, "stream_progress"), read_table(spark, data_dir, "stream_runs")
     )

@@ -1,4 +1,4 @@
-"""The usual troubles of Spark jobs, which streams have too: skew, spill, small files, partitions."""
+"""The troubles that streams share with all Spark jobs: skew, spill, small files, partitions."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Whether trigger intervals fit the data: too short wastes lookups, and batches can outlast them."""
+"""Whether trigger intervals fit: a short one wastes lookups, and batches can outlast it."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ordered import Previous, RunningMax
 from streamgauge.operators.ranks import percentile, with_ranks
 from streamgauge.sources.tables import read_table
-from streamgauge.sources.telemetry import BATCH_ORDER, TIME_ORDER, distinct_reports
+from streamgauge.sources.telemetry import BATCH_ORDER, TIME_ORDER, distinct_reports, with_run
 
 DURATIONS_PER_CHUNK = 65_536
 
@@ -58,7 +58,9 @@ def measure_overruns(progress: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("run_id", duration)
         .agg(F.count("*").alias("weight"))
     )
-    timed = lookup(durations, timed_runs, "run_id", spread_by=[duration], how="inner")
+    timed = lookup(
+        durations, timed_runs, "run_id", spread_by=[duration], how="inner", census=progress
+    )
     overran = duration > interval
     return (
         with_ranks(timed, ["run_id"], "batch_duration_ms", DURATIONS_PER_CHUNK)
@@ -99,7 +101,7 @@ def find_silences(
     )
     tolerated_us = F.col("trigger_ms") * (intervals * micros(MILLISECOND))
     return (
-        lookup(gaps, runs.select("run_id", "trigger_ms"), "run_id", spread_by=["batch_id"])
+        with_run(gaps, runs.select("run_id", "trigger_ms"), progress)
         .where(F.isnull("trigger_ms") | (gap_us > tolerated_us))
         .drop("trigger_ms")
     )

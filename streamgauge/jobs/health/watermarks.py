@@ -13,7 +13,7 @@ from streamgauge.sources.telemetry import BATCH_ORDER, distinct_reports
 
 
 def measure_watermark_lag(progress: DataFrame) -> DataFrame:
-    """Per run with a watermark, its last position and how far it trailed each batch's newest event."""
+    """Per run with a watermark, its last position and how far it trailed the newest events."""
     reports = distinct_reports(
         progress,
         watermark=event_time_entry("watermark"),
@@ -90,5 +90,5 @@ def find_stalls(progress: DataFrame, min_batches: int = 5) -> DataFrame:
 
 
 def watermark_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where rows kept coming but the watermark stood still, and the source that fell silent."""
+    """Find where rows kept coming but the watermark stood still, and which source fell silent."""
     return find_stalls(read_table(spark, data_dir, "stream_progress"))

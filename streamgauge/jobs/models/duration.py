@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.progress import state_rows
 from streamgauge.jobs.models.features import feature_vector, linear_score, log_size, run_setup
-from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ordered import GroupTotal, RunningSum
 from streamgauge.sources.tables import read_table
-from streamgauge.sources.telemetry import BATCH_ORDER, distinct_reports
+from streamgauge.sources.telemetry import BATCH_ORDER, distinct_reports, with_run
 from streamgauge.sources.workspace import materialize
 
 HOLD_OUT_ONE_IN = 5
@@ -22,7 +21,7 @@ LONGEST_LOG_MS = math.log(2**63)
 
 
 def batch_examples(progress: DataFrame, runs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The batches that did work, with their run's setup; each run's newest fifth is ``held_out``."""
+    """The working batches with their run's setup; each run's newest fifth is ``held_out``."""
     working = progress.where((F.col("num_input_rows") > 0) & (F.col("batch_duration_ms") > 0))
     reports = distinct_reports(
         working, "num_input_rows", actual_ms=F.col("batch_duration_ms"), state_rows=state_rows()
@@ -32,7 +31,7 @@ def batch_examples(progress: DataFrame, runs: DataFrame, nodes: DataFrame) -> Da
     split = numbered.select(
         *reports.columns, (from_end * HOLD_OUT_ONE_IN <= F.col("total")).alias("held_out")
     )
-    return lookup(split, materialize(run_setup(runs, nodes)), "run_id", spread_by=["batch_id"])
+    return with_run(split, materialize(run_setup(runs, nodes)), progress)
 
 
 def predict_durations(examples: DataFrame) -> DataFrame:
@@ -54,19 +53,20 @@ def predict_durations(examples: DataFrame) -> DataFrame:
     )
     log_ms = fitted + F.coalesce("offset", F.lit(0.0))
     predicted = F.exp(F.least(F.greatest(log_ms, F.lit(0.0)), F.lit(LONGEST_LOG_MS)))
-    return lookup(held_out, offsets, "run_id", spread_by=["batch_id"]).select(
+    return with_run(held_out, offsets, held_out).select(
         "run_id", "batch_id", "actual_ms", predicted.alias("predicted_ms")
     )
 
 
 def batch_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what drives batch duration, and predict it for the newest fifth of each run's batches."""
+    """Learn what drives batch duration, and predict it for each run's newest batches."""
     tables = ("stream_progress", "stream_runs", "cluster_nodes")
-    return predict_durations(batch_examples(*(read_table(spark, data_dir, name) for name in tables)))
+    examples = batch_examples(*(read_table(spark, data_dir, name) for name in tables))
+    return predict_durations(examples)
 
 
 def _features() -> list[Column]:
-    """Squares and products let a straight line in logs bend where fixed costs give way to volume."""
+    """Squares and products let the fit bend where fixed costs give way to volume."""
     rows, state, cores = log_size("num_input_rows"), log_size("state_rows"), log_size("cores")
     stateful = F.col("state_rows") > 0
     partitions = F.when(stateful, log_size("shuffle_partitions"))

@@ -22,7 +22,7 @@ HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
 
 def run_examples(runs: DataFrame, progress: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each run's setup and first batches, whether it ``ran_out``, and whether it is ``held_out``."""
+    """Each run's setup and first batches, and whether it ``ran_out`` and is ``held_out``."""
     reports = distinct_reports(
         progress,
         "num_input_rows",

@@ -6,12 +6,13 @@ from streamgauge.jobs.streams.complete import (
     union_window_complete,
     window_count_complete,
 )
-from streamgauge.jobs.streams.correlate import errors_without_login, join_errors_to_logins
+from streamgauge.jobs.streams.correlate import join_errors_to_logins
 from streamgauge.jobs.streams.enrich import enrich_login_stream, tier_error_rates
 from streamgauge.jobs.streams.introspection import open_window_state, stream_plan_report
 from streamgauge.jobs.streams.passthrough import stream_passthrough, stream_passthrough_timed
 from streamgauge.jobs.streams.suite import run_stream_suite
 from streamgauge.jobs.streams.tuning import settings_benchmark, state_store_parity
+from streamgauge.jobs.streams.unmatched import errors_without_login
 from streamgauge.jobs.streams.validation import output_mode_validation
 from streamgauge.jobs.streams.watermarked import (
     union_one_side_watermark,

@@ -1,4 +1,7 @@
-"""Windowed counts in complete mode: no row is ever too late, and every trigger gives everything."""
+"""Windowed counts in complete mode: no row is ever too late, and every trigger gives everything.
+
+Because each batch rewrites the whole result, these streams take a backlog in a single batch.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +19,9 @@ from streamgauge.operators.windows import (
 )
 from streamgauge.sources.schemas import BASE_TABLE, ERROR_TABLES, LOGIN_TABLES
 from streamgauge.sources.tables import read_tables, stream_table, stream_tables
-from streamgauge.sources.workspace import job_folder
+from streamgauge.sources.workspace import fresh_folder, job_folder
 from streamgauge.streaming.runner import Stream
-from streamgauge.streaming.settings import PER_CORE, TWO_NODES, StreamSettings
+from streamgauge.streaming.settings import CLUSTER_WIDE, TWO_NODES, StreamSettings
 
 # 4,096 registers per window, for a standard error of 1.6%.
 DISTINCT_ERROR = 0.02
@@ -28,10 +31,10 @@ def window_count_complete(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Count the base table's events per minute and id, keeping every group in state for good."""
-    counts = count_per_start(stream_table(spark, data_dir, BASE_TABLE))
+    counts = count_per_start(stream_table(spark, data_dir, BASE_TABLE, paced=False))
     return _final_result("window_count_complete", counts, output_dir, settings)
 
 
@@ -46,7 +49,8 @@ def union_window_complete(
     The stream has a watermark, but complete mode ignores it: day-late rows still count, and no
     state is ever released.
     """
-    counts = count_per_window(watermarked(stream_tables(spark, data_dir, ERROR_TABLES)))
+    errors = stream_tables(spark, data_dir, ERROR_TABLES, paced=False)
+    counts = count_per_window(watermarked(errors))
     return _final_result("union_window_complete", counts, output_dir, settings)
 
 
@@ -54,29 +58,33 @@ def recent_window_counts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
     horizon: timedelta = DAY,
 ) -> DataFrame:
     """Count only the last day's logins per minute and id, so that older rows never become state.
 
-    The day is measured back from the newest arrival at the moment the stream starts.
+    The day is measured back from the newest arrival at the moment the stream starts. Complete mode
+    never forgets a group, so each run starts with empty state instead of resuming the last one's.
     """
     arrivals = read_tables(spark, data_dir, LOGIN_TABLES)
     (now,) = arrivals.agg(F.unix_micros(F.max("arrived_at"))).first()
     cut_off = F.timestamp_micros(F.lit(now).cast("bigint") - micros(horizon))
-    recent = stream_tables(spark, data_dir, LOGIN_TABLES).where(F.col("event_time") > cut_off)
-    return _final_result("recent_window_counts", count_per_start(recent), output_dir, settings)
+    logins = stream_tables(spark, data_dir, LOGIN_TABLES, paced=False)
+    counts = count_per_start(logins.where(F.col("event_time") > cut_off))
+    name = "recent_window_counts"
+    folder = fresh_folder(spark, name, output_dir)
+    return Stream(name, counts, folder, "complete", settings).drain_to_table()
 
 
 def approx_window_ids(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Estimate how many ids hit errors in each minute, from one fixed-size sketch per minute."""
     estimates = (
-        stream_tables(spark, data_dir, ERROR_TABLES)
+        stream_tables(spark, data_dir, ERROR_TABLES, paced=False)
         .groupBy(event_window())
         .agg(
             F.count("*").alias("row_count"),

@@ -1,4 +1,4 @@
-"""Stream-to-stream joins between errors and the logins that came before them.
+"""A stream-to-stream join between errors and the logins that came before them.
 
 Spark keeps a join key's rows in one state partition, so busy ids are salted. Which ids are busy
 is measured once, on the tables at rest, and kept beside the checkpoint: the salt is part of the
@@ -7,31 +7,26 @@ stored keys and must not change when the stream is resumed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import HOUR, MINUTE, micros, micros_between, shifted
+from streamgauge.functions.clock import HOUR, micros, micros_between
 from streamgauge.operators.lookup import heavy_keys, replicate, scatter
-from streamgauge.operators.windows import WATERMARK_DELAY, event_window, watermarked
+from streamgauge.operators.windows import WATERMARK_DELAY, watermarked
 from streamgauge.session import side_by_side
-from streamgauge.sources.replay import Replay, even_spans
+from streamgauge.sources.files import Location
+from streamgauge.sources.replay import Replay, cluster_sized
 from streamgauge.sources.stored import stored_once
 from streamgauge.sources.tables import read_table, row_origin
 from streamgauge.sources.workspace import job_folder
 from streamgauge.streaming.runner import Stream
-from streamgauge.streaming.settings import PER_CORE, StreamSettings
+from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 
 TABLES = ("error_events", "login_events")
 LOOKBACK = HOUR
 
-# Summing logins up by slot delays a finding by at most a slot, which the margin allows for.
-LOGIN_SLOT = timedelta(seconds=30)
-UNDECIDED_MARGIN = WATERMARK_DELAY + MINUTE
-
 
 @dataclass(frozen=True)
 class JoinSide:
@@ -40,9 +35,6 @@ class JoinSide:
     events: DataFrame
     busy_ids: DataFrame
 
-    def timely_events(self) -> DataFrame:
-        return timely(self.events.withColumn("origin", row_origin()))
-
 
 def timely(events: DataFrame) -> DataFrame:
     """The events that no watermark can drop, however the arrivals are cut into batches."""
@@ -50,6 +42,12 @@ def timely(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("id") & (delay >= 0) & (delay < micros(WATERMARK_DELAY)))
 
 
+def timely_replay(folder: Location, data_dir: str) -> Replay:
+    """A replay of the :func:`timely` errors and logins, in that order."""
+    tables = {name: timely(read_table(folder.spark, data_dir, name)) for name in TABLES}
+    return Replay(folder / "arrivals", tables, ["id", "event_time", "arrived_at"], cluster_sized)
+
+
 def pair_with_logins(errors: JoinSide, logins: JoinSide) -> DataFrame:
     """Every error with every login of its id in the hour up to it.
 
@@ -58,44 +56,21 @@ def pair_with_logins(errors: JoinSide, logins: JoinSide) -> DataFrame:
     """
 
     def spread(side: JoinSide, salt: str, other: JoinSide, other_salt: str) -> DataFrame:
-        dealt = scatter(side.timely_events(), "id", side.busy_ids, ["origin"], salt)
-        copied = replicate(dealt, "id", other.busy_ids, other_salt)
+        rows = side.events.withColumn("origin", row_origin())
+        dealt = scatter(rows, side.busy_ids, ["origin"], salt)
+        copied = replicate(dealt, other.busy_ids, other_salt)
         return watermarked(copied.select("id", salt, other_salt, "event_time"))
 
     error = spread(errors, "error_salt", logins, "login_salt").alias("error")
     login = spread(logins, "login_salt", errors, "error_salt").alias("login")
+    same_cell = [
+        F.col(f"error.{name}") == F.col(f"login.{name}")
+        for name in ("id", "error_salt", "login_salt")
+    ]
     error_time, login_time = F.col("error.event_time"), F.col("login.event_time")
     in_range = login_time.between(error_time - F.lit(LOOKBACK), error_time)
-    return error.join(login, [*_equal("id", "error_salt", "login_salt"), in_range]).select(
-        "error.id", _plain(error_time, "error_time"), _plain(login_time, "login_time")
-    )
-
-
-def lacking_login(errors: JoinSide, logins: JoinSide) -> DataFrame:
-    """The errors whose id has no login in the hour up to them, once none can still come.
-
-    Only the existence of a login matters, so logins are first reduced to the first and last per
-    id and short slot. However busy an id is, an error then meets at most one row per slot.
-    """
-    slots = (
-        watermarked(logins.timely_events())
-        .groupBy(event_window(LOGIN_SLOT), "id")
-        .agg(F.min("event_time").alias("first_login"), F.max("event_time").alias("last_login"))
-        .select("id", F.window_time("window").alias("slot_end"), "first_login", "last_login")
-    )
-    login = replicate(slots, "id", errors.busy_ids, "salt").alias("login")
-    dealt = scatter(errors.timely_events(), "id", errors.busy_ids, ["origin"], "salt")
-    error = watermarked(dealt.drop("origin")).alias("error")
-
-    until = F.col("error.event_time")
-    since = until - F.lit(LOOKBACK)
-    # The bounds on the slot tell Spark when state can go; the overlap is the exact test.
-    nearby = F.col("slot_end").between(since, until + F.lit(LOGIN_SLOT))
-    overlaps = F.greatest("first_login", since) <= F.least("last_login", until)
-    return (
-        error.join(login, [*_equal("id", "salt"), nearby, overlaps], "left")
-        .where(F.isnull("slot_end"))
-        .select("error.id", "event_time", "arrived_at")
+    return error.join(login, [*same_cell, in_range]).select(
+        "error.id", _unmarked(error_time, "error_time"), _unmarked(login_time, "login_time")
     )
 
 
@@ -103,55 +78,23 @@ def join_errors_to_logins(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Pair each error with the same id's logins in the hour before it, as both streams arrive."""
-    return _run(spark, "join_errors_to_logins", pair_with_logins, data_dir, output_dir, settings)
-
-
-def errors_without_login(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
-) -> DataFrame:
-    """Find errors from ids that had not logged in during the hour before.
-
-    The last eleven minutes of the stream that is further behind count as undecided.
-    """
-    findings = _run(spark, "errors_without_login", lacking_login, data_dir, output_dir, settings)
-    fronts = (
-        timely(read_table(spark, data_dir, name)).agg(F.max("event_time")).scalar()
-        for name in TABLES
-    )
-    return findings.where(F.col("event_time") < shifted(F.least(*fronts), -UNDECIDED_MARGIN))
-
-
-def _run(
-    spark: SparkSession,
-    name: str,
-    join: Callable[[JoinSide, JoinSide], DataFrame],
-    data_dir: str,
-    output_dir: str | None,
-    settings: StreamSettings,
-) -> DataFrame:
+    name = "join_errors_to_logins"
     folder = job_folder(spark, name, output_dir)
-    tables = {table: read_table(spark, data_dir, table) for table in TABLES}
-    slices = even_spans(tables, "arrived_at")
-    replay = Replay(folder / "arrivals", tables, slices, ["id", "event_time", "arrived_at"])
+    replay = timely_replay(folder, data_dir)
 
     def busy_ids(table: str) -> DataFrame:
-        measured = heavy_keys(timely(tables[table]), "id", settings.partitions(spark))
+        events = timely(read_table(spark, data_dir, table))
+        measured = heavy_keys(events, "id", partitions=settings.partitions(spark))
         return stored_once(folder / "busy_ids" / table, measured)
 
     sides = map(JoinSide, replay.streams(), side_by_side(spark, busy_ids, TABLES))
-    return Stream(name, join(*sides), folder, "append", settings, replay).drain_to_table()
-
-
-def _equal(*columns: str) -> list[Column]:
-    return [F.col(f"error.{name}") == F.col(f"login.{name}") for name in columns]
+    pairs = pair_with_logins(*sides)
+    return Stream(name, pairs, folder, "append", settings, replay).drain_to_table()
 
 
-def _plain(time: Column, name: str) -> Column:
+def _unmarked(time: Column, name: str) -> Column:
     """An event time as an ordinary column, without the mark that a watermark leaves on it."""
     return time.alias(name, metadata={})

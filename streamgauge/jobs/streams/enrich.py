@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,16 @@ from streamgauge.sources.schemas import EVENT_KIND
 from streamgauge.sources.tables import read_table, row_origin, stream_table, union_all
 from streamgauge.sources.workspace import job_folder
 from streamgauge.streaming.runner import Stream
-from streamgauge.streaming.settings import PER_CORE, StreamSettings
+from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 
 UNKNOWN_TIER = "unknown"
 
 
 def with_account(logins: DataFrame, accounts: DataFrame, history: DataFrame) -> DataFrame:
-    """A file stream of logins with their accounts' details; ``history`` shows which ids are busy."""
+    """A file stream of logins with account details; ``history`` shows which ids are busy."""
     rows = logins.select("id", "event_time", "arrived_at", row_origin().alias("origin"))
     details = accounts.select("id", "user_name", "tier", F.lit(True).alias("known"))
-    joined = lookup(rows, details, "id", spread_by=["origin"], history=history)
+    joined = lookup(rows, details, "id", spread_by=["origin"], census=history)
     return joined.drop("origin").withColumn("known", F.isnotnull("known"))
 
 
@@ -31,7 +32,7 @@ def enrich_login_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Add the account's name and tier to every login, keeping those that have no account."""
     enriched = with_account(
@@ -49,7 +50,7 @@ def error_share_by_tier(events: DataFrame, accounts: DataFrame, history: DataFra
     tiers = accounts.select("id", F.nullif(tidy_label("tier"), F.lit("")).alias("tier"))
     tier = F.coalesce("tier", F.lit(UNKNOWN_TIER)).alias("tier")
     return (
-        lookup(events, tiers, "id", spread_by=["origin"], history=history)
+        lookup(events, tiers, "id", spread_by=["origin"], census=history)
         .groupBy(event_window(), tier)
         .agg(
             F.count_if(F.col("kind") == "login").alias("logins"),
@@ -64,7 +65,7 @@ def tier_error_rates(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Keep a live share of errors among all events, per minute and account tier."""
 
@@ -77,7 +78,8 @@ def tier_error_rates(
         )
 
     accounts = read_table(spark, data_dir, "accounts")
-    shares = error_share_by_tier(events(stream_table), accounts, history=events(read_table))
+    live = events(partial(stream_table, paced=False))
+    shares = error_share_by_tier(live, accounts, history=events(read_table))
     name = "tier_error_rates"
     folder = job_folder(spark, name, output_dir)
     return Stream(name, shares, folder, "complete", settings).drain_to_table()

@@ -14,7 +14,7 @@ from streamgauge.sources.stored import SnapshotTable
 from streamgauge.sources.tables import small_table, stream_table, stream_tables
 from streamgauge.sources.workspace import fresh_folder, job_folder
 from streamgauge.streaming.runner import Stream
-from streamgauge.streaming.settings import PER_CORE, StreamSettings
+from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 from streamgauge.streaming.sinks import DISCARD
 
 
@@ -22,7 +22,7 @@ def stream_plan_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Save the short and the extended plan of the plain copy and of the watermarked count.
 
@@ -37,14 +37,14 @@ def stream_plan_report(
         ),
     }
 
-    def plans(name: str) -> list[tuple]:
+    def plans(name: str) -> list[dict]:
         trial_folder = fresh_folder(spark, name, folder.path)
         # The plan shown is the last batch's, which should be one that read something.
         stream = Stream(name, definitions[name], trial_folder, "append", settings, flush=False)
         query = stream.drain(DISCARD)
         return [
-            (name, "short", plan_text(query, extended=False)),
-            (name, "extended", plan_text(query, extended=True)),
+            {"stream_name": name, "plan_kind": kind, "plan": plan_text(query, extended=extended)}
+            for kind, extended in (("short", False), ("extended", True))
         ]
 
     rows = [row for pair in side_by_side(spark, plans, definitions) for row in pair]
@@ -79,7 +79,7 @@ def open_window_state(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Show the error counts that append mode still holds back, and which partition holds each.
 

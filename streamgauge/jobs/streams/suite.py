@@ -1,33 +1,22 @@
-"""A tour of five streams, from the plain copy to the watermarked count, with what each holds."""
+"""A tour of the standard streams, with what each one read, gave and still holds."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.numbers import sum_or_zero
-from streamgauge.operators.windows import count_per_start, count_per_window, watermarked
-from streamgauge.jobs.streams.watermarked import closed_error_windows
+from streamgauge.jobs.streams.standard import STANDARD_STREAMS, Definition
+from streamgauge.jobs.streams.watermarked import replay_events
 from streamgauge.sources.files import Location
 from streamgauge.sources.schemas import BASE_TABLE, ERROR_TABLES
-from streamgauge.sources.tables import (
-    read_table,
-    require_tables,
-    stream_table,
-    stream_tables,
-    union_all,
-)
+from streamgauge.sources.tables import read_tables, require_tables, stream_table, union_all
 from streamgauge.sources.workspace import fresh_folder
 from streamgauge.streaming.runner import Stream, await_first_trigger, await_rows
-from streamgauge.streaming.settings import (
-    STATE_STORE,
-    TRIGGER_INTERVAL,
-    TWO_NODES,
-    StreamSettings,
-)
+from streamgauge.streaming.settings import STATE_STORE, TWO_NODES, StreamSettings
 from streamgauge.streaming.totals import measuring, totals_of
 
 
@@ -37,7 +26,7 @@ def run_stream_suite(
     output_dir: str | None = None,
     settings: StreamSettings = TWO_NODES,
 ) -> DataFrame:
-    """Check the tables, run the five streams in turn, and report each one's input, result and state.
+    """Check the tables, run the five streams in turn, and report their input, result and state.
 
     The comparison shows what the output mode costs: complete mode holds every group it has seen,
     while append mode holds only the open ones. The session's own state store and the settings
@@ -48,34 +37,40 @@ def run_stream_suite(
     (folder / "settings.json").write_json(
         {"session_state_store": spark.conf.get(STATE_STORE), "used": settings.sql_conf(spark)}
     )
-    base_rows = read_table(spark, data_dir, BASE_TABLE).count()
     with measuring(spark):
-        return union_all([_run(each, base_rows) for each in _streams(folder, data_dir, settings)])
+        return union_all(
+            _run(definition, data_dir, folder / name, settings)
+            for name, definition in STANDARD_STREAMS.items()
+        )
 
 
-def _streams(folder: Location, data_dir: str, settings: StreamSettings) -> Iterator[Stream]:
-    base = stream_table(folder.spark, data_dir, BASE_TABLE)
-    error_counts = count_per_window(watermarked(stream_tables(folder.spark, data_dir, ERROR_TABLES)))
-    timed = replace(settings, trigger_interval=TRIGGER_INTERVAL)
-    yield Stream("plain", base, folder / "plain", "append", settings)
-    yield Stream("timed", base, folder / "timed", "append", timed)
-    yield Stream("complete", count_per_start(base), folder / "complete", "complete", settings)
-    yield Stream("union_complete", error_counts, folder / "union_complete", "complete", settings)
-    yield closed_error_windows("union_append", folder / "union_append", data_dir, settings)
+def _prepare(
+    definition: Definition, data_dir: str, folder: Location, settings: StreamSettings
+) -> Stream:
+    """The stream over the data folder; over a replay of it if batches decide what is dropped."""
+    appends = definition.output_mode == "append"
+    if appends and definition.watermark_delay:
+        replay = replay_events(folder, data_dir, definition.tables)
+        return replace(definition.over(replay.stream, folder, settings), replay=replay)
+    source = partial(stream_table, folder.spark, data_dir, paced=appends)
+    return definition.over(source, folder, settings)
 
 
-def _run(stream: Stream, base_rows: int) -> DataFrame:
+def _run(
+    definition: Definition, data_dir: str, folder: Location, settings: StreamSettings
+) -> DataFrame:
+    stream = _prepare(definition, data_dir, folder, settings)
     table, sink = stream.result_table()
-    if stream.name == "timed":
+    if definition.trigger_interval:
         with stream.running(sink) as query:
             await_first_trigger(query)
-            await_rows(query, base_rows)
+            await_rows(query, read_tables(folder.spark, data_dir, definition.tables).count())
     else:
         query = stream.drain(sink)
-    stream.settings.confirm(stream.rows.sparkSession, query)
+    stream.settings.confirm(folder.spark, query)
 
     totals, result = totals_of(query), table.read()
-    counted = sum_or_zero("count") if "count" in result.columns else F.count("*")
+    counted = sum_or_zero("count") if definition.aggregate else F.count("*")
     return result.agg(
         F.lit(stream.name).alias("stream_name"),
         F.lit(totals.input_rows).cast("bigint").alias("input_rows"),

@@ -6,7 +6,6 @@ from itertools import product
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamgauge.operators.windows import count_per_window, watermarked
 from streamgauge.session import side_by_side
@@ -14,11 +13,14 @@ from streamgauge.sources.schemas import ERROR_TABLES
 from streamgauge.sources.tables import small_table, stream_tables
 from streamgauge.sources.workspace import fresh_folder
 from streamgauge.streaming.runner import Stream
-from streamgauge.streaming.settings import PER_CORE, StreamSettings
+from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 
 OUTPUT_MODES = ("append", "complete")
 
 _MODE_REFUSED = "STREAMING_OUTPUT_MODE"
+_VERDICTS = (
+    "definition string, output_mode string, accepted boolean, result_rows bigint, reason string"
+)
 
 
 def attempt(stream: Stream) -> tuple[int | None, str | None]:
@@ -38,7 +40,7 @@ def output_mode_validation(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Try a copy, a count and a watermarked count of the errors in append and in complete mode.
 
@@ -53,14 +55,17 @@ def output_mode_validation(
     }
     folder = fresh_folder(spark, "output_mode_validation", output_dir)
 
-    def verdict(case: tuple[str, str]) -> tuple:
+    def verdict(case: tuple[str, str]) -> dict:
         definition, mode = case
         name = f"{definition}_{mode}"
         rows, reason = attempt(Stream(name, definitions[definition], folder / name, mode, settings))
-        return definition, mode, reason is None, rows, reason
+        return {
+            "definition": definition,
+            "output_mode": mode,
+            "accepted": reason is None,
+            "result_rows": rows,
+            "reason": reason,
+        }
 
-    return small_table(
-        spark,
-        side_by_side(spark, verdict, product(definitions, OUTPUT_MODES)),
-        "definition string, output_mode string, accepted boolean, result_rows bigint, reason string",
-    )
+    verdicts = side_by_side(spark, verdict, product(definitions, OUTPUT_MODES))
+    return small_table(spark, verdicts, _VERDICTS)

@@ -2,35 +2,17 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import MINUTE, floor_to
 from streamgauge.session import job_label, side_by_side
 from streamgauge.sources import catalog
-from streamgauge.sources.generator import Load, sometimes_late
-from streamgauge.sources.schemas import BASE_TABLE, EVENT_KIND, SCHEMAS
+from streamgauge.sources.generator import TRAFFIC, WRITER_LABEL, sometimes_late
+from streamgauge.sources.schemas import BASE_TABLE, EVENT_KIND
 from streamgauge.sources.stored import AppendTable
-from streamgauge.sources.tables import read_table, table_location, union_all
+from streamgauge.sources.tables import read_table, union_all
 from streamgauge.sources.workspace import fresh_folder, job_folder
-from streamgauge.streaming.runner import Stream, await_batches
-from streamgauge.streaming.settings import TRIGGER_INTERVAL, StreamSettings
-from streamgauge.streaming.sinks import parquet_files
-
-WRITER_LABEL = "event table writer"
-
-TRAFFIC = {
-    BASE_TABLE: Load("input", with_late_inserts=False, seed=1, first_size=1),
-    "login_events": Load("login", with_late_inserts=False, seed=2),
-    "error_events": Load("error", with_late_inserts=False, seed=3),
-    "late_login_events": Load("login", with_late_inserts=True, seed=4),
-    "late_error_events": Load("error", with_late_inserts=True, seed=5),
-}
-
-TWO_HOURS_OF_INSERTS = timedelta(hours=2) // TRIGGER_INTERVAL
 
 
 def build_event_tables(
@@ -55,7 +37,8 @@ def build_event_tables(
         return spark.table(table).withColumn("table_name", F.lit(name))
 
     with job_label(spark, WRITER_LABEL):
-        catalog.create_table_from(base, read_table(spark, data_dir, BASE_TABLE), folder / BASE_TABLE)
+        base_rows = read_table(spark, data_dir, BASE_TABLE)
+        catalog.create_table_from(base, base_rows, folder / BASE_TABLE)
         written = union_all(side_by_side(spark, fill, EVENT_KIND))
 
     minute = floor_to("event_time", MINUTE).alias("event_minute")
@@ -83,31 +66,6 @@ def generate_load_events(
     return table.read_commit(commit)
 
 
-def write_live_events(
-    spark: SparkSession,
-    data_dir: str,
-    inserts: int = TWO_HOURS_OF_INSERTS,
-    interval: timedelta = TRIGGER_INTERVAL,
-) -> None:
-    """Grow the five event tables in a data folder in real time, for readers to follow.
-
-    Each table gets one insert per ``interval`` until it has ``inserts`` of them. A later call
-    resumes from the checkpoints in the data folder.
-    """
-    settings = StreamSettings(trigger_interval=interval)
-    with job_label(spark, WRITER_LABEL), ExitStack() as running:
-        queries = []
-        for name, load in TRAFFIC.items():
-            events = load.stream(spark).where(F.col("round_no") <= inserts)
-            rows = events.withColumnRenamed("round_time", "arrived_at").select(*SCHEMAS[name].names)
-            folder = job_folder(spark, f"writers/{name}", data_dir)
-            writer = Stream(f"write_{name}", rows, folder, settings=settings)
-            sink = parquet_files(table_location(spark, data_dir, name))
-            queries.append(running.enter_context(writer.running(sink)))
-        for query in queries:
-            await_batches(query, inserts)
-
-
 def _stamp(table: str) -> Column:
     """The event time that a base row gets in a table.
 

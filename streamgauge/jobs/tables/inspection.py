@@ -39,7 +39,9 @@ def verify_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def preview_newest_events(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+def preview_newest_events(
+    spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS
+) -> DataFrame:
     """Show the most recently arrived rows of each event table, numbered from the newest."""
     newest_first = [
         F.desc("arrived_at"),
@@ -90,7 +92,8 @@ def snapshot_input_table(
     table = table or f"input_snapshot_{uuid.uuid4().hex[:12]}"
     rows = read_table(spark, data_dir, BASE_TABLE).select("id", "event_time")
     for request in ("first", "repeated"):
-        catalog.create_table_from(table, rows, fresh_folder(spark, f"{request}_snapshot", output_dir))
+        location = fresh_folder(spark, f"{request}_snapshot", output_dir)
+        catalog.create_table_from(table, rows, location)
     return profile_columns(spark, table)
 
 
@@ -103,9 +106,9 @@ def check_schema_names(accounts: DataFrame) -> DataFrame:
     named = accounts.select("id", schema_name("user_name").alias("schema_name"))
     named = named.withColumn("folded", ascii_lower("schema_name"))
     owners = named.dropna(subset="folded").groupBy("folded").agg(F.count("*").alias("shared_by"))
-    return lookup(named, owners, "folded", spread_by=["id"]).select(
-        "id", "schema_name", is_plain_identifier(F.col("schema_name")).alias("is_plain"), "shared_by"
-    )
+    is_plain = is_plain_identifier(F.col("schema_name")).alias("is_plain")
+    counted = lookup(named, owners, "folded", spread_by=["id"])
+    return counted.select("id", "schema_name", is_plain, "shared_by")
 
 
 def clean_schema_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ from streamgauge.operators.lookup import lookup
 from streamgauge.operators.merge import newest_per_key
 from streamgauge.operators.ordered import Previous, SumSince
 from streamgauge.sources.files import Location
-from streamgauge.sources.replay import Replay, even_spans
+from streamgauge.sources.replay import Replay, cluster_sized
 from streamgauge.sources.stored import AppendTable, SnapshotTable
 from streamgauge.sources.tables import read_table, union_all
 from streamgauge.sources.telemetry import TIME_ORDER
 from streamgauge.sources.workspace import job_folder, reused
 from streamgauge.streaming.runner import Stream
-from streamgauge.streaming.settings import PER_CORE, StreamSettings
+from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 
 RISES_TO_ALERT = 10
 
@@ -82,7 +82,7 @@ def state_growth_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Raise an alert when a run's state has risen in ten batches without shrinking in between.
 
@@ -91,7 +91,7 @@ def state_growth_alerts(
     name = "state_growth_alerts"
     folder = job_folder(spark, name, output_dir)
     tables = {"sizes": state_sizes(read_table(spark, data_dir, "stream_progress"))}
-    replay = Replay(folder / "arrivals", tables, even_spans(tables, "ts"), SIZE_COLUMNS)
+    replay = Replay(folder / "arrivals", tables, SIZE_COLUMNS, cluster_sized, time="ts")
     (sizes,) = replay.streams()
     watch = GrowthWatch(folder, sizes)
     Stream(name, sizes, folder, "append", settings, replay).drain(watch)

@@ -12,7 +12,7 @@ from streamgauge.sources.schemas import PROGRESS
 from streamgauge.sources.stored import SnapshotTable
 from streamgauge.sources.workspace import job_folder
 from streamgauge.streaming.listener import recording
-from streamgauge.streaming.settings import PER_CORE, StreamSettings
+from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 from streamgauge.streaming.sinks import discarding
 
 
@@ -20,7 +20,7 @@ def capture_stream_progress(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Run the watermarked error count and keep all its progress reports in a progress table.
 

@@ -14,7 +14,7 @@ from streamgauge.sources.stored import AppendTable, SnapshotTable
 from streamgauge.sources.tables import read_table, stream_table, union_all
 from streamgauge.sources.workspace import job_folder
 from streamgauge.streaming.runner import Stream
-from streamgauge.streaming.settings import PER_CORE, StreamSettings
+from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 from streamgauge.streaming.sinks import routing
 
 # The JSON field behind each column of the progress table.
@@ -61,7 +61,7 @@ def ingest_progress_lines(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Sort arriving listener lines into a progress table, a quarantine and the other events.
 

@@ -12,7 +12,7 @@ from streamgauge.sources.stored import SnapshotTable
 from streamgauge.sources.tables import stream_table
 from streamgauge.sources.workspace import job_folder
 from streamgauge.streaming.runner import Stream
-from streamgauge.streaming.settings import PER_CORE, StreamSettings
+from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 from streamgauge.streaming.sinks import merging
 
 
@@ -25,7 +25,7 @@ def latest_query_status(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Keep a live table with each query's newest report, across its restarts."""
     name = "latest_query_status"
@@ -50,17 +50,16 @@ def roll_up_minutes(progress: DataFrame) -> DataFrame:
 
     No report is too late, so as a stream this remembers every report's key.
     """
+    rows, duration = F.col("num_input_rows"), F.col("batch_duration_ms")
     return (
-        progress.select("run_id", "batch_id", "ts", "query_name", "num_input_rows", "batch_duration_ms")
+        progress.select("run_id", "batch_id", "ts", "query_name", rows, duration)
         .dropDuplicates(["run_id", "batch_id"])
         .groupBy(floor_to("ts", MINUTE).alias("start"), "query_name")
         .agg(
             F.count("*").alias("batches"),
-            F.sum("num_input_rows").alias("input_rows"),
-            F.max("batch_duration_ms").alias("max_duration_ms"),
-            (F.try_divide(F.sum("num_input_rows"), F.sum("batch_duration_ms")) * 1000).alias(
-                "processing_rate"
-            ),
+            F.sum(rows).alias("input_rows"),
+            F.max(duration).alias("max_duration_ms"),
+            F.try_divide(F.sum(rows) * 1000.0, F.sum(duration)).alias("processing_rate"),
         )
     )
 
@@ -69,7 +68,7 @@ def progress_minute_rollup(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = PER_CORE,
+    settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
     """Keep a live table of throughput per minute and query name, with repeated reports removed."""
     name = "progress_minute_rollup"

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from streamgauge.functions.clock import HOUR, floor_to
 
 
+def later_than(rows: DataFrame, time: str, reached_us: int | None) -> DataFrame:
+    """The rows whose ``time`` is after a microsecond that an earlier run reached, if one did."""
+    if reached_us is None:
+        return rows
+    return rows.where(F.col(time) > F.timestamp_micros(F.lit(reached_us)))
+
+
 def split_at_last_hour(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of all finished arrival hours, and those of the hour of the newest arrival."""
     (boundary,) = events.agg(F.unix_micros(floor_to(F.max("arrived_at"), HOUR))).first()

@@ -43,12 +43,14 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, plain_steps: int = PLAIN_S
 
 def nearest(offers: DataFrame, key: str) -> DataFrame:
     """Per key, the least ``hops`` and, among those, the least ``seed``."""
-    return offers.groupBy(key).agg(F.min(F.struct("hops", "seed")).alias("best")).select(key, "best.*")
+    best = F.min(F.struct("hops", "seed")).alias("best")
+    return offers.groupBy(key).agg(best).select(key, "best.*")
 
 
 def _improvements(offers: DataFrame, found: DataFrame) -> DataFrame:
-    known = found.select(F.col("node").alias("known_node"), F.struct("hops", "seed").alias("known"))
-    no_better = (F.col("node") == F.col("known_node")) & (F.col("known") <= F.struct("hops", "seed"))
+    distance = F.struct("hops", "seed")
+    known = found.select(F.col("node").alias("known_node"), distance.alias("known"))
+    no_better = (F.col("node") == F.col("known_node")) & (F.col("known") <= distance)
     return offers.join(known, no_better, "left_anti")
 
 

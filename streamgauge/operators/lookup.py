@@ -16,64 +16,72 @@ from streamgauge.sources.workspace import materialize
 
 PIECES_PER_PARTITION = 2
 
+_HEAVY = "heavy_"
 _SALT = "_salt"
 
 
-def heavy_keys(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def heavy_keys(rows: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
     """The keys that alone would fill more than half a shuffle partition, null included.
 
-    Columns: ``heavy_key``, and the number of ``pieces`` that brings it below that size. Shares
-    add up to one, so there are fewer than two such keys per partition however large the data is.
-    That bound is what makes the result safe to broadcast.
+    Each comes with the number of ``pieces`` that brings it below that size. Shares add up to one,
+    so there are fewer than two such keys per partition however large the data is. That bound is
+    what makes the result safe to broadcast.
     """
     partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.col(key).alias("heavy_key")).count()
+    sizes = rows.groupBy(*(F.col(key).alias(_HEAVY + key) for key in keys)).count()
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
     pieces = F.ceil(share * (PIECES_PER_PARTITION * partitions))
-    return sizes.select("heavy_key", pieces.alias("pieces")).where(F.col("pieces") > 1)
+    return sizes.withColumn("pieces", pieces).where(F.col("pieces") > 1).drop("count")
 
 
 def scatter(
-    rows: DataFrame, key: str, heavy: DataFrame, spread_by: Sequence[Column | str], salt: str
+    rows: DataFrame, heavy: DataFrame, spread_by: Sequence[Column | str], salt: str
 ) -> DataFrame:
-    """Add a ``salt`` column that deals each heavy key's rows out over its pieces.
+    """Add a ``salt`` column that deals the rows of each of the :func:`heavy_keys` over its pieces.
 
     The salt is a hash of the row's own values, so a task that is rerun deals them the same way.
     """
     piece = F.pmod(F.xxhash64(*spread_by), _pieces())
-    return _with_pieces(rows, key, heavy).select(*rows.columns, piece.alias(salt))
+    return _with_pieces(rows, heavy).select(*rows.columns, piece.alias(salt))
 
 
-def replicate(rows: DataFrame, key: str, heavy: DataFrame, salt: str) -> DataFrame:
+def replicate(rows: DataFrame, heavy: DataFrame, salt: str) -> DataFrame:
     """Copy each row to every ``salt`` that :func:`scatter` can give its key."""
     every_piece = F.explode(F.sequence(F.lit(0), _pieces() - 1))
-    return _with_pieces(rows, key, heavy).select(*rows.columns, every_piece.alias(salt))
+    return _with_pieces(rows, heavy).select(*rows.columns, every_piece.alias(salt))
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
-    *,
+    *keys: str,
     spread_by: Sequence[Column | str],
     how: str = "left",
-    history: DataFrame | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key; ``how`` is ``left`` or ``inner``.
 
-    A table within the session's broadcast limit is broadcast. Otherwise the heavy keys of
-    ``rows`` are split by the ``spread_by`` columns. A stream cannot be counted, so it passes its
-    ``history``, the same rows at rest; a stale history costs balance, never correctness.
+    A table within the session's broadcast limit is broadcast. Otherwise the heavy keys of ``rows``
+    are split by the ``spread_by`` columns. They are found by counting ``rows``, or a ``census``
+    with about the same mix of keys that is cheaper to count: the raw table behind derived rows, or
+    a stream's rows at rest. A census that is off costs balance, never correctness.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    heavy = heavy_keys(rows, key) if history is None else materialize(heavy_keys(history, key))
-    scattered = scatter(rows, key, heavy, spread_by, _SALT)
-    return scattered.join(replicate(table, key, heavy, _SALT), [key, _SALT], how).drop(_SALT)
-
-
-def _with_pieces(rows: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(heavy), F.col(key).eqNullSafe(F.col("heavy_key")), "left")
+        return rows.join(F.broadcast(table), list(keys), how)
+    heavy = heavy_keys(rows if census is None else census, *keys)
+    if rows.isStreaming:
+        heavy = materialize(heavy)
+    scattered = scatter(rows, heavy, spread_by, _SALT)
+    return scattered.join(replicate(table, heavy, _SALT), [*keys, _SALT], how).drop(_SALT)
+
+
+def _with_pieces(rows: DataFrame, heavy: DataFrame) -> DataFrame:
+    same_key = [
+        F.col(name).eqNullSafe(F.col(name.removeprefix(_HEAVY)))
+        for name in heavy.columns
+        if name.startswith(_HEAVY)
+    ]
+    return rows.join(F.broadcast(heavy), same_key, "left")
 
 
 def _pieces() -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import slot_number
+from streamgauge.functions.conditions import present
 from streamgauge.functions.numbers import floor_div
 
 _CHUNK = "_chunk"
@@ -39,10 +40,10 @@ class Measure(Protocol):
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups with equal ``keys``, ordered ``by`` some columns that are never null.
+    """Groups with equal ``keys``, ordered ``by`` some columns. None of these may be null.
 
     A chunk spans ``chunk_width`` of the first ordering column: a number for an integer column,
-    a duration for a timestamp. Rows with a null key belong to no group and inherit nothing.
+    a duration for a timestamp.
     """
 
     keys: tuple[str, ...]
@@ -57,9 +58,10 @@ class Ordering:
         position = F.col(self.by[0]) if len(self.by) == 1 else F.struct(*self.by)
         carried = {name: f"_inherited_{name}" for name in measures}
 
-        local = rows.withColumn(_CHUNK, self._chunk_number()).withColumns(
-            {name: measure.local(chunk) for name, measure in measures.items()}
-        )
+        # The join would add this filter to its right side only, and the two sides could then no
+        # longer share the scans and shuffles behind the rows.
+        placed = rows.withColumn(_CHUNK, self._chunk_number()).where(present(*place))
+        local = placed.withColumns({name: each.local(chunk) for name, each in measures.items()})
         summaries = local.groupBy(*place).agg(
             *(each.summary(F.col(name), position).alias(name) for name, each in measures.items())
         )

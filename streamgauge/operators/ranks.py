@@ -22,7 +22,9 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, chunk_width: int) -> DataFrame:
+def with_ranks(
+    histogram: DataFrame, keys: Sequence[str], value: str, chunk_width: int
+) -> DataFrame:
     """Prepare a histogram for :func:`percentile`.
 
     A histogram has one row per group and distinct integer value, with the number of its
@@ -35,7 +37,7 @@ def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, chunk_widt
 
 
 def percentile(value: str, percent: int) -> Column:
-    """Aggregate over :func:`with_ranks`: the value at ascending position ceil(n * percent / 100)."""
+    """Aggregate over :func:`with_ranks`: the value of rank ceil(n * percent / 100), from 1."""
     reached = F.col("weight_so_far") * 100 >= F.col("total_weight") * percent
     return F.min(F.when(reached, F.col(value)))
 

@@ -5,11 +5,14 @@ Tables are created at an explicit location, so dropping one never deletes its fi
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.text import schema_name
 from streamgauge.sources.files import Location
+from streamgauge.sources.tables import MissingTableError
 
 
 def quoted(*parts: str) -> str:
@@ -30,9 +33,13 @@ def reset_schema(name: str, location: Location) -> None:
     spark.catalog.setCurrentDatabase(quoted(name))
 
 
-def table_names(spark: SparkSession) -> list[str]:
-    """The stored tables of the current schema."""
-    return sorted(table.name for table in spark.catalog.listTables() if not table.isTemporary)
+def connect(spark: SparkSession, schema: str, tables: Iterable[str]) -> None:
+    """Make a schema current, and fail unless it holds the tables that a stream is going to read."""
+    spark.catalog.setCurrentDatabase(quoted(schema))
+    present = sorted(table.name for table in spark.catalog.listTables() if not table.isTemporary)
+    for name in tables:
+        if name not in present:
+            raise MissingTableError(name, f"schema {spark.catalog.currentDatabase()}", present)
 
 
 def create_table_from(table: str, rows: DataFrame, location: Location) -> None:

@@ -71,16 +71,16 @@ class Location:
         """Delete the file or folder. Only for what the caller itself wrote in this run."""
         self._file_system.delete(self._hadoop_path, True)
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; an existing one is an error."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
     def write_json(self, content: Any) -> None:
-        self.write_text(json.dumps(content))
+        self.write_bytes(json.dumps(content).encode())
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""

@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import DAY, micros, shifted
+from streamgauge.sources.schemas import BASE_TABLE
 
 # An insert draws a number from 0 to 100 and is stamped a day back if that exceeds 95.
 DRAW_OUTCOMES = 101
 LATE_ABOVE = 95
 LATE_BY = DAY
 
+INSERT_INTERVAL = timedelta(seconds=5)
+WRITER_LABEL = "event table writer"
+
 
 def sometimes_late(time: Column, chance: Column) -> Column:
     """The time, moved back for the 5 in 101 values of the integer ``chance`` that count as late."""
@@ -36,7 +40,7 @@ class Load:
     ids: int = 100
     first_size: int = 2
     full_size: int = 200
-    interval: timedelta = timedelta(seconds=5)
+    interval: timedelta = INSERT_INTERVAL
 
     def inserts_for(self, events: int) -> int:
         """The fewest inserts that hold at least that many events."""
@@ -76,3 +80,12 @@ class Load:
         return events.withColumns(
             {"event_type": F.lit(self.event_type), "id": drawn_id, "event_time": event_time}
         )
+
+
+TRAFFIC = {
+    BASE_TABLE: Load("input", with_late_inserts=False, seed=1, first_size=1),
+    "login_events": Load("login", with_late_inserts=False, seed=2),
+    "error_events": Load("error", with_late_inserts=False, seed=3),
+    "late_login_events": Load("login", with_late_inserts=True, seed=4),
+    "late_error_events": Load("error", with_late_inserts=True, seed=5),
+}

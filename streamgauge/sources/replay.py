@@ -9,90 +9,143 @@ advance together, and no empty batch slips in between two slices.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import HOUR, slot_number
+from streamgauge.functions.clock import HOUR, micros
 from streamgauge.functions.numbers import floor_div
+from streamgauge.operators.arrivals import later_than
 from streamgauge.plans.estimates import estimated_bytes
 from streamgauge.sources.files import Location
 from streamgauge.sources.tables import batch_bytes, union_all
 
+# A task writes one file for each slice it meets. With more slices than this, rows are shuffled.
+FILES_PER_TASK = 12
+
 _SLICE = "slice"
 _SOURCE = "source"
-_ORDER = "_order.json"
+_RECORD = "_record.json"
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """Rows that are yet to be sliced: their time span, and how many batches' worth they are."""
+
+    first_us: int
+    last_us: int
+    full_batches: int
+
 
+Cut = Callable[[Backlog], range]
 
-def arrival_hours() -> Column:
-    """Slices that are the UTC clock hours in which rows arrived."""
-    return slot_number("arrived_at", HOUR)
 
+def clock_hours(backlog: Backlog) -> range:
+    """The starts of slices that are UTC clock hours."""
+    hour = micros(HOUR)
+    return range(backlog.first_us // hour * hour, backlog.last_us + 1, hour)
 
-def even_spans(tables: Mapping[str, DataFrame], time: str) -> Column:
-    """Slices of equal duration, as many as give cluster-sized batches and at least two."""
-    times = union_all(table.select(F.unix_micros(time).alias("us")) for table in tables.values())
-    first, last = times.agg(F.min("us"), F.max("us")).first()
-    if first is None:
-        return F.lit(0)
-    size = sum(estimated_bytes(table) for table in tables.values())
-    slices = max(2, math.ceil(size / batch_bytes(times.sparkSession)))
-    return floor_div(F.unix_micros(time) - first, (last - first) // slices + 1)
+
+def halves(backlog: Backlog) -> range:
+    """The starts of two slices of equal duration, the fewest that pass anything through state."""
+    return _evenly(backlog, 2)
+
+
+def cluster_sized(backlog: Backlog) -> range:
+    """The starts of two or more slices of equal duration, which each keep every core busy."""
+    return _evenly(backlog, max(2, backlog.full_batches))
 
 
 class Replay:
-    """Tables with equal columns, staged once in ``location`` and released slice by slice.
+    """The same ``columns`` of some tables, staged in ``location`` and released slice by slice.
 
-    ``slices`` gives each row the integer that orders its slice; ``columns`` are those the streams
-    deliver. Opening a location again resumes the replay that was staged there.
+    Opening a location again resumes its replay, and adds slices for the rows whose ``time`` is
+    later than that of any row staged from their table before.
     """
 
     def __init__(
         self,
         location: Location,
         tables: Mapping[str, DataFrame],
-        slices: Column,
-        columns: list[str],
+        columns: Sequence[str],
+        cut: Cut,
+        time: str = "arrived_at",
     ) -> None:
         self._staged = location / "staged"
         self._released = location / "released"
         self._names = list(tables)
-        rows = union_all(
-            table.select(*columns, slices.alias(_SLICE), F.lit(name).alias(_SOURCE))
-            for name, table in tables.items()
-        )
-        self._schema = rows.select(*columns).schema
-        if not self._staged.exists():
-            self._stage(rows, location.draft())
-        self._order: list[str] = (self._staged / _ORDER).read_json()
+        self._schema = tables[self._names[0]].select(*columns).schema
+        self._stage(tables, cut, time)
+        self._waiting = deque(each for load in _in_order(self._staged) for each in _in_order(load))
+        self._moves: list[tuple[Location, Location]] = []
         self._released.make_folder()
 
-    def __len__(self) -> int:
-        return len(self._order)
+    @property
+    def waiting(self) -> int:
+        """The number of slices that have not been released."""
+        return len(self._waiting)
+
+    def stream(self, name: str) -> DataFrame:
+        """The released rows of one table."""
+        reader = self._released.spark.readStream.schema(self._schema)
+        return reader.parquet(f"{self._released.pattern}/*/{_SOURCE}={name}")
 
     def streams(self) -> list[DataFrame]:
         """One stream per table, in the order in which the tables were given."""
-        reader = self._released.spark.readStream.schema(self._schema)
-        return [
-            reader.parquet(f"{self._released.pattern}/*/{_SOURCE}={name}") for name in self._names
-        ]
+        return [self.stream(name) for name in self._names]
 
-    def release(self, number: int) -> None:
-        """Show the slice with this number, from 0, to the streams, unless they see it already."""
-        if number < len(self):
-            name = self._order[number]
-            if not (self._released / name).exists():
-                (self._staged / name).rename(self._released / name)
+    def release(self, batch_id: int) -> None:
+        """Show the next slice to the streams, unless the batch with this id already has one."""
+        target = self._released / str(batch_id)
+        if self._waiting and not target.exists():
+            self._waiting[0].rename(target)
+            self._moves.append((self._waiting.popleft(), target))
 
     def rewind(self) -> None:
-        """Hold all slices back again, to play them to a stream with a new checkpoint."""
-        for name in self._released.names():
-            (self._released / name).rename(self._staged / name)
-
-    def _stage(self, rows: DataFrame, draft: Location) -> None:
-        sized = rows.hint("rebalance", _SLICE, _SOURCE)
-        sized.write.partitionBy(_SLICE, _SOURCE).parquet(draft.path)
-        order = sorted(draft.names(), key=lambda name: int(name.partition("=")[2]))
-        (draft / _ORDER).write_json(order)
-        draft.rename(self._staged)
+        """Take back what this object released, to play it to a stream with a new checkpoint."""
+        while self._moves:
+            staged, released = self._moves.pop()
+            released.rename(staged)
+            self._waiting.appendleft(staged)
+
+    def _stage(self, tables: Mapping[str, DataFrame], cut: Cut, time: str) -> None:
+        loads = _in_order(self._staged)
+        before = (loads[-1] / _RECORD).read_json() if loads else {"through_us": {}, "bytes": 0}
+        reached = before["through_us"]
+        rows = union_all(
+            later_than(table, time, reached.get(name)).withColumn(_SOURCE, F.lit(name))
+            for name, table in tables.items()
+        )
+        instant = F.unix_micros(time)
+        spans = rows.groupBy(_SOURCE).agg(F.min(instant), F.max(instant)).collect()
+        if not spans:
+            return
+
+        names, firsts, lasts = zip(*spans, strict=True)
+        size = estimated_bytes(rows)
+        full_batches = math.ceil((size - before["bytes"]) / batch_bytes(rows.sparkSession))
+        starts = cut(Backlog(min(firsts), max(lasts), full_batches))
+        number = floor_div(instant - starts.start, starts.step)
+        sliced = rows.select(*self._schema.names, number.alias(_SLICE), _SOURCE)
+        if len(starts) > FILES_PER_TASK:
+            sliced = sliced.hint("rebalance", _SLICE, _SOURCE)
+
+        draft = self._staged.draft()
+        sliced.write.partitionBy(_SLICE, _SOURCE).parquet(draft.path)
+        through = reached | dict(zip(names, lasts, strict=True))
+        (draft / _RECORD).write_json({"through_us": through, "bytes": size})
+        draft.rename(self._staged / f"load={len(loads)}")
+
+
+def _evenly(backlog: Backlog, slices: int) -> range:
+    width = (backlog.last_us - backlog.first_us) // slices + 1
+    return range(backlog.first_us, backlog.last_us + 1, width)
+
+
+def _in_order(folder: Location) -> list[Location]:
+    """The entries of a folder, which are named ``label=number``, by their numbers."""
+    names = sorted(folder.names(), key=lambda name: int(name.partition("=")[2]))
+    return [folder / name for name in names]

@@ -11,12 +11,11 @@ from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from streamgauge.sources.files import Location
-from streamgauge.sources.schemas import SchemaMismatchError, differences
-from streamgauge.sources.tables import stream_files
+from streamgauge.sources.schemas import SCHEMAS, SchemaMismatchError, differences
+from streamgauge.sources.tables import stream_files, table_location
 from streamgauge.sources.workspace import reused
 
 COMMIT = "commit"
@@ -123,6 +122,15 @@ class AppendTable(StoredTable):
         return stream_files(self.location, self.schema)
 
 
+def data_table(data: Location, name: str) -> AppendTable:
+    """One of a data folder's tables, for adding rows that the jobs will then read."""
+    location = table_location(data.spark, data.path, name)
+    # Beside commit folders, Spark's reader would silently pass over the files that were there.
+    if not all(entry.startswith(f"{COMMIT}=") for entry in location.names()):
+        raise FileExistsError(f"{location.path} holds the files of another writer")
+    return AppendTable(location, SCHEMAS[name])
+
+
 def stored_once(location: Location, rows: DataFrame) -> DataFrame:
     """The rows as they were when this was first called for the location."""
     table = AppendTable(location, rows.schema)

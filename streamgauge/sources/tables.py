@@ -5,8 +5,9 @@ A data folder holds each table as ``NAME.parquet``, which is one file or a folde
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from streamgauge.functions.numbers import floor_div
 from streamgauge.sources.files import Location
 from streamgauge.sources.schemas import SCHEMAS, SchemaMismatchError, differences
 
@@ -22,7 +24,11 @@ BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 class MissingTableError(LookupError):
-    """A table that a job needs is not in the data folder."""
+    """A table that a job needs is not where it should be."""
+
+    def __init__(self, name: str, place: str, present: Iterable[str]) -> None:
+        held = ", ".join(present) or "no tables"
+        super().__init__(f"table {name} is missing from {place}, which holds: {held}")
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -45,10 +51,7 @@ def require_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
     present = list_tables(spark, data_dir)
     for name in names:
         if name not in present:
-            raise MissingTableError(
-                f"table {name} is missing from {data_dir}, which holds: "
-                f"{', '.join(present) or 'no tables'}"
-            )
+            raise MissingTableError(name, data_dir, present)
         found = read_as_stored(spark, data_dir, name).schema
         if problems := differences(SCHEMAS[name], found, allow_extra=True):
             raise SchemaMismatchError(f"table {name} in {data_dir}: {'; '.join(problems)}")
@@ -73,16 +76,21 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, records: Iterable[Mapping[str, Any]], columns: StructType | str
+) -> DataFrame:
     """A few result rows as a DataFrame. Going through Arrow spares starting Python workers."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
 
+def row_origin(block_rows: int = 1) -> Column:
+    """A hash of a scanned row's file and position: unlike for equal rows, alike in every attempt.
 
-def row_origin() -> Column:
-    """A hash of a scanned row's file and position: unlike for equal rows, alike on every attempt."""
-    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    With ``block_rows``, that many neighbouring rows share one origin.
+    """
+    return F.xxhash64("_metadata.file_path", floor_div(F.col("_metadata.row_index"), block_rows))
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import MINUTE
+from streamgauge.functions.conditions import present
 from streamgauge.functions.numbers import finite
+from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ordered import Ordering
 
 # A run has one report per batch id, so no task sorts more than this many of a run's reports.
@@ -23,7 +25,16 @@ TIME_ORDER = Ordering(("run_id",), ("ts", "batch_id"), MINUTE)
 def distinct_reports(progress: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """One row per ``run_id`` and ``batch_id``, with the given and the derived columns."""
     named = (value.alias(name) for name, value in derived.items())
-    return progress.select("run_id", "batch_id", *columns, *named).distinct()
+    # Joins would infer this filter for some uses only, which then could not share one shuffle.
+    keyed = progress.where(present("run_id", "batch_id"))
+    return keyed.select("run_id", "batch_id", *columns, *named).distinct()
+
+
+def with_run(
+    reports: DataFrame, per_run: DataFrame, progress: DataFrame, how: str = "left"
+) -> DataFrame:
+    """Add to reports taken from ``progress`` the columns of a table with one row per run."""
+    return lookup(reports, per_run, "run_id", spread_by=["batch_id"], how=how, census=progress)
 
 
 def distinct_tasks(tasks: DataFrame, *columns: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""A listener that keeps what Spark says about streams as lines in a log folder."""
+"""A listener that keeps what Spark says about streams as lines in a table."""
 
 from __future__ import annotations
 
+import io
 import json
 import threading
 import time
@@ -11,7 +12,10 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import listener as events
 
 from streamgauge.sources.files import Location
@@ -20,19 +24,21 @@ from streamgauge.sources.schemas import SCHEMAS
 FLUSH_SECONDS = 30.0
 DELIVERY_TIMEOUT_SECONDS = 300.0
 
+_LINES = SCHEMAS["listener_log"]
+
 
 class ListenerLog(events.StreamingQueryListener):
     """Logs every start, progress report, idle notice and end of the session's streams.
 
-    The lines have the columns of the ``listener_log`` table, so all telemetry jobs can read them.
-    They are written in bundles, to avoid a file per report, and always when a stream ends.
+    The folder is a ``listener_log`` table, which the telemetry jobs can read while it grows.
+    Lines are written in bundles, to avoid a file per report, and always when a stream ends.
     """
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
         self._changed = threading.Condition()
         self._open_runs: set[str] = set()
-        self._pending: list[str] = []
+        self._pending: list[dict[str, Any]] = []
         self._line_id = 0
         self._flushed_at = time.monotonic()
 
@@ -51,7 +57,8 @@ class ListenerLog(events.StreamingQueryListener):
         with self._changed:
             self._open_runs.discard(str(event.runId))
             self._changed.notify_all()
-            self._log("terminated", _identity(event, timestamp=_now(), exception=event.exception))
+            ended = _now().isoformat(timespec="milliseconds").replace("+00:00", "Z")
+            self._log("terminated", _identity(event, timestamp=ended, exception=event.exception))
             self._flush()
 
     def settle(self) -> None:
@@ -71,22 +78,26 @@ class ListenerLog(events.StreamingQueryListener):
     def lines(self) -> DataFrame:
         """The lines written so far."""
         self.folder.make_folder()
-        return self.folder.spark.read.schema(SCHEMAS["listener_log"]).json(self.folder.pattern)
+        return self.folder.spark.read.schema(_LINES).parquet(self.folder.pattern)
 
     def _log(self, kind: str, fields: dict[str, Any]) -> None:
         payload = json.dumps({"event": kind, **fields})
         with self._changed:
             self._line_id = max(self._line_id + 1, time.time_ns())
-            line = {"line_id": self._line_id, "received_at": _now(), "payload": payload}
-            self._pending.append(json.dumps(line) + "\n")
+            self._pending.append(
+                {"line_id": self._line_id, "received_at": _now(), "payload": payload}
+            )
             if time.monotonic() - self._flushed_at >= FLUSH_SECONDS:
                 self._flush()
 
     def _flush(self) -> None:
         if self._pending:
+            # A Spark job could wait for a free core, and would hold up all listeners meanwhile.
+            content = io.BytesIO()
+            pq.write_table(pa.Table.from_pylist(self._pending, to_arrow_schema(_LINES)), content)
             draft = self.folder.draft()
-            draft.write_text("".join(self._pending))
-            draft.rename(self.folder / f"lines-{uuid.uuid4().hex}.json")
+            draft.write_bytes(content.getvalue())
+            draft.rename(self.folder / f"lines-{uuid.uuid4().hex}.parquet")
             self._pending.clear()
         self._flushed_at = time.monotonic()
 
@@ -110,5 +121,5 @@ def _identity(event: Any, **fields: Any) -> dict[str, Any]:
     return {"id": str(event.id), "runId": str(event.runId), **fields}
 
 
-def _now() -> str:
-    return datetime.now(timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+def _now() -> datetime:
+    return datetime.now(timezone.utc)

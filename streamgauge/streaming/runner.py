@@ -15,7 +15,7 @@ from streamgauge.session import conf_overrides, job_properties
 from streamgauge.sources.files import Location
 from streamgauge.sources.replay import Replay
 from streamgauge.sources.stored import AppendTable, SnapshotTable
-from streamgauge.streaming.settings import PER_CORE, StreamSettings
+from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 from streamgauge.streaming.sinks import (
     BatchSink,
     BuiltInSink,
@@ -35,6 +35,8 @@ LOCAL_CHECKPOINTS = {
     )
 }
 
+_CHECKPOINT = "checkpoint"
+
 # A starting query copies its settings from the whole session, so threads take turns at starting.
 _starting = threading.Lock()
 
@@ -51,13 +53,13 @@ class Stream:
     rows: DataFrame
     folder: Location
     output_mode: str = "append"
-    settings: StreamSettings = PER_CORE
+    settings: StreamSettings = CLUSTER_WIDE
     replay: Replay | None = None
     flush: bool = True
 
     @property
     def checkpoint(self) -> Location:
-        return self.folder / "checkpoint"
+        return self.folder / _CHECKPOINT
 
     @property
     def result(self) -> Location:
@@ -77,15 +79,11 @@ class Stream:
         elif self.settings.trigger_interval:
             writer = writer.trigger(processingTime=duration_text(self.settings.trigger_interval))
 
-        conf = self.settings.sql_conf(spark)
-        conf["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self.flush).lower()
-        if self.checkpoint.is_local:
-            conf |= LOCAL_CHECKPOINTS
         pool = self.settings.scheduler_pool
         properties = {"spark.scheduler.pool": pool} if pool else {}
         if self.replay is not None:
-            self.replay.release(0)
-        with _starting, conf_overrides(spark, conf), job_properties(spark, properties):
+            self.replay.release(planned_batches(self.folder))
+        with _starting, conf_overrides(spark, self._sql_conf()), job_properties(spark, properties):
             return writer.start()
 
     @contextmanager
@@ -126,6 +124,11 @@ class Stream:
         self.drain(parquet_files(self.result))
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(self.result.path)
 
+    def _sql_conf(self) -> dict[str, str]:
+        conf = self.settings.sql_conf(self.rows.sparkSession)
+        conf["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self.flush).lower()
+        return conf | LOCAL_CHECKPOINTS if self.checkpoint.is_local else conf
+
     def _writer(self, sink: Sink) -> DataStreamWriter:
         writer, replay = self.rows.writeStream, self.replay
         if isinstance(sink, BuiltInSink):
@@ -143,6 +146,11 @@ class Stream:
         return writer.foreachBatch(deliver_and_advance)
 
 
+def planned_batches(folder: Location) -> int:
+    """How many batches the :class:`Stream` in a folder has fixed the input of, in all its runs."""
+    return max(map(int, (folder / _CHECKPOINT / "offsets").names()), default=-1) + 1
+
+
 def wait_until(query: StreamingQuery, reached: Callable[[], bool]) -> None:
     """Block until the condition holds. A query that fails or ends before then is an error."""
     while not reached():
@@ -160,7 +168,7 @@ def await_first_trigger(query: StreamingQuery) -> None:
 
 def await_batches(query: StreamingQuery, count: int) -> None:
     """Block until the query has committed that many batches, those of earlier runs included."""
-    wait_until(query, lambda: (last := query.lastProgress) is not None and last.batchId + 1 >= count)
+    wait_until(query, lambda: bool(last := query.lastProgress) and last.batchId + 1 >= count)
 
 
 def await_rows(query: StreamingQuery, expected: int) -> None:

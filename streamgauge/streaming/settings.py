@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from streamgauge.functions.clock import MILLISECOND
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -31,7 +33,8 @@ class StreamSettings:
 
     Attributes:
         state_store: ``rocksdb`` or ``default``.
-        shuffle_partitions: the number of state partitions; None for one per core.
+        shuffle_partitions: the number of state partitions; None for the number that the session
+            was given, or else one per core.
         trigger_interval: the time between batches; None to start each as soon as possible.
         scheduler_pool: the fair-scheduler pool that the stream's jobs run in.
 
@@ -49,8 +52,15 @@ class StreamSettings:
         if self.shuffle_partitions is not None and self.shuffle_partitions < 1:
             raise ValueError("shuffle_partitions must be at least 1")
 
+    @property
+    def trigger_ms(self) -> int | None:
+        """The trigger interval as the telemetry tables state it."""
+        return self.trigger_interval // MILLISECOND if self.trigger_interval else None
+
     def partitions(self, spark: SparkSession) -> int:
-        return self.shuffle_partitions or spark.sparkContext.defaultParallelism
+        """The number of state partitions. Spark's own default of 200 suits few clusters."""
+        chosen = self.shuffle_partitions or spark.conf.get(SHUFFLE_PARTITIONS, None)
+        return int(chosen or spark.sparkContext.defaultParallelism)
 
     def sql_conf(self, spark: SparkSession) -> dict[str, str]:
         """The session settings under which the stream has to be started."""
@@ -78,5 +88,5 @@ class StreamSettings:
                 )
 
 
-PER_CORE = StreamSettings()
+CLUSTER_WIDE = StreamSettings()
 TWO_NODES = StreamSettings(shuffle_partitions=2 * PARTITIONS_PER_NODE)

@@ -30,7 +30,7 @@ class RunTotals:
 
 
 def measuring(spark: SparkSession) -> AbstractContextManager[None]:
-    """Make the reports of the streams run inside the block complete enough for :func:`totals_of`."""
+    """Make the reports of the block's streams complete enough for :func:`totals_of`."""
     return conf_overrides(spark, _MEASURING)
 
 

@@ -53,9 +53,10 @@ def _events(draw: random.Random, name: str) -> list[dict]:
     types = [kind] * 5 + [f" {kind.upper()}  ", f"\t{kind}", "LOGİN", "error", "login", "", None]
     delays = [0, 0, 0, 0, 0.5, 1, 9.5, 10, 11, 60, 70, 71, 130, 1440, 1501, -0.5, -8]
     hours = draw.sample([-3, 0, 1, 2, 3], draw.choice([3, 4, 5]))
+    minutes = [0, 1, 9, 10, 30, 48, 49, 59]
     rows = []
     for _ in range(250):
-        arrived_at = at(hours=draw.choice(hours), minutes=draw.choice([0, 1, 9, 10, 30, 48, 49, 59]))
+        arrived_at = at(hours=draw.choice(hours), minutes=draw.choice(minutes))
         arrived_at += timedelta(milliseconds=draw.choice([0, 0, 0, 97, 30_000]))
         event_time = arrived_at - timedelta(minutes=draw.choice(delays)) + _nudge(draw)
         rows.append(
@@ -96,7 +97,7 @@ def _run(draw: random.Random, run_id: str) -> dict:
         "watermark_delay": draw.choice([None, "", "10 minutes"]),
         "state_store": draw.choice([None, "default", "rocksdb"]),
         "shuffle_partitions": draw.choice([None, 8, 12, 200]),
-        "source_tables": draw.choice([None, *(draw.choices(TABLE_NAMES, k=k) for k in (0, 1, 2, 3))]),
+        "source_tables": draw.choice([None, *(draw.choices(TABLE_NAMES, k=k) for k in range(4))]),
         "sink_table": draw.choice(TABLE_NAMES),
         "outcome": draw.choice([None, "stopped", "stopped", "FAILED", "failed", "out_of_memory"]),
     }
@@ -150,7 +151,9 @@ def _reports(draw: random.Random, run_id: str) -> list[dict]:
                 "input_rows_per_second": _rate(draw, 20.5 if behind else 10.0),
                 "processed_rows_per_second": _rate(draw, 10.0),
                 "duration_ms": _or_null(draw, phases),
-                "event_time": _or_null(draw, {"watermark": watermark, "max": _odd_instant(draw, ts)}),
+                "event_time": _or_null(
+                    draw, {"watermark": watermark, "max": _odd_instant(draw, ts)}
+                ),
                 "state_operators": _or_null(draw, state),
                 "sources": draw.choice([sources] * 8 + [[None, *sources], [], None]),
                 "sink": _or_null(draw, {"num_output_rows": draw.choice([-1, 0, None, size, size])}),
@@ -188,7 +191,7 @@ def _line(draw: random.Random, line_id: int, progress: list[dict]) -> dict:
         "timestamp": _odd_instant(draw, at(minutes=draw.randrange(3))),
         "batchDuration": draw.randrange(1000),
         "numInputRows": draw.choice([0, 12, -(2**63), 2**63 - 1]),
-        "stateOperators": [{"numRowsTotal": size} for size in draw.sample(sizes, draw.randrange(4))],
+        "stateOperators": [{"numRowsTotal": n} for n in draw.sample(sizes, draw.randrange(4))],
         "exception": draw.choice([None, "Boom: a: b\nc", "Boom\nat: x", "Bare", "", ":", 5, {}]),
     }
     if draw.random() < 0.3:
@@ -218,6 +221,7 @@ def _tasks(draw: random.Random, progress: list[dict]) -> list[dict]:
             "partition_no": draw.randrange(4),
             "attempt": 0,
             "succeeded": draw.random() < 0.85,
+            "node_id": [None, 1, 1, 1, *range(-2, 8), 99][task_id % 15],
             "run_ms": draw.choice([0, 10, 10, 10, 30, 31, 500]),
             "gc_ms": draw.choice([None, 0, 4]),
             "records_read": draw.choice([None, 0, 0, 100]),
@@ -234,6 +238,7 @@ def _node(draw: random.Random, node_id: int) -> dict:
         "node_id": node_id,
         "cluster_id": draw.choice([1, 1, 2, 3]),
         "node_role": draw.choice(["driver", "driver", "worker", "worker", "Worker"]),
+        "instance_type": [None, "small", "large"][node_id % 3],
         "cores": draw.choice([0, 4]),
         "memory_bytes": draw.choice([None, None, 0, 20_000, 2**34]),
     }
