@@ -18,12 +18,12 @@ from pyspark.sql import SparkSession
 from streamgauge.jobs import AREAS, JOBS, Job, jobs_of
 from streamgauge.jobs.streams.standard import STANDARD_STREAMS
 from streamgauge.live.follower import follow
-from streamgauge.live.writer import TWO_HOURS_OF_INSERTS, write_live_events
+from streamgauge.live.writer import TWO_HOURS_OF_INSERTS, grow_folder, grow_own_schema
 from streamgauge.session import build_session
 from streamgauge.sources import catalog
 from streamgauge.sources.event_log import read_task_metrics
 from streamgauge.sources.files import Location
-from streamgauge.sources.generator import INSERT_INTERVAL
+from streamgauge.sources.generator import INSERT_INTERVAL, synthetic_stream
 from streamgauge.sources.schemas import SchemaMismatchError
 from streamgauge.sources.stored import data_table
 from streamgauge.sources.tables import MissingTableError, require_tables, stream_table
@@ -76,8 +76,11 @@ def _run(args: Namespace) -> None:
 
 
 def _write(args: Namespace) -> None:
-    """Keep adding synthetic events to the five event tables of a data folder."""
-    write_live_events(_session(args), args.data, args.inserts, args.interval)
+    """Keep adding synthetic events to the five event tables."""
+    if args.data:
+        grow_folder(_session(args), args.data, args.inserts, args.interval)
+    else:
+        grow_own_schema(_session(args), args.reset_schema, args.inserts, args.interval)
 
 
 def _follow(args: Namespace) -> None:
@@ -86,6 +89,8 @@ def _follow(args: Namespace) -> None:
     if args.data:
         require_tables(spark, args.data, definition.tables)
         source = partial(stream_table, spark, args.data)
+    elif args.synthetic:
+        source = partial(synthetic_stream, spark)
     else:
         catalog.connect(spark, args.schema or catalog.own_schema_name(spark), definition.tables)
         source = spark.readStream.table
@@ -118,6 +123,10 @@ def _given_settings(args: Namespace) -> dict[str, Any]:
 
 
 def _session(args: Namespace) -> SparkSession:
+    """A new session, unless the caller of :func:`main` has one and asks for nothing else."""
+    active = SparkSession.getActiveSession()
+    if active and not (args.master or args.conf):
+        return active
     return build_session(args.master, dict(args.conf))
 
 
@@ -176,8 +185,11 @@ def _parser() -> ArgumentParser:
     option("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
     option("--rows", type=_count, default=20, metavar="N", help="how many rows to show otherwise")
 
-    option = command("write", _write, spark).add_argument
-    option("--data", required=True, metavar="FOLDER")
+    writing = command("write", _write, spark)
+    option = writing.add_mutually_exclusive_group(required=True).add_argument
+    option("--data", metavar="FOLDER", help="append to the tables of a data folder")
+    option("--reset-schema", metavar="FOLDER", help="drop the user's schema, and rebuild it here")
+    option = writing.add_argument
     option("--inserts", type=_count, default=TWO_HOURS_OF_INSERTS, metavar="N")
     option("--interval", type=_seconds, default=INSERT_INTERVAL, metavar="SECONDS")
 
@@ -185,6 +197,7 @@ def _parser() -> ArgumentParser:
     option = following.add_mutually_exclusive_group().add_argument
     option("--data", metavar="FOLDER", help="read the tables of a data folder")
     option("--schema", metavar="NAME", help="read catalog tables; by default the user's own")
+    option("--synthetic", action="store_true", help="generate the events within the stream")
     option = following.add_argument
     option("stream", choices=STANDARD_STREAMS)
     option("--output-dir", required=True, metavar="FOLDER", help="gets the result and telemetry")

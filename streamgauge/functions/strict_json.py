@@ -31,7 +31,8 @@ def with_json_object(rows: DataFrame, text: str, fields: Sequence[str], name: st
     The text is parsed as the first element of an array whose second element seals it with a hash
     of the text. Text that is cut off, or that goes on after the object, breaks the seal.
     """
-    element = _variants(fields).add(_SEAL, T.LongType())
+    members = [T.StructField(field, T.VariantType()) for field in fields]
+    element = T.StructType(members).add(_SEAL, T.LongType())
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
     parsed = F.col(name)
@@ -44,6 +45,24 @@ def with_json_object(rows: DataFrame, text: str, fields: Sequence[str], name: st
 
 def typed(value: Column, declared: T.DataType) -> Column:
     """A variant as the declared type; every part whose JSON type does not fit becomes null."""
+    return _checked(value.try_cast(_outline(declared)), declared)
+
+
+def _outline(declared: T.DataType) -> T.DataType:
+    """The declared nesting under its JSON names, with every plain value still a variant."""
+    match declared:
+        case T.ArrayType():
+            return T.ArrayType(_outline(declared.elementType))
+        case T.MapType():
+            return T.MapType(declared.keyType, _outline(declared.valueType))
+        case T.StructType():
+            return T.StructType(
+                [T.StructField(camel_case(each.name), _outline(each.dataType)) for each in declared]
+            )
+    return T.VariantType()
+
+
+def _checked(value: Column, declared: T.DataType) -> Column:
     match declared:
         case T.StringType():
             return F.when(F.schema_of_variant(value) == "STRING", value.cast(declared))
@@ -55,23 +74,13 @@ def typed(value: Column, declared: T.DataType) -> Column:
         case T.TimestampType():
             return parse_instant(value.try_cast("string"))
         case T.ArrayType():
-            elements = value.try_cast("array<variant>")
-            return F.transform(elements, lambda element: typed(element, declared.elementType))
+            return F.transform(value, lambda element: _checked(element, declared.elementType))
         case T.MapType():
-            entries = value.try_cast("map<string,variant>")
-            return F.transform_values(entries, lambda _, entry: typed(entry, declared.valueType))
+            return F.transform_values(value, lambda _, entry: _checked(entry, declared.valueType))
         case T.StructType():
             members = [
-                typed(_member(value, field.name), field.dataType).alias(field.name)
-                for field in declared
+                _checked(value[camel_case(each.name)], each.dataType).alias(each.name)
+                for each in declared
             ]
-            return F.when(value.try_cast(_variants([])).isNotNull(), F.struct(*members))
+            return F.when(value.isNotNull(), F.struct(*members))
     raise TypeError(f"no JSON reading is defined for {declared.simpleString()}")
-
-
-def _member(value: Column, name: str) -> Column:
-    return F.try_variant_get(value, f"$.{camel_case(name)}", "variant")
-
-
-def _variants(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.VariantType()) for name in names])

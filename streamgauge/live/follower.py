@@ -83,12 +83,14 @@ def describe_batch(report: StreamingQueryProgress) -> str:
 
 def _watch(query: StreamingQuery, duration: timedelta | None) -> None:
     deadline = time.monotonic() + duration.total_seconds() if duration else math.inf
-    shown = -1
-    while time.monotonic() < deadline and not query.awaitTermination(POLL_SECONDS):
-        report = query.lastProgress
-        if report and report.batchId > shown and "addBatch" in report.durationMs:
-            log.info(describe_batch(report))
-            shown = report.batchId
+    shown, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(POLL_SECONDS) or time.monotonic() >= deadline
+        newest = query.lastProgress
+        for report in query.recentProgress if newest and newest.batchId > shown else []:
+            if report.batchId > shown and "addBatch" in report.durationMs:
+                log.info(describe_batch(report))
+                shown = report.batchId
 
 
 def _describe_run(definition: Definition, stream: Stream, query: StreamingQuery) -> dict:

@@ -1,46 +1,74 @@
-"""Growing the event tables in real time."""
+"""Growing the event tables in real time, for streams to follow."""
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+import time
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from streamgauge.session import job_label
-from streamgauge.sources.generator import INSERT_INTERVAL, TRAFFIC, WRITER_LABEL
-from streamgauge.sources.schemas import SCHEMAS
-from streamgauge.sources.tables import table_location
-from streamgauge.sources.workspace import job_folder
-from streamgauge.streaming.runner import Stream, await_batches, planned_batches
-from streamgauge.streaming.settings import StreamSettings
-from streamgauge.streaming.sinks import parquet_files
+from streamgauge.session import job_label, side_by_side
+from streamgauge.sources import catalog
+from streamgauge.sources.files import Location
+from streamgauge.sources.generator import INSERT_INTERVAL, TRAFFIC, WRITER_LABEL, as_table
+from streamgauge.sources.schemas import BASE_TABLE, EVENT_KIND
+from streamgauge.sources.stored import data_table
+from streamgauge.sources.workspace import fresh_folder
 
 TWO_HOURS_OF_INSERTS = timedelta(hours=2) // INSERT_INTERVAL
 
 
-def write_live_events(
+def grow_folder(
     spark: SparkSession,
     data_dir: str,
     inserts: int = TWO_HOURS_OF_INSERTS,
     interval: timedelta = INSERT_INTERVAL,
 ) -> None:
-    """Add ``inserts`` inserts to each of the five event tables in a data folder, one per interval.
+    """Add so many inserts to each of a data folder's five event tables, one per interval.
 
     Events are stamped with the present time, except for the day-late inserts of the two late
-    tables. A later call carries on from the checkpoints that are kept in the data folder.
+    tables. A later call carries on where each table has got to.
     """
-    settings = StreamSettings(trigger_interval=interval)
-    with job_label(spark, WRITER_LABEL), ExitStack() as running:
-        goals = []
-        for name, load in TRAFFIC.items():
-            folder = job_folder(spark, f"writers/{name}", data_dir)
-            goal = planned_batches(folder) + inserts
-            events = load.stream(spark).where(F.col("round_no") <= goal)
-            rows = events.withColumnRenamed("round_time", "arrived_at").select(*SCHEMAS[name].names)
-            writer = Stream(f"write_{name}", rows, folder, settings=settings)
-            sink = parquet_files(table_location(spark, data_dir, name))
-            goals.append((running.enter_context(writer.running(sink)), goal))
-        for query, goal in goals:
-            await_batches(query, goal)
+    tables = {name: data_table(Location(spark, data_dir), name) for name in TRAFFIC}
+    reached = {name: max(table.commits(), default=0) for name, table in tables.items()}
+
+    def insert(name: str, step: int) -> None:
+        number = reached[name] + step
+        tables[name].append(as_table(TRAFFIC[name].insert(spark, number), name), number)
+
+    _pace(spark, insert, inserts, interval)
+
+
+def grow_own_schema(
+    spark: SparkSession,
+    output_dir: str | None = None,
+    inserts: int = TWO_HOURS_OF_INSERTS,
+    interval: timedelta = INSERT_INTERVAL,
+) -> None:
+    """Reset the user's schema, create the five event tables in it, and grow those instead."""
+    schema, folder = catalog.own_schema_name(spark), fresh_folder(spark, "events", output_dir)
+    tables = {name: catalog.quoted(schema, name) for name in TRAFFIC}
+    catalog.reset_schema(schema, folder / "schema")
+    no_events = TRAFFIC[BASE_TABLE].insert(spark, 1).select("id", "event_time").limit(0)
+    catalog.create_table_from(tables[BASE_TABLE], no_events, folder / BASE_TABLE)
+    for name, kind in EVENT_KIND.items():
+        catalog.create_event_table(tables[name], kind, folder / name)
+
+    def insert(name: str, step: int) -> None:
+        columns = spark.table(tables[name]).columns
+        TRAFFIC[name].insert(spark, step).select(*columns).write.insertInto(tables[name])
+
+    _pace(spark, insert, inserts, interval)
+
+
+def _pace(
+    spark: SparkSession, insert: Callable[[str, int], None], steps: int, interval: timedelta
+) -> None:
+    due = time.monotonic()
+    with job_label(spark, WRITER_LABEL):
+        for step in range(1, steps + 1):
+            time.sleep(max(0.0, due - time.monotonic()))
+            due = time.monotonic() + interval.total_seconds()
+            side_by_side(spark, partial(insert, step=step), TRAFFIC)

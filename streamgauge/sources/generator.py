@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import DAY, micros, shifted
-from streamgauge.sources.schemas import BASE_TABLE
+from streamgauge.sources.schemas import BASE_TABLE, SCHEMAS
 
 # An insert draws a number from 0 to 100 and is stamped a day back if that exceeds 95.
 DRAW_OUTCOMES = 101
@@ -56,6 +56,11 @@ class Load:
         time = F.timestamp_micros(F.unix_micros(start) + F.col("id") * micros(self.interval))
         return self._fill(spark.range(1, inserts + 1), F.col("id"), time)
 
+    def insert(self, spark: SparkSession, number: int) -> DataFrame:
+        """The events of one insert, stamped with the time at which they are written."""
+        one_row = spark.range(number, number + 1, numPartitions=1)
+        return self._fill(one_row, F.col("id"), F.current_timestamp())
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """An endless stream with one insert per micro-batch, stamped with that batch's time."""
         ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
@@ -89,3 +94,13 @@ TRAFFIC = {
     "late_login_events": Load("login", with_late_inserts=True, seed=4),
     "late_error_events": Load("error", with_late_inserts=True, seed=5),
 }
+
+
+def as_table(events: DataFrame, name: str) -> DataFrame:
+    """Generated events in the declared columns of an event table."""
+    return events.withColumnRenamed("round_time", "arrived_at").select(*SCHEMAS[name].names)
+
+
+def synthetic_stream(spark: SparkSession, name: str) -> DataFrame:
+    """An event table's traffic as a stream with no table behind it, to take storage out of play."""
+    return as_table(TRAFFIC[name].stream(spark), name)

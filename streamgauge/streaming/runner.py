@@ -35,8 +35,6 @@ LOCAL_CHECKPOINTS = {
     )
 }
 
-_CHECKPOINT = "checkpoint"
-
 # A starting query copies its settings from the whole session, so threads take turns at starting.
 _starting = threading.Lock()
 
@@ -59,12 +57,16 @@ class Stream:
 
     @property
     def checkpoint(self) -> Location:
-        return self.folder / _CHECKPOINT
+        return self.folder / "checkpoint"
 
     @property
     def result(self) -> Location:
         return self.folder / "result"
 
+    def next_batch_id(self) -> int:
+        """The id of the first batch whose input the checkpoint has not fixed yet."""
+        return max(map(int, (self.checkpoint / "offsets").names()), default=-1) + 1
+
     def start(self, sink: Sink, *, available_now: bool = False) -> StreamingQuery:
         """Start or resume the query. It copies the settings, so the session's are put back."""
         spark = self.rows.sparkSession
@@ -82,7 +84,7 @@ class Stream:
         pool = self.settings.scheduler_pool
         properties = {"spark.scheduler.pool": pool} if pool else {}
         if self.replay is not None:
-            self.replay.release(planned_batches(self.folder))
+            self.replay.release(self.next_batch_id())
         with _starting, conf_overrides(spark, self._sql_conf()), job_properties(spark, properties):
             return writer.start()
 
@@ -146,11 +148,6 @@ class Stream:
         return writer.foreachBatch(deliver_and_advance)
 
 
-def planned_batches(folder: Location) -> int:
-    """How many batches the :class:`Stream` in a folder has fixed the input of, in all its runs."""
-    return max(map(int, (folder / _CHECKPOINT / "offsets").names()), default=-1) + 1
-
-
 def wait_until(query: StreamingQuery, reached: Callable[[], bool]) -> None:
     """Block until the condition holds. A query that fails or ends before then is an error."""
     while not reached():
@@ -166,11 +163,6 @@ def await_first_trigger(query: StreamingQuery) -> None:
     )
 
 
-def await_batches(query: StreamingQuery, count: int) -> None:
-    """Block until the query has committed that many batches, those of earlier runs included."""
-    wait_until(query, lambda: bool(last := query.lastProgress) and last.batchId + 1 >= count)
-
-
 def await_rows(query: StreamingQuery, expected: int) -> None:
     """Block until this run has committed that many input rows.
 

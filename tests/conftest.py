@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from streamgauge.session import build_session, conf_overrides
+from streamgauge.sources.catalog import own_schema_name
+from streamgauge.sources.files import Location
+from streamgauge.sources.schemas import SCHEMAS
 from tests.support.awkward import awkward_tables
 from tests.support.tables import add_rows
 
@@ -31,6 +34,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def own_schema(spark: SparkSession) -> Iterator[str]:
+    """The name of the user's schema, for a test that is going to make it current."""
+    before = spark.catalog.currentDatabase()
+    yield own_schema_name(spark)
+    spark.catalog.setCurrentDatabase(before)
+
+
 @pytest.fixture
 def nothing_fits_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make jobs join the way they do when every table is large."""
@@ -53,6 +64,12 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """All tables, without a single row."""
+    return add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
 @pytest.fixture
 def data_dir(tmp_path: Path) -> Path:
     """An empty data folder for a test to fill."""
@@ -62,3 +79,8 @@ def data_dir(tmp_path: Path) -> Path:
 @pytest.fixture
 def output_dir(tmp_path: Path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def folder(spark: SparkSession, output_dir: str) -> Location:
+    return Location(spark, output_dir)

@@ -10,7 +10,13 @@ from tests.support.compare import assert_matches_sql
 
 CHECKED = [name for name, job in JOBS.items() if equivalent_sql(job) or exact_part_sql(job)]
 
+pytestmark = [pytest.mark.parametrize("name", CHECKED), pytest.mark.usefixtures("own_schema")]
+
 
-@pytest.mark.parametrize("name", CHECKED)
 def test_awkward_tables_without_broadcasts(spark, awkward_data, nothing_fits_broadcast, name):
-    assert_matches_sql(JOBS[name], spark, awkward_data)
+    result = assert_matches_sql(JOBS[name], spark, awkward_data)
+    assert result.num_rows > 0, "the tables should give every job something to find"
+
+
+def test_empty_tables(spark, empty_data, name):
+    assert_matches_sql(JOBS[name], spark, empty_data)
