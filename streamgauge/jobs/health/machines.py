@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import HOUR, MINUTE, floor_to, hours_between
+from streamgauge.functions.clock import HOUR, SECOND, floor_to, hours_between
 from streamgauge.functions.numbers import trend
 from streamgauge.functions.progress import batch_end, state_rows
 from streamgauge.operators.asof import latest_within
@@ -15,6 +15,7 @@ from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ordered import First, GroupTotal, Ordering, Previous, RunningSum
 from streamgauge.sources.tables import read_table, union_all
 from streamgauge.sources.telemetry import distinct_reports, usable_readings, with_run
+from streamgauge.sources.workspace import materialize
 
 BUSY_CPU_PCT = 80
 SAMPLES_FOR_TREND = 6
@@ -23,8 +24,8 @@ HEAP_READING_VALID_FOR = timedelta(minutes=30)
 # The counters of the load map, with the columns that take their hourly increase.
 COUNTER_COLUMNS = {"net_in_bytes": "net_bytes", "gc_time_ms": "gc_ms"}
 
-_SAMPLE_ORDER = Ordering(("node_id", "metric"), ("sampled_at",), HOUR)
-_CLUSTER_TIME = Ordering(("cluster_id",), ("ts",), 5 * MINUTE)
+_SAMPLE_ORDER = Ordering(("node_id", "metric"), ("sampled_at",), SECOND)
+_CLUSTER_TIME = Ordering(("cluster_id",), ("ts",), SECOND)
 
 
 def find_rising_levels(metrics: DataFrame) -> DataFrame:
@@ -36,6 +37,7 @@ def find_rising_levels(metrics: DataFrame) -> DataFrame:
     readings = usable_readings(metrics.where(~F.col("is_counter")))
     numbered = _SAMPLE_ORDER.scan(
         readings,
+        census=metrics,
         number=RunningSum(F.lit(1)),
         samples=GroupTotal(F.lit(1)),
         origin=First(F.col("sampled_at")),
@@ -114,7 +116,8 @@ def map_load(metrics: DataFrame, nodes: DataFrame) -> DataFrame:
     reading, previous = F.col("reading"), F.col("previous")
     is_tracked_counter = F.col("metric").isin(*COUNTER_COLUMNS)
     counters = usable_readings(metrics.where(is_tracked_counter))
-    increases = _SAMPLE_ORDER.scan(counters, previous=Previous(reading)).withColumn(
+    steps = _SAMPLE_ORDER.scan(counters, census=metrics, previous=Previous(reading))
+    increases = steps.withColumn(
         "reading", F.when(reading < previous, reading).otherwise(reading - previous)
     )
 
@@ -184,9 +187,12 @@ def measure_overlap(progress: DataFrame, runs: DataFrame) -> DataFrame:
     lasting = progress.where(F.col("batch_duration_ms") > 0)
     placed_runs = runs.where(F.isnotnull("cluster_id")).select("run_id", "cluster_id")
     start_and_end = F.stack(F.lit(2), "ts", F.lit(1), "end", F.lit(-1))
+    reports = distinct_reports(lasting, "ts", end=batch_end())
+    batches = materialize(
+        with_run(reports, placed_runs, progress, "inner").select("cluster_id", "ts", "end")
+    )
     changes = (
-        with_run(distinct_reports(lasting, "ts", end=batch_end()), placed_runs, progress, "inner")
-        .select("cluster_id", start_and_end.alias("ts", "step"))
+        batches.select("cluster_id", start_and_end.alias("ts", "step"))
         .groupBy("cluster_id", "ts")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))
     )
@@ -198,10 +204,10 @@ def measure_overlap(progress: DataFrame, runs: DataFrame) -> DataFrame:
         return F.sum((F.unix_micros("ts") * leaves).cast("decimal(28,0)")).cast("bigint")
 
     return (
-        _CLUSTER_TIME.scan(changes, active=RunningSum(change), started=RunningSum(F.col("starts")))
+        _CLUSTER_TIME.scan(changes, census=batches, active=RunningSum(change))
         .groupBy("cluster_id")
         .agg(
-            F.max("started").alias("batches"),
+            F.sum("starts").alias("batches"),
             F.max(active).alias("peak_active"),
             F.min_by("ts", F.struct(-active, "ts")).alias("peak_at"),
             time_with(1).alias("busy_us"),

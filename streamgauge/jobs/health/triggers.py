@@ -89,7 +89,7 @@ def find_silences(
     reports = distinct_reports(progress, "ts", end=batch_end())
     gap_us = micros_between("gap_start", "gap_end")
     gaps = (
-        TIME_ORDER.scan(reports, before=Previous(F.struct("batch_id", "end")))
+        TIME_ORDER.scan(reports, census=progress, before=Previous(F.struct("batch_id", "end")))
         .select(
             "run_id",
             "before.batch_id",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import HOUR, floor_to
-from streamgauge.operators.arrivals import event_totals, later_than, split_at_last_hour
+from streamgauge.operators.arrivals import arrived_after, event_totals, split_at_last_hour
 from streamgauge.session import side_by_side
 from streamgauge.sources.schemas import EVENT_TABLES, SCHEMAS
 from streamgauge.sources.stored import COMMIT, AppendTable
@@ -25,7 +25,7 @@ def load_new_rows(offered: DataFrame, table: AppendTable) -> int:
     table.require_columns(offered)
     reached = (table.last_record() or {}).get("through_us")
     written = Observation()
-    rows = later_than(offered, "arrived_at", reached).observe(
+    rows = arrived_after(offered, reached).observe(
         written, F.count("*").alias("rows"), F.max(F.unix_micros("arrived_at")).alias("through_us")
     )
 

@@ -14,9 +14,8 @@ from streamgauge.operators.lookup import lookup
 from streamgauge.operators.merge import newest_per_key
 from streamgauge.operators.ordered import Previous, SumSince
 from streamgauge.sources.files import Location
-from streamgauge.sources.replay import Replay, cluster_sized
 from streamgauge.sources.stored import AppendTable, SnapshotTable
-from streamgauge.sources.tables import read_table, union_all
+from streamgauge.sources.tables import stream_table, union_all
 from streamgauge.sources.telemetry import TIME_ORDER
 from streamgauge.sources.workspace import job_folder, reused
 from streamgauge.streaming.runner import Stream
@@ -51,10 +50,11 @@ def count_rises(counters: DataFrame, sizes: DataFrame) -> DataFrame:
     timeline = union_all([counters.withColumnRenamed("rises", "carried"), unseen])
 
     size, previous = F.col("state_rows"), F.coalesce("previous", "state_rows")
-    steps = TIME_ORDER.scan(timeline, previous=Previous(size)).withColumn("rose", size > previous)
-    increase = F.coalesce("carried", F.col("rose").cast("bigint"))
-    counted_on = TIME_ORDER.scan(steps, rises=SumSince(increase, restart=size < previous))
-    return counted_on.select(*SIZE_COLUMNS, "rises", "rose")
+    rose = size > previous
+    rises = SumSince(F.coalesce("carried", rose.cast("bigint")), restart=size < previous)
+    steps = TIME_ORDER.scan(timeline, census=sizes, previous=Previous(size))
+    counted_on = TIME_ORDER.scan(steps, census=sizes, rises=rises)
+    return counted_on.select(*SIZE_COLUMNS, "rises", rose.alias("rose"))
 
 
 class GrowthWatch:
@@ -86,13 +86,13 @@ def state_growth_alerts(
 ) -> DataFrame:
     """Raise an alert when a run's state has risen in ten batches without shrinking in between.
 
-    A run alerts again only after its state has shrunk. Reports are replayed in order of time.
+    A run alerts again only after its state has shrunk. Each trigger takes all the files that have
+    arrived and goes through their reports in order of time, so the order of files does not matter.
+    A report that turns up after a later one of its run has been counted is passed over.
     """
     name = "state_growth_alerts"
     folder = job_folder(spark, name, output_dir)
-    tables = {"sizes": state_sizes(read_table(spark, data_dir, "stream_progress"))}
-    replay = Replay(folder / "arrivals", tables, SIZE_COLUMNS, cluster_sized, time="ts")
-    (sizes,) = replay.streams()
+    sizes = state_sizes(stream_table(spark, data_dir, "stream_progress", paced=False))
     watch = GrowthWatch(folder, sizes)
-    Stream(name, sizes, folder, "append", settings, replay).drain(watch)
+    Stream(name, sizes, folder, "append", settings).drain(watch)
     return watch.alerts.read()

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from streamgauge.functions.clock import HOUR, floor_to
 
 
-def later_than(rows: DataFrame, time: str, reached_us: int | None) -> DataFrame:
-    """The rows whose ``time`` is after a microsecond that an earlier run reached, if one did."""
+def arrived_after(events: DataFrame, reached_us: int | None) -> DataFrame:
+    """The events that arrived after the microsecond which an earlier run reached, if one did."""
     if reached_us is None:
-        return rows
-    return rows.where(F.col(time) > F.timestamp_micros(F.lit(reached_us)))
+        return events
+    return events.where(F.col("arrived_at") > F.timestamp_micros(F.lit(reached_us)))
 
 
 def split_at_last_hour(events: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -34,6 +34,17 @@ def heavy_keys(rows: DataFrame, *keys: str, partitions: int | None = None) -> Da
     return sizes.withColumn("pieces", pieces).where(F.col("pieces") > 1).drop("count")
 
 
+def with_pieces(rows: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Add the number of ``pieces`` that :func:`heavy_keys` gave the row's key; 1 for other keys."""
+    same_key = [
+        F.col(name).eqNullSafe(F.col(name.removeprefix(_HEAVY)))
+        for name in heavy.columns
+        if name.startswith(_HEAVY)
+    ]
+    pieces = F.coalesce("pieces", F.lit(1)).alias("pieces")
+    return rows.join(F.broadcast(heavy), same_key, "left").select(*rows.columns, pieces)
+
+
 def scatter(
     rows: DataFrame, heavy: DataFrame, spread_by: Sequence[Column | str], salt: str
 ) -> DataFrame:
@@ -41,14 +52,14 @@ def scatter(
 
     The salt is a hash of the row's own values, so a task that is rerun deals them the same way.
     """
-    piece = F.pmod(F.xxhash64(*spread_by), _pieces())
-    return _with_pieces(rows, heavy).select(*rows.columns, piece.alias(salt))
+    piece = F.pmod(F.xxhash64(*spread_by), "pieces")
+    return with_pieces(rows, heavy).select(*rows.columns, piece.alias(salt))
 
 
 def replicate(rows: DataFrame, heavy: DataFrame, salt: str) -> DataFrame:
     """Copy each row to every ``salt`` that :func:`scatter` can give its key."""
-    every_piece = F.explode(F.sequence(F.lit(0), _pieces() - 1))
-    return _with_pieces(rows, heavy).select(*rows.columns, every_piece.alias(salt))
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    return with_pieces(rows, heavy).select(*rows.columns, every_piece.alias(salt))
 
 
 def lookup(
@@ -73,16 +84,3 @@ def lookup(
         heavy = materialize(heavy)
     scattered = scatter(rows, heavy, spread_by, _SALT)
     return scattered.join(replicate(table, heavy, _SALT), [*keys, _SALT], how).drop(_SALT)
-
-
-def _with_pieces(rows: DataFrame, heavy: DataFrame) -> DataFrame:
-    same_key = [
-        F.col(name).eqNullSafe(F.col(name.removeprefix(_HEAVY)))
-        for name in heavy.columns
-        if name.startswith(_HEAVY)
-    ]
-    return rows.join(F.broadcast(heavy), same_key, "left")
-
-
-def _pieces() -> Column:
-    return F.coalesce("pieces", F.lit(1))

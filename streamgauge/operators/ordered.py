@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from streamgauge.functions.clock import slot_number
 from streamgauge.functions.conditions import present
 from streamgauge.functions.numbers import floor_div
+from streamgauge.operators.lookup import heavy_keys, with_pieces
 
 _CHUNK = "_chunk"
 
@@ -50,19 +51,25 @@ class Ordering:
     by: tuple[str, ...]
     chunk_width: int | timedelta
 
-    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """The rows with one more column for each measure."""
+    def scan(
+        self, rows: DataFrame, *, census: DataFrame | None = None, **measures: Measure
+    ) -> DataFrame:
+        """The rows with one more column for each measure.
+
+        Chunks narrow enough for a dominant group can leave the ordinary ones with a chunk per row.
+        Given a ``census``, any rows with about the same mix of keys, only heavy groups are cut.
+        """
         place = [*self.keys, _CHUNK]
         chunk = Window.partitionBy(*place).orderBy(*self.by)
         chunks = Window.partitionBy(*self.keys).orderBy(_CHUNK)
         position = F.col(self.by[0]) if len(self.by) == 1 else F.struct(*self.by)
         carried = {name: f"_inherited_{name}" for name in measures}
 
-        # The join would add this filter to its right side only, and the two sides could then no
-        # longer share the scans and shuffles behind the rows.
-        placed = rows.withColumn(_CHUNK, self._chunk_number()).where(present(*place))
-        local = placed.withColumns({name: each.local(chunk) for name, each in measures.items()})
-        summaries = local.groupBy(*place).agg(
+        local = self._in_chunks(rows, census).withColumns(
+            {name: each.local(chunk) for name, each in measures.items()}
+        )
+        cut = local.where(present(_CHUNK))
+        summaries = cut.groupBy(*place).agg(
             *(each.summary(F.col(name), position).alias(name) for name, each in measures.items())
         )
         inherited = summaries.select(
@@ -80,10 +87,18 @@ class Ordering:
             ),
         )
 
-    def _chunk_number(self) -> Column:
+    def _in_chunks(self, rows: DataFrame, census: DataFrame | None) -> DataFrame:
+        """The rows with the number of their chunk, which is null in a group that stays whole."""
         if isinstance(self.chunk_width, timedelta):
-            return slot_number(self.by[0], self.chunk_width)
-        return floor_div(F.col(self.by[0]), self.chunk_width)
+            number = slot_number(self.by[0], self.chunk_width)
+        else:
+            number = floor_div(F.col(self.by[0]), self.chunk_width)
+        # The join would add these filters to its right side only, and the two sides could then no
+        # longer share the scans and shuffles behind the rows.
+        if census is None:
+            return rows.withColumn(_CHUNK, number).where(present(*self.keys, _CHUNK))
+        weighed = with_pieces(rows.where(present(*self.keys)), heavy_keys(census, *self.keys))
+        return weighed.withColumn(_CHUNK, F.when(F.col("pieces") > 1, number)).drop("pieces")
 
 
 def _before(window: WindowSpec) -> WindowSpec:

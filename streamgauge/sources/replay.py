@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import HOUR, micros
 from streamgauge.functions.numbers import floor_div
-from streamgauge.operators.arrivals import later_than
+from streamgauge.operators.arrivals import arrived_after
 from streamgauge.plans.estimates import estimated_bytes
 from streamgauge.sources.files import Location
 from streamgauge.sources.tables import batch_bytes, union_all
@@ -62,23 +62,18 @@ def cluster_sized(backlog: Backlog) -> range:
 class Replay:
     """The same ``columns`` of some tables, staged in ``location`` and released slice by slice.
 
-    Opening a location again resumes its replay, and adds slices for the rows whose ``time`` is
-    later than that of any row staged from their table before.
+    Opening a location again resumes its replay, and adds slices for the rows that have arrived
+    in each table since.
     """
 
     def __init__(
-        self,
-        location: Location,
-        tables: Mapping[str, DataFrame],
-        columns: Sequence[str],
-        cut: Cut,
-        time: str = "arrived_at",
+        self, location: Location, tables: Mapping[str, DataFrame], columns: Sequence[str], cut: Cut
     ) -> None:
         self._staged = location / "staged"
         self._released = location / "released"
         self._names = list(tables)
         self._schema = tables[self._names[0]].select(*columns).schema
-        self._stage(tables, cut, time)
+        self._stage(tables, cut)
         self._waiting = deque(each for load in _in_order(self._staged) for each in _in_order(load))
         self._moves: list[tuple[Location, Location]] = []
         self._released.make_folder()
@@ -111,15 +106,15 @@ class Replay:
             released.rename(staged)
             self._waiting.appendleft(staged)
 
-    def _stage(self, tables: Mapping[str, DataFrame], cut: Cut, time: str) -> None:
+    def _stage(self, tables: Mapping[str, DataFrame], cut: Cut) -> None:
         loads = _in_order(self._staged)
         before = (loads[-1] / _RECORD).read_json() if loads else {"through_us": {}, "bytes": 0}
         reached = before["through_us"]
         rows = union_all(
-            later_than(table, time, reached.get(name)).withColumn(_SOURCE, F.lit(name))
+            arrived_after(table, reached.get(name)).withColumn(_SOURCE, F.lit(name))
             for name, table in tables.items()
         )
-        instant = F.unix_micros(time)
+        instant = F.unix_micros("arrived_at")
         spans = rows.groupBy(_SOURCE).agg(F.min(instant), F.max(instant)).collect()
         if not spans:
             return

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import MINUTE
+from streamgauge.functions.clock import SECOND
 from streamgauge.functions.conditions import present
 from streamgauge.functions.numbers import finite
 from streamgauge.operators.lookup import lookup
@@ -19,7 +19,7 @@ from streamgauge.operators.ordered import Ordering
 BATCHES_PER_CHUNK = 65_536
 
 BATCH_ORDER = Ordering(("run_id",), ("batch_id",), BATCHES_PER_CHUNK)
-TIME_ORDER = Ordering(("run_id",), ("ts", "batch_id"), MINUTE)
+TIME_ORDER = Ordering(("run_id",), ("ts", "batch_id"), SECOND)
 
 
 def distinct_reports(progress: DataFrame, *columns: str, **derived: Column) -> DataFrame:

@@ -55,9 +55,10 @@ def measures_by_hand(row: dict, rows: list[dict]) -> dict:
     }
 
 
+@pytest.mark.parametrize("only_cut", [None, "a"])
 @few_examples
 @given(timeline=timelines, chunk_width=st.sampled_from([3, 1, 7, 100]))
-def test_chunked_measures_equal_those_of_the_whole_group(spark, timeline, chunk_width):
+def test_chunked_measures_equal_those_of_the_whole_group(spark, only_cut, timeline, chunk_width):
     rows = [
         {"key": key, "place": place, "value": value, "amount": value or 0, "label": bool(value)}
         for (key, place), value in timeline.items()
@@ -66,6 +67,7 @@ def test_chunked_measures_equal_those_of_the_whole_group(spark, timeline, chunk_
     value, amount = F.col("value"), F.col("amount")
     scanned = Ordering(("key",), ("place",), chunk_width).scan(
         small_table(spark, rows, columns),
+        census=small_table(spark, [{"key": only_cut}], "key string") if only_cut else None,
         previous=Previous(value),
         first=First(amount),
         peak=RunningMax(amount),

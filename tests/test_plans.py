@@ -62,9 +62,15 @@ def test_top_rows_are_picked_before_the_shuffle(spark, awkward_data, job):
 
 
 @pytest.mark.parametrize(
-    "job", [health.state_growth, health.watermark_stalls, health.resource_growth]
+    ("job", "ordered_by"),
+    [
+        (health.state_growth, "batch_id"),
+        (health.watermark_stalls, "batch_id"),
+        (health.resource_growth, "sampled_at"),
+    ],
 )
-def test_both_passes_of_an_ordered_report_share_one_scan(spark, awkward_data, job):
+def test_both_passes_of_an_ordered_report_share_one_scan(spark, awkward_data, job, ordered_by):
+    """A count of the keys may come on top, but that reads nothing except the keys."""
     rows = job(spark, awkward_data)
     rows.collect()
-    assert plan_of(rows).count("FileScan") == 1
+    assert len(re.findall(rf"FileScan parquet \S*{ordered_by}#", plan_of(rows))) == 1

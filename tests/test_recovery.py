@@ -10,7 +10,7 @@ from streamgauge.streaming.settings import StreamSettings
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql
 from tests.support.faults import crash_at
-from tests.support.tables import add_rows, at
+from tests.support.tables import add_rows, at, report, tuples
 
 SMALL = StreamSettings(shuffle_partitions=2)
 
@@ -37,7 +37,7 @@ def test_a_stream_resumes_after_a_crash(spark, awkward_data, output_dir, job, mo
 
 
 def comes_later(table: str, row: dict) -> bool:
-    """Splits events at a full hour, and reports regardless of their order and their copies."""
+    """Splits events at a full hour, and telemetry regardless of its order and its copies."""
     if table in EVENT_TABLES:
         return row["arrived_at"] >= at(hours=2)
     return table != "accounts" and row["position"] % 2 == 1
@@ -52,6 +52,7 @@ def comes_later(table: str, row: dict) -> bool:
         streams.recent_window_counts,
         streams.tier_error_rates,
         streams.union_window_restart,
+        streams.window_count_upsert,
         streams.join_errors_to_logins,
         streams.errors_without_login,
         telemetry.ingest_progress_lines,
@@ -76,6 +77,23 @@ def test_a_second_run_takes_in_what_has_arrived_since(spark, data_dir, output_di
     assert_matches_sql(job, spark, data_dir, output_dir=output_dir)
 
 
+def test_alert_counters_are_carried_from_run_to_run(spark, data_dir, output_dir):
+    sizes = [*range(6), 5, None, *range(6, 14), 2, *range(3, 13)]
+    reports = [report("growing", batch_id, size) for batch_id, size in enumerate(sizes)]
+    reports += [report("delayed", batch_id, batch_id) for batch_id in range(11)]
+
+    # Each delivery repeats the end of the one before. The second ends where the state has shrunk.
+    for delivery in (reports[:9], reports[4:17], reports[11:]):
+        data = add_rows(data_dir, stream_progress=reversed(delivery))
+        alerts = telemetry.state_growth_alerts(spark, data, output_dir)
+
+    assert tuples(alerts.drop("ts")) == [
+        ("delayed", 10, 10),
+        ("growing", 12, 10),
+        ("growing", 26, 12),
+    ]
+
+
 @pytest.mark.parametrize("job", [streams.stream_passthrough, streams.union_window_restart])
 def test_a_run_without_new_rows_adds_nothing(spark, awkward_data, output_dir, job):
     files = job(spark, awkward_data, output_dir).inputFiles()
