@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def floor_div(value: Column, divisor: int) -> Column:
+def floor_div(value: Column, divisor: Column | int) -> Column:
     """Integer division rounding down, also below zero."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 

@@ -33,12 +33,15 @@ def batch_watermarks(events: DataFrame) -> DataFrame:
 
 
 def with_fate(events: DataFrame, watermarks: DataFrame) -> DataFrame:
-    """The events that have a window, with ``batch_hour``, ``watermark`` and whether ``dropped``."""
+    """The events that have a window, with ``batch_hour``, ``watermark`` and whether ``dropped``.
+
+    Events need an ``origin``, by which even a flood of equal rows can be spread over tasks.
+    """
     placed = lookup(
         in_windows(events).select("*", _batch_hour()),
         watermarks.select("batch_hour", "watermark"),
         "batch_hour",
-        spread_by=["id", "arrived_at"],
+        spread_by=["origin"],
         how="inner",
     )
     too_late = F.isnotnull("watermark") & (window_end("start") <= F.col("watermark"))
@@ -51,7 +54,7 @@ def late_dropped_groups(
     """Save the errors that the watermarked count drops, and report which groups lost how many."""
     errors = read_tables(spark, data_dir, ERROR_TABLES)
     fates = with_fate(errors, materialize(batch_watermarks(errors)))
-    lost = fates.where("dropped").select(*errors.columns, "batch_hour", "watermark")
+    lost = fates.where("dropped").select(*errors.columns, "batch_hour", "watermark").drop("origin")
 
     table = SnapshotTable(job_folder(spark, "late_dropped_groups", output_dir), lost.schema)
     table.replace(lost)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import SECOND, micros_between
+from streamgauge.functions.clock import MINUTE, micros_between
 from streamgauge.functions.numbers import array_total
 from streamgauge.functions.progress import batch_end, state_rows
 from streamgauge.jobs.health.state import is_growing
@@ -18,7 +18,7 @@ from streamgauge.sources.workspace import job_folder, materialize
 FLAGS = ("state_growing", "mostly_idle", "overrunning", "dropping", "spilling")
 SETTINGS = ("output_mode", "watermarked", "state_store")
 
-_START_ORDER = Ordering(("query_id",), ("started_at", "run_id"), SECOND)
+_START_ORDER = Ordering(("query_id",), ("started_at", "run_id"), MINUTE)
 
 
 def score_runs(runs: DataFrame, progress: DataFrame, tasks: DataFrame) -> DataFrame:

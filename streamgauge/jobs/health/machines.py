@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import HOUR, SECOND, floor_to, hours_between
+from streamgauge.functions.clock import HOUR, MINUTE, floor_to, hours_between
 from streamgauge.functions.numbers import trend
 from streamgauge.functions.progress import batch_end, state_rows
 from streamgauge.operators.asof import latest_within
@@ -24,8 +24,8 @@ HEAP_READING_VALID_FOR = timedelta(minutes=30)
 # The counters of the load map, with the columns that take their hourly increase.
 COUNTER_COLUMNS = {"net_in_bytes": "net_bytes", "gc_time_ms": "gc_ms"}
 
-_SAMPLE_ORDER = Ordering(("node_id", "metric"), ("sampled_at",), SECOND)
-_CLUSTER_TIME = Ordering(("cluster_id",), ("ts",), SECOND)
+_SAMPLE_ORDER = Ordering(("node_id", "metric"), ("sampled_at",), MINUTE)
+_CLUSTER_TIME = Ordering(("cluster_id",), ("ts",), MINUTE)
 
 
 def find_rising_levels(metrics: DataFrame) -> DataFrame:
@@ -76,7 +76,6 @@ def find_bottlenecks(metrics: DataFrame, nodes: DataFrame) -> DataFrame:
         )
     )
     roles = nodes.where(F.col("node_role").isin("driver", "worker"))
-    roles = roles.select("node_id", "cluster_id", "node_role")
 
     def total(role: str, column: str) -> Column:
         return F.sum(F.when(F.col("node_role") == role, F.col(column)))
@@ -91,7 +90,7 @@ def find_bottlenecks(metrics: DataFrame, nodes: DataFrame) -> DataFrame:
         .otherwise("neither")
     )
     return (
-        lookup(node_hours, roles, "node_id", spread_by=["hour_start"], how="inner")
+        node_hours.join(roles, "node_id")
         .groupBy("cluster_id", "hour_start")
         .agg(
             (total("driver", "load") / total("driver", "samples")).alias("driver_cpu"),
@@ -133,8 +132,7 @@ def map_load(metrics: DataFrame, nodes: DataFrame) -> DataFrame:
             *(F.sum(of(metric)).alias(column) for metric, column in COUNTER_COLUMNS.items()),
         )
     )
-    memory = nodes.select("node_id", "memory_bytes")
-    return lookup(node_hours, memory, "node_id", spread_by=["hour_start"]).select(
+    return node_hours.join(nodes, "node_id", "left").select(
         "node_id",
         "hour_start",
         "mean_cpu",

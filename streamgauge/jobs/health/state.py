@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from streamgauge.functions.clock import hours_between
 from streamgauge.functions.numbers import sum_or_zero, trend
 from streamgauge.functions.progress import state_rows, state_total
-from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ordered import First, Previous
 from streamgauge.sources.tables import read_table
-from streamgauge.sources.telemetry import BATCH_ORDER, cluster_sizes, distinct_reports
+from streamgauge.sources.telemetry import BATCH_ORDER, distinct_reports, with_cluster_size
 
 RISES_OF_GROWING_STATE = 10
 INSTANTS_FOR_FORECAST = 5
@@ -126,7 +125,7 @@ def forecast_exhaustion(progress: DataFrame, runs: DataFrame, nodes: DataFrame)
     )
     free_bytes, growth = F.col("memory_bytes") - F.col("last_bytes"), F.col("bytes_per_hour")
     hours_left = F.when(free_bytes <= 0, 0.0).otherwise(free_bytes / growth)
-    return lookup(fits, cluster_sizes(nodes), "cluster_id", spread_by=["run_id"]).select(
+    return with_cluster_size(fits, nodes, runs).select(
         "run_id",
         "last_bytes",
         "bytes_per_hour",

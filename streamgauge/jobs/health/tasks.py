@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.numbers import ceil_div, sum_or_zero
-from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ranks import with_median
 from streamgauge.sources.tables import read_table
-from streamgauge.sources.telemetry import cluster_sizes, distinct_tasks
+from streamgauge.sources.telemetry import distinct_tasks, with_cluster_size
 from streamgauge.streaming.settings import PARTITIONS_PER_NODE
 
 STRAGGLER_FACTOR = 3
@@ -124,7 +123,7 @@ def advise_partitions(progress: DataFrame, runs: DataFrame, nodes: DataFrame) ->
         .when(in_use < advised, "too_few")
         .otherwise("fits")
     )
-    return lookup(stateful, cluster_sizes(nodes), "cluster_id", spread_by=["run_id"]).select(
+    return with_cluster_size(stateful, nodes, runs).select(
         "run_id",
         in_use,
         F.col("shuffle_partitions").alias("configured"),

@@ -10,8 +10,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.operators.lookup import lookup
-from streamgauge.sources.telemetry import cluster_sizes
+from streamgauge.sources.telemetry import with_cluster_size
 
 
 def log_size(value: Column | str) -> Column:
@@ -44,7 +43,7 @@ def run_setup(runs: DataFrame, nodes: DataFrame) -> DataFrame:
         F.isnotnull("watermark_delay").alias("watermarked"),
         (F.col("state_store") == "rocksdb").alias("disk_backed"),
     )
-    return lookup(settings, cluster_sizes(nodes), "cluster_id", spread_by=["run_id"])
+    return with_cluster_size(settings, nodes, runs)
 
 
 def _number(feature: Column) -> Column:

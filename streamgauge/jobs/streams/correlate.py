@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import HOUR, micros, micros_between
+from streamgauge.functions.clock import HOUR, micros, micros_between, shifted, slot_number
 from streamgauge.operators.lookup import heavy_keys, replicate, scatter
 from streamgauge.operators.windows import WATERMARK_DELAY, watermarked
 from streamgauge.session import side_by_side
@@ -27,6 +27,12 @@ from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 TABLES = ("error_events", "login_events")
 LOOKBACK = HOUR
 
+# Spark compares a row with all that it holds under the same key. Making the period part of the key
+# keeps that near the number of true pairs, however much history a batch spans.
+PERIOD = 4 * LOOKBACK
+
+_CELL = ("id", "period", "error_salt", "login_salt")
+
 
 @dataclass(frozen=True)
 class JoinSide:
@@ -55,21 +61,23 @@ def pair_with_logins(errors: JoinSide, logins: JoinSide) -> DataFrame:
     that is busy on both sides thus covers a grid, and every pair meets in exactly one cell.
     """
 
-    def spread(side: JoinSide, salt: str, other: JoinSide, other_salt: str) -> DataFrame:
+    def salted(side: JoinSide, salt: str, other: JoinSide, other_salt: str) -> DataFrame:
         rows = side.events.withColumn("origin", row_origin())
-        dealt = scatter(rows, side.busy_ids, ["origin"], salt)
-        copied = replicate(dealt, other.busy_ids, other_salt)
-        return watermarked(copied.select("id", salt, other_salt, "event_time"))
-
-    error = spread(errors, "error_salt", logins, "login_salt").alias("error")
-    login = spread(logins, "login_salt", errors, "error_salt").alias("login")
-    same_cell = [
-        F.col(f"error.{name}") == F.col(f"login.{name}")
-        for name in ("id", "error_salt", "login_salt")
-    ]
+        return replicate(scatter(rows, side.busy_ids, ["origin"], salt), other.busy_ids, other_salt)
+
+    def keyed(rows: DataFrame, period: Column) -> DataFrame:
+        return watermarked(rows.withColumn("period", period).select(*_CELL, "event_time"))
+
+    own_period = slot_number("event_time", PERIOD)
+    periods_in_reach = F.sequence(own_period, slot_number(shifted("event_time", LOOKBACK), PERIOD))
+    error = keyed(salted(errors, "error_salt", logins, "login_salt"), own_period)
+    login = keyed(salted(logins, "login_salt", errors, "error_salt"), F.explode(periods_in_reach))
+
+    same_cell = [F.col(f"error.{name}") == F.col(f"login.{name}") for name in _CELL]
     error_time, login_time = F.col("error.event_time"), F.col("login.event_time")
     in_range = login_time.between(error_time - F.lit(LOOKBACK), error_time)
-    return error.join(login, [*same_cell, in_range]).select(
+    pairs = error.alias("error").join(login.alias("login"), [*same_cell, in_range])
+    return pairs.select(
         "error.id", _unmarked(error_time, "error_time"), _unmarked(login_time, "login_time")
     )
 

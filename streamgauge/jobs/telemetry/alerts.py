@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.progress import state_rows
-from streamgauge.operators.lookup import lookup
 from streamgauge.operators.merge import newest_per_key
 from streamgauge.operators.ordered import Previous, SumSince
 from streamgauge.sources.files import Location
 from streamgauge.sources.stored import AppendTable, SnapshotTable
 from streamgauge.sources.tables import stream_table, union_all
-from streamgauge.sources.telemetry import TIME_ORDER
+from streamgauge.sources.telemetry import TIME_ORDER, distinct_reports, with_run
 from streamgauge.sources.workspace import job_folder, reused
 from streamgauge.streaming.runner import Stream
 from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
@@ -42,10 +41,9 @@ def count_rises(counters: DataFrame, sizes: DataFrame) -> DataFrame:
     position = F.struct(*TIME_ORDER.by)
     counted = counters.select("run_id", position.alias("counted_to"))
     unseen = (
-        lookup(sizes, counted, "run_id", spread_by=["batch_id"])
+        with_run(distinct_reports(sizes, "ts", "state_rows"), counted, sizes)
         .where(F.isnull("counted_to") | (position > F.col("counted_to")))
         .drop("counted_to")
-        .distinct()
     )
     timeline = union_all([counters.withColumnRenamed("rises", "carried"), unseen])
 

@@ -9,7 +9,7 @@ from streamgauge.functions.clock import HOUR, MINUTE, floor_to, slot_number
 from streamgauge.functions.progress import state_rows
 from streamgauge.operators.merge import newest_per_key
 from streamgauge.sources.stored import SnapshotTable
-from streamgauge.sources.tables import stream_table
+from streamgauge.sources.tables import stream_table, union_all
 from streamgauge.sources.workspace import job_folder
 from streamgauge.streaming.runner import Stream
 from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
@@ -45,21 +45,46 @@ def latest_query_status(
     return table.read()
 
 
-def roll_up_minutes(progress: DataFrame) -> DataFrame:
-    """Batches, rows and processing rate per minute and query name, each report counted once.
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """For update mode: each distinct row of a stream once, in the batch that first brings it.
 
-    No report is too late, so as a stream this remembers every report's key.
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregation collapses them
+    first. It also emits the rows that a later batch repeats, but the batch's time gives them away.
     """
-    rows, duration = F.col("num_input_rows"), F.col("batch_duration_ms")
     return (
-        progress.select("run_id", "batch_id", "ts", "query_name", rows, duration)
-        .dropDuplicates(["run_id", "batch_id"])
-        .groupBy(floor_to("ts", MINUTE).alias("start"), "query_name")
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def add_up_minutes(*parts: DataFrame) -> DataFrame:
+    """Combine the throughput of single reports, or of whole minutes, per minute and query name."""
+    return (
+        union_all(parts)
+        .groupBy("hour", "start", "query_name")
         .agg(
-            F.count("*").alias("batches"),
-            F.sum(rows).alias("input_rows"),
-            F.max(duration).alias("max_duration_ms"),
-            F.try_divide(F.sum(rows) * 1000.0, F.sum(duration)).alias("processing_rate"),
+            F.sum("batches").alias("batches"),
+            F.sum("input_rows").alias("input_rows"),
+            F.max("max_duration_ms").alias("max_duration_ms"),
+            F.sum("busy_ms").alias("busy_ms"),
+        )
+    )
+
+
+def roll_up_minutes(reports: DataFrame) -> DataFrame:
+    """Batches, rows and durations per minute and query name, of reports that have no copies."""
+    return add_up_minutes(
+        reports.select(
+            slot_number("ts", HOUR).alias("hour"),
+            floor_to("ts", MINUTE).alias("start"),
+            "query_name",
+            F.lit(1).alias("batches"),
+            F.col("num_input_rows").alias("input_rows"),
+            F.col("batch_duration_ms").alias("max_duration_ms"),
+            F.col("batch_duration_ms").alias("busy_ms"),
         )
     )
 
@@ -70,15 +95,21 @@ def progress_minute_rollup(
     output_dir: str | None = None,
     settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
-    """Keep a live table of throughput per minute and query name, with repeated reports removed."""
-    name = "progress_minute_rollup"
-    changes = roll_up_minutes(stream_table(spark, data_dir, "stream_progress"))
-    changes = changes.withColumn("hour", slot_number("start", HOUR))
-    stream = Stream(name, changes, job_folder(spark, name, output_dir), "update", settings)
-    table = SnapshotTable(stream.result, changes.schema, partition_by="hour")
+    """Keep a live table of throughput per minute and query name, with repeated reports removed.
 
-    def keep_fullest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return newest_per_key(stored.unionByName(batch), ["start", "query_name"], ["batches"])
+    No report is too late, so the stream remembers them all. The table is divided by hour, and a
+    batch adds its new reports to the hours that they fall in.
+    """
+    name = "progress_minute_rollup"
+    reports = first_sightings(
+        stream_table(spark, data_dir, "stream_progress").select(
+            "run_id", "batch_id", "ts", "query_name", "num_input_rows", "batch_duration_ms"
+        )
+    )
+    stream = Stream(name, reports, job_folder(spark, name, output_dir), "update", settings)
+    table = SnapshotTable(stream.result, roll_up_minutes(reports).schema, partition_by="hour")
+    add = merging(table, add_up_minutes)
+    stream.drain(lambda batch, batch_id: add(roll_up_minutes(batch), batch_id))
 
-    stream.drain(merging(table, keep_fullest))
-    return table.read().drop("hour")
+    rate = F.try_divide(F.col("input_rows") * 1000.0, "busy_ms")
+    return table.read().withColumn("processing_rate", rate).drop("hour", "busy_ms")

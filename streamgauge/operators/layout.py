@@ -1,0 +1,16 @@
+"""Arranging rows so that a partitioned write does not shatter into small files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+FILES_PER_TASK = 12
+
+
+def gathered(rows: DataFrame, *columns: str, folders: int) -> DataFrame:
+    """The rows, ready to be written to so many ``folders`` by the values of some columns.
+
+    A task writes one file for each folder that it meets. A few such files cost less than a
+    shuffle; beyond that the rows are rebalanced, which still spreads a large folder over tasks.
+    """
+    return rows if folders <= FILES_PER_TASK else rows.hint("rebalance", *columns)

@@ -20,29 +20,29 @@ _HEAVY = "heavy_"
 _SALT = "_salt"
 
 
-def heavy_keys(rows: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+def heavy_keys(
+    rows: DataFrame, *keys: str, partitions: int | None = None, figures: Sequence[Column] = ()
+) -> DataFrame:
     """The keys that alone would fill more than half a shuffle partition, null included.
 
-    Each comes with the number of ``pieces`` that brings it below that size. Shares add up to one,
-    so there are fewer than two such keys per partition however large the data is. That bound is
-    what makes the result safe to broadcast.
+    Each comes with the number of ``pieces`` that brings it below that size, and with any aggregates
+    in ``figures``. Shares add up to one, so there are fewer than two such keys per partition
+    however large the data is. That bound is what makes the result safe to broadcast.
     """
     partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*(F.col(key).alias(_HEAVY + key) for key in keys)).count()
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    groups = rows.groupBy(*(F.col(key).alias(_HEAVY + key) for key in keys))
+    sizes = groups.agg(F.count("*").alias("count"), *figures)
+    share = F.col("count") / rows.agg(F.count("*")).scalar()
     pieces = F.ceil(share * (PIECES_PER_PARTITION * partitions))
     return sizes.withColumn("pieces", pieces).where(F.col("pieces") > 1).drop("count")
 
 
 def with_pieces(rows: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Add the number of ``pieces`` that :func:`heavy_keys` gave the row's key; 1 for other keys."""
-    same_key = [
-        F.col(name).eqNullSafe(F.col(name.removeprefix(_HEAVY)))
-        for name in heavy.columns
-        if name.startswith(_HEAVY)
-    ]
-    pieces = F.coalesce("pieces", F.lit(1)).alias("pieces")
-    return rows.join(F.broadcast(heavy), same_key, "left").select(*rows.columns, pieces)
+    """Add what :func:`heavy_keys` says of the row's key. For other keys, ``pieces`` is 1."""
+    keys = [name for name in heavy.columns if name.startswith(_HEAVY)]
+    same_key = [F.col(name).eqNullSafe(F.col(name.removeprefix(_HEAVY))) for name in keys]
+    joined = rows.join(F.broadcast(heavy), same_key, "left").drop(*keys)
+    return joined.withColumn("pieces", F.coalesce("pieces", F.lit(1)))
 
 
 def scatter(

@@ -15,12 +15,16 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import slot_number
+from streamgauge.functions.clock import micros
 from streamgauge.functions.conditions import present
 from streamgauge.functions.numbers import floor_div
 from streamgauge.operators.lookup import heavy_keys, with_pieces
 
+# More chunks than strictly needed, because rows do not lie evenly along their order.
+CHUNKS_PER_PIECE = 8
+
 _CHUNK = "_chunk"
+_SPAN = "_span"
 
 
 class Measure(Protocol):
@@ -56,8 +60,9 @@ class Ordering:
     ) -> DataFrame:
         """The rows with one more column for each measure.
 
-        Chunks narrow enough for a dominant group can leave the ordinary ones with a chunk per row.
-        Given a ``census``, any rows with about the same mix of keys, only heavy groups are cut.
+        Where no one width suits both dense and sparse groups, pass a ``census``: rows with about
+        the same keys and places that are cheap to count. Only heavy groups are then cut, each at
+        least as finely as it takes to spread it over the shuffle partitions.
         """
         place = [*self.keys, _CHUNK]
         chunk = Window.partitionBy(*place).orderBy(*self.by)
@@ -89,16 +94,22 @@ class Ordering:
 
     def _in_chunks(self, rows: DataFrame, census: DataFrame | None) -> DataFrame:
         """The rows with the number of their chunk, which is null in a group that stays whole."""
-        if isinstance(self.chunk_width, timedelta):
-            number = slot_number(self.by[0], self.chunk_width)
-        else:
-            number = floor_div(F.col(self.by[0]), self.chunk_width)
+        place, width = F.col(self.by[0]), self.chunk_width
+        if isinstance(width, timedelta):
+            place, width = F.unix_micros(place), micros(width)
         # The join would add these filters to its right side only, and the two sides could then no
         # longer share the scans and shuffles behind the rows.
         if census is None:
-            return rows.withColumn(_CHUNK, number).where(present(*self.keys, _CHUNK))
-        weighed = with_pieces(rows.where(present(*self.keys)), heavy_keys(census, *self.keys))
-        return weighed.withColumn(_CHUNK, F.when(F.col("pieces") > 1, number)).drop("pieces")
+            placed = rows.withColumn(_CHUNK, floor_div(place, width))
+            return placed.where(present(*self.keys, _CHUNK))
+        keyed = rows.where(present(*self.keys))
+
+        span = F.try_subtract(F.max(place), F.min(place)).alias(_SPAN)
+        heavy = heavy_keys(census, *self.keys, figures=[span])
+        pieces = F.col("pieces")
+        fitted = F.least(floor_div(F.col(_SPAN), pieces * CHUNKS_PER_PIECE) + 1, F.lit(width))
+        number = F.when(pieces > 1, floor_div(place, fitted))
+        return with_pieces(keyed, heavy).select(*rows.columns, number.alias(_CHUNK))
 
 
 def _before(window: WindowSpec) -> WindowSpec:

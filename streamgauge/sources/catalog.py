@@ -26,7 +26,11 @@ def own_schema_name(spark: SparkSession) -> str:
 
 
 def reset_schema(name: str, location: Location) -> None:
-    """Drop the schema with its tables if it exists, create it empty and make it current."""
+    """Drop the schema with its tables if it exists, create it empty and make it current.
+
+    The files of tables made by this module stay. Spark does delete those of any managed table
+    that has been put into the schema by hand.
+    """
     spark = location.spark
     spark.sql(f"DROP SCHEMA IF EXISTS {quoted(name)} CASCADE")
     spark.sql(f"CREATE SCHEMA {quoted(name)} LOCATION :path", {"path": location.path})

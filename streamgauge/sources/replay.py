@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from streamgauge.functions.clock import HOUR, micros
 from streamgauge.functions.numbers import floor_div
 from streamgauge.operators.arrivals import arrived_after
+from streamgauge.operators.layout import gathered
 from streamgauge.plans.estimates import estimated_bytes
 from streamgauge.sources.files import Location
 from streamgauge.sources.tables import batch_bytes, union_all
 
-# A task writes one file for each slice it meets. With more slices than this, rows are shuffled.
-FILES_PER_TASK = 12
-
 _SLICE = "slice"
 _SOURCE = "source"
 _RECORD = "_record.json"
@@ -125,8 +123,7 @@ class Replay:
         starts = cut(Backlog(min(firsts), max(lasts), full_batches))
         number = floor_div(instant - starts.start, starts.step)
         sliced = rows.select(*self._schema.names, number.alias(_SLICE), _SOURCE)
-        if len(starts) > FILES_PER_TASK:
-            sliced = sliced.hint("rebalance", _SLICE, _SOURCE)
+        sliced = gathered(sliced, _SLICE, _SOURCE, folders=len(starts))
 
         draft = self._staged.draft()
         sliced.write.partitionBy(_SLICE, _SOURCE).parquet(draft.path)

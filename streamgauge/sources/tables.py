@@ -65,9 +65,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
-    """Several event tables as one, each row marked with its ``table_name``."""
+    """Several event tables as one, each row marked with its ``table_name`` and its ``origin``."""
     return union_all(
-        read_table(spark, data_dir, name).withColumn("table_name", F.lit(name)) for name in names
+        read_table(spark, data_dir, name).withColumns(
+            {"table_name": F.lit(name), "origin": row_origin()}
+        )
+        for name in names
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import SECOND
+from streamgauge.functions.clock import MINUTE
 from streamgauge.functions.conditions import present
 from streamgauge.functions.numbers import finite
 from streamgauge.operators.lookup import lookup
@@ -19,7 +19,7 @@ from streamgauge.operators.ordered import Ordering
 BATCHES_PER_CHUNK = 65_536
 
 BATCH_ORDER = Ordering(("run_id",), ("batch_id",), BATCHES_PER_CHUNK)
-TIME_ORDER = Ordering(("run_id",), ("ts", "batch_id"), SECOND)
+TIME_ORDER = Ordering(("run_id",), ("ts", "batch_id"), MINUTE)
 
 
 def distinct_reports(progress: DataFrame, *columns: str, **derived: Column) -> DataFrame:
@@ -48,10 +48,11 @@ def usable_readings(metrics: DataFrame) -> DataFrame:
     return usable.select("node_id", "metric", "sampled_at", "reading").distinct()
 
 
-def cluster_sizes(nodes: DataFrame) -> DataFrame:
-    """Each cluster's number of ``nodes``, its ``cores`` and its known ``memory_bytes``."""
-    return nodes.groupBy("cluster_id").agg(
+def with_cluster_size(per_run: DataFrame, nodes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add to rows taken from ``runs`` their cluster's ``nodes``, ``cores`` and ``memory_bytes``."""
+    sizes = nodes.groupBy("cluster_id").agg(
         F.count("*").alias("nodes"),
         F.sum("cores").alias("cores"),
         F.sum("memory_bytes").alias("memory_bytes"),
     )
+    return lookup(per_run, sizes, "cluster_id", spread_by=["run_id"], census=runs)

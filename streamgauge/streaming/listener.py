@@ -66,10 +66,12 @@ class ListenerLog(events.StreamingQueryListener):
 
         Events reach listeners with a delay but in order, so no report follows a stream's end.
         """
-        active = {str(query.runId) for query in self.folder.spark.streams.active}
+        with self._changed:
+            started = set(self._open_runs)
+        stopped = started - {str(query.runId) for query in self.folder.spark.streams.active}
         with self._changed:
             complete = self._changed.wait_for(
-                lambda: self._open_runs <= active, DELIVERY_TIMEOUT_SECONDS
+                lambda: stopped.isdisjoint(self._open_runs), DELIVERY_TIMEOUT_SECONDS
             )
             self._flush()
         if not complete:

@@ -36,7 +36,7 @@ class StreamSettings:
         shuffle_partitions: the number of state partitions; None for the number that the session
             was given, or else one per core.
         trigger_interval: the time between batches; None to start each as soon as possible.
-        scheduler_pool: the fair-scheduler pool that the stream's jobs run in.
+        scheduler_pool: the pool that the stream's jobs run in, if ``spark.scheduler.mode`` is FAIR.
 
     A checkpoint pins the state store and the partitions of the run that created it.
     """

@@ -1,22 +1,45 @@
-"""Every job that has SQL beside it returns what that SQL returns in a second engine."""
+"""Every job that has SQL beside it returns what that SQL returns in a second engine.
+
+The jobs run several at a time, which is faster and also shows that they can share a session.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from streamgauge.jobs import JOBS
 from streamgauge.jobs.crosscheck import equivalent_sql, exact_part_sql
+from streamgauge.session import conf_overrides
 from tests.support.compare import assert_matches_sql
 
 CHECKED = [name for name, job in JOBS.items() if equivalent_sql(job) or exact_part_sql(job)]
 
-pytestmark = [pytest.mark.parametrize("name", CHECKED), pytest.mark.usefixtures("own_schema")]
+# The awkward tables are joined the way that large ones are, with nothing fitting a broadcast.
+SETTINGS = {"awkward_data": {"spark.sql.autoBroadcastJoinThreshold": "-1"}, "empty_data": {}}
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def tables(request) -> str:
+    return request.param
 
 
-def test_awkward_tables_without_broadcasts(spark, awkward_data, nothing_fits_broadcast, name):
-    result = assert_matches_sql(JOBS[name], spark, awkward_data)
-    assert result.num_rows > 0, "the tables should give every job something to find"
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The running comparison of each job whose test on these tables has been selected."""
+    data_dir = request.getfixturevalue(tables)
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    names = [case["name"] for case in cases if case["tables"] == tables]
+    schema = spark.catalog.currentDatabase()
+    with conf_overrides(spark, SETTINGS[tables]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(assert_matches_sql, JOBS[name], spark, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+    spark.catalog.setCurrentDatabase(schema)
 
 
-def test_empty_tables(spark, empty_data, name):
-    assert_matches_sql(JOBS[name], spark, empty_data)
+@pytest.mark.parametrize("name", CHECKED)
+def test_job_matches_its_sql(comparisons, tables, name):
+    result = comparisons[name].result()
+    if tables == "awkward_data":
+        assert result.num_rows > 0, "these tables should give every job something to find"

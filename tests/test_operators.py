@@ -9,7 +9,7 @@ from datetime import timedelta
 from itertools import takewhile
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -31,7 +31,8 @@ from streamgauge.operators.ranks import percentile, with_median, with_ranks
 from streamgauge.sources.tables import small_table
 from tests.support.tables import at, records, tuples
 
-few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
+# Every example is a Spark job, so shrinking a failure would take minutes.
+few_examples = settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate])
 
 places = st.tuples(st.sampled_from("ab"), st.integers(-20, 20))
 timelines = st.dictionaries(places, st.none() | st.integers(-2, 2), min_size=15, max_size=50)
@@ -64,10 +65,10 @@ def test_chunked_measures_equal_those_of_the_whole_group(spark, only_cut, timeli
         for (key, place), value in timeline.items()
     ]
     columns = "key string, place bigint, value bigint, amount bigint, label boolean"
-    value, amount = F.col("value"), F.col("amount")
+    table, value, amount = small_table(spark, rows, columns), F.col("value"), F.col("amount")
     scanned = Ordering(("key",), ("place",), chunk_width).scan(
-        small_table(spark, rows, columns),
-        census=small_table(spark, [{"key": only_cut}], "key string") if only_cut else None,
+        table,
+        census=table.where(F.col("key") == only_cut) if only_cut else None,
         previous=Previous(value),
         first=First(amount),
         peak=RunningMax(amount),

@@ -62,15 +62,15 @@ def test_top_rows_are_picked_before_the_shuffle(spark, awkward_data, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "ordered_by"),
+    ("job", "measured"),
     [
-        (health.state_growth, "batch_id"),
-        (health.watermark_stalls, "batch_id"),
-        (health.resource_growth, "sampled_at"),
+        (health.state_growth, "state_operators"),
+        (health.watermark_stalls, "event_time"),
+        (health.resource_growth, "reading"),
     ],
 )
-def test_both_passes_of_an_ordered_report_share_one_scan(spark, awkward_data, job, ordered_by):
-    """A count of the keys may come on top, but that reads nothing except the keys."""
+def test_both_passes_of_an_ordered_report_share_one_scan(spark, awkward_data, job, measured):
+    """A count of the keys may come on top, but that does not read the measured column."""
     rows = job(spark, awkward_data)
     rows.collect()
-    assert len(re.findall(rf"FileScan parquet \S*{ordered_by}#", plan_of(rows))) == 1
+    assert len(re.findall(rf"FileScan parquet \S*{measured}#", plan_of(rows))) == 1
