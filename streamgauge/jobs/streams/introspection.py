@@ -60,7 +60,7 @@ def held_counts(stream: Stream) -> DataFrame:
     """The groups that a windowed count holds in state, read from its checkpoint."""
     spark = stream.rows.sparkSession
     if not (stream.checkpoint / "commits").names():
-        nothing = spark.createDataFrame([], stream.rows.schema)
+        nothing = small_table(spark, [], stream.rows.schema)
         return nothing.withColumn("state_partition", F.lit(None).cast("int"))
     return (
         spark.read.format("statestore")

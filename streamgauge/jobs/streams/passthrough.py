@@ -10,7 +10,7 @@ from streamgauge.functions.clock import MINUTE, floor_to
 from streamgauge.operators.arrivals import event_totals, split_at_last_hour
 from streamgauge.sources.schemas import BASE_TABLE
 from streamgauge.sources.stored import AppendTable
-from streamgauge.sources.tables import read_table, stream_table
+from streamgauge.sources.tables import read_table, small_table, stream_table
 from streamgauge.sources.workspace import fresh_folder, job_folder
 from streamgauge.streaming.runner import Stream, await_first_trigger, await_rows
 from streamgauge.streaming.settings import TRIGGER_INTERVAL, StreamSettings
@@ -31,7 +31,7 @@ def stream_passthrough(
     if not discard:
         return stream.drain_to_files()
     stream.drain(DISCARD)
-    return spark.createDataFrame([], rows.schema)
+    return small_table(spark, [], rows.schema)
 
 
 def stream_passthrough_timed(

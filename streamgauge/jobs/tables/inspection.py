@@ -11,7 +11,13 @@ from streamgauge.functions.text import ascii_lower, is_plain_identifier, schema_
 from streamgauge.operators.lookup import lookup
 from streamgauge.sources import catalog
 from streamgauge.sources.schemas import BASE_TABLE, EVENT_TABLES
-from streamgauge.sources.tables import read_table, require_tables, union_all
+from streamgauge.sources.tables import (
+    read_table,
+    read_tables,
+    require_tables,
+    small_table,
+    union_all,
+)
 from streamgauge.sources.workspace import fresh_folder
 
 PREVIEW_ROWS = 10
@@ -23,9 +29,10 @@ def verify_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     A missing table or column is an error; an empty table gets a row of zeros.
     """
     require_tables(spark, data_dir, EVENT_TABLES)
-    return union_all(
-        read_table(spark, data_dir, name).agg(
-            F.lit(name).alias("table_name"),
+    figures = (
+        read_tables(spark, data_dir, EVENT_TABLES)
+        .groupBy("table_name")
+        .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("id")).alias("null_ids"),
             F.count_if(F.isnull("event_time")).alias("null_times"),
@@ -35,8 +42,9 @@ def verify_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("event_time").alias("max_event_time"),
             F.max("arrived_at").alias("last_arrival"),
         )
-        for name in EVENT_TABLES
     )
+    names = small_table(spark, [{"table_name": name} for name in EVENT_TABLES], "table_name string")
+    return names.join(figures, "table_name", "left").fillna(0)
 
 
 def preview_newest_events(
@@ -89,7 +97,8 @@ def snapshot_input_table(
     A ``table`` that exists is never touched, so asking again is harmless: the profile is that of
     the first snapshot. Without a name, the snapshot gets a new one.
     """
-    table = table or f"input_snapshot_{uuid.uuid4().hex[:12]}"
+    new_name = f"input_snapshot_{uuid.uuid4().hex[:12]}"
+    table = table or catalog.quoted(spark.catalog.currentDatabase(), new_name)
     rows = read_table(spark, data_dir, BASE_TABLE).select("id", "event_time")
     for request in ("first", "repeated"):
         location = fresh_folder(spark, f"{request}_snapshot", output_dir)
