@@ -27,6 +27,7 @@ from streamgauge.jobs.health.tasks import (
     small_file_report,
     spill_gc_report,
     stage_skew_report,
+    straggler_causes,
 )
 from streamgauge.jobs.health.throughput import backlog_episodes, rate_report
 from streamgauge.jobs.health.triggers import (
@@ -63,6 +64,7 @@ __all__ = [
     "state_exhaustion_forecast",
     "state_growth",
     "state_report",
+    "straggler_causes",
     "trigger_overrun_report",
     "watermark_lag_report",
     "watermark_stalls",

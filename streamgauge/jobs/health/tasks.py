@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.numbers import ceil_div, sum_or_zero
+from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ranks import with_median
 from streamgauge.sources.tables import read_table
 from streamgauge.sources.telemetry import distinct_tasks, with_cluster_size
 from streamgauge.streaming.settings import PARTITIONS_PER_NODE
 
+STAGE = ("run_id", "batch_id", "stage_no")
+
 STRAGGLER_FACTOR = 3
+SKEW_FACTOR = 2
+HIGH_GC_SHARE = 0.25
 SMALL_FILE_BYTES = 1024 * 1024
 GOOD_FILE_BYTES = 128 * 1024 * 1024
 
 
 def measure_stage_skew(tasks: DataFrame) -> DataFrame:
     """Per stage of a batch, over its successful tasks: empty ones, uneven input and stragglers."""
-    stage = ["run_id", "batch_id", "stage_no"]
     durations = (
         distinct_tasks(tasks.where("succeeded"), "stage_no", "run_ms", "records_read")
-        .groupBy(*stage, "run_ms")
+        .groupBy(*STAGE, "run_ms")
         .agg(
             F.count("*").alias("weight"),
             F.count_if(F.col("records_read") == 0).alias("empty"),
@@ -31,17 +35,16 @@ def measure_stage_skew(tasks: DataFrame) -> DataFrame:
         )
     )
     mean_records = F.try_divide(F.sum("records"), F.sum("measured"))
-    straggling = F.col("run_ms") > F.col("median_ms") * STRAGGLER_FACTOR
     return (
-        with_median(durations, stage, F.col("run_ms"), "median_ms")
-        .groupBy(*stage)
+        with_median(durations, STAGE, F.col("run_ms"), "median_ms")
+        .groupBy(*STAGE)
         .agg(
             F.sum("weight").alias("tasks"),
             F.sum("empty").alias("empty_tasks"),
             F.max("max_records").alias("max_records"),
             F.try_divide(F.max("max_records"), mean_records).alias("skew"),
             F.max("median_ms").alias("median_ms"),
-            sum_or_zero(F.when(straggling, F.col("weight"))).alias("stragglers"),
+            sum_or_zero(F.when(_straggles("run_ms"), F.col("weight"))).alias("stragglers"),
         )
     )
 
@@ -51,6 +54,54 @@ def stage_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_stage_skew(read_table(spark, data_dir, "task_metrics"))
 
 
+def explain_stragglers(tasks: DataFrame) -> DataFrame:
+    """Per machine and likely cause, the successful tasks that straggled and the time they lost.
+
+    The cause is the first that applies: ``skew`` for over twice the stage's mean input, ``spill``,
+    ``garbage_collection`` for over a quarter of the task's time, and otherwise the ``machine``.
+    """
+    succeeded = tasks.where("succeeded")
+    attempts = distinct_tasks(
+        succeeded, "stage_no", "node_id", "run_ms", "gc_ms", "records_read", "spill_bytes"
+    )
+    run_ms = F.col("run_ms")
+    durations = attempts.groupBy(*STAGE, run_ms).agg(
+        F.count("*").alias("weight"),
+        F.count("records_read").alias("measured"),
+        F.sum("records_read").alias("records"),
+    )
+    held_up = (
+        with_median(durations, STAGE, run_ms, "median_ms")
+        .groupBy(*STAGE, "median_ms")
+        .agg(
+            F.try_divide(F.sum("records"), F.sum("measured")).alias("mean_records"),
+            F.max(run_ms).alias("longest_ms"),
+        )
+        .where(_straggles("longest_ms"))
+    )
+    cause = (
+        F.when(F.col("records_read") > F.col("mean_records") * SKEW_FACTOR, "skew")
+        .when(F.col("spill_bytes") > 0, "spill")
+        .when(F.col("gc_ms") > run_ms * HIGH_GC_SHARE, "garbage_collection")
+        .otherwise("machine")
+    )
+    return (
+        lookup(attempts, held_up, *STAGE, spread_by=["task_id"], how="inner", census=succeeded)
+        .where(_straggles("run_ms"))
+        .groupBy("node_id", cause.alias("cause"))
+        .agg(
+            F.count("*").alias("stragglers"),
+            F.count_distinct("run_id").alias("runs"),
+            F.sum(run_ms - F.col("median_ms")).alias("lost_ms"),
+        )
+    )
+
+
+def straggler_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether skew, spill, garbage collection or the machine itself held slow tasks up."""
+    return explain_stragglers(read_table(spark, data_dir, "task_metrics"))
+
+
 def total_task_costs(tasks: DataFrame) -> DataFrame:
     """Per run, over all task attempts: time, failures, shuffle, spill and garbage collection."""
     attempts = distinct_tasks(tasks, "succeeded", "run_ms", "gc_ms", "shuffle_bytes", "spill_bytes")
@@ -140,3 +191,7 @@ def shuffle_partition_advice(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "stream_runs"),
         read_table(spark, data_dir, "cluster_nodes"),
     )
+
+
+def _straggles(duration: str) -> Column:
+    return F.col(duration) > F.col("median_ms") * STRAGGLER_FACTOR

@@ -34,9 +34,12 @@ def enrich_login_stream(
     output_dir: str | None = None,
     settings: StreamSettings = CLUSTER_WIDE,
 ) -> DataFrame:
-    """Add the account's name and tier to every login, keeping those that have no account."""
+    """Add the account's name and tier to every login, keeping those that have no account.
+
+    Every batch reads all the accounts again, so a backlog is taken in a single batch.
+    """
     enriched = with_account(
-        stream_table(spark, data_dir, "login_events"),
+        stream_table(spark, data_dir, "login_events", paced=False),
         read_table(spark, data_dir, "accounts"),
         history=read_table(spark, data_dir, "login_events"),
     )

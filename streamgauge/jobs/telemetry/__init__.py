@@ -1,7 +1,7 @@
 """Jobs that collect the streams' progress reports and keep live tables from them."""
 
 from streamgauge.jobs.telemetry.alerts import state_growth_alerts
-from streamgauge.jobs.telemetry.capture import capture_stream_progress
+from streamgauge.jobs.telemetry.capture import capture_stream_progress, output_mode_dashboard
 from streamgauge.jobs.telemetry.lines import (
     ingest_progress_lines,
     merge_progress_reports,
@@ -14,6 +14,7 @@ __all__ = [
     "ingest_progress_lines",
     "latest_query_status",
     "merge_progress_reports",
+    "output_mode_dashboard",
     "progress_minute_rollup",
     "run_lifecycle",
     "state_growth_alerts",

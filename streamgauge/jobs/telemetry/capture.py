@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,25 @@ from streamgauge.jobs.streams.watermarked import closed_error_windows
 from streamgauge.jobs.telemetry.lines import logged_reports
 from streamgauge.sources.schemas import PROGRESS
 from streamgauge.sources.stored import SnapshotTable
-from streamgauge.sources.workspace import job_folder
+from streamgauge.sources.tables import union_all
+from streamgauge.sources.workspace import fresh_folder, job_folder
 from streamgauge.streaming.listener import recording
+from streamgauge.streaming.runner import Stream
 from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 from streamgauge.streaming.sinks import discarding
 
 
+def recorded_progress(stream: Stream) -> DataFrame:
+    """Drain a stream for its reports alone, and store those of all its runs as a progress table."""
+    with recording(stream.folder / "listener_log") as log:
+        query = stream.drain(discarding)
+
+    reports = logged_reports(log.lines()).where(F.col("query_id") == query.id)
+    progress = SnapshotTable(stream.folder / "progress", PROGRESS)
+    progress.replace(reports.select(*PROGRESS.names))
+    return progress.read()
+
+
 def capture_stream_progress(
     spark: SparkSession,
     data_dir: str,
@@ -28,16 +43,9 @@ def capture_stream_progress(
     for each batch that had input.
     """
     name = "capture_stream_progress"
-    folder = job_folder(spark, name, output_dir)
-    stream = closed_error_windows(name, folder, data_dir, settings)
-    with recording(folder / "listener_log") as log:
-        query = stream.drain(discarding)
-
-    reports = logged_reports(log.lines()).where(F.col("query_id") == query.id)
-    progress = SnapshotTable(folder / "progress", PROGRESS)
-    progress.replace(reports.select(*PROGRESS.names))
+    stream = closed_error_windows(name, job_folder(spark, name, output_dir), data_dir, settings)
     return (
-        progress.read()
+        recorded_progress(stream)
         .where(F.col("num_input_rows") > 0)
         .select(
             F.col("batch_id").cast("int").alias("batch_no"),
@@ -49,3 +57,36 @@ def capture_stream_progress(
             "batch_duration_ms",
         )
     )
+
+
+def output_mode_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings = CLUSTER_WIDE,
+) -> DataFrame:
+    """Chart rates, batch duration and state of the same error count in complete and append mode.
+
+    Both streams have the same watermark and get the same batches, one after the other so that
+    they do not compete. The first one's ``state_keys`` only ever grow, while the second's level
+    off. On RocksDB ``state_bytes`` need not follow them, because it includes the write buffers.
+    """
+    name = "output_mode_dashboard"
+    folder = fresh_folder(spark, name, output_dir)
+    count = closed_error_windows(name, folder, data_dir, settings)
+
+    def chart(mode: str) -> DataFrame:
+        count.replay.rewind()
+        stream = replace(count, name=f"{name}_{mode}", folder=folder / mode, output_mode=mode)
+        return recorded_progress(stream).select(
+            F.lit(mode).alias("output_mode"),
+            F.col("batch_id").cast("int").alias("batch_no"),
+            F.col("num_input_rows").alias("input_rows"),
+            "input_rows_per_second",
+            "processed_rows_per_second",
+            "batch_duration_ms",
+            state_rows().alias("state_keys"),
+            state_total("memory_used_bytes").alias("state_bytes"),
+        )
+
+    return union_all(map(chart, ("complete", "append"))).where(F.col("input_rows") > 0)

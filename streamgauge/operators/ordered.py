@@ -97,13 +97,13 @@ class Ordering:
         place, width = F.col(self.by[0]), self.chunk_width
         if isinstance(width, timedelta):
             place, width = F.unix_micros(place), micros(width)
-        # The join would add these filters to its right side only, and the two sides could then no
-        # longer share the scans and shuffles behind the rows.
+        # The join would add the null filters to its right side only, and the two sides could then
+        # no longer share the scans and shuffles behind the rows.
         if census is None:
             placed = rows.withColumn(_CHUNK, floor_div(place, width))
             return placed.where(present(*self.keys, _CHUNK))
-        keyed = rows.where(present(*self.keys))
 
+        keyed = rows.where(present(*self.keys))
         span = F.try_subtract(F.max(place), F.min(place)).alias(_SPAN)
         heavy = heavy_keys(census, *self.keys, figures=[span])
         pieces = F.col("pieces")
