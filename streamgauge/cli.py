@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import inspect
 import logging
+import math
+import signal
 import sys
+import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import fields, replace
 from datetime import date, timedelta
 from functools import partial
@@ -96,7 +100,8 @@ def _follow(args: Namespace) -> None:
         source = spark.readStream.table
     settings = replace(CLUSTER_WIDE, **_given_settings(args))
     folder = Location(spark, args.output_dir)
-    follow(definition, source, folder, settings, args.duration, discard=args.discard)
+    with _time_to_stop(args.duration) as until:
+        follow(definition, source, folder, settings, until=until, discard=args.discard)
 
 
 def _import_tasks(args: Namespace) -> None:
@@ -106,6 +111,26 @@ def _import_tasks(args: Namespace) -> None:
     data_table(Location(spark, args.data), "task_metrics").append(tasks)
 
 
+@contextmanager
+def _time_to_stop(duration: timedelta | None) -> Iterator[Callable[[], bool]]:
+    """A check for whether the duration is over or the process has been asked to end.
+
+    PySpark's own handler for Ctrl-C would cancel the running batch, and so fail the stream.
+    """
+    deadline = time.monotonic() + duration.total_seconds() if duration else math.inf
+
+    def end_now(*_: object) -> None:
+        nonlocal deadline
+        deadline = -math.inf
+
+    handlers = {each: signal.signal(each, end_now) for each in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield lambda: time.monotonic() >= deadline
+    finally:
+        for each, handler in handlers.items():
+            signal.signal(each, handler)
+
+
 def _job_options(job: Job, args: Namespace) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters
     given = {"output_dir": args.output_dir, "dates": args.dates, "settings": _given_settings(args)}

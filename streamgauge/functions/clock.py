@@ -26,6 +26,9 @@ def micros(span: timedelta) -> int:
 
 def duration_text(span: timedelta) -> str:
     """A span as the text that windows, watermarks and triggers take."""
+    for unit, name in ((MINUTE, "minutes"), (SECOND, "seconds")):
+        if not span % unit:
+            return f"{span // unit} {name}"
     return f"{span // MILLISECOND} milliseconds"
 
 

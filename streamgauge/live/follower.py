@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-import math
-import time
-from datetime import datetime, timedelta, timezone
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,11 +32,11 @@ def follow(
     source: Source,
     folder: Location,
     settings: StreamSettings = CLUSTER_WIDE,
-    duration: timedelta | None = None,
     *,
+    until: Callable[[], bool] = lambda: False,
     discard: bool = False,
 ) -> None:
-    """Run a stream for a ``duration`` or until it is stopped, and log a line for each batch.
+    """Run a stream ``until`` a condition holds or it is stopped, and log a line for each batch.
 
     The checkpoint, and the result unless it is discarded, are kept under the stream's name in
     ``folder``. That folder also gets the tables ``listener_log``, ``stream_progress`` and
@@ -52,7 +51,7 @@ def follow(
     with recording(table_location(spark, folder.path, "listener_log")) as listener:
         query = stream.start(sink)
         try:
-            _watch(query, duration)
+            _watch(query, until)
         finally:
             query.stop()
             listener.settle()
@@ -81,11 +80,10 @@ def describe_batch(report: StreamingQueryProgress) -> str:
     return ", ".join(parts)
 
 
-def _watch(query: StreamingQuery, duration: timedelta | None) -> None:
-    deadline = time.monotonic() + duration.total_seconds() if duration else math.inf
+def _watch(query: StreamingQuery, until: Callable[[], bool]) -> None:
     shown, ended = -1, False
     while not ended:
-        ended = query.awaitTermination(POLL_SECONDS) or time.monotonic() >= deadline
+        ended = query.awaitTermination(POLL_SECONDS) or until()
         newest = query.lastProgress
         for report in query.recentProgress if newest and newest.batchId > shown else []:
             if report.batchId > shown and "addBatch" in report.durationMs:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import DAY, micros, shifted
+from streamgauge.functions.numbers import floor_div
 from streamgauge.sources.schemas import BASE_TABLE, SCHEMAS
 
 # An insert draws a number from 0 to 100 and is stamped a day back if that exceeds 95.
@@ -62,9 +63,18 @@ class Load:
         return self._fill(one_row, F.col("id"), F.current_timestamp())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """An endless stream with one insert per micro-batch, stamped with that batch's time."""
-        ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-        return self._fill(ticks.load(), F.col("value") + 1, F.current_timestamp())
+        """An endless stream with one full-sized insert per batch, stamped with that batch's time.
+
+        The source gives one row per event, so that the stream reports its true input rate.
+        """
+        source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", self.full_size)
+        return self._draw(
+            source.load().select(
+                (floor_div(F.col("value"), self.full_size) + 1).alias("round_no"),
+                (F.col("value") % self.full_size + 1).cast("int").alias("event_no"),
+                F.current_timestamp().alias("round_time"),
+            )
+        )
 
     def _ramp(self) -> list[int]:
         doublings = range(self.full_size.bit_length())
@@ -78,6 +88,9 @@ class Load:
             F.explode(F.sequence(F.lit(1), size)).alias("event_no"),
             time.alias("round_time"),
         )
+        return self._draw(events)
+
+    def _draw(self, events: DataFrame) -> DataFrame:
         event_time = F.col("round_time")
         if self.with_late_inserts:
             event_time = sometimes_late(event_time, F.xxhash64(F.lit(self.seed), "round_no"))

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
+import logging
+import signal
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 import streamgauge
 from streamgauge.cli import main
 from streamgauge.jobs import JOBS, health
+from streamgauge.live import follower
+from streamgauge.sources.tables import read_table
 from tests.support.tables import add_rows, at, event, tuples
 
 
@@ -48,6 +53,21 @@ def test_mistakes_get_a_message(spark, data_dir, capsys, arguments, message):
     assert message in capsys.readouterr().err
 
 
+def test_an_interrupt_stops_a_followed_stream_cleanly(spark, data_dir, output_dir):
+    data = add_rows(data_dir, error_events=[event(1, 0)], late_error_events=[])
+
+    def interrupt(record: logging.LogRecord) -> bool:
+        signal.raise_signal(signal.SIGINT)
+        return True
+
+    with patch.object(follower.log, "filters", [interrupt]):
+        assert main(["follow", "union_append", "--data", data, "--output-dir", output_dir]) == 0
+
+    runs = read_table(spark, output_dir, "stream_runs")
+    assert tuples(runs.select("outcome", "watermark_delay")) == [("stopped", "10 minutes")]
+    assert not spark.streams.active
+
+
 def test_tasks_of_a_real_event_log_feed_the_task_reports(spark, data_dir, tmp_path, output_dir):
     data = add_rows(data_dir, input_table=[event(1, 0), event(1, 0), event(1, 0)])
     logs = tmp_path / "logs"

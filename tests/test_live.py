@@ -81,13 +81,16 @@ def test_the_writer_fills_the_users_schema_at_its_pace(spark, output_dir, own_sc
     assert [row[1:] for row in tuples(inserts)] == [("login", 2), ("login", 4), ("login", 8)]
 
 
-def test_synthetic_traffic_ramps_up_batch_by_batch(spark, folder):
+def test_a_synthetic_stream_reports_the_events_that_it_delivers(spark, folder):
     stream = STANDARD_STREAMS["plain"].over(partial(synthetic_stream, spark), folder, SMALL)
-    sizes = []
-    with stream.running(lambda batch, _: sizes.append(batch.count())) as query:
-        wait_until(query, lambda: len(sizes) >= 10)
-
-    assert sizes[:10] == [1, 2, 4, 8, 16, 32, 64, 128, 200, 200]
+    batches = []
+    with stream.running(lambda batch, _: batches.append(tuples(batch.select("id")))) as query:
+        wait_until(query, lambda: len(query.recentProgress) >= 3)
+
+    reported = [report.numInputRows for report in query.recentProgress]
+    assert reported[:3] == [len(ids) for ids in batches[:3]] == [200] * 3
+    assert batches[0] != batches[1]
+    assert {id for ids in batches for (id,) in ids} <= set(range(100))
 
 
 def test_the_built_tables_can_be_followed_through_the_catalog(spark, data_dir, folder, own_schema):
