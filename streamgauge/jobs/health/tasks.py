@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamgauge.functions.conditions import present
 from streamgauge.functions.numbers import ceil_div, sum_or_zero
 from streamgauge.operators.lookup import lookup
 from streamgauge.operators.ranks import with_median
@@ -60,7 +61,8 @@ def explain_stragglers(tasks: DataFrame) -> DataFrame:
     The cause is the first that applies: ``skew`` for over twice the stage's mean input, ``spill``,
     ``garbage_collection`` for over a quarter of the task's time, and otherwise the ``machine``.
     """
-    succeeded = tasks.where("succeeded")
+    # With the filters that the join would infer for one side, both sides share one shuffle.
+    succeeded = tasks.where(F.col("succeeded") & present(*STAGE, "run_ms"))
     attempts = distinct_tasks(
         succeeded, "stage_no", "node_id", "run_ms", "gc_ms", "records_read", "spill_bytes"
     )

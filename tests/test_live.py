@@ -84,7 +84,7 @@ def test_the_writer_fills_the_users_schema_at_its_pace(spark, output_dir, own_sc
 def test_a_synthetic_stream_reports_the_events_that_it_delivers(spark, folder):
     stream = STANDARD_STREAMS["plain"].over(partial(synthetic_stream, spark), folder, SMALL)
     batches = []
-    with stream.running(lambda batch, _: batches.append(tuples(batch.select("id")))) as query:
+    with stream.running(lambda batch, _: batches.append(batch.select("id").collect())) as query:
         wait_until(query, lambda: len(query.recentProgress) >= 3)
 
     reported = [report.numInputRows for report in query.recentProgress]
