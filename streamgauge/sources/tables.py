@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from streamgauge.functions.numbers import floor_div
+from streamgauge.session import side_by_side
 from streamgauge.sources.files import Location
 from streamgauge.sources.schemas import SCHEMAS, SchemaMismatchError, differences
 
@@ -49,13 +50,16 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def require_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Fail, saying what is wrong, unless the tables are present with their declared columns."""
     present = list_tables(spark, data_dir)
-    for name in names:
+
+    def check(name: str) -> None:
         if name not in present:
             raise MissingTableError(name, data_dir, present)
         found = read_as_stored(spark, data_dir, name).schema
         if problems := differences(SCHEMAS[name], found, allow_extra=True):
             raise SchemaMismatchError(f"table {name} in {data_dir}: {'; '.join(problems)}")
 
+    side_by_side(spark, check, names)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table at rest, with its declared columns."""
