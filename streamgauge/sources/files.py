@@ -35,6 +35,11 @@ class Location:
         """The path as Spark's readers take it: a glob that matches only itself."""
         return re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path)
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def is_local(self) -> bool:
         return self._file_system.getUri().getScheme() == "file"
