@@ -6,7 +6,7 @@ quarantine has to notice both, so fields are read as variants, which remember th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,22 +25,38 @@ def camel_case(name: str) -> str:
     return head + "".join(word.capitalize() for word in rest)
 
 
-def with_json_object(rows: DataFrame, text: str, fields: Sequence[str], name: str) -> DataFrame:
+def with_json_object(
+    rows: DataFrame, text: str, fields: Mapping[str, T.DataType], name: str
+) -> DataFrame:
     """Add a struct of the given fields as variants; null unless the text is one whole object.
 
     The text is parsed as the first element of an array whose second element seals it with a hash
     of the text. Text that is cut off, or that goes on after the object, breaks the seal.
+
+    A variant cannot hold an object that repeats a key. A text that fails is therefore read again,
+    this time skipping whatever the declared types of its fields do not name.
     """
-    members = [T.StructField(field, T.VariantType()) for field in fields]
-    element = T.StructType(members).add(_SEAL, T.LongType())
-    seal = F.xxhash64(text)
+    seal, parsed = F.xxhash64(text), F.col(name)
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.col(name)
-    intact = (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == seal)
+
+    def parse(types: Mapping[str, T.DataType]) -> Column:
+        members = [T.StructField(*member) for member in types.items()]
+        element = T.StructType(members).add(_SEAL, T.LongType())
+        return F.from_json(sealed, T.ArrayType(element), STANDARD_JSON)
+
+    def if_intact(pair: Column, value: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1)[_SEAL] == seal), value)
+
+    def as_variants(pair: Column) -> Column:
+        members = (_variant(pair[0][field], kind).alias(field) for field, kind in outlines.items())
+        return if_intact(pair, F.when(pair[0].isNotNull(), F.struct(*members)))
+
+    outlines = {field: _outline(declared) for field, declared in fields.items()}
+    second_reading = F.transform(F.array(parse(outlines)), as_variants)[0]
+    either = F.coalesce(if_intact(parsed, F.get(parsed, 0).dropFields(_SEAL)), second_reading)
+    first_reading = rows.withColumn(name, parse(dict.fromkeys(fields, T.VariantType())))
     # Filters are not pushed through a generator, so later ones do not parse the text again.
-    return rows.withColumn(
-        name, F.from_json(sealed, T.ArrayType(element), STANDARD_JSON)
-    ).withColumn(name, F.explode_outer(F.array(F.when(intact, F.get(parsed, 0)))))
+    return first_reading.withColumn(name, F.explode_outer(F.array(either)))
 
 
 def typed(value: Column, declared: T.DataType) -> Column:
@@ -62,6 +78,10 @@ def _outline(declared: T.DataType) -> T.DataType:
     return T.VariantType()
 
 
+def _variant(value: Column, outline: T.DataType) -> Column:
+    return value if isinstance(outline, T.VariantType) else F.to_variant_object(value)
+
+
 def _checked(value: Column, declared: T.DataType) -> Column:
     match declared:
         case T.StringType():

@@ -39,7 +39,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is unreadable unless it is one whole JSON object. A progress event is invalid if a
     required field is missing or of the wrong JSON type; other fields are then merely null.
     """
-    parsed = with_json_object(lines, "payload", ["event", *JSON_NAMES.values()], "json")
+    declared = {JSON_NAMES[field.name]: field.dataType for field in PROGRESS}
+    parsed = with_json_object(lines, "payload", {"event": StringType(), **declared}, "json")
     fields = parsed.withColumns({name: _field(name) for name in PROGRESS.names})
     complete = F.least(*(F.isnotnull(name) for name in REQUIRED))
     verdict = (
@@ -124,7 +125,7 @@ def merge_progress_reports(
 
 def trace_lifecycles(lines: DataFrame) -> DataFrame:
     """When each run started and ended, how often it idled, and the class of error that ended it."""
-    fields = ["event", "runId", "timestamp", "exception"]
+    fields = dict.fromkeys(["event", "runId", "timestamp", "exception"], StringType())
     exception = _text("exception")
     error_class = F.substring_index(F.substring_index(exception, "\n", 1), ":", 1)
     notices = (

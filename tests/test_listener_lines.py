@@ -80,6 +80,16 @@ def test_nested_fields_are_kept_and_only_the_misfits_become_null(spark):
     assert found["sink"] == {"description": "console", "num_output_rows": -1}
 
 
+def test_an_unknown_field_may_repeat_a_key(spark):
+    operators = '"stateOperators":[{"numRowsTotal":3,"x":{"k":1,"k":2}},{"numRowsTotal":"4"}]'
+    text = payload(durationMs={"addBatch": 6}).replace("{", f"{{{operators},", 1)
+
+    (found,) = records(logged_reports(frame(spark, "listener_log", as_lines(text, text[:-1]))))
+
+    assert [operator["num_rows_total"] for operator in found["state_operators"]] == [3, None]
+    assert (found["batch_id"], dict(found["duration_ms"])) == (4, {"addBatch": 6})
+
+
 def test_quarantined_lines_are_stored_unchanged(spark, data_dir, output_dir):
     broken, wrong = "{ cut off é\n", payload(batchId="four")
     data = add_rows(data_dir, listener_log=as_lines(payload(), broken, wrong, "{}"))
