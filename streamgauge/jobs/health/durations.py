@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamgauge.functions.progress import longest_phase, phases
-from streamgauge.operators.ranks import top_rows, with_median
+from streamgauge.operators.lookup import lookup
+from streamgauge.operators.ranks import median_durations, top_rows
 from streamgauge.sources.tables import read_table
 from streamgauge.sources.telemetry import distinct_reports, with_run
+from streamgauge.sources.workspace import materialize
 
 # A quantile sketch of this accuracy misses a position by at most one in 1,000 batches.
 QUANTILE_ACCURACY = 1_000
@@ -82,12 +84,18 @@ def find_outliers(progress: DataFrame, spreads: int = 6, min_batches: int = 10)
     reports = distinct_reports(progress.where(F.col("num_input_rows") > 0), "batch_duration_ms")
     duration = F.col("batch_duration_ms")
     excess = duration - F.col("median_ms")
-    durations = reports.groupBy("run_id", duration).agg(F.count("*").alias("weight"))
-    centred = with_median(durations, ["run_id"], duration, "median_ms")
+    weight = F.sum("weight")
+    durations = materialize(reports.groupBy("run_id", duration).agg(F.count("*").alias("weight")))
+    medians = materialize(median_durations(durations, ["run_id"], "batch_duration_ms", "median_ms"))
+    distances = (
+        lookup(durations, medians, "run_id", spread_by=[duration], how="inner")
+        .groupBy("run_id", "median_ms", F.abs(excess).alias("ms"))
+        .agg(weight.alias("weight"))
+    )
+    centres = ["run_id", "median_ms"]
     usual = (
-        with_median(centred, ["run_id"], F.abs(excess), "spread_ms")
-        .groupBy("run_id", "median_ms", F.greatest("spread_ms", F.lit(1)).alias("spread_ms"))
-        .agg(F.sum("weight").alias("batches"))
+        median_durations(distances, centres, "ms", "spread_ms", weight.alias("batches"))
+        .withColumn("spread_ms", F.greatest("spread_ms", F.lit(1)))
         .where(F.col("batches") >= min_batches)
         .drop("batches")
     )

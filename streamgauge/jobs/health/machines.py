@@ -161,7 +161,7 @@ def attach_heap_readings(
     ).select("cluster_id", F.col("sampled_at").alias("ts"), sample.alias("sample"))
 
     reports = distinct_reports(progress, "ts", state_rows=state_rows())
-    placed = with_run(reports, runs.select("run_id", "cluster_id"), progress)
+    placed = materialize(with_run(reports, runs.select("run_id", "cluster_id"), progress))
     joined = latest_within(placed, samples, "cluster_id", "ts", "sample", HEAP_READING_VALID_FOR)
     return joined.select(
         *reports.columns,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from streamgauge.functions.conditions import present
 from streamgauge.functions.numbers import ceil_div, sum_or_zero
 from streamgauge.operators.lookup import lookup
-from streamgauge.operators.ranks import with_median
+from streamgauge.operators.ranks import median_durations
 from streamgauge.sources.tables import read_table
 from streamgauge.sources.telemetry import distinct_tasks, with_cluster_size
+from streamgauge.sources.workspace import materialize
 from streamgauge.streaming.settings import PARTITIONS_PER_NODE
 
 STAGE = ("run_id", "batch_id", "stage_no")
@@ -24,7 +25,7 @@ GOOD_FILE_BYTES = 128 * 1024 * 1024
 
 def measure_stage_skew(tasks: DataFrame) -> DataFrame:
     """Per stage of a batch, over its successful tasks: empty ones, uneven input and stragglers."""
-    durations = (
+    durations = materialize(
         distinct_tasks(tasks.where("succeeded"), "stage_no", "run_ms", "records_read")
         .groupBy(*STAGE, "run_ms")
         .agg(
@@ -35,9 +36,10 @@ def measure_stage_skew(tasks: DataFrame) -> DataFrame:
             F.max("records_read").alias("max_records"),
         )
     )
+    medians = median_durations(durations, STAGE, "run_ms", "median_ms")
     mean_records = F.try_divide(F.sum("records"), F.sum("measured"))
     return (
-        with_median(durations, STAGE, F.col("run_ms"), "median_ms")
+        lookup(durations, medians, *STAGE, spread_by=["run_ms"])
         .groupBy(*STAGE)
         .agg(
             F.sum("weight").alias("tasks"),
@@ -72,15 +74,12 @@ def explain_stragglers(tasks: DataFrame) -> DataFrame:
         F.count("records_read").alias("measured"),
         F.sum("records_read").alias("records"),
     )
-    held_up = (
-        with_median(durations, STAGE, run_ms, "median_ms")
-        .groupBy(*STAGE, "median_ms")
-        .agg(
-            F.try_divide(F.sum("records"), F.sum("measured")).alias("mean_records"),
-            F.max(run_ms).alias("longest_ms"),
-        )
-        .where(_straggles("longest_ms"))
+    figures = (
+        F.try_divide(F.sum("records"), F.sum("measured")).alias("mean_records"),
+        F.max(run_ms).alias("longest_ms"),
     )
+    stages = median_durations(durations, STAGE, "run_ms", "median_ms", *figures)
+    held_up = stages.where(_straggles("longest_ms"))
     cause = (
         F.when(F.col("records_read") > F.col("mean_records") * SKEW_FACTOR, "skew")
         .when(F.col("spill_bytes") > 0, "spill")

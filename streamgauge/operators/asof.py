@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import shifted, slot_number
 from streamgauge.functions.conditions import present
+from streamgauge.operators.lookup import heavy_keys, replicate, scatter
 
 # The tolerance is cut into this many slots, each of which a task of its own can work through.
 SLOTS_PER_TOLERANCE = 6
 
 _SLOT = "_slot"
+_SALT = "_salt"
 _MARK = "_mark"
 
 
@@ -24,7 +26,8 @@ def latest_within(
 
     Both inputs have the ``key`` and ``time`` columns. The greatest value wins among simultaneous
     samples, and a row without a sample gets null. Rows and samples are sorted together per key and
-    slot of time, after each slot has been sent the last sample of the slots within reach.
+    slot of time, after each slot has been sent the last sample of the slots within reach. The rows
+    of a crowded slot, with or without a key, are dealt over several tasks, and its samples copied.
     """
     slot = slot_number(time, -(-tolerance // SLOTS_PER_TOLERANCE)).alias(_SLOT)
     marks = samples.where(present(key, time)).select(key, slot, F.struct(time, value).alias(_MARK))
@@ -34,10 +37,13 @@ def latest_within(
         .agg(F.max(_MARK).alias(_MARK))
         .withColumn(_SLOT, F.explode(within_reach))
     )
-    timeline = rows.select("*", slot).unionByName(
-        marks.unionByName(handed_on).withColumn(time, F.col(_MARK)[time]), allowMissingColumns=True
+    slotted = rows.select("*", slot)
+    crowded = heavy_keys(slotted, key, _SLOT)
+    all_marks = marks.unionByName(handed_on).withColumn(time, F.col(_MARK)[time])
+    timeline = scatter(slotted, crowded, rows.columns, _SALT).unionByName(
+        replicate(all_marks, crowded, _SALT), allowMissingColumns=True
     )
 
-    latest = F.max(_MARK).over(Window.partitionBy(key, _SLOT).orderBy(time))
+    latest = F.max(_MARK).over(Window.partitionBy(key, _SLOT, _SALT).orderBy(time))
     found = F.when(latest[time] >= shifted(time, -tolerance), latest[value])
     return timeline.withColumn(value, found).where(F.isnull(_MARK)).select(*rows.columns, value)

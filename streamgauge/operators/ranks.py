@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from streamgauge.operators.ordered import GroupTotal, Ordering, RunningSum
 
+MILLISECONDS_PER_CHUNK = 65_536
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -23,16 +25,21 @@ def top_rows(
 
 
 def with_ranks(
-    histogram: DataFrame, keys: Sequence[str], value: str, chunk_width: int
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    chunk_width: int,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Prepare a histogram for :func:`percentile`.
 
     A histogram has one row per group and distinct integer value, with the number of its
-    occurrences in ``weight``. No task gets more than ``chunk_width`` values of one group.
+    occurrences in ``weight``. No task gets more than ``chunk_width`` values of one group, and with
+    a ``census`` only heavy groups are cut, as :meth:`Ordering.scan` describes.
     """
     weight = F.col("weight")
     return Ordering(tuple(keys), (value,), chunk_width).scan(
-        histogram, weight_so_far=RunningSum(weight), total_weight=GroupTotal(weight)
+        histogram, census=census, weight_so_far=RunningSum(weight), total_weight=GroupTotal(weight)
     )
 
 
@@ -42,14 +49,9 @@ def percentile(value: str, percent: int) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
-def with_median(histogram: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the group's lower median of ``value`` to each row of a histogram of durations.
-
-    A group has one row per distinct whole millisecond, so its size is bounded by its longest
-    duration and not by how many durations were measured.
-    """
-    group = Window.partitionBy(*keys)
-    reached = F.sum("weight").over(group.orderBy(value)) * 2 >= F.sum("weight").over(group)
-    return histogram.withColumn(name, F.when(reached, value)).withColumn(
-        name, F.min(name).over(group)
-    )
+def median_durations(
+    histogram: DataFrame, keys: Sequence[str], value: str, name: str, *figures: Column
+) -> DataFrame:
+    """Per group of a histogram of milliseconds, its lower median and any further aggregates."""
+    ranked = with_ranks(histogram, keys, value, MILLISECONDS_PER_CHUNK, census=histogram)
+    return ranked.groupBy(*keys).agg(percentile(value, 50).alias(name), *figures)
