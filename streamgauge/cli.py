@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from streamgauge.jobs import AREAS, JOBS, Job, jobs_of
-from streamgauge.jobs.streams.standard import STANDARD_STREAMS
+from streamgauge.jobs.streams.standard import OUTPUT_MODES, STANDARD_STREAMS, Counting
 from streamgauge.live.follower import follow
 from streamgauge.live.writer import TWO_HOURS_OF_INSERTS, grow_folder, grow_own_schema
 from streamgauge.session import build_session
@@ -89,7 +89,10 @@ def _write(args: Namespace) -> None:
 
 def _follow(args: Namespace) -> None:
     """Run a standard stream on growing tables, and record its telemetry."""
-    spark, definition = _session(args), STANDARD_STREAMS[args.stream]
+    definition, choices = STANDARD_STREAMS[args.stream], _given(Counting, args)
+    if choices and not definition.aggregate:
+        raise UsageError(f"{args.stream} counts nothing, and takes no {' and no '.join(choices)}")
+    spark, definition = _session(args), definition.counting(Counting(**choices))
     if args.data:
         require_tables(spark, args.data, definition.tables)
         source = partial(stream_table, spark, args.data)
@@ -97,11 +100,12 @@ def _follow(args: Namespace) -> None:
         source = partial(synthetic_stream, spark)
     else:
         catalog.connect(spark, args.schema or catalog.own_schema_name(spark), definition.tables)
-        source = spark.readStream.table
-    settings = replace(CLUSTER_WIDE, **_given_settings(args))
+        source = partial(catalog.stream, spark)
+    settings = replace(CLUSTER_WIDE, **_given(StreamSettings, args))
     folder = Location(spark, args.output_dir)
+    options = {"discard": args.discard, "cluster_id": args.cluster_id}
     with _time_to_stop(args.duration) as until:
-        follow(definition, source, folder, settings, until=until, discard=args.discard)
+        follow(definition, source, folder, settings, until=until, **options)
 
 
 def _import_tasks(args: Namespace) -> None:
@@ -133,8 +137,15 @@ def _time_to_stop(duration: timedelta | None) -> Iterator[Callable[[], bool]]:
 
 def _job_options(job: Job, args: Namespace) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters
-    given = {"output_dir": args.output_dir, "dates": args.dates, "settings": _given_settings(args)}
-    options = {name: value for name, value in given.items() if value}
+    choices = _given(Counting, args)
+    given = {
+        "output_dir": args.output_dir,
+        "dates": args.dates,
+        "cluster_id": args.cluster_id,
+        "settings": _given(StreamSettings, args) or None,
+        "choices": [Counting(**choices)] if choices else None,
+    }
+    options = {name: value for name, value in given.items() if value is not None}
     if unknown := sorted(options.keys() - parameters.keys()):
         raise UsageError(f"{args.job} takes no {' and no '.join(unknown)}")
     if "settings" in options:
@@ -142,8 +153,9 @@ def _job_options(job: Job, args: Namespace) -> dict[str, Any]:
     return options
 
 
-def _given_settings(args: Namespace) -> dict[str, Any]:
-    values = {field.name: getattr(args, field.name) for field in fields(StreamSettings)}
+def _given(group: type, args: Namespace) -> dict[str, Any]:
+    """Those fields of a dataclass that the command line sets."""
+    values = {field.name: getattr(args, field.name) for field in fields(group)}
     return {name: value for name, value in values.items() if value is not None}
 
 
@@ -190,6 +202,11 @@ def _parser() -> ArgumentParser:
     option("--shuffle-partitions", type=_count, metavar="N")
     option("--trigger-interval", type=_seconds, metavar="SECONDS")
     option("--scheduler-pool", metavar="NAME")
+    option("--cluster-id", type=int, metavar="N", help="the run's cluster in cluster_nodes")
+    option = stream.add_argument_group("choices for a windowed count").add_argument
+    option("--output-mode", choices=OUTPUT_MODES)
+    option("--window", type=_seconds, metavar="SECONDS")
+    option("--watermark-delay", type=_seconds, metavar="SECONDS")
 
     parser = ArgumentParser(prog="streamgauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

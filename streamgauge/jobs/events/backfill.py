@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import DAY, utc_date
-from streamgauge.operators.layout import gathered
 from streamgauge.operators.windows import in_windows
 from streamgauge.sources.schemas import EVENT_KIND
 from streamgauge.sources.stored import SnapshotTable
@@ -43,14 +42,9 @@ def window_count_backfill(
     )
     events = in_windows(on_dates(events, dates) if dates else events)
     event_date = utc_date("start").alias("event_date")
-    days = len(dates) if dates else events.select(event_date).distinct().count()
     counts = events.groupBy("kind", "start", "id").count().select("*", event_date)
-    counts = gathered(counts, "event_date", folders=days)
 
     folder = job_folder(spark, "window_count_backfill", output_dir)
     table = SnapshotTable(folder, counts.schema, partition_by="event_date")
-    if dates:
-        table.replace_partitions(counts, dates)
-    else:
-        table.replace(counts)
+    table.replace(counts.hint("rebalance", "event_date"), partitions=dates or None)
     return table.read()

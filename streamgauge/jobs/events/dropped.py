@@ -97,17 +97,20 @@ def late_correction_merge(
     watermarks = materialize(batch_watermarks(errors))
     final_watermark = watermarks.agg(shifted(F.max("newest"), -WATERMARK_DELAY)).scalar()
     closed = with_fate(errors, watermarks).where(window_end("start") <= final_watermark)
+    dropped = F.col("dropped")
+    groups = materialize(
+        closed.groupBy(utc_date("start").alias("event_date"), "start", "id").agg(
+            F.count_if(~dropped).alias("published_count"), F.count_if(dropped).alias("dropped_rows")
+        )
+    )
 
-    def tally(rows: DataFrame, name: str) -> DataFrame:
-        groups = rows.groupBy("start", "id").agg(F.count("*").alias(name))
-        return groups.withColumn("event_date", utc_date("start"))
-
-    published = tally(closed.where(~F.col("dropped")), "published_count")
+    published = groups.where(F.col("published_count") > 0).drop("dropped_rows")
+    corrections = groups.where(F.col("dropped_rows") > 0).drop("published_count")
     published = published.withColumn("count", F.col("published_count"))
     folder = job_folder(spark, "late_correction_merge", output_dir)
     table = SnapshotTable(folder, published.schema, partition_by="event_date")
-    table.replace(published)
-    table.merge(tally(closed.where("dropped"), "dropped_rows"), apply_corrections)
+    table.replace(published.hint("rebalance", "event_date"))
+    table.merge(corrections, apply_corrections)
 
     action = (
         F.when(F.col("published_count") == 0, "inserted")

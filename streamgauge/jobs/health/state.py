@@ -107,6 +107,13 @@ def complete_output_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hours_until_full(used_bytes: Column, bytes_per_hour: Column) -> Column:
+    """How long until the state reaches ``memory_bytes``; null unless it grows."""
+    free_bytes = F.col("memory_bytes") - used_bytes
+    hours = F.when(free_bytes <= 0, 0.0).otherwise(free_bytes / bytes_per_hour)
+    return F.when(bytes_per_hour > 0, hours)
+
+
 def forecast_exhaustion(progress: DataFrame, runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per run, a straight line through its state's bytes, extended to its cluster's memory."""
     sizes = distinct_reports(progress, "ts", size=state_total("memory_used_bytes"))
@@ -123,14 +130,12 @@ def forecast_exhaustion(progress: DataFrame, runs: DataFrame, nodes: DataFrame)
         .where(F.col("instants") >= INSTANTS_FOR_FORECAST)
         .join(runs.select("run_id", "cluster_id"), "run_id", "left")
     )
-    free_bytes, growth = F.col("memory_bytes") - F.col("last_bytes"), F.col("bytes_per_hour")
-    hours_left = F.when(free_bytes <= 0, 0.0).otherwise(free_bytes / growth)
     return with_cluster_size(fits, nodes, runs).select(
         "run_id",
         "last_bytes",
         "bytes_per_hour",
         F.col("memory_bytes").alias("capacity_bytes"),
-        F.when(growth > 0, hours_left).alias("hours_left"),
+        hours_until_full(F.col("last_bytes"), F.col("bytes_per_hour")).alias("hours_left"),
     )
 
 

@@ -1,45 +1,35 @@
 """A stream-to-stream join between errors and the logins that came before them.
 
-Spark keeps a join key's rows in one state partition, so busy ids are salted. Which ids are busy
-is measured once, on the tables at rest, and kept beside the checkpoint: the salt is part of the
-stored keys and must not change when the stream is resumed.
+Spark keeps a join key's rows in one state partition, so a busy id is spread over a grid of salts.
+The salts are part of the stored keys. Each period's grids are therefore fixed before its first row
+is streamed, and kept beside the checkpoint; an id that turns busy is split from the next period on.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from streamgauge.functions.clock import HOUR, micros, micros_between, shifted, slot_number
-from streamgauge.operators.lookup import heavy_keys, replicate, scatter
+from streamgauge.functions.clock import HOUR, micros, micros_between, slot_number
+from streamgauge.operators.lookup import heavy_keys, lookup
 from streamgauge.operators.windows import WATERMARK_DELAY, watermarked
-from streamgauge.session import side_by_side
 from streamgauge.sources.files import Location
 from streamgauge.sources.replay import Replay, cluster_sized
-from streamgauge.sources.stored import stored_once
-from streamgauge.sources.tables import read_table, row_origin
+from streamgauge.sources.stored import AppendTable
+from streamgauge.sources.tables import read_table, read_tables, row_origin
 from streamgauge.sources.workspace import job_folder
 from streamgauge.streaming.runner import Stream
 from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 
 TABLES = ("error_events", "login_events")
-LOOKBACK = HOUR
 
-# Spark compares a row with all that it holds under the same key. Making the period part of the key
-# keeps that near the number of true pairs, however much history a batch spans.
-PERIOD = 4 * LOOKBACK
+# Spark compares a row with all that it holds under the same key. Making the period of this length
+# part of the key keeps that near the number of true pairs, however much history a batch spans.
+LOOKBACK = HOUR
 
 _CELL = ("id", "period", "error_salt", "login_salt")
-
-
-@dataclass(frozen=True)
-class JoinSide:
-    """A file stream of events, and the result of ``heavy_keys`` for its ids."""
-
-    events: DataFrame
-    busy_ids: DataFrame
+_GRIDS = "id bigint, period bigint, error_salts bigint, login_salts bigint"
 
 
 def timely(events: DataFrame) -> DataFrame:
@@ -54,24 +44,64 @@ def timely_replay(folder: Location, data_dir: str) -> Replay:
     return Replay(folder / "arrivals", tables, ["id", "event_time", "arrived_at"], cluster_sized)
 
 
-def pair_with_logins(errors: JoinSide, logins: JoinSide) -> DataFrame:
-    """Every error with every login of its id in the hour up to it.
+def size_grids(events: DataFrame, partitions: int) -> DataFrame:
+    """The busy ids among both tables' events, with their salts and their ``first_period``.
 
-    Each side's busy ids are dealt out over salts to which the other side's rows are copied. An id
-    that is busy on both sides thus covers a grid, and every pair meets in exactly one cell.
+    A row is copied once per salt of the other side. The product of the two numbers is the pieces
+    needed, and their ratio that of the id's errors to its logins. That makes the fewest copies: on
+    average about the square root of the pieces at most.
     """
+    is_error = F.col("table_name") == TABLES[0]
+    figures = [
+        (F.count_if(is_error) / F.greatest(F.count_if(~is_error), F.lit(1))).alias("ratio"),
+        F.min(_period()).alias("first_period"),
+    ]
+    pieces = F.col("pieces")
+    ideal = F.round(F.sqrt(pieces * F.col("ratio"))).cast("bigint")
+    error_salts = F.least(F.greatest(ideal, F.lit(1)), pieces)
+    return heavy_keys(events, "id", partitions=partitions, figures=figures).select(
+        F.col("heavy_id").alias("id"),
+        error_salts.alias("error_salts"),
+        F.ceil(pieces / error_salts).alias("login_salts"),
+        "first_period",
+    )
 
-    def salted(side: JoinSide, salt: str, other: JoinSide, other_salt: str) -> DataFrame:
-        rows = side.events.withColumn("origin", row_origin())
-        return replicate(scatter(rows, side.busy_ids, ["origin"], salt), other.busy_ids, other_salt)
 
-    def keyed(rows: DataFrame, period: Column) -> DataFrame:
-        return watermarked(rows.withColumn("period", period).select(*_CELL, "event_time"))
+def extend_grids(grids: AppendTable, events: DataFrame, partitions: int) -> None:
+    """Fix the grids of all periods that the events reach, by the mix of ids since the last time."""
+    fixed, periods = grids.last_record(), F.col("first_period")
+    if fixed is not None:
+        since = F.timestamp_micros(F.lit((fixed - 1) * micros(LOOKBACK)))
+        events = events.where(F.col("event_time") >= since)
+        periods = F.greatest(periods, F.lit(fixed + 1))
+    (reached,) = events.agg(F.max(_period()) + 1).first()
+    if reached not in (None, fixed):
+        each_period = F.explode(F.sequence(periods, F.lit(reached)))
+        added = size_grids(events, partitions).withColumn("period", each_period)
+        grids.append(added.drop("first_period"), record=reached)
 
-    own_period = slot_number("event_time", PERIOD)
-    periods_in_reach = F.sequence(own_period, slot_number(shifted("event_time", LOOKBACK), PERIOD))
-    error = keyed(salted(errors, "error_salt", logins, "login_salt"), own_period)
-    login = keyed(salted(logins, "login_salt", errors, "error_salt"), F.explode(periods_in_reach))
+
+def pair_with_logins(
+    errors: DataFrame, logins: DataFrame, grids: DataFrame, history: DataFrame
+) -> DataFrame:
+    """Every error of a file stream with every login of its id in the hour up to it.
+
+    A row takes one of its own side's salts and all of the other side's, so every pair meets in
+    exactly one cell. ``history`` has the same events at rest.
+    """
+    census = history.withColumn("period", _period())
+
+    def keyed(events: DataFrame, period: Column, own: str, other: str) -> DataFrame:
+        rows = events.withColumn("origin", row_origin()).withColumn("period", period)
+        sized = lookup(rows, grids, "id", "period", spread_by=["origin"], census=census)
+        own_salts, other_salts = (F.coalesce(f"{side}_salts", F.lit(1)) for side in (own, other))
+        salted = sized.withColumn(f"{own}_salt", F.pmod("origin", own_salts))
+        every_salt = F.explode(F.sequence(F.lit(0), other_salts - 1))
+        copied = salted.withColumn(f"{other}_salt", every_salt)
+        return watermarked(copied.select(*_CELL, "event_time"))
+
+    error = keyed(errors, _period(), "error", "login")
+    login = keyed(logins, F.explode(F.array(_period(), _period() + 1)), "login", "error")
 
     same_cell = [F.col(f"error.{name}") == F.col(f"login.{name}") for name in _CELL]
     error_time, login_time = F.col("error.event_time"), F.col("login.event_time")
@@ -92,15 +122,16 @@ def join_errors_to_logins(
     name = "join_errors_to_logins"
     folder = job_folder(spark, name, output_dir)
     replay = timely_replay(folder, data_dir)
+    # Listed after the replay was staged, so that these are at least the events that it holds.
+    history = timely(read_tables(spark, data_dir, TABLES))
+    grids = AppendTable(folder / "grids", StructType.fromDDL(_GRIDS))
+    extend_grids(grids, history, settings.partitions(spark))
+    pairs = pair_with_logins(*replay.streams(), grids.read(), history)
+    return Stream(name, pairs, folder, "append", settings, replay).drain_to_table()
 
-    def busy_ids(table: str) -> DataFrame:
-        events = timely(read_table(spark, data_dir, table))
-        measured = heavy_keys(events, "id", partitions=settings.partitions(spark))
-        return stored_once(folder / "busy_ids" / table, measured)
 
-    sides = map(JoinSide, replay.streams(), side_by_side(spark, busy_ids, TABLES))
-    pairs = pair_with_logins(*sides)
-    return Stream(name, pairs, folder, "append", settings, replay).drain_to_table()
+def _period() -> Column:
+    return slot_number("event_time", LOOKBACK)
 
 
 def _unmarked(time: Column, name: str) -> Column:

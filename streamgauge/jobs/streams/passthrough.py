@@ -58,7 +58,7 @@ def stream_passthrough_timed(
     with stream.running(sink) as query:
         await_first_trigger(query)
         source.append(newest_hour)
-        await_rows(query, source.read().count())
+        await_rows(query, source.read().count(), patience=interval + MINUTE)
 
     minute = floor_to("arrived_at", MINUTE).alias("arrival_minute")
     return copy.read().groupBy(minute).agg(*event_totals())

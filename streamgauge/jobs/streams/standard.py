@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from streamgauge.operators.windows import (
     WATERMARK_DELAY,
+    WINDOW,
     count_per_start,
     count_per_window,
     watermarked,
@@ -23,6 +24,17 @@ from streamgauge.streaming.settings import TRIGGER_INTERVAL, StreamSettings
 # Gives the table of that name as a stream: from a data folder, the catalog or a replay.
 Source = Callable[[str], DataFrame]
 
+OUTPUT_MODES = ("append", "update", "complete")
+
+
+@dataclass(frozen=True)
+class Counting:
+    """Choices that change what a windowed count keeps and emits. None leaves one as it is."""
+
+    output_mode: str | None = None
+    window: timedelta | None = None
+    watermark_delay: timedelta | None = None
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -31,9 +43,21 @@ class Definition:
     name: str
     tables: tuple[str, ...]
     output_mode: str
-    aggregate: Callable[[DataFrame], DataFrame] | None = None
+    aggregate: Callable[[DataFrame, timedelta], DataFrame] | None = None
     watermark_delay: timedelta | None = None
     trigger_interval: timedelta | None = None
+    window: timedelta = WINDOW
+
+    def named(self, name: str) -> Definition:
+        """The same stream under another name, so that both can run at once."""
+        return replace(self, name=name)
+
+    def counting(self, choice: Counting) -> Definition:
+        """The stream with other choices. They go into its name, as no checkpoint can serve both."""
+        changed = replace(self, **{name: value for name, value in vars(choice).items() if value})
+        spans = filter(None, (changed.window, changed.watermark_delay))
+        parts = [self.name, changed.output_mode, *(f"{span.total_seconds():g}s" for span in spans)]
+        return self if changed == self else changed.named("_".join(parts))
 
     def over(self, source: Source, folder: Location, settings: StreamSettings) -> Stream:
         """The stream, ready to run. A trigger interval in the settings overrules its own."""
@@ -41,7 +65,7 @@ class Definition:
         if self.watermark_delay:
             rows = watermarked(rows, self.watermark_delay)
         if self.aggregate:
-            rows = self.aggregate(rows)
+            rows = self.aggregate(rows, self.window)
         if not settings.trigger_interval:
             settings = replace(settings, trigger_interval=self.trigger_interval)
         return Stream(self.name, rows, folder, self.output_mode, settings)

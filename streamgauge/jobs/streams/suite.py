@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamgauge.functions.clock import MINUTE
 from streamgauge.functions.numbers import sum_or_zero
 from streamgauge.jobs.streams.standard import STANDARD_STREAMS, Definition
 from streamgauge.jobs.streams.watermarked import replay_events
@@ -64,7 +65,8 @@ def _run(
     if definition.trigger_interval:
         with stream.running(sink) as query:
             await_first_trigger(query)
-            await_rows(query, read_tables(folder.spark, data_dir, definition.tables).count())
+            expected = read_tables(folder.spark, data_dir, definition.tables).count()
+            await_rows(query, expected, patience=stream.settings.trigger_interval + MINUTE)
     else:
         query = stream.drain(sink)
     stream.settings.confirm(folder.spark, query)

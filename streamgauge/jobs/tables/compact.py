@@ -51,7 +51,8 @@ def compact_by_hour(
         if found != expected:
             raise RowCountError(f"read {expected} rows but wrote {found} for {target.path}")
 
-    table = SnapshotTable(target, dealt.schema, "event_hour", {"maxRecordsPerFile": max_file_rows})
+    options = {"maxRecordsPerFile": max_file_rows}
+    table = SnapshotTable(target, dealt.schema, partition_by="event_hour", options=options)
     table.replace(dealt, audit=audit)
     return table
 

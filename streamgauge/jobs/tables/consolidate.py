@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import utc_date
 from streamgauge.functions.text import tidy_label
-from streamgauge.session import side_by_side
 from streamgauge.sources.schemas import EVENT_KIND
-from streamgauge.sources.stored import SnapshotTable
+from streamgauge.sources.stored import NULL_PARTITION, SnapshotTable
 from streamgauge.sources.tables import read_table, union_all
 from streamgauge.sources.workspace import job_folder
 
@@ -40,26 +39,25 @@ def consolidate_events(
         )
         for name, kind in EVENT_KIND.items()
     )
-    event_date = utc_date("event_time")
-    good = (
-        judged.where(F.col("verdict") == OK)
-        .withColumns({"event_type": F.col("kind"), "event_date": event_date})
-        .drop("verdict", "kind")
-    )
-    faulty = judged.where(F.col("verdict") != OK).drop("kind")
-
+    is_ok, event_date = F.col("verdict") == OK, utc_date("event_time")
+    routed = judged.withColumns(
+        {
+            "event_type": F.when(is_ok, F.col("kind")).otherwise(F.col("event_type")),
+            "event_date": F.when(is_ok, event_date),
+        }
+    ).drop("kind")
+
+    # One pass writes both tables: the rows without a date are the quarantine.
     folder = job_folder(spark, "consolidate_events", output_dir)
-    events = SnapshotTable(folder / "events", good.schema, partition_by="event_date")
-    quarantine = SnapshotTable(folder / "quarantine", faulty.schema)
-    content = {events: good, quarantine: faulty}
-    side_by_side(spark, lambda table: table.replace(content[table]), content)
-
-    stored = union_all(
-        [
-            events.read().withColumn("verdict", F.lit(OK)),
-            quarantine.read().withColumn("event_date", event_date),
-        ]
-    )
+    events = SnapshotTable(folder / "events", routed.schema, partition_by="event_date")
+    quarantine = SnapshotTable(folder / "quarantine", routed.drop("event_date").schema)
+    written = events.write_into(folder.draft(), routed.hint("rebalance", "event_date"))
+    faulty = written / f"event_date={NULL_PARTITION}"
+    faulty.make_folder()
+    quarantine.adopt(faulty)
+    events.adopt(written)
+
+    stored = union_all([events.read(), quarantine.read().withColumn("event_date", event_date)])
     return stored.groupBy("source_table", "verdict", "event_date").agg(
         F.count("*").alias("row_count")
     )

@@ -11,7 +11,7 @@ from streamgauge.functions.text import ascii_lower, is_plain_identifier, schema_
 from streamgauge.operators.lookup import lookup
 from streamgauge.sources import catalog
 from streamgauge.sources.schemas import BASE_TABLE, EVENT_TABLES
-from streamgauge.sources.tables import read_table, require_tables, union_all
+from streamgauge.sources.tables import read_table, require_tables, table_location, union_all
 from streamgauge.sources.workspace import fresh_folder
 
 PREVIEW_ROWS = 10
@@ -87,10 +87,10 @@ def snapshot_input_table(
     """Freeze the base table's ids and event times as a catalog table, and profile its columns.
 
     A ``table`` that exists is never touched, so asking again is harmless: the profile is that of
-    the first snapshot. Without a name, the snapshot gets a new one.
+    the first snapshot. Without a name, the snapshot is named after the table that it copies.
     """
-    new_name = f"input_snapshot_{uuid.uuid4().hex[:12]}"
-    table = table or catalog.quoted(spark.catalog.currentDatabase(), new_name)
+    source = uuid.uuid5(uuid.NAMESPACE_URL, table_location(spark, data_dir, BASE_TABLE).uri)
+    table = table or catalog.quoted(spark.catalog.currentDatabase(), f"input_snapshot_{source.hex}")
     rows = read_table(spark, data_dir, BASE_TABLE).select("id", "event_time")
     for request in ("first", "repeated"):
         location = fresh_folder(spark, f"{request}_snapshot", output_dir)

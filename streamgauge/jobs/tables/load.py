@@ -2,39 +2,31 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import HOUR, floor_to
-from streamgauge.operators.arrivals import arrived_after, event_totals, split_at_last_hour
+from streamgauge.operators.arrivals import event_totals, split_at_last_hour
 from streamgauge.session import side_by_side
+from streamgauge.sources.ledger import claim_new_rows, with_file
 from streamgauge.sources.schemas import EVENT_TABLES, SCHEMAS
 from streamgauge.sources.stored import COMMIT, AppendTable
 from streamgauge.sources.tables import read_as_stored, union_all
 from streamgauge.sources.workspace import job_folder
 
 
-def load_new_rows(offered: DataFrame, table: AppendTable) -> int:
-    """Append the offered rows that arrived after all stored ones; returns the load's number.
+def load_new_rows(offered: DataFrame, table: AppendTable, commit: int | None = None) -> int:
+    """Append the offered rows that no earlier load took, and return the load's number.
 
-    The load's record says how many rows it added and up to which arrival the table now reaches.
-    It is published together with the rows, so a repeated or interrupted load doubles nothing.
+    The rows are marked by ``with_file``. The load's ledger of source files and its record of how
+    many rows it added are published with the rows, so a repeated or interrupted load doubles
+    nothing.
     """
-    table.require_columns(offered)
-    reached = (table.last_record() or {}).get("through_us")
-    written = Observation()
-    rows = arrived_after(offered, reached).observe(
-        written, F.count("*").alias("rows"), F.max(F.unix_micros("arrived_at")).alias("through_us")
-    )
-
-    def describe() -> dict[str, Any]:
-        figures = written.get
-        through = figures["through_us"] if figures["rows"] else reached
-        return {"rows": figures["rows"], "after_us": reached, "through_us": through}
-
-    return table.append(rows, describe=describe)
+    draft, written = table.location.draft(), Observation()
+    backlog = claim_new_rows(offered, list(map(table.folder, table.commits())), draft)
+    if backlog:
+        table.write_into(draft, backlog.rows.observe(written, F.count("*").alias("rows")))
+    return table.publish(draft, commit, written.get if backlog else {"rows": 0})
 
 
 def load_event_tables(
@@ -52,8 +44,9 @@ def load_event_tables(
         table = AppendTable(folder / name, SCHEMAS[name])
         source = read_as_stored(spark, data_dir, name)
         table.require_columns(source)
-        finished_hours, _ = split_at_last_hour(source)
-        for offered in (finished_hours, source, source):
+        everything = with_file(source)
+        finished_hours, _ = split_at_last_hour(everything)
+        for offered in (finished_hours, everything, everything):
             load_new_rows(offered, table)
         return table.read(with_commit=True).withColumn("table_name", F.lit(name))
 

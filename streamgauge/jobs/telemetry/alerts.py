@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.progress import state_rows
 from streamgauge.operators.merge import newest_per_key
-from streamgauge.operators.ordered import Previous, SumSince
+from streamgauge.operators.ordered import RisesSinceFall
 from streamgauge.sources.files import Location
 from streamgauge.sources.stored import AppendTable, SnapshotTable
 from streamgauge.sources.tables import stream_table, union_all
 from streamgauge.sources.telemetry import TIME_ORDER, distinct_reports, with_run
-from streamgauge.sources.workspace import job_folder, reused
+from streamgauge.sources.workspace import job_folder, reused, temporary_table
 from streamgauge.streaming.runner import Stream
 from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 
@@ -31,51 +31,80 @@ def state_sizes(progress: DataFrame) -> DataFrame:
     return sized.select(*SIZE_COLUMNS).dropna(subset="state_rows")
 
 
+def runs_with_delays(counters: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The runs with a report among ``sizes`` that is not newer than their counter."""
+    position = F.struct(*TIME_ORDER.by)
+    oldest = sizes.groupBy("run_id").agg(F.min(position).alias("oldest"))
+    return counters.join(oldest, "run_id").where(F.col("oldest") <= position).select("run_id")
+
+
 def count_rises(counters: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Continue the runs' counters through new reports.
+    """Continue the runs' counters through newer reports that have no copies.
 
     ``counters`` has each run's last report with its ``rises``: how often the state has risen
     since it last shrank. The result has those rows and the new reports, and says which ``rose``.
-    Reports that are not newer than their run's counter have been counted already.
     """
-    position = F.struct(*TIME_ORDER.by)
-    counted = counters.select("run_id", position.alias("counted_to"))
-    unseen = (
-        with_run(distinct_reports(sizes, "ts", "state_rows"), counted, sizes)
-        .where(F.isnull("counted_to") | (position > F.col("counted_to")))
-        .drop("counted_to")
-    )
-    timeline = union_all([counters.withColumnRenamed("rises", "carried"), unseen])
-
-    size, previous = F.col("state_rows"), F.coalesce("previous", "state_rows")
-    rose = size > previous
-    rises = SumSince(F.coalesce("carried", rose.cast("bigint")), restart=size < previous)
-    steps = TIME_ORDER.scan(timeline, census=sizes, previous=Previous(size))
-    counted_on = TIME_ORDER.scan(steps, census=sizes, rises=rises)
-    return counted_on.select(*SIZE_COLUMNS, "rises", rose.alias("rose"))
+    timeline = union_all([counters, sizes])
+    streak = RisesSinceFall(F.col("state_rows"), head_start=F.col("rises"))
+    counted = TIME_ORDER.scan(timeline, census=sizes, streak=streak)
+    return counted.select(*SIZE_COLUMNS, "streak.*")
 
 
 class GrowthWatch:
-    """A sink for :func:`state_sizes` that appends an alert at each run's tenth rise in a row."""
+    """A sink for :func:`state_sizes` that appends an alert at each run's tenth rise in a row.
+
+    All sizes are stored, and a run that gets a delayed report is counted again from its start. If
+    that moves or disproves an alert, a row with ``change`` -1 withdraws it.
+    """
 
     def __init__(self, folder: Location, sizes: DataFrame, rises: int = RISES_TO_ALERT) -> None:
-        with_counter = sizes.withColumn("rises", F.lit(0).cast("bigint"))
-        self.alerts = AppendTable(folder / "alerts", sizes.schema)
-        self._counters = SnapshotTable(folder / "counters", with_counter.schema)
+        number = F.lit(0).cast("bigint")
+        alerts, counters = (sizes.withColumn(name, number) for name in ("change", "rises"))
+        self._sizes = AppendTable(folder / "sizes", sizes.schema)
+        self._alerts = AppendTable(folder / "alerts", alerts.schema)
+        self._counters = SnapshotTable(folder / "counters", counters.schema)
         self._rises = rises
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """The counters are committed last, so a batch that is redone starts from the same ones."""
         if self._counters.has(batch_id):
             return
-        with reused(count_rises(self._counters.read(), batch)) as counted:
-            if not self.alerts.has(batch_id):
+        if not self._sizes.has(batch_id):
+            self._sizes.append(distinct_reports(batch, "ts", "state_rows"), batch_id)
+        counters, sizes = self._counters.read(), self._sizes.read_commit(batch_id)
+        alerts = self._alerts.read()
+
+        with temporary_table(runs_with_delays(counters, sizes)) as delayed:
+            if delayed.isEmpty():
+                self._count(counters, sizes, alerts.limit(0), batch_id)
+            else:
+                stored = self._sizes.read()
+                sizes = sizes.unionByName(with_run(stored, delayed, stored, "inner")).distinct()
+                in_doubt = with_run(alerts, delayed, alerts, "inner")
+                self._count(counters.join(delayed, "run_id", "anti"), sizes, in_doubt, batch_id)
+
+    def alerts(self) -> DataFrame:
+        """The alerts that stand."""
+        return _net_changes(self._alerts.read()).drop("change")
+
+    def _count(
+        self, counters: DataFrame, sizes: DataFrame, in_doubt: DataFrame, batch_id: int
+    ) -> None:
+        with reused(count_rises(counters, sizes)) as counted:
+            if not self._alerts.has(batch_id):
                 due = counted.where(F.col("rose") & (F.col("rises") == self._rises))
-                self.alerts.append(due.select(*SIZE_COLUMNS), batch_id)
+                raised = due.select(*SIZE_COLUMNS, F.lit(1).alias("change"))
+                withdrawn = in_doubt.withColumn("change", -F.col("change"))
+                self._alerts.append(_net_changes(raised.unionByName(withdrawn)), batch_id)
             latest = newest_per_key(counted.drop("rose"), TIME_ORDER.keys, TIME_ORDER.by)
             self._counters.replace(latest, batch_id)
 
 
+def _net_changes(alerts: DataFrame) -> DataFrame:
+    totals = alerts.groupBy(*SIZE_COLUMNS).agg(F.sum("change").alias("change"))
+    return totals.where(F.col("change") != 0)
+
+
 def state_growth_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -84,13 +113,12 @@ def state_growth_alerts(
 ) -> DataFrame:
     """Raise an alert when a run's state has risen in ten batches without shrinking in between.
 
-    A run alerts again only after its state has shrunk. Each trigger takes all the files that have
-    arrived and goes through their reports in order of time, so the order of files does not matter.
-    A report that turns up after a later one of its run has been counted is passed over.
+    A run alerts again only after its state has shrunk. Reports count in order of their time, no
+    matter in which file, batch or run of this job they are delivered.
     """
     name = "state_growth_alerts"
     folder = job_folder(spark, name, output_dir)
     sizes = state_sizes(stream_table(spark, data_dir, "stream_progress", paced=False))
     watch = GrowthWatch(folder, sizes)
     Stream(name, sizes, folder, "append", settings).drain(watch)
-    return watch.alerts.read()
+    return watch.alerts()

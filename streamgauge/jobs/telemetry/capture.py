@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamgauge.functions.progress import event_time_entry, state_rows, state_total
@@ -40,15 +40,17 @@ def capture_stream_progress(
     """Run the watermarked error count and keep all its progress reports in a progress table.
 
     The counts themselves are discarded. Returns input, watermark, state size and dropped groups
-    for each batch that had input.
+    for each batch that had input. Those are numbered without the empty batches that end each run.
     """
     name = "capture_stream_progress"
     stream = closed_error_windows(name, job_folder(spark, name, output_dir), data_dir, settings)
+    # One row per arrival hour, so one task can order them.
+    batch_no = F.dense_rank().over(Window.partitionBy("query_id").orderBy("batch_id")) - 1
     return (
         recorded_progress(stream)
         .where(F.col("num_input_rows") > 0)
         .select(
-            F.col("batch_id").cast("int").alias("batch_no"),
+            batch_no.alias("batch_no"),
             F.col("num_input_rows").alias("input_rows"),
             event_time_entry("watermark").alias("watermark"),
             state_rows().alias("state_keys"),

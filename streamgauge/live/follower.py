@@ -3,27 +3,24 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
-from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from streamgauge.functions.clock import duration_text
 from streamgauge.jobs.streams.standard import Definition, Source
-from streamgauge.jobs.telemetry.lines import logged_reports
+from streamgauge.jobs.telemetry.recorder import ProgressFeed, recorded_run
 from streamgauge.sources.files import Location
-from streamgauge.sources.schemas import PROGRESS, SCHEMAS
-from streamgauge.sources.stored import data_table
-from streamgauge.sources.tables import small_table, table_location
+from streamgauge.sources.tables import table_location
 from streamgauge.streaming.listener import recording
-from streamgauge.streaming.runner import Stream
 from streamgauge.streaming.settings import CLUSTER_WIDE, StreamSettings
 from streamgauge.streaming.sinks import DISCARD
 
 POLL_SECONDS = 0.5
 
+# Reports that come faster than this are published together, to avoid a file for each.
+PUBLISH_SECONDS = 5.0
+
 log = logging.getLogger(__name__)
 
 
@@ -35,34 +32,24 @@ def follow(
     *,
     until: Callable[[], bool] = lambda: False,
     discard: bool = False,
+    cluster_id: int | None = None,
 ) -> None:
     """Run a stream ``until`` a condition holds or it is stopped, and log a line for each batch.
 
     The checkpoint, and the result unless it is discarded, are kept under the stream's name in
     ``folder``. That folder also gets the tables ``listener_log``, ``stream_progress`` and
-    ``stream_runs``, so it serves as the data folder of the health reports. The first grows while
-    the stream runs, the other two when it ends, whether it was stopped or has failed.
+    ``stream_runs``, so it serves as the data folder of the health reports while the stream runs.
+    ``cluster_id`` links the run to its machines in ``cluster_nodes``.
     """
-    spark, started_at = folder.spark, datetime.now(timezone.utc)
     name = f"{definition.name}_discarded" if discard else definition.name
     stream = definition.over(source, folder / name, settings)
     sink = DISCARD if discard else stream.result_table()[1]
 
-    with recording(table_location(spark, folder.path, "listener_log")) as listener:
-        query = stream.start(sink)
-        try:
-            _watch(query, until)
-        finally:
-            query.stop()
-            listener.settle()
-            reports = logged_reports(listener.lines()).where(F.col("run_id") == query.runId)
-            data_table(folder, "stream_progress").append(reports.select(*PROGRESS.names))
-            run = _describe_run(definition, stream, query) | {
-                "started_at": started_at,
-                "sink_table": None if discard else stream.result.path,
-            }
-            runs = small_table(spark, [run], SCHEMAS["stream_runs"])
-            data_table(folder, "stream_runs").append(runs)
+    with (
+        recording(table_location(folder.spark, folder.path, "listener_log")),
+        recorded_run(definition, stream, sink, folder, cluster_id) as feed,
+    ):
+        _watch(feed, until)
 
 
 def describe_batch(report: StreamingQueryProgress) -> str:
@@ -80,35 +67,11 @@ def describe_batch(report: StreamingQueryProgress) -> str:
     return ", ".join(parts)
 
 
-def _watch(query: StreamingQuery, until: Callable[[], bool]) -> None:
-    shown, ended = -1, False
+def _watch(feed: ProgressFeed, until: Callable[[], bool]) -> None:
+    ended, due = False, time.monotonic()
     while not ended:
-        ended = query.awaitTermination(POLL_SECONDS) or until()
-        newest = query.lastProgress
-        for report in query.recentProgress if newest and newest.batchId > shown else []:
-            if report.batchId > shown and "addBatch" in report.durationMs:
-                log.info(describe_batch(report))
-                shown = report.batchId
-
-
-def _describe_run(definition: Definition, stream: Stream, query: StreamingQuery) -> dict:
-    delay = definition.watermark_delay
-    return {
-        "run_id": query.runId,
-        "query_id": query.id,
-        "query_name": query.name,
-        "output_mode": stream.output_mode,
-        "trigger_ms": stream.settings.trigger_ms,
-        "watermark_delay": duration_text(delay) if delay else None,
-        "state_store": stream.settings.state_store,
-        "shuffle_partitions": stream.settings.partitions(stream.rows.sparkSession),
-        "source_tables": list(definition.tables),
-        "outcome": _outcome(query),
-    }
-
-
-def _outcome(query: StreamingQuery) -> str:
-    error = query.exception()
-    if error is None:
-        return "stopped"
-    return "out_of_memory" if "OutOfMemoryError" in str(error) else "failed"
+        ended = feed.query.awaitTermination(POLL_SECONDS) or until()
+        for report in feed.collect():
+            log.info(describe_batch(report))
+        if time.monotonic() >= due and feed.publish():
+            due = time.monotonic() + PUBLISH_SECONDS

@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from streamgauge.functions.clock import HOUR, floor_to
 
 
-def arrived_after(events: DataFrame, reached_us: int | None) -> DataFrame:
-    """The events that arrived after the microsecond which an earlier run reached, if one did."""
-    if reached_us is None:
-        return events
-    return events.where(F.col("arrived_at") > F.timestamp_micros(F.lit(reached_us)))
-
-
 def split_at_last_hour(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of all finished arrival hours, and those of the hour of the newest arrival."""
     (boundary,) = events.agg(F.unix_micros(floor_to(F.max("arrived_at"), HOUR))).first()

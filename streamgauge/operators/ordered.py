@@ -128,6 +128,12 @@ def _or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def _sum_since(value: Column, restart: Column, window: WindowSpec) -> Column:
+    total = F.sum(value).over(_so_far(window))
+    written_off = F.last(F.when(restart, total - value), ignorenulls=True)
+    return total - _or_zero(written_off.over(_so_far(window)))
+
+
 @dataclass(frozen=True, eq=False)
 class Previous:
     """The nearest non-null value in an earlier row."""
@@ -221,32 +227,43 @@ class GroupTotal(RunningSum):
 
 
 @dataclass(frozen=True, eq=False)
-class SumSince:
-    """A running sum of a never-null value that starts afresh at rows where ``restart`` holds."""
+class RisesSinceFall:
+    """The ``rises`` of a never-null value since it last fell, and whether it just ``rose``.
+
+    A ``head_start`` in the group's first row counts as that many rises; elsewhere it is null.
+    """
 
     value: Column
-    restart: Column
+    head_start: Column
 
     def local(self, chunk: WindowSpec) -> Column:
+        previous = F.lag(self.value).over(chunk)
+        rose, fell = self.value > previous, (self.value < previous).eqNullSafe(True)
+        step = _or_zero(F.coalesce(self.head_start, rose.cast("bigint")))
         return F.struct(
-            self._since(self.value, self.restart, chunk).alias("total"),
-            F.bool_or(self.restart).over(_so_far(chunk)).alias("restarted"),
+            _sum_since(step, fell, chunk).alias("rises"),
+            rose.alias("rose"),
+            F.bool_or(fell).over(_so_far(chunk)).alias("fallen"),
+            F.first(self.value).over(_so_far(chunk)).alias("first"),
+            self.value.alias("last"),
         )
 
     def summary(self, local: Column, position: Column) -> Column:
         return F.max_by(local, position)
 
     def inherited(self, summary: Column, chunks: WindowSpec) -> Column:
-        return F.lag(self._since(summary["total"], summary["restarted"], chunks)).over(chunks)
+        previous = F.lag(summary["last"]).over(chunks)
+        rose, fell = summary["first"] > previous, summary["first"] < previous
+        opening = _or_zero(rose.cast("bigint"))
+        own = summary["rises"] + F.when(summary["fallen"], 0).otherwise(opening)
+        before = F.lag(_sum_since(own, summary["fallen"] | fell, chunks)).over(chunks)
+        rises = F.when(fell, 0).otherwise(before + opening)
+        return F.when(previous.isNotNull(), F.struct(rises.alias("rises"), rose.alias("rose")))
 
     def combined(self, local: Column, inherited: Column) -> Column:
-        return local["total"] + F.when(local["restarted"], 0).otherwise(_or_zero(inherited))
-
-    @staticmethod
-    def _since(value: Column, restart: Column, window: WindowSpec) -> Column:
-        total = F.sum(value).over(_so_far(window))
-        written_off = F.last(F.when(restart, total - value), ignorenulls=True)
-        return total - _or_zero(written_off.over(_so_far(window)))
+        rises = local["rises"] + F.when(local["fallen"], 0).otherwise(_or_zero(inherited["rises"]))
+        rose = F.coalesce(local["rose"], inherited["rose"], F.lit(False))
+        return F.struct(rises.alias("rises"), rose.alias("rose"))
 
 
 @dataclass(frozen=True, eq=False)

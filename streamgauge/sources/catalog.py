@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.text import schema_name
 from streamgauge.sources.files import Location
-from streamgauge.sources.tables import MissingTableError
+from streamgauge.sources.tables import MissingTableError, file_stream_reader
 
 
 def quoted(*parts: str) -> str:
@@ -46,6 +46,11 @@ def connect(spark: SparkSession, schema: str, tables: Iterable[str]) -> None:
             raise MissingTableError(name, f"schema {spark.catalog.currentDatabase()}", present)
 
 
+def stream(spark: SparkSession, table: str) -> DataFrame:
+    """A catalog table as a stream of its present and future rows."""
+    return file_stream_reader(spark).table(table)
+
+
 def create_table_from(table: str, rows: DataFrame, location: Location) -> None:
     """Create a table with the columns and content of a query. An existing one is left alone."""
     rows.write.saveAsTable(table, format="parquet", mode="ignore", path=location.path)

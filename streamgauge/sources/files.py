@@ -62,13 +62,21 @@ class Location:
         """An unused name inside this folder that Spark's readers skip."""
         return self / f"_draft-{uuid.uuid4().hex}"
 
+    def hidden_twin(self) -> Location:
+        """A folder beside this one, named after it, that Spark's readers skip."""
+        parent, _, name = self.uri.rpartition("/")
+        # An equals sign would make it a partition, and those are read even with an underscore.
+        return Location(self.spark, f"{parent}/_{name.replace('=', '-')}")
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
     def rename(self, target: Location) -> None:
-        """Give the file or folder a name that is still free."""
+        """Give the file or folder a path that is still free, making any folders above it."""
         if target.exists():
             raise FileExistsError(target.path)
+        if not self._file_system.exists(parent := target._hadoop_path.getParent()):
+            self._file_system.mkdirs(parent)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 

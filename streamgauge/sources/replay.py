@@ -11,32 +11,17 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import HOUR, micros
-from streamgauge.functions.numbers import floor_div
-from streamgauge.operators.arrivals import arrived_after
-from streamgauge.operators.layout import gathered
-from streamgauge.plans.estimates import estimated_bytes
 from streamgauge.sources.files import Location
-from streamgauge.sources.tables import batch_bytes, union_all
+from streamgauge.sources.ledger import Backlog, claim_new_rows, with_file
+from streamgauge.sources.tables import batch_bytes, file_stream_reader, union_all
 
 _SLICE = "slice"
 _SOURCE = "source"
-_RECORD = "_record.json"
-
-
-@dataclass(frozen=True)
-class Backlog:
-    """Rows that are yet to be sliced: their time span, and how many batches' worth they are."""
-
-    first_us: int
-    last_us: int
-    full_batches: int
-
 
 Cut = Callable[[Backlog], range]
 
@@ -54,14 +39,15 @@ def halves(backlog: Backlog) -> range:
 
 def cluster_sized(backlog: Backlog) -> range:
     """The starts of two or more slices of equal duration, which each keep every core busy."""
-    return _evenly(backlog, max(2, backlog.full_batches))
+    full_batches = math.ceil(backlog.file_bytes / batch_bytes(backlog.rows.sparkSession))
+    return _evenly(backlog, max(2, full_batches))
 
 
 class Replay:
-    """The same ``columns`` of some tables, staged in ``location`` and released slice by slice.
+    """The same ``columns`` of some file scans, staged in ``location`` and released slice by slice.
 
-    Opening a location again resumes its replay, and adds slices for the rows that have arrived
-    in each table since.
+    Opening a location again resumes its replay, and adds slices for the rows that have been added
+    to each table since, whatever their ``arrived_at``.
     """
 
     def __init__(
@@ -81,9 +67,13 @@ class Replay:
         """The number of slices that have not been released."""
         return len(self._waiting)
 
+    def waiting_starts(self) -> list[int]:
+        """The microsecond at which each of those slices starts, in order."""
+        return [int(each.path.rpartition("=")[2]) for each in self._waiting]
+
     def stream(self, name: str) -> DataFrame:
         """The released rows of one table."""
-        reader = self._released.spark.readStream.schema(self._schema)
+        reader = file_stream_reader(self._released.spark).schema(self._schema)
         return reader.parquet(f"{self._released.pattern}/*/{_SOURCE}={name}")
 
     def streams(self) -> list[DataFrame]:
@@ -105,30 +95,20 @@ class Replay:
             self._waiting.appendleft(staged)
 
     def _stage(self, tables: Mapping[str, DataFrame], cut: Cut) -> None:
-        loads = _in_order(self._staged)
-        before = (loads[-1] / _RECORD).read_json() if loads else {"through_us": {}, "bytes": 0}
-        reached = before["through_us"]
-        rows = union_all(
-            arrived_after(table, reached.get(name)).withColumn(_SOURCE, F.lit(name))
-            for name, table in tables.items()
+        offered = union_all(
+            with_file(table).withColumn(_SOURCE, F.lit(name)) for name, table in tables.items()
         )
-        instant = F.unix_micros("arrived_at")
-        spans = rows.groupBy(_SOURCE).agg(F.min(instant), F.max(instant)).collect()
-        if not spans:
+        loads, draft = _in_order(self._staged), self._staged.draft()
+        backlog = claim_new_rows(offered, loads, draft)
+        if backlog is None:
+            draft.remove()
             return
 
-        names, firsts, lasts = zip(*spans, strict=True)
-        size = estimated_bytes(rows)
-        full_batches = math.ceil((size - before["bytes"]) / batch_bytes(rows.sparkSession))
-        starts = cut(Backlog(min(firsts), max(lasts), full_batches))
-        number = floor_div(instant - starts.start, starts.step)
-        sliced = rows.select(*self._schema.names, number.alias(_SLICE), _SOURCE)
-        sliced = gathered(sliced, _SLICE, _SOURCE, folders=len(starts))
-
-        draft = self._staged.draft()
-        sliced.write.partitionBy(_SLICE, _SOURCE).parquet(draft.path)
-        through = reached | dict(zip(names, lasts, strict=True))
-        (draft / _RECORD).write_json({"through_us": through, "bytes": size})
+        starts, instant = cut(backlog), F.unix_micros("arrived_at")
+        start = instant - F.pmod(instant - starts.start, F.lit(starts.step))
+        sliced = backlog.rows.select(*self._schema.names, start.alias(_SLICE), _SOURCE)
+        writer = sliced.hint("rebalance", _SLICE, _SOURCE).write
+        writer.parquet(draft.path, mode="append", partitionBy=[_SLICE, _SOURCE])
         draft.rename(self._staged / f"load={len(loads)}")
 
 

@@ -1,7 +1,7 @@
-"""Parquet output that readers see whole or not at all.
+"""Plain Parquet tables whose writes take effect whole or not at all.
 
-Every write goes to a hidden folder, which one rename then publishes as ``commit=N``. A job that
-dies midway leaves nothing visible, and a stream that passes its batch id as N cannot deliver a
+Every write goes to a hidden folder, which one rename then commits as ``commit=N``. A job that dies
+before that leaves nothing visible, and a stream that passes its batch id as N cannot deliver a
 batch twice. A table has one writer at a time.
 """
 
@@ -11,22 +11,23 @@ from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from streamgauge.sources.files import Location
 from streamgauge.sources.schemas import SCHEMAS, SchemaMismatchError, differences
-from streamgauge.sources.tables import stream_files, table_location
+from streamgauge.sources.tables import parquet_bytes, stream_files, table_location
 from streamgauge.sources.workspace import reused
 
 COMMIT = "commit"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _RECORD = "_record.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_NEW, _OLD = "new", "replaced_"
 
 
 class StoredTable:
-    """A folder of numbered commits, each with its data files and a small JSON record."""
+    """A table that changes by numbered commits, each a folder with a small JSON record."""
 
     def __init__(
         self,
@@ -35,23 +36,23 @@ class StoredTable:
         partition_by: str | None = None,
         options: Mapping[str, Any] | None = None,
     ) -> None:
-        self.location = location
+        self.location = self._history = location
         self.schema = StructType([StructField(field.name, field.dataType) for field in schema])
         self.partition_by = partition_by
         self.options = dict(options or {})
 
     def commits(self) -> list[int]:
         """The numbers of the published commits, ascending."""
-        parts = (name.partition("=") for name in self.location.names())
+        parts = (name.partition("=") for name in self._history.names())
         return sorted(int(number) for key, _, number in parts if key == COMMIT)
 
     def has(self, commit: int) -> bool:
         """Whether the commit with this number has been made."""
-        return self._folder(commit).exists()
+        return self.folder(commit).exists()
 
     def record(self, commit: int) -> Any:
         """What the writer noted about a commit."""
-        return (self._folder(commit) / _RECORD).read_json()
+        return (self.folder(commit) / _RECORD).read_json()
 
     def last_record(self) -> Any:
         """The record of the newest commit; None if nothing has been published."""
@@ -63,58 +64,54 @@ class StoredTable:
         if problems := differences(self.schema, rows.schema, allow_extra=False):
             raise SchemaMismatchError(f"rows for {self.location.path}: {'; '.join(problems)}")
 
-    def _folder(self, commit: int) -> Location:
-        return self.location / f"{COMMIT}={commit}"
+    def folder(self, commit: int) -> Location:
+        """Where a commit lies, or will lie."""
+        return self._history / f"{COMMIT}={commit}"
 
-    def _next_commit(self) -> int:
-        return max(self.commits(), default=0) + 1
-
-    def _write_draft(self, rows: DataFrame) -> Location:
+    def write_into(self, draft: Location, rows: DataFrame) -> Location:
+        """Add the rows' files to a hidden folder, which is returned."""
         self.require_columns(rows)
-        draft = self.location.draft()
         writer = rows.select(*self.schema.names).write.options(**self.options)
-        writer.parquet(draft.path, partitionBy=self.partition_by)
+        writer.parquet(draft.path, mode="append", partitionBy=self.partition_by)
         return draft
 
-    def _publish(self, draft: Location, commit: int, record: Any) -> None:
+    def publish(self, draft: Location, commit: int | None = None, record: Any = None) -> int:
+        """Commit a hidden folder under the given number or the next one, which is returned."""
+        commit = max(self.commits(), default=0) + 1 if commit is None else commit
         if record is not None:
             (draft / _RECORD).write_json(record)
-        draft.rename(self._folder(commit))
+        draft.rename(self.folder(commit))
+        return commit
 
-    def _scan(self, folders: Iterable[Location]) -> DataFrame:
-        schema = StructType([*self.schema]).add(COMMIT, "long")
+    def _scan(self, folders: Iterable[Location], *extra: StructField) -> DataFrame:
+        schema = StructType([*self.schema, *extra])
         reader = self.location.spark.read.schema(schema)
-        if patterns := [folder.pattern for folder in folders]:
+        if patterns := [folder.pattern for folder in folders if folder.exists()]:
             reader = reader.option("basePath", self.location.path)
-        return reader.parquet(*patterns)
+        return reader.parquet(*patterns).select(*schema.names)
 
 
 class AppendTable(StoredTable):
     """A table that only grows. Any Parquet reader or file stream can read its folder."""
 
-    def append(
-        self,
-        rows: DataFrame,
-        commit: int | None = None,
-        describe: Callable[[], Any] | None = None,
-    ) -> int:
-        """Add rows and return the commit's number.
+    def append(self, rows: DataFrame, commit: int | None = None, record: Any = None) -> int:
+        """Add rows and return the commit's number."""
+        return self.publish(self.write_into(self.location.draft(), rows), commit, record)
 
-        ``describe`` is asked for the commit's record once the rows are written.
-        """
-        commit = self._next_commit() if commit is None else commit
-        draft = self._write_draft(rows)
-        self._publish(draft, commit, describe() if describe else None)
-        return commit
+    def append_records(self, records: Iterable[Mapping[str, Any]], commit: int) -> None:
+        """Add a few rows without a Spark job, which might have to wait for a free core."""
+        draft = self.location.draft()
+        (draft / "records.parquet").write_bytes(parquet_bytes(records, self.schema))
+        self.publish(draft, commit)
 
     def read(self, *, with_commit: bool = False) -> DataFrame:
         """All published rows, optionally with the number of the commit that added each."""
-        rows = self._scan([self.location] if self.location.exists() else [])
-        return rows.select(*self.schema.names, *([COMMIT] if with_commit else []))
+        rows = self._scan([self.location], StructField(COMMIT, LongType()))
+        return rows if with_commit else rows.drop(COMMIT)
 
     def read_commit(self, commit: int) -> DataFrame:
         """The rows that one commit added."""
-        return self._scan([self._folder(commit)]).select(*self.schema.names)
+        return self._scan([self.folder(commit)])
 
     def stream(self) -> DataFrame:
         """The table's present and future rows."""
@@ -131,63 +128,44 @@ def data_table(data: Location, name: str) -> AppendTable:
     return AppendTable(location, SCHEMAS[name])
 
 
-def stored_once(location: Location, rows: DataFrame) -> DataFrame:
-    """The rows as they were when this was first called for the location."""
-    table = AppendTable(location, rows.schema)
-    if not table.commits():
-        table.append(rows)
-    return table.read()
-
-
 class SnapshotTable(StoredTable):
-    """A table whose content is replaced, as a whole or one partition at a time.
+    """A table whose folder holds only its live rows, and is replaced whole or by partition.
 
-    A commit's record says which commit holds the live copy of each partition. Superseded copies
-    are kept for one more commit, for readers under way, and then removed if this object wrote
-    them. Files of earlier runs are never removed.
+    A write is committed in a hidden folder beside the table, and then swapped in by renames. If the
+    job dies between those, opening the table finishes them. The old files are removed if this
+    object wrote them; those of earlier runs stay in the hidden folder, as ``commit=N/replaced*``.
     """
 
-    def __init__(
-        self,
-        location: Location,
-        schema: StructType,
-        partition_by: str | None = None,
-        options: Mapping[str, Any] | None = None,
-    ) -> None:
-        super().__init__(location, schema, partition_by, options)
-        self._own_commits: set[int] = set()
-        self._superseded: set[Location] = set()
+    def __init__(self, location: Location, schema: StructType, **layout: Any) -> None:
+        super().__init__(location, schema, **layout)
+        self._history = location.hidden_twin()
+        self._written: set[str] = set()
+        self._spent: Location | None = None
+        for commit in self.commits()[-1:]:
+            self._swap(commit)
 
     def has(self, commit: int) -> bool:
         return commit <= max(self.commits(), default=-1)
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """The live rows, of the whole table or of the partitions with the given values."""
-        live = self.last_record() or {}
-        names = live.keys() if partitions is None else live.keys() & self._names(partitions)
-        folders = [self._folder(live[name]) / name for name in sorted(names)]
-        return self._scan(folders).select(*self.schema.names)
+        """The rows of the whole table, or of the partitions with these dates or numbers."""
+        return self._scan(self.location / name for name in self._names(partitions))
 
     def replace(
         self,
         rows: DataFrame,
         commit: int | None = None,
+        partitions: Iterable[Any] | None = None,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Make the rows the table's whole content.
+        """Make the rows the content of the table, or of some of its partitions.
 
-        ``audit`` sees the written rows before they are published, and can raise to prevent that.
+        ``audit`` sees the written rows before they are committed, and can raise to prevent that.
         """
-        draft = self._write_draft(rows)
+        written = self.write_into(self._history.draft(), rows)
         if audit:
-            audit(self.location.spark.read.schema(self.schema).parquet(draft.pattern))
-        self._switch_to(draft, commit, replaced=None)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Any], commit: int | None = None
-    ) -> None:
-        """Make the rows the content of the partitions with these dates or numbers."""
-        self._switch_to(self._write_draft(rows), commit, replaced=self._names(partitions))
+            audit(self.location.spark.read.schema(self.schema).parquet(written.pattern))
+        self.adopt(written, commit, partitions)
 
     def merge(
         self,
@@ -201,29 +179,34 @@ class SnapshotTable(StoredTable):
             return
         with reused(changes):
             touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
-            self.replace_partitions(resolve(self.read(touched), changes), touched, commit)
+            self.replace(resolve(self.read(touched), changes), commit, touched)
 
-    def _names(self, partitions: Iterable[Any]) -> set[str]:
-        values = (_NULL_PARTITION if value is None else value for value in partitions)
+    def adopt(
+        self, written: Location, commit: int | None = None, partitions: Iterable[Any] | None = None
+    ) -> None:
+        """Like :meth:`replace`, with a folder of files that the caller has just written."""
+        names, draft = self._names(partitions), self._history.draft()
+        has_rows = {name: (written / name).exists() for name in names}
+        written.rename(draft / _NEW)
+        commit = self.publish(draft, commit, has_rows)
+        self._swap(commit)
+
+        for name in names if _WHOLE_TABLE in self._written else names & self._written:
+            (self.folder(commit) / f"{_OLD}{name}").remove()
+        if self._spent and set(self._spent.names()) <= {_NEW}:
+            self._spent.remove()
+        self._written, self._spent = self._written | names, self.folder(commit)
+
+    def _names(self, partitions: Iterable[Any] | None) -> set[str]:
+        if partitions is None:
+            return {_WHOLE_TABLE}
+        values = (NULL_PARTITION if value is None else value for value in partitions)
         return {f"{self.partition_by}={value}" for value in values}
 
-    def _switch_to(self, draft: Location, commit: int | None, replaced: set[str] | None) -> None:
-        commit = self._next_commit() if commit is None else commit
-        before = self.last_record() or {}
-        replaced = set(before) if replaced is None else replaced
-        written = draft.names() if self.partition_by else [_WHOLE_TABLE]
-        kept = {name: holder for name, holder in before.items() if name not in replaced}
-        live = kept | dict.fromkeys(written, commit)
-        self._publish(draft, commit, live)
-        self._own_commits.add(commit)
-        self._retire(before, live)
-
-    def _retire(self, before: dict[str, int], live: dict[str, int]) -> None:
-        for folder in self._superseded:
-            folder.remove()
-        in_use = set(live.values())
-        self._superseded = {
-            self._folder(holder) / name if holder in in_use else self._folder(holder)
-            for name, holder in before.items()
-            if holder in self._own_commits and live.get(name) != holder
-        }
+    def _swap(self, commit: int) -> None:
+        for name, has_rows in self.record(commit).items():
+            live, new = self.location / name, self.folder(commit) / _NEW / name
+            if live.exists() and (new.exists() or not has_rows):
+                live.rename(self.folder(commit) / f"{_OLD}{name}")
+            if new.exists():
+                new.rename(live)

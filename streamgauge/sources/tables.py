@@ -5,14 +5,17 @@ A data folder holds each table as ``NAME.parquet``, which is one file or a folde
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from streamgauge.functions.numbers import floor_div
@@ -92,6 +95,13 @@ def small_table(
     return spark.createDataFrame(table, schema)
 
 
+def parquet_bytes(records: Iterable[Mapping[str, Any]], schema: StructType) -> bytes:
+    """A few rows as the content of a Parquet file."""
+    content = io.BytesIO()
+    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), content)
+    return content.getvalue()
+
+
 def row_origin(block_rows: int = 1) -> Column:
     """A hash of a scanned row's file and position: unlike for equal rows, alike in every attempt.
 
@@ -105,13 +115,23 @@ def batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * BYTES_PER_TASK
 
 
-def stream_files(location: Location, schema: StructType, *, paced: bool = True) -> DataFrame:
-    """Follow a Parquet file or folder. A paced stream takes a backlog in cluster-sized batches."""
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. Spark's own skips those dated over a week back."""
+    return spark.readStream.option("maxFileAge", "100000d")
+
+
+def stream_files(
+    location: Location, schema: StructType, *, paced: bool = True, only: str | None = None
+) -> DataFrame:
+    """Follow a Parquet file, or a folder, or ``only`` those of its entries that match a glob.
+
+    A paced stream takes a backlog in cluster-sized batches.
+    """
     spark = location.spark
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = file_stream_reader(spark).schema(schema).option("recursiveFileLookup", True)
     if paced:
         reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
-    pattern = location.pattern
+    pattern = f"{location.pattern}/{only}" if only else location.pattern
     if location.is_file():
         # The file source refuses the path of a file, but accepts a glob that matches one.
         pattern = f"{pattern[:-1]}[{pattern[-1]}]"

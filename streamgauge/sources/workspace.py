@@ -49,10 +49,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it gives the planner the
     rows' real size instead of an estimate.
     """
-    spark = rows.sparkSession
-    target = fresh_folder(spark, "step")
+    return _stored(rows, fresh_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of the block, for steps that every batch repeats."""
+    target = fresh_folder(rows.sparkSession, "step")
+    stored = _stored(rows, target)
+    try:
+        yield stored
+    finally:
+        target.remove()
+
+
+def _stored(rows: DataFrame, target: Location) -> DataFrame:
     rows.write.parquet(target.path)
-    return spark.read.schema(rows.schema).parquet(target.pattern)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.pattern)
 
 
 @contextmanager

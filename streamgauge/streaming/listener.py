@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import json
 import threading
 import time
@@ -12,14 +11,12 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import listener as events
 
 from streamgauge.sources.files import Location
 from streamgauge.sources.schemas import SCHEMAS
+from streamgauge.sources.tables import parquet_bytes
 
 FLUSH_SECONDS = 30.0
 DELIVERY_TIMEOUT_SECONDS = 300.0
@@ -95,10 +92,8 @@ class ListenerLog(events.StreamingQueryListener):
     def _flush(self) -> None:
         if self._pending:
             # A Spark job could wait for a free core, and would hold up all listeners meanwhile.
-            content = io.BytesIO()
-            pq.write_table(pa.Table.from_pylist(self._pending, to_arrow_schema(_LINES)), content)
             draft = self.folder.draft()
-            draft.write_bytes(content.getvalue())
+            draft.write_bytes(parquet_bytes(self._pending, _LINES))
             draft.rename(self.folder / f"lines-{uuid.uuid4().hex}.parquet")
             self._pending.clear()
         self._flushed_at = time.monotonic()

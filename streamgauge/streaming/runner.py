@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from streamgauge.functions.clock import duration_text
+from streamgauge.functions.clock import MINUTE, duration_text
 from streamgauge.session import conf_overrides, job_properties
 from streamgauge.sources.files import Location
 from streamgauge.sources.replay import Replay
@@ -163,17 +165,26 @@ def await_first_trigger(query: StreamingQuery) -> None:
     )
 
 
-def await_rows(query: StreamingQuery, expected: int) -> None:
+def await_rows(query: StreamingQuery, expected: int, patience: timedelta = MINUTE) -> None:
     """Block until this run has committed that many input rows.
 
-    ``processAllAvailable`` would sit out one more trigger interval just to find no new data.
+    ``processAllAvailable`` would sit out one more trigger interval just to find no new data. It is
+    an error if rows are still missing when the query has found no data for longer than
+    ``patience``.
     """
     committed: dict[int, int] = {}
+    busy_at = time.monotonic()
 
     def arrived() -> bool:
+        nonlocal busy_at
         last = query.lastProgress
         if last is not None and committed.get(last.batchId) != last.numInputRows:
             committed.update({each.batchId: each.numInputRows for each in query.recentProgress})
-        return sum(committed.values()) >= expected
+        missing = expected - sum(committed.values())
+        if query.status["isDataAvailable"]:
+            busy_at = time.monotonic()
+        elif missing > 0 and time.monotonic() - busy_at > patience.total_seconds():
+            raise TimeoutError(f"stream {query.name} ran out of input {missing} rows short")
+        return missing <= 0
 
     wait_until(query, arrived)

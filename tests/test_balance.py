@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
-import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
-from streamgauge.jobs import events, health, streams, telemetry
+from streamgauge.jobs import Job, events, health, streams, telemetry
+from streamgauge.operators.lookup import PIECES_PER_PARTITION
 from streamgauge.session import conf_overrides
 from streamgauge.sources.schemas import ERROR_TABLES
+from streamgauge.streaming.settings import StreamSettings
+from tests.support.metrics import task_metrics
 from tests.support.tables import add_rows, at, event, report
 
 ROWS = 6000
@@ -24,6 +27,7 @@ def lopsided_tables(copies: bool) -> dict[str, list[dict]]:
     keyed = [(draw.randrange(1, 500) if number % 3 else 0, number) for number in numbers]
     some_events = [event(key, number / 20) for key, number in keyed]
     reading = {"metric": "heap_used_bytes", "is_counter": False, "reading": 1.0}
+    task = {"batch_id": 0, "stage_no": 0, "succeeded": True}
     return {
         ERROR_TABLES[0]: some_events,
         ERROR_TABLES[1]: [],
@@ -31,7 +35,12 @@ def lopsided_tables(copies: bool) -> dict[str, list[dict]]:
         "accounts": [{"id": key} for key in range(500)],
         "stream_runs": [{"run_id": str(key), "cluster_id": key} for key in range(500)],
         "stream_progress": [
-            report(str(key), number * 1000, number, ts=at(seconds=number)) for key, number in keyed
+            report(str(key), number * 1000, number, ts=at(seconds=number), batch_duration_ms=number)
+            for key, number in keyed
+        ],
+        "task_metrics": [
+            task | {"run_id": str(key), "task_id": number, "run_ms": number**2}
+            for key, number in keyed
         ],
         "node_metrics": [
             reading | {"node_id": key, "sampled_at": at(seconds=number)} for key, number in keyed
@@ -45,19 +54,16 @@ def lopsided_data(request, tmp_path_factory) -> str:
     return add_rows(tmp_path_factory.mktemp("lopsided"), **tables)
 
 
-def most_rows_fetched(spark: SparkSession, tag: str) -> int:
-    """The most shuffled rows that any one task of the tagged jobs received."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = context.statusTracker().getJobIdsForTag(tag)
-    most = 0
-    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        tasks = context.statusStore().taskList(stage, 0, 1000)
-        for metrics in (tasks.apply(index).taskMetrics() for index in range(tasks.size())):
-            if metrics.isDefined():
-                most = max(most, metrics.get().shuffleReadMetrics().recordsRead())
-    return most
+def most_rows_fetched(spark: SparkSession, job: Job, data: str, *options: object) -> int:
+    """The most shuffled rows that any one task of the job receives."""
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(PARTITIONS),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with task_metrics(spark) as tasks, conf_overrides(spark, as_if_large):
+        job(spark, data, *options).write.format("noop").mode("append").save()
+    return max(task.shuffleReadMetrics().recordsRead() for task in tasks)
 
 
 @pytest.mark.parametrize(
@@ -70,19 +76,40 @@ def most_rows_fetched(spark: SparkSession, tag: str) -> int:
         health.state_growth,
         health.resource_growth,
         health.cluster_batch_overlap,
+        health.batch_duration_outliers,
+        health.stage_skew_report,
+        health.straggler_causes,
     ],
 )
-def test_no_task_receives_the_dominant_group(spark, lopsided_data, nothing_fits_broadcast, job):
-    as_if_large = {
-        "spark.sql.shuffle.partitions": str(PARTITIONS),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    tag = uuid.uuid4().hex
-    spark.sparkContext.addJobTag(tag)
-    try:
-        with conf_overrides(spark, as_if_large):
-            job(spark, lopsided_data).write.format("noop").mode("append").save()
-    finally:
-        spark.sparkContext.removeJobTag(tag)
-
-    assert 0 < most_rows_fetched(spark, tag) < ROWS / 4
+def test_no_task_receives_the_dominant_group(spark, lopsided_data, job):
+    assert 0 < most_rows_fetched(spark, job, lopsided_data) < ROWS / 4
+
+
+@pytest.mark.parametrize("cluster_id", [0, None])
+def test_a_burst_of_reports_on_one_cluster_or_on_none_is_spread(spark, data_dir, cluster_id):
+    tables = lopsided_tables(copies=False)
+    tables["stream_runs"][0]["cluster_id"] = cluster_id
+    for number, row in enumerate(tables["stream_progress"]):
+        row["ts"] = at(seconds=number / 25)
+    nodes = [{"node_id": key, "cluster_id": key, "node_role": "driver"} for key in range(500)]
+    tables["node_metrics"] = [tables["node_metrics"][0] | {"node_id": key} for key in range(500)]
+    data = add_rows(data_dir, **tables, cluster_nodes=nodes)
+
+    assert 0 < most_rows_fetched(spark, health.batch_driver_memory, data) < ROWS / 4
+
+
+def test_the_pair_join_splits_an_id_that_turns_busy_on_both_sides(spark, data_dir, folder):
+    """The busy id's errors all precede its logins, so that the result stays small."""
+    quiet = [event(id, 0) for id in range(1, 200)]
+    busy = [[event(0, start + number / 1000) for number in range(1000)] for start in (180, 190)]
+    settings = StreamSettings("default", PARTITIONS)
+    for errors, logins in [(quiet, quiet), busy]:
+        data = add_rows(data_dir, error_events=errors, login_events=logins)
+        pairs = streams.join_errors_to_logins(spark, data, folder.path, settings)
+
+    assert pairs.count() == len(quiet)
+    state = spark.read.format("statestore").option("joinSide", "left")
+    held = state.load(f"{folder.path}/join_errors_to_logins/checkpoint").where("value.id = 0")
+    per_partition = [rows for _, rows in held.groupBy("partition_id").count().collect()]
+    assert sum(per_partition) <= 1000 * math.ceil(math.sqrt(PIECES_PER_PARTITION * PARTITIONS))
+    assert max(per_partition) < sum(per_partition) / 4

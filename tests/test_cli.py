@@ -46,6 +46,7 @@ def test_a_job_gets_its_settings_and_its_result_is_saved(spark, data_dir, tmp_pa
         (["run", "rate_report", "--state-store", "default"], "rate_report takes no settings"),
         (["run", "rate_report"], "stream_progress.parquet"),
         (["follow", "plain", "--output-dir", "unused"], "table input_table is missing"),
+        (["follow", "plain", "--output-dir", "unused", "--window", "5"], "takes no window"),
     ],
 )
 def test_mistakes_get_a_message(spark, data_dir, capsys, arguments, message):
@@ -60,11 +61,18 @@ def test_an_interrupt_stops_a_followed_stream_cleanly(spark, data_dir, output_di
         signal.raise_signal(signal.SIGINT)
         return True
 
+    command = ["follow", "union_append", "--data", data, "--output-dir", output_dir]
+    choices = "--output-mode update --window 300 --watermark-delay 120 --cluster-id 0".split()
     with patch.object(follower.log, "filters", [interrupt]):
-        assert main(["follow", "union_append", "--data", data, "--output-dir", output_dir]) == 0
+        assert main(command) == main([*command, *choices]) == 0
 
     runs = read_table(spark, output_dir, "stream_runs")
-    assert tuples(runs.select("outcome", "watermark_delay")) == [("stopped", "10 minutes")]
+    assert tuples(runs.select("outcome", "output_mode", "watermark_delay", "cluster_id")) == [
+        ("stopped", "append", "10 minutes", None),
+        ("stopped", "update", "2 minutes", 0),
+    ]
+    changes = spark.read.parquet(f"{output_dir}/union_append_update_300s_120s/result")
+    assert tuples(changes.drop("commit")) == [(at(), at(minutes=5), 1, 1)]
     assert not spark.streams.active
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from streamgauge.jobs import streams
+from streamgauge.jobs.streams.correlate import TABLES, size_grids
+from streamgauge.sources.tables import read_tables
 from tests.support.tables import add_rows, at, event, tuples
 
 MICROSECOND = 1 / 60_000_000
@@ -47,3 +49,13 @@ def test_the_other_decided_errors_are_reported_as_unmatched(spark, edge_cases):
         *[(3, at(minutes=135))] * 2,
         (4, at(minutes=229, microseconds=-1)),
     ]
+
+
+def test_a_grid_has_the_pieces_needed_and_copies_rows_by_their_square_root(spark, data_dir):
+    """Id 1 has a tenth of both tables, id 2 a fifth of the errors, id 3 a fifth of the logins."""
+    errors, logins = ([event(id, 0) for id in [1, own, own, *[9] * 7]] for own in (2, 3))
+    data = add_rows(data_dir, error_events=errors * 1000, login_events=logins * 1000)
+
+    grids = size_grids(read_tables(spark, data, TABLES), partitions=2000).drop("first_period")
+
+    assert tuples(grids.where("id < 9")) == [(1, 20, 20), (2, 400, 1), (3, 1, 400)]

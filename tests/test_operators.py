@@ -6,7 +6,7 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -22,12 +22,12 @@ from streamgauge.operators.ordered import (
     GroupTotal,
     Ordering,
     Previous,
+    RisesSinceFall,
     RunningMax,
     RunningSum,
     StretchStart,
-    SumSince,
 )
-from streamgauge.operators.ranks import percentile, with_median, with_ranks
+from streamgauge.operators.ranks import median_durations, percentile, with_ranks
 from streamgauge.sources.tables import small_table
 from tests.support.tables import at, records, tuples
 
@@ -42,7 +42,8 @@ def measures_by_hand(row: dict, rows: list[dict]) -> dict:
     group = sorted((each for each in rows if each["key"] == row["key"]), key=lambda r: r["place"])
     so_far = [each for each in group if each["place"] <= row["place"]]
     earlier = [each["value"] for each in so_far[:-1] if each["value"] is not None]
-    restarts = [number for number, each in enumerate(so_far) if each["amount"] < 0]
+    steps = [after["amount"] - before["amount"] for before, after in pairwise(so_far)]
+    rises = [step > 0 for step in takewhile(lambda step: step >= 0, reversed(steps))]
     stretch = takewhile(lambda each: each["label"] == row["label"], reversed(so_far))
     return {
         "previous": earlier[-1] if earlier else None,
@@ -51,7 +52,7 @@ def measures_by_hand(row: dict, rows: list[dict]) -> dict:
         "earlier_peak": max(earlier, default=None),
         "running": sum(each["amount"] for each in so_far),
         "total": sum(each["amount"] for each in group),
-        "since": sum(each["amount"] for each in so_far[max(restarts, default=0) :]),
+        "streak": {"rises": sum(rises), "rose": any(rises[:1])},
         "stretch": min(each["place"] for each in stretch),
     }
 
@@ -75,7 +76,7 @@ def test_chunked_measures_equal_those_of_the_whole_group(spark, only_cut, timeli
         earlier_peak=RunningMax(value, strictly_before=True),
         running=RunningSum(amount),
         total=GroupTotal(amount),
-        since=SumSince(amount, restart=amount < 0),
+        streak=RisesSinceFall(amount, head_start=F.lit(None)),
         stretch=StretchStart(F.col("label"), F.col("place")),
     )
 
@@ -89,13 +90,13 @@ def test_chunked_measures_equal_those_of_the_whole_group(spark, only_cut, timeli
 def test_percentiles_are_exact(spark, values):
     counted = [{"key": 0, "value": value, "weight": n} for value, n in Counter(values).items()]
     histogram = small_table(spark, counted, "key int, value bigint, weight bigint")
-    centred = with_median(histogram, ["key"], F.col("value"), "median")
-    found = with_ranks(centred, ["key"], "value", chunk_width=4).agg(
-        F.max("median"), *(percentile("value", percent) for percent in (50, 95, 100))
+    median = median_durations(histogram, ["key"], "value", "median").first().median
+    found = with_ranks(histogram, ["key"], "value", chunk_width=4).agg(
+        *(percentile("value", percent) for percent in (50, 95, 100))
     )
 
     ranks = [math.ceil(len(values) * percent / 100) for percent in (50, 50, 95, 100)]
-    assert list(found.first()) == [sorted(values)[rank - 1] for rank in ranks]
+    assert [median, *found.first()] == [sorted(values)[rank - 1] for rank in ranks]
 
 
 @pytest.fixture

@@ -7,12 +7,16 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from streamgauge.jobs import events, health, jobs_of
+from streamgauge.jobs import events, health, jobs_of, tables
 from streamgauge.jobs.events.backfill import on_dates
+from streamgauge.jobs.telemetry.alerts import GrowthWatch, state_sizes
 from streamgauge.operators.lookup import lookup
 from streamgauge.operators.windows import count_per_window
-from streamgauge.sources.tables import read_table
-from tests.support.tables import at
+from streamgauge.sources.schemas import EVENT_KIND
+from streamgauge.sources.tables import read_table, read_tables, stream_table
+from streamgauge.streaming.runner import Stream
+from tests.support.metrics import task_metrics
+from tests.support.tables import add_rows, at, report
 
 REPORTS = jobs_of(events, health)
 
@@ -74,3 +78,22 @@ def test_both_passes_of_an_ordered_report_share_one_scan(spark, awkward_data, jo
     rows = job(spark, awkward_data)
     rows.collect()
     assert len(re.findall(rf"FileScan parquet \S*{measured}#", plan_of(rows))) == 1
+
+
+@pytest.mark.parametrize("job", [events.window_count_backfill, tables.consolidate_events])
+def test_a_rewrite_reads_each_event_once(spark, awkward_data, job):
+    with task_metrics(spark) as tasks:
+        job(spark, awkward_data)
+
+    read = sum(task.inputMetrics().recordsRead() for task in tasks)
+    assert read == read_tables(spark, awkward_data, EVENT_KIND).count()
+
+
+def test_the_growth_alerts_read_each_batch_once(spark, data_dir, folder):
+    """A stream counts its input anew for every scan of the batch."""
+    data = add_rows(data_dir, stream_progress=[report("run", size, size) for size in range(11)])
+    sizes = state_sizes(stream_table(spark, data, "stream_progress"))
+
+    query = Stream("read_once", sizes, folder).drain(GrowthWatch(folder, sizes))
+
+    assert query.lastProgress.numInputRows == 11

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 
+from streamgauge.functions.clock import DAY
 from streamgauge.jobs import events, health, streams, tables, telemetry
-from streamgauge.sources.schemas import EVENT_TABLES
+from streamgauge.sources.schemas import EVENT_TABLES, SCHEMAS
 from streamgauge.streaming.settings import StreamSettings
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql
 from tests.support.faults import crash_at
-from tests.support.tables import add_rows, at, report, tuples
+from tests.support.tables import add_rows, at, event, report, tuples
 
 SMALL = StreamSettings(shuffle_partitions=2)
 
@@ -58,6 +62,7 @@ def comes_later(table: str, row: dict) -> bool:
         telemetry.ingest_progress_lines,
         telemetry.latest_query_status,
         telemetry.progress_minute_rollup,
+        telemetry.state_growth_alerts,
         tables.consolidate_events,
         tables.compact_event_files,
         events.late_correction_merge,
@@ -98,3 +103,89 @@ def test_alert_counters_are_carried_from_run_to_run(spark, data_dir, output_dir)
 def test_a_run_without_new_rows_adds_nothing(spark, awkward_data, output_dir, job):
     files = job(spark, awkward_data, output_dir).inputFiles()
     assert sorted(job(spark, awkward_data, output_dir).inputFiles()) == sorted(files)
+
+
+def loaded_rows(spark, data, output_dir):
+    tables.load_event_tables(spark, data, output_dir)
+    return spark.read.parquet(f"{output_dir}/load_event_tables/input_table").drop("commit")
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (loaded_rows, [1, 2, 3, 4, 5, 6, 7]),
+        (streams.stream_passthrough, [1, 2, 3, 4, 5, 6, 7]),
+        (streams.window_count_upsert, [1, 2, 3, 4, 5, 6, 7]),
+        (streams.join_errors_to_logins, [1, 2, 3, 4, 5, 6]),
+        (streams.union_window_restart, [1, 2, 3, 4, 5]),
+    ],
+)
+def test_a_new_file_counts_however_old_it_seems(spark, data_dir, output_dir, job, expected):
+    """Event 7 is too late where the first run acted on its watermark. Window 6 stays open."""
+
+    def deliver(*rows: dict, days_old: int = 0) -> None:
+        known, dated = set(data_dir.glob("*/*")), time.time() - days_old * DAY.total_seconds()
+        add_rows(data_dir, **{name: () if "late" in name else rows for name in EVENT_TABLES})
+        for file in set(data_dir.glob("*/*")) - known:
+            os.utime(file, (dated, dated))
+
+    deliver(event(1, 20), event(2, 25))
+    job(spark, str(data_dir), output_dir)
+    deliver(event(3, 25))
+    deliver(event(4, 22), event(7, 5))
+    deliver(event(5, 26), event(6, 50), days_old=8)
+
+    for _ in ("second run", "third run"):
+        found = job(spark, str(data_dir), output_dir)
+        assert [id for (id,) in tuples(found.select("id"))] == expected
+
+
+def test_a_delayed_report_raises_moves_or_withdraws_an_alert(spark, data_dir, output_dir):
+    runs = {f"late {place}": (range(11), place) for place in range(11)}
+    runs |= {"moved": (range(12), 5), "shrunk": ([0, 1, 2, 3, 4, 0, 6, 7, 8, 9, 10, 11], 5)}
+    reports = [
+        (report(run, place, size), place == delayed)
+        for run, (sizes, delayed) in runs.items()
+        for place, size in enumerate(sizes)
+    ]
+
+    for delivered in ({False}, {True}, {False, True}):
+        data = add_rows(data_dir, stream_progress=[r for r, late in reports if late in delivered])
+        alerts = telemetry.state_growth_alerts(spark, data, output_dir)
+
+    assert tuples(alerts.drop("ts")) == sorted((run, 10, 10) for run in runs if run != "shrunk")
+    stored = spark.read.parquet(f"{output_dir}/state_growth_alerts/alerts")
+    assert tuples(stored.select("run_id", "batch_id", "change")) == sorted(
+        [(run, 10, 1) for run in runs if run != "shrunk"]
+        + [(run, 11, change) for run in ("moved", "shrunk") for change in (1, -1)]
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "live_rows"),
+    [
+        (tables.compact_event_files, "", 6),
+        (tables.consolidate_events, "events", 6),
+        (events.window_count_backfill, "", 2),
+        (events.late_correction_merge, "", 1),
+        (health.health_scorecard, "", 1),
+        (telemetry.merge_progress_reports, "", 3),
+        (streams.window_count_complete, "result", 2),
+        (streams.union_window_complete, "result", 2),
+        (streams.tier_error_rates, "result", 2),
+        (streams.window_count_upsert, "result", 2),
+        (telemetry.progress_minute_rollup, "result", 1),
+        (telemetry.latest_query_status, "result", 1),
+    ],
+)
+def test_after_three_runs_any_reader_finds_only_live_rows(
+    spark, data_dir, output_dir, job, table, live_rows
+):
+    add_rows(data_dir, **dict.fromkeys(SCHEMAS, ()) | {"stream_runs": [{"run_id": "run"}]})
+    for run in range(3):
+        rows = [event(1, minute, 30 + run) | {"event_type": "error"} for minute in (0, 30)]
+        progress = [report("run", run)]
+        data = add_rows(data_dir, input_table=rows, error_events=rows, stream_progress=progress)
+        job(spark, data, output_dir)
+
+    assert spark.read.parquet(f"{output_dir}/{job.__name__}/{table}").count() == live_rows

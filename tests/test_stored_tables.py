@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.sources.files import Location
 from streamgauge.sources.schemas import SchemaMismatchError
-from streamgauge.sources.stored import AppendTable, SnapshotTable, data_table, stored_once
+from streamgauge.sources.stored import AppendTable, SnapshotTable, data_table
 from streamgauge.sources.tables import read_table
 from streamgauge.sources.workspace import CHECKPOINT_DIR, materialize, shared_folder
 from streamgauge.streaming.sinks import appending
@@ -83,19 +83,36 @@ def test_a_merge_rewrites_only_the_partitions_that_change(folder, numbers):
     assert table.read([2]).inputFiles() == untouched
 
 
-def test_a_run_clears_away_its_own_old_copies_and_no_others(folder, numbers):
+def test_a_run_clears_away_its_own_old_copies_and_no_others(spark, folder, numbers, tmp_path):
     SnapshotTable(folder, numbers(1).schema).replace(numbers(1))
     later_run = SnapshotTable(folder, numbers(1).schema)
     for size in (2, 3, 4, 5):
         later_run.replace(numbers(size))
 
-    assert later_run.commits() == [1, 4, 5]
-    assert later_run.read().count() == 5
+    holders = {str(file.parent.relative_to(tmp_path)) for file in tmp_path.rglob("*.parquet")}
+    assert holders == {"output", "_output/commit=2/replaced_"}
+    assert spark.read.parquet(folder.path).count() == 5
 
 
-def test_rows_stored_once_stay_as_they_first_were(folder, numbers):
-    stored_once(folder, numbers(1, 2))
-    assert tuples(stored_once(folder, numbers(5))) == [(1, 1)]
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize(
+    ("partitions", "moment", "expected"),
+    [
+        (None, "replaced_", [(11, 1)]),
+        ([1, 2], "replaced_part=1", [(0, None), (11, 1)]),
+        ([1, 2], "output/part=1", [(0, None), (11, 1)]),
+    ],
+)
+def test_an_interrupted_swap_is_finished_by_the_next_run(
+    spark, folder, numbers, partitions, moment, expected, after
+):
+    table = SnapshotTable(folder, numbers(1).schema, partition_by="part")
+    table.replace(numbers(3))
+    with crash_at(moment, after=after):
+        table.replace(numbers(11, 12), partitions=partitions)
+
+    assert SnapshotTable(folder, table.schema, partition_by="part").has(2)
+    assert tuples(spark.read.parquet(folder.path)) == expected
 
 
 def test_a_table_of_another_writer_is_not_appended_to(spark, data_dir):

@@ -19,6 +19,7 @@ from streamgauge.jobs.events.dropped import apply_corrections
 from streamgauge.jobs.tables.compact import compact_by_hour, describe_folders
 from streamgauge.jobs.tables.load import load_new_rows
 from streamgauge.sources.generator import TRAFFIC
+from streamgauge.sources.ledger import with_file
 from streamgauge.sources.schemas import EVENT_KIND, EVENT_TABLES, SCHEMAS, SchemaMismatchError
 from streamgauge.sources.stored import AppendTable
 from streamgauge.sources.tables import MissingTableError, read_table, small_table
@@ -86,13 +87,14 @@ def test_a_rebuild_resets_the_users_schema(spark, data_dir, own_schema):
     assert spark.table("login_events").count() == 2
 
 
-def test_a_snapshot_is_not_refreshed(spark, data_dir):
+@pytest.mark.parametrize("name", ["frozen", None])
+def test_a_snapshot_is_not_refreshed(spark, data_dir, name):
     data = add_rows(data_dir, input_table=[event(1, 0), event(1, None, 0)])
-    first = tuples(tables.snapshot_input_table(spark, data, table="frozen"))
+    first = tuples(tables.snapshot_input_table(spark, data, table=name))
     add_rows(data_dir, input_table=[event(2, 5)])
 
     assert first == [("event_time", 2, "timestamp", 2, 1, 1), ("id", 1, "bigint", 2, 2, 1)]
-    assert tuples(tables.snapshot_input_table(spark, data, table="frozen")) == first
+    assert tuples(tables.snapshot_input_table(spark, data, table=name)) == first
 
 
 def test_verification_names_the_missing_table_or_column(spark, data_dir: Path):
@@ -107,17 +109,17 @@ def test_verification_names_the_missing_table_or_column(spark, data_dir: Path):
 
 
 @pytest.mark.parametrize("after", [False, True])
-def test_an_interrupted_load_loses_and_doubles_nothing(spark, folder, after):
+def test_an_interrupted_load_loses_and_doubles_nothing(spark, data_dir, folder, after):
     rows = [event(1, 0), event(1, 0), event(None, None, 1), event(2, -5, 2)]
-    offered = frame(spark, "input_table", rows)
+    offered = with_file(read_table(spark, add_rows(data_dir, input_table=rows), "input_table"))
     table = AppendTable(folder, SCHEMAS["input_table"])
-    load_new_rows(frame(spark, "input_table", rows[:2]), table)
+    load_new_rows(offered.where(F.col("arrived_at") <= at()), table)
     with crash_at("commit=2", after=after):
         load_new_rows(offered, table)
 
     load_new_rows(offered, table)
 
-    assert tuples(table.read()) == tuples(offered)
+    assert tuples(table.read()) == tuples(frame(spark, "input_table", rows))
     assert [table.record(commit)["rows"] for commit in table.commits()] == [2, 2] + [0] * after
 
 

@@ -79,6 +79,32 @@ def test_recovered_rows_are_those_that_the_stream_reports_as_dropped(spark, time
     ]
 
 
+def test_the_dashboard_shows_state_that_only_grows_beside_state_that_is_released(spark, timeline):
+    charts = telemetry.output_mode_dashboard(spark, timeline, settings=SMALL)
+
+    assert tuples(charts.select("output_mode", "batch_no", "input_rows", "state_keys")) == [
+        ("append", 0, 3, 3),
+        ("append", 1, 2, 3),
+        ("append", 2, 6, 3),
+        ("complete", 0, 3, 3),
+        ("complete", 1, 2, 5),
+        ("complete", 2, 6, 10),
+    ]
+
+
+def test_a_resumed_count_numbers_on_and_drops_without_the_lag_of_a_batch(
+    spark, data_dir, output_dir
+):
+    """The first run has acted on its watermark, so event 11 goes, which one long run keeps."""
+    for on_time, late in [(ON_TIME[:2], LATE[:1]), (ON_TIME[2:], LATE[1:])]:
+        data = add_rows(data_dir, error_events=on_time, late_error_events=late)
+        counts = streams.union_window_append(spark, data, output_dir, SMALL)
+        reported = telemetry.capture_stream_progress(spark, data, output_dir, SMALL)
+
+    assert ids(counts) == [1, 2, 3, 10, 14, 15]
+    assert tuples(reported.select("batch_no", "dropped_groups")) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_windows_include_their_start_but_not_their_end(spark, data_dir):
     times = [ORIGIN, at(seconds=59.999999), at(seconds=60)]
     data = add_rows(data_dir, input_table=[event(None, 0) | {"event_time": t} for t in times])
