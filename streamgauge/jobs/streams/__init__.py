@@ -8,8 +8,10 @@ from streamgauge.jobs.streams.complete import (
 )
 from streamgauge.jobs.streams.correlate import join_errors_to_logins
 from streamgauge.jobs.streams.enrich import enrich_login_stream, tier_error_rates
+from streamgauge.jobs.streams.explore import explore_stream_settings
 from streamgauge.jobs.streams.introspection import open_window_state, stream_plan_report
 from streamgauge.jobs.streams.passthrough import stream_passthrough, stream_passthrough_timed
+from streamgauge.jobs.streams.resize import resize_stream_state
 from streamgauge.jobs.streams.suite import run_stream_suite
 from streamgauge.jobs.streams.tuning import settings_benchmark, state_store_parity
 from streamgauge.jobs.streams.unmatched import errors_without_login
@@ -26,10 +28,12 @@ __all__ = [
     "approx_window_ids",
     "enrich_login_stream",
     "errors_without_login",
+    "explore_stream_settings",
     "join_errors_to_logins",
     "open_window_state",
     "output_mode_validation",
     "recent_window_counts",
+    "resize_stream_state",
     "run_stream_suite",
     "settings_benchmark",
     "state_store_parity",

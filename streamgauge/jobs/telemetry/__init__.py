@@ -8,12 +8,14 @@ from streamgauge.jobs.telemetry.lines import (
     run_lifecycle,
 )
 from streamgauge.jobs.telemetry.live import latest_query_status, progress_minute_rollup
+from streamgauge.jobs.telemetry.monitor import monitor_live_stream
 
 __all__ = [
     "capture_stream_progress",
     "ingest_progress_lines",
     "latest_query_status",
     "merge_progress_reports",
+    "monitor_live_stream",
     "output_mode_dashboard",
     "progress_minute_rollup",
     "run_lifecycle",

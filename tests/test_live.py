@@ -10,11 +10,13 @@ from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from statistics import linear_regression
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from streamgauge.functions.clock import HOUR
 from streamgauge.jobs import health, tables, telemetry
 from streamgauge.jobs.streams.standard import STANDARD_STREAMS
 from streamgauge.live.follower import follow
@@ -23,22 +25,21 @@ from streamgauge.operators.windows import count_per_window
 from streamgauge.sources import catalog
 from streamgauge.sources.generator import synthetic_stream
 from streamgauge.sources.schemas import ERROR_TABLES, EVENT_KIND
-from streamgauge.sources.stored import SnapshotTable
 from streamgauge.sources.tables import MissingTableError, read_table, stream_table, union_all
 from streamgauge.streaming.runner import wait_until
 from streamgauge.streaming.settings import StreamSettings
-from tests.support.tables import add_rows, event, tuples
+from tests.support.tables import add_rows, at, event, records, tuples
 
 QUICKLY = timedelta(milliseconds=100)
 SMALL = StreamSettings(shuffle_partitions=2)
 
 
 @contextmanager
-def following(name, source, folder):
+def following(name, source, folder, **options):
     """Follow a standard stream during the block, and stop it once it has caught up."""
     streams = folder.spark.streams
     with ThreadPoolExecutor() as pool:
-        follower = pool.submit(follow, STANDARD_STREAMS[name], source, folder, SMALL)
+        follower = pool.submit(follow, STANDARD_STREAMS[name], source, folder, SMALL, **options)
         while not (streams.active or follower.done()):
             wait([follower], timeout=0.05)
         try:
@@ -99,11 +100,11 @@ def test_the_built_tables_can_be_followed_through_the_catalog(spark, data_dir, f
     spark.catalog.setCurrentDatabase("default")
 
     catalog.connect(spark, own_schema, ERROR_TABLES)
-    with following("union_complete", spark.readStream.table, folder):
+    with following("union_complete", partial(catalog.stream, spark), folder):
         spark.sql("INSERT INTO late_error_events VALUES (9, now() - INTERVAL 1 DAY, 'error')")
 
     at_rest = count_per_window(union_all(map(spark.table, ERROR_TABLES)))
-    streamed = SnapshotTable(folder / "union_complete/result", at_rest.schema).read()
+    streamed = spark.read.parquet(f"{folder.path}/union_complete/result")
     assert tuples(streamed) == tuples(at_rest)
     with pytest.raises(MissingTableError, match="accounts is missing from schema"):
         catalog.connect(spark, own_schema, ["accounts"])
@@ -111,11 +112,44 @@ def test_the_built_tables_can_be_followed_through_the_catalog(spark, data_dir, f
 
 def test_a_failed_run_is_recorded_too(spark, data_dir, folder):
     data = add_rows(data_dir, input_table=[event(1, 0)])
-    doomed = replace(
-        STANDARD_STREAMS["plain"], aggregate=lambda rows: rows.select(F.raise_error("on purpose"))
-    )
+    failure = F.raise_error("on purpose")
+    doomed = replace(STANDARD_STREAMS["plain"], aggregate=lambda rows, _: rows.select(failure))
     with pytest.raises(StreamingQueryException, match="on purpose"):
         follow(doomed, partial(stream_table, spark, data), folder, discard=True)
 
     assert tuples(read_table(spark, folder.path, "stream_runs").select("outcome")) == [("failed",)]
     assert tuples(telemetry.run_lifecycle(spark, folder.path).select("status")) == [("failed",)]
+
+
+def test_a_run_can_be_reported_on_while_it_lasts(spark, data_dir, folder):
+    data = add_rows(data_dir, input_table=[event(1, 0)] * 3)
+    add_rows(Path(folder.path), cluster_nodes=[{"node_id": 1, "cluster_id": 7}])
+
+    def runs() -> list[tuple]:
+        return tuples(read_table(spark, folder.path, "stream_runs").select("cluster_id", "outcome"))
+
+    with following("complete", partial(stream_table, spark, data), folder, cluster_id=7):
+        (query,) = spark.streams.active
+        wait_until(query, (folder / "stream_progress.parquet").names)
+        assert tuples(health.rate_report(spark, folder.path).select("input_rows")) == [(3,)]
+        assert health.shuffle_partition_advice(spark, folder.path).first().verdict == "too_few"
+        assert (runs(), query.isActive) == ([(7, None)], True)
+
+    assert runs() == [(7, "stopped")]
+
+
+def test_each_health_check_sums_up_the_batches_so_far(spark, data_dir):
+    rows = [event(id, 60 * hour) for hour in range(5) for id in (1, 1, None)] + [event(1, None, 0)]
+    nodes = [{"cluster_id": cluster, "memory_bytes": 10**9} for cluster in (3, 3, 4)]
+    data = add_rows(data_dir, input_table=rows, cluster_nodes=nodes)
+
+    found = telemetry.monitor_live_stream(spark, data, settings=StreamSettings("default", 2))
+
+    assert [check[:6] for check in tuples(found)] == [
+        (at(hours=hour), 3 * hour + 4, 2 * hour + 2, 3, 8, 2 * 10**9) for hour in range(5)
+    ]
+    checks = records(found.orderBy("arrival_hour"))
+    sizes = [check["state_bytes"] for check in checks]
+    slope, _ = linear_regression([(one["ts"] - checks[0]["ts"]) / HOUR for one in checks], sizes)
+    hours_left = pytest.approx((2 * 10**9 - sizes[-1]) / slope)
+    assert [check["hours_left"] for check in checks] == [None] * 4 + [hours_left]

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
+from streamgauge.functions.clock import HOUR, MINUTE
 from streamgauge.jobs import streams
+from streamgauge.jobs.streams.standard import Counting
 from streamgauge.jobs.streams.tuning import Trial, one_change_each
 from streamgauge.operators.windows import count_per_start
 from streamgauge.session import conf_overrides, job_label
 from streamgauge.sources.tables import MissingTableError, stream_table
-from streamgauge.streaming.runner import Stream
+from streamgauge.streaming.runner import Stream, await_rows
 from streamgauge.streaming.settings import (
     CLUSTER_WIDE,
     SHUFFLE_PARTITIONS,
@@ -21,7 +25,7 @@ from streamgauge.streaming.settings import (
 )
 from streamgauge.streaming.sinks import DISCARD
 from tests.support.faults import crash_at
-from tests.support.tables import add_rows, event, records, tuples
+from tests.support.tables import add_rows, at, event, records, tuples
 
 
 @pytest.fixture
@@ -85,7 +89,7 @@ def test_a_discarding_copy_reads_everything_and_stores_nothing(spark, few_events
 
 def test_the_suite_leaves_no_stream_or_setting_behind_when_it_fails(spark, few_events):
     before = spark.conf.getAll
-    with crash_at("/complete/result/commit=0", after=False):
+    with crash_at("/complete/_result/commit=0", after=False):
         streams.run_stream_suite(spark, few_events)
 
     assert not spark.streams.active
@@ -120,7 +124,7 @@ def test_the_benchmark_measures_each_trial_on_the_same_input(spark, few_events):
     fixed = ["trial", "state_store", "trigger_ms", "input_rows", "output_rows", "state_keys"]
     assert tuples(measured.select(*fixed)) == [
         ("a", "rocksdb", None, 10, 2, 1),
-        ("b", "default", 200, 10, 2 + 3, 3),
+        ("b", "default", 200, 10, 1 + 2 + 3, 3),
         ("c", "default", None, 10, 3, 1),
     ]
     baseline, *others = records(measured.orderBy("trial"))
@@ -139,3 +143,61 @@ def test_plans_show_that_only_the_count_shuffles_and_keeps_state(spark, few_even
     ]
     for row in records(plans):
         assert ("Optimized Logical Plan" in row["plan"]) == (row["plan_kind"] == "extended")
+
+
+def test_the_timed_copy_has_a_trigger_of_five_seconds(spark, few_events):
+    spy = {"autospec": True, "side_effect": DataStreamWriter.trigger}
+    with patch.object(DataStreamWriter, "trigger", **spy) as trigger:
+        copied = streams.stream_passthrough_timed(spark, few_events)
+
+    assert [call.kwargs for call in trigger.call_args_list] == [{"processingTime": "5 seconds"}]
+    assert tuples(copied.select("row_count")) == [(1,), (2,), (2,)]
+
+
+def test_waiting_for_rows_that_never_come_is_an_error(spark, few_events, folder):
+    stream = Stream("short", stream_table(spark, few_events, "input_table"), folder)
+    with stream.running(DISCARD) as query, pytest.raises(TimeoutError, match="2 rows short"):
+        query.processAllAvailable()
+        await_rows(query, 7, patience=timedelta(seconds=0.5))
+
+
+def test_each_choice_keeps_and_emits_differently(spark, data_dir):
+    on_time = [event(1, 0), event(1, 59), event(2, 100), event(3, 170)]
+    late = [event(1, 1, 70), event(1, 2, 130)]
+    data = add_rows(data_dir, error_events=on_time, late_error_events=late)
+    choices = [
+        Counting("complete", 30 * MINUTE, MINUTE),
+        Counting("update", 30 * MINUTE, 29 * MINUTE),
+        Counting("append", 30 * MINUTE, HOUR),
+    ]
+
+    assert tuples(streams.explore_stream_settings(spark, data, choices=choices)) == [
+        ("append", 30, 60, at(), 1, 3, 1),
+        ("append", 30, 60, at(minutes=30), 1, 1, 1),
+        ("complete", 30, 1, at(), 1, 3, 3),
+        ("complete", 30, 1, at(minutes=30), 1, 1, 3),
+        ("complete", 30, 1, at(minutes=90), 1, 1, 2),
+        ("complete", 30, 1, at(minutes=150), 1, 1, 1),
+        ("update", 30, 29, at(), 1, 2, 2),
+        ("update", 30, 29, at(minutes=30), 1, 1, 1),
+        ("update", 30, 29, at(minutes=90), 1, 1, 1),
+        ("update", 30, 29, at(minutes=150), 1, 1, 1),
+    ]
+
+
+def test_state_moves_to_other_partitions_and_carries_on_there(spark, data_dir, folder):
+    data = add_rows(
+        data_dir, error_events=[event(1, 0), event(None, 5)], late_error_events=[event(1, 0, 60)]
+    )
+    sizes = StreamSettings(shuffle_partitions=2), StreamSettings("default", 5)
+    with crash_at("carried/commit=1", after=False):
+        streams.resize_stream_state(spark, data, folder.path, *sizes)
+
+    moved = tuples(streams.resize_stream_state(spark, data, folder.path, *sizes))
+    add_rows(data_dir, error_events=[event(None, 5), event(2, 61)])
+    resumed = tuples(streams.resize_stream_state(spark, data, folder.path, *sizes))
+
+    assert moved == [(at(), 1, 1, 2), (at(minutes=5), None, 1, 1)]
+    assert resumed == [(at(), 1, 1, 2), (at(minutes=5), None, 1, 2), (at(minutes=61), 2, 0, 1)]
+    stores = (folder / f"resize_stream_state/{age}/checkpoint/state/0" for age in ("old", "new"))
+    assert [len(store.names()) for store in stores] == [5, 2]
