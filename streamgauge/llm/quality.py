@@ -172,4 +172,5 @@ def _with_successors(tokens: Column) -> Column:
 
 
 def _buckets(token: Column, successor: Column, buckets: int) -> list[Column]:
-    return [F.pmod(F.hash(*ngram), F.lit(buckets)) for ngram in ([token], [token, successor])]
+    ngrams = [token], [token, F.coalesce(successor, F.lit(""))]
+    return [F.pmod(F.hash(*ngram), F.lit(buckets)) for ngram in ngrams]
