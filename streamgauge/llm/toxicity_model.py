@@ -29,6 +29,7 @@ _GRAM_MASKS = np.array([(1 << 8 * size) - 1 for size in range(8)], np.uint64)
 _GRAM_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1024
 _CHANCE_DISCOUNT = 0.3
+_FOLDS = 8
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class Settings:
     stride: int = 48
     embedding: int = 4
     hidden: int = 8
-    steps: int = 160
+    steps: int = 240
     examples_per_step: int = 32
     rate: float = 0.03
     embedding_rate: float = 0.3
@@ -106,23 +107,26 @@ class ToxicityModel:
         if not self.is_trained:
             return
 
-        word_counts, gram_counts = _document_counts(reading, sides)
+        folds = np.zeros(len(texts), np.int64)
+        for side in sides:
+            folds[side] = np.arange(len(side)) % _FOLDS
+        word_counts, gram_counts = _count(reading, sides)
         known = word_counts.sum(axis=0) > 2
         self._vocabulary = reading.words.filter(known)
-        totals = word_counts.sum(axis=1)
         # The last row stands for all words outside the vocabulary.
-        self._word_evidence = np.append(_evidence(word_counts[:, known], totals), np.float32(0))
-        self._gram_evidence = _evidence(gram_counts, totals)
+        self._word_evidence = np.append(_evidence(word_counts)[known], np.float32(0))
+        self._gram_evidence = _evidence(gram_counts)
         self._word_vectors = np.zeros((len(self._word_evidence), settings.embedding), np.float32)
         self._gram_vectors = np.zeros((len(self._gram_evidence), settings.embedding), np.float32)
         self._network = gru.initial_parameters(2 + 2 * settings.embedding, settings.hidden, random)
 
-        # An example must not vouch for itself, or the network would trust the evidence too much.
+        # An example gets its evidence from the other folds, or the network would trust it too much.
         unbiased = []
-        for own in np.eye(2, dtype=np.int32)[:, :, None]:
-            from_others = (_evidence(counts - own, totals) for counts in (word_counts, gram_counts))
+        for fold in range(_FOLDS):
+            own_words, own_grams = _count(reading, [side[folds[side] == fold] for side in sides])
+            from_others = _evidence(word_counts - own_words), _evidence(gram_counts - own_grams)
             unbiased.append(_word_evidence(reading, *from_others))
-        self._train(reading, sides, np.stack(unbiased), random)
+        self._train(reading, sides, folds, np.stack(unbiased), random)
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Each text's highest window score, from 0 to 1; 0 for a text without words."""
@@ -158,6 +162,7 @@ class ToxicityModel:
         self,
         reading: Reading,
         sides: list[np.ndarray],
+        folds: np.ndarray,
         evidence: np.ndarray,
         random: np.random.Generator,
     ) -> None:
@@ -171,9 +176,9 @@ class ToxicityModel:
         for step in range(settings.steps):
             examples = np.concatenate([random.choice(side, half) for side in sides])
             owner, places, mask = reading.windows(examples, settings)
-            distinct, rows = np.unique(2 * places + toxic[owner], return_inverse=True)
-            words, side = np.divmod(distinct, 2)
-            features = np.hstack([evidence[side, words], self._vectors(reading, entries, words)])
+            pairs, rows = np.unique(_FOLDS * places + folds[examples][owner], return_inverse=True)
+            words, fold = np.divmod(pairs, _FOLDS)
+            features = np.hstack([evidence[fold, words], self._vectors(reading, entries, words)])
             order = np.lexsort([-self._logits(features, rows, mask), owner])
             worst = order[run_heads(owner[order])]
 
@@ -203,24 +208,28 @@ def _inputs(features: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return features.take(rows, axis=0).transpose(0, 2, 1)
 
 
-def _document_counts(reading: Reading, sides: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """In how many clean and how many toxic examples each word, and each n-gram, occurs."""
+def _count(reading: Reading, sides: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Per label, how often each word and n-gram is among the distinct words of an example.
+
+    Repeating a word adds nothing, while a stem that takes many endings counts for each.
+    """
     word_counts = np.zeros((2, len(reading.words)), np.int32)
-    gram_counts = np.zeros((2, 1 << _GRAM_BITS), np.int32)
     for side, examples in enumerate(sides):
         for first, beyond in zip(reading.offsets[examples], reading.offsets[examples + 1]):
-            words = reading.places[first:beyond]
             # An index that repeats is raised only once.
-            word_counts[side, words] += 1
-            gram_counts[side, reading.grams_of(words)[0]] += 1
+            word_counts[side, reading.places[first:beyond]] += 1
+    gram_counts = np.zeros((2, 1 << _GRAM_BITS), np.int32)
+    for of_words, of_grams in zip(word_counts, gram_counts):
+        np.add.at(of_grams, reading.grams, np.repeat(of_words, np.diff(reading.gram_offsets)))
     return word_counts, gram_counts
 
 
-def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The log odds ratio in favour of toxic less its standard error, and at least 0."""
-    clean, toxic = np.maximum(counts, 0) + 2 * (totals / totals.sum())[:, None]
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    """The log odds ratio in favour of toxic less a margin for its error, and at least 0."""
+    totals = counts.sum(axis=1) + 1
+    clean, toxic = counts + 2 * (totals / totals.sum())[:, None]
     ratio = np.log((toxic / totals[1]) / (clean / totals[0]))
-    return np.maximum(ratio - np.sqrt(4 / toxic + 1 / clean), 0).astype(np.float32)
+    return np.maximum(ratio - np.sqrt(10 / toxic + 1 / clean), 0).astype(np.float32)
 
 
 def _word_evidence(reading: Reading, of_words: np.ndarray, of_grams: np.ndarray) -> np.ndarray:
