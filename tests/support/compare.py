@@ -11,18 +11,15 @@ from pyspark.sql import SparkSession
 
 from streamgauge.jobs import Job
 from streamgauge.jobs.crosscheck import equivalent_sql, exact_part_sql
-from streamgauge.sources.schemas import SCHEMAS
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with each table of the data folder as a view."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "**" / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files), hive_partitioning=False).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files), hive_partitioning=False).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
