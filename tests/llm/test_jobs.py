@@ -5,16 +5,14 @@ from __future__ import annotations
 import zlib
 from hashlib import sha256
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from streamgauge.jobs.crosscheck import equivalent_sql, exact_part_sql
 from streamgauge.llm import jobs
 from tests.llm import plain
 from tests.llm.samples import documents
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql
 
 
 def column_by_id(data_dir, name, column):
@@ -37,12 +35,7 @@ def texts(sample_data):
     ],
 )
 def test_job_equals_its_sql(spark, sample_data, job):
-    with duckdb.connect() as database:
-        for name in ("documents", "pages", "embeddings"):
-            database.read_parquet(f"{sample_data}/{name}.parquet").create_view(name)
-        expected = database.sql(equivalent_sql(job) or exact_part_sql(job)).to_arrow_table()
-
-    assert_same_rows(job(spark, sample_data).toArrow().select(expected.column_names), expected)
+    assert_matches_sql(job, spark, sample_data)
 
 
 def test_the_digest_of_kept_words_ignores_white_space(spark, tmp_path):
