@@ -9,12 +9,14 @@ matches are found by comparing bytes.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from streamgauge.llm.arrays import (
     is_repeated,
     merge_intervals,
     offsets_of,
+    run_heads,
     without_intervals,
 )
 from streamgauge.llm.corpus import INTERVALS, Corpus, whole_text
@@ -38,8 +41,11 @@ _LEAST_CROWDED_SHARE = 1e-6
 _LEAST_CROWD = 100
 _SAMPLED_PER_CROWD = 40
 
-_STRETCHES = "key long, id long, variant long, start long, end long, lead long, content binary"
+# The lead of a part that is already known to repeat, and so travels without its bytes.
+_SETTLED = -1
+
 _PARTS = "id long, variant long, start long, end long"
+_BUNDLES = f"bucket int, places array<struct<{_PARTS}, lead long>>, content binary"
 _RESULT = f"n_bytes long, n_removed long, removed {INTERVALS}, kept_bytes binary"
 
 
@@ -60,9 +66,8 @@ def remove_repeated_bytes(
         raise ValueError("min_length must be at least 1")
     spark, corpus, anchoring = docs.sparkSession, Corpus.of(docs), Anchoring(min_length)
     buckets = bucket_count(spark, corpus.text_bytes, bucket_bytes)
-    stretches = _stretches(corpus.texts(), anchoring, crowded_keys(corpus, anchoring, buckets))
-    bucket = F.pmod(F.coalesce("key", F.xxhash64("id", "variant", "start")), F.lit(buckets))
-    dealt = stretches.withColumn("bucket", bucket.cast("int")).drop("key")
+    crowded = spark.sparkContext.broadcast(crowded_keys(corpus, anchoring, buckets))
+    dealt = corpus.texts().mapInArrow(partial(_bundle, anchoring, crowded, buckets), _BUNDLES)
     removals = (
         by_bucket(dealt, buckets, partial(_repeated_parts, anchoring), _PARTS)
         .groupBy("id", "variant")
@@ -82,7 +87,8 @@ def crowded_keys(corpus: Corpus, anchoring: Anchoring, buckets: int) -> np.ndarr
     sample = corpus.texts(share=_SAMPLED_PER_CROWD / crowd)
     crowded = np.empty(0, np.int64)
     for _ in anchoring.steps[1:]:
-        sizes = _stretches(sample, anchoring, crowded).groupBy("key").count().dropna()
+        list_keys = partial(_keys, anchoring, sample.sparkSession.sparkContext.broadcast(crowded))
+        sizes = sample.mapInArrow(list_keys, "key long").groupBy("key").count()
         found = sizes.where(F.col("count") >= _SAMPLED_PER_CROWD).toArrow()["key"].to_numpy()
         if not len(found):
             break
@@ -90,41 +96,60 @@ def crowded_keys(corpus: Corpus, anchoring: Anchoring, buckets: int) -> np.ndarr
     return crowded
 
 
-def _stretches(texts: DataFrame, anchoring: Anchoring, crowded: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(crowded)
-    return texts.mapInArrow(partial(_send_stretches, anchoring, shared), _STRETCHES)
-
-
-def _send_stretches(
+def _collapse(
     anchoring: Anchoring, crowded: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each slice's different stretches, and rows without content for what repeats within it."""
+) -> Iterator[tuple[pa.RecordBatch, dict[bytes, Stretch], np.ndarray]]:
+    """Per slice, its documents, its different stretches, and the bounds of those that repeat."""
     for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         data, bounds = byte_view(docs["text"])
-        raw, repeats = data.tobytes(), array("q")
+        raw, twins, repeats = data.tobytes(), set(), []
         distinct: dict[bytes, Stretch] = {}
         for stretch in anchoring.stretches(raw, bounds, crowded.value):
             twin = distinct.setdefault(raw[stretch.start : stretch.end], stretch)
-            if twin is not stretch:
-                repeats.extend((twin.start, twin.end, stretch.start, stretch.end))
-
-        key, start, end, anchor = np.array(list(distinct.values()), np.int64).reshape(-1, 4).T
-        content = pa.array(list(distinct), pa.binary())
-        places = _places(docs, bounds, start, end)
-        yield pa.record_batch({"key": key, **places, "lead": anchor - start, "content": content})
-
-        start, end = _merge_within(bounds, *np.array(repeats, np.int64).reshape(-1, 2).T)
-        none, content = pa.nulls(len(start), pa.int64()), pa.nulls(len(start), pa.binary())
-        places = _places(docs, bounds, start, end)
-        yield pa.record_batch({"key": none, **places, "lead": none, "content": content})
+            if twin is stretch:
+                continue
+            twins.add((twin.start, twin.end))
+            # A periodic text has a stretch per period, and those join up as they come.
+            if repeats and repeats[-1][0] <= stretch.start < repeats[-1][1] <= stretch.end:
+                repeats[-1][1] = stretch.end
+            else:
+                repeats.append([stretch.start, stretch.end])
+        yield docs, distinct, np.array([*twins, *repeats], np.int64).reshape(-1, 2).T
+
+
+def _keys(
+    anchoring: Anchoring, crowded: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for _, distinct, _ in _collapse(anchoring, crowded, batches):
+        yield pa.record_batch({"key": np.array([one.key for one in distinct.values()], np.int64)})
 
 
-def _places(
-    docs: pa.RecordBatch, bounds: np.ndarray, start: np.ndarray, end: np.ndarray
-) -> dict[str, np.ndarray]:
-    doc = np.searchsorted(bounds, start, "right") - 1
-    keys = {name: docs[name].to_numpy()[doc] for name in ("id", "variant")}
-    return {**keys, "start": start - bounds[doc], "end": end - bounds[doc]}
+def _bundle(
+    anchoring: Anchoring, crowded: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row per slice and bucket. Stretches hold the text thrice, so they are compressed."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for docs, distinct, repeats in _collapse(anchoring, crowded, batches):
+        _, bounds = byte_view(docs["text"])
+        settled = zip(*_merge_within(bounds, *repeats))
+        parts = [*distinct.items(), *((b"", Stretch(a, a, b, a + _SETTLED)) for a, b in settled)]
+        if not parts:
+            continue
+        contents, stretches = zip(*sorted(parts, key=lambda part: part[1].key % buckets))
+        key, start, end, anchor = map(np.array, zip(*stretches))
+        doc = np.searchsorted(bounds, start, "right") - 1
+        fields = {name: docs[name].take(doc) for name in ("id", "variant")}
+        fields |= {"start": start - bounds[doc], "end": end - bounds[doc], "lead": anchor - start}
+
+        bucket = (key % buckets).astype(np.int32)
+        cuts = np.append(np.flatnonzero(run_heads(bucket)), len(bucket)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "bucket": bucket[cuts[:-1]],
+                "places": pa.ListArray.from_arrays(cuts, pa.record_batch(fields).to_struct_array()),
+                "content": [compress(b"".join(contents[a:b])) for a, b in pairwise(cuts)],
+            }
+        )
 
 
 def _merge_within(
@@ -139,15 +164,18 @@ def _merge_within(
 
 def _repeated_parts(anchoring: Anchoring, bucket: pa.Table) -> pa.Table:
     """The part of each stretch that its repeated windows cover; they all overlap at the anchor."""
-    settled = bucket.filter(bucket["content"].is_null()).select(["id", "variant", "start", "end"])
-    bucket = bucket.filter(bucket["content"].is_valid())
-    if len(bucket) < 2:
+    places = pa.Table.from_struct_array(bucket["places"].combine_chunks().flatten())
+    settled = places.filter(pc.field("lead") == _SETTLED).drop_columns("lead")
+    places = places.filter(pc.field("lead") != _SETTLED)
+    if len(places) < 2:
         return settled
-    data, bounds = byte_view(bucket["content"].combine_chunks())
-    lead = bucket["lead"].to_numpy()
+    contents = map(zstandard.ZstdDecompressor().decompress, bucket["content"].to_pylist())
+    data = np.frombuffer(b"".join(contents), np.uint8)
+    start, end, lead = (places[name].to_numpy() for name in ("start", "end", "lead"))
+    bounds = offsets_of(end - start)
     found, least, most = _repeated_leads(anchoring, data, bounds, bounds[:-1] + lead)
-    anchor = (bucket["start"].to_numpy() + lead)[found]
-    keys = {name: bucket[name].take(found) for name in ("id", "variant")}
+    anchor = (start + lead)[found]
+    keys = {name: places[name].take(found) for name in ("id", "variant")}
     parts = pa.table({**keys, "start": anchor - most, "end": anchor - least + anchoring.length})
     return pa.concat_tables([settled, parts])
 
