@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamgauge.llm.arrays import binary_array, byte_view, offsets_of
-from streamgauge.llm.corpus import whole_text
+from streamgauge.llm.corpus import whole_text, with_fields
 from streamgauge.llm.merges import MergeTable
 from streamgauge.llm.tasks import text_function
 from streamgauge.llm.words import Words
@@ -59,8 +59,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
     encode = text_function(docs.sparkSession, lambda texts: shared.value.encode(texts), "binary")
-    encoded = docs.withColumn("token_ids", encode(whole_text()))
-    return encoded.withColumn("n_tokens", (F.length("token_ids") / TOKEN.itemsize).cast("long"))
+    return _with_token_count(docs.withColumn("token_ids", encode(whole_text())))
 
 
 def decode_documents(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -76,6 +75,23 @@ def decode_documents(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return rows.withColumn("decoded_text", decode(whole_ids))
 
 
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """:func:`encode_documents` and then :func:`decode_documents`, in one worker instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        columns = {"token_ids": ids, "decoded_text": shared.value.decode(ids)}
+        return pa.record_batch(columns).to_struct_array()
+
+    function = text_function(docs.sparkSession, both, "token_ids binary, decoded_text string")
+    return _with_token_count(with_fields(docs, function(whole_text())))
+
+
+def _with_token_count(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("n_tokens", (F.length("token_ids") / TOKEN.itemsize).cast("long"))
+
+
 class BytePairCodec:
     """A byte-level BPE vocabulary. Its size, and so that of its broadcast, is fixed by its file."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.llm import warc
 from streamgauge.llm.block_max import quantize, top_k
-from streamgauge.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from streamgauge.llm.bpe import BytePairCodec, encode_and_decode
 from streamgauge.llm.packing import pack_documents
 from streamgauge.llm.pii import mask_personal_data
 from streamgauge.llm.quality import judge_quality, trusted_documents
@@ -119,7 +119,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and both digests."""
     codec = standard_codec(spark, tokenizer_dir)
-    return decode_documents(encode_documents(_documents(spark, data_dir), codec), codec).select(
+    return encode_and_decode(_documents(spark, data_dir), codec).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

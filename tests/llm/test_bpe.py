@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from streamgauge.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from streamgauge.llm.bpe import BytePairCodec, decode_documents, encode_and_decode, encode_documents
 from streamgauge.llm.merges import MergeTable
 from tests.llm.samples import documents, in_any_order, odd_documents, table
 
@@ -60,10 +60,12 @@ def test_a_merge_that_makes_a_better_pair_goes_one_site_at_a_time():
 
 
 def test_odd_documents(spark, codec, library):
-    encoded = encode_documents(documents(spark, odd_documents()), codec)
+    docs = documents(spark, odd_documents())
 
-    found = decode_documents(encoded, codec).collect()
+    found = decode_documents(encode_documents(docs, codec), codec).collect()
 
+    at_once = encode_and_decode(docs, codec).collect()
+    assert [row.asDict() for row in at_once] == [row.asDict() for row in found]
     assert in_any_order((row.doc_id, row.text) for row in found) == in_any_order(odd_documents())
     for row in found:
         ids = library.encode(row.text or "", add_special_tokens=False).ids
