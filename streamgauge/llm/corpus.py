@@ -36,6 +36,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def drawn_by_id(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least hashes of ``doc_id``, or all if there are no more.
+
+    The rows are thinned out first, so that the task that takes the least gets only a few more.
+    """
+    lot = F.xxhash64("doc_id")
+    expected_rank = (lot / 2.0**64 + 0.5) * rows.agg(F.count("*")).scalar()
+    return rows.where(expected_rank < 2 * limit + 100).orderBy(lot, "doc_id").limit(limit)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Documents with their size, and a key (``id``, ``variant``) that orders them.

@@ -13,13 +13,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamgauge.llm.corpus import with_fields
-
-WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
-SYMBOLS = r"[#*$%&|<>]"
+from streamgauge.llm.corpus import drawn_by_id, with_fields
+from streamgauge.operators.lookup import heavy_keys, with_pieces
 
+# In Java's patterns, white space is only that of ASCII.
+_WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
+_SYMBOL = r"[#*$%&|<>]"
 _TOKEN = r"\p{javaLetterOrDigit}+|\p{Punct}+|\S"
 _SMOOTHING = 2.0
+_FLOOD_PARTITIONS = 500
 
 
 def judge_quality(
@@ -38,7 +40,7 @@ def judge_quality(
     is not, and its ratio in nats per n-gram, rounded to six places, is at least ``threshold``.
 
     A null text is empty, with all measures and the ratio 0. Without trusted text every ratio is 0.
-    Equal texts get equal verdicts whatever their ids, and each repeated row counts in the corpus.
+    Equal texts get equal verdicts, whether their ids differ, repeat or are null.
     """
     ratio = log_ratio(_text(), ngram_weights(docs, trusted, buckets))
     figures = _once(text_measures(_text()), lambda found: found.withField("log_ratio", ratio))
@@ -57,22 +59,30 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, limit: int = 1_000_000
     """
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
     present = good.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return docs.join(F.broadcast(drawn), "doc_id", "left_semi")
+    return docs.join(F.broadcast(drawn_by_id(present, limit)), "doc_id", "left_semi")
 
 
 def ngram_weights(raw: DataFrame, trusted: DataFrame, buckets: int) -> list[float]:
     """Per hash bucket, the log of its probability in trusted text over that in the raw corpus.
 
     Both counts are smoothed at the scale of the trusted text, so a bucket with little evidence
-    weighs about 0. Tasks hand on one row per bucket, however much they read.
+    weighs about 0. Copies that make up over a thousandth of all rows share the weight of one text,
+    or a good text would look like junk for being common. Tasks hand on one row per bucket, however
+    much they read.
     """
 
     def counted(docs: DataFrame, name: str) -> DataFrame:
-        tokens = docs.select(_tokens(_text()).alias("tokens"))
-        pairs = tokens.select(F.inline(_with_successors(F.col("tokens"))))
-        ngrams = pairs.select(F.explode(F.array(*_buckets(F.col("0"), F.col("1"), buckets))))
-        return ngrams.groupBy(F.col("col").alias("bucket")).agg(F.count("*").alias(name))
+        texts = docs.select(_text().alias("text"), F.xxhash64(_text()).alias("digest"))
+        copies = F.count("*").alias("copies")
+        floods = heavy_keys(texts, "digest", partitions=_FLOOD_PARTITIONS, figures=[copies])
+        share = (1 / F.coalesce("copies", F.lit(1))).alias("share")
+        split = with_pieces(texts, floods).select(share, _tokens(F.col("text")).alias("token"))
+        token = F.col("token")
+        zipped = F.arrays_zip(token, _successors(token).alias("next"))
+        pairs = split.select("share", F.inline(zipped))
+        bucket = F.explode(F.array(*_buckets(token, F.col("next"), buckets))).alias("bucket")
+        total = F.round(F.sum("share")).alias(name)
+        return pairs.select("share", bucket).groupBy("bucket").agg(total)
 
     counts = counted(raw, "raw").join(counted(trusted, "trusted"), "bucket", "full").fillna(0)
     all_raw, all_trusted = (F.sum(name).over(Window.partitionBy()) for name in ("raw", "trusted"))
@@ -91,7 +101,8 @@ def log_ratio(text: Column, weights: Sequence[float]) -> Column:
         return total + table[single] + table[double]
 
     def mean(tokens: Column) -> Column:
-        total = F.aggregate(_with_successors(tokens), F.lit(0.0), add)
+        pairs = F.arrays_zip(F.slice(tokens, 1, F.size(tokens)), _successors(tokens))
+        total = F.aggregate(pairs, F.lit(0.0), add)
         return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
     return F.round(_once(_tokens(text), mean), 6)
@@ -109,13 +120,13 @@ def text_measures(text: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": _once(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
             "n_repeat_words": _repeat_words(words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    return _once(F.array_remove(F.split(text, WHITE_SPACE), ""), measures)
+    return _once(F.array_remove(F.split(text, _WHITE_SPACE), ""), measures)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -167,8 +178,8 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _with_successors(tokens: Column) -> Column:
-    return F.arrays_zip(*(F.slice(tokens, first, F.size(tokens)) for first in (1, 2)))
+def _successors(tokens: Column) -> Column:
+    return F.slice(tokens, 2, F.size(tokens))
 
 
 def _buckets(token: Column, successor: Column, buckets: int) -> list[Column]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamgauge.llm.corpus import whole_text
+from streamgauge.llm.corpus import drawn_by_id, whole_text
 from streamgauge.llm.tasks import text_function, text_slices
 from streamgauge.llm.toxicity_model import Settings, ToxicityModel
 from streamgauge.llm.words import Words, xxh64
@@ -37,7 +37,7 @@ def fit_toxicity(
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     by_lot = [F.xxhash64("doc_id"), "doc_id"]
     sides = (present.where(F.col("toxic") == side) for side in (0, 1))
-    drawn = union_all(side.orderBy(*by_lot).limit(max_examples) for side in sides)
+    drawn = union_all(drawn_by_id(side, max_examples) for side in sides)
     examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     size = F.octet_length("text")
     before = F.sum(size).over(Window.partitionBy("toxic").orderBy(*by_lot)) - size

@@ -69,8 +69,15 @@ def test_junk_goes_and_unlabelled_prose_stays_without_python_or_a_shuffle(spark)
     assert not re.search("Python|Arrow|Exchange", judged._jdf.queryExecution().simpleString())
 
 
+def test_a_good_text_is_kept_although_a_third_of_the_corpus_copies_it(spark):
+    flood = [(one, prose(-1, 200)) for one in range(100, 150)]
+    docs = documents(spark, [*((one, prose(2 + one, 200)) for one in range(100)), *flood])
+
+    assert judge_quality(docs, docs.where("doc_id < 40")).where(~F.col("kept")).isEmpty()
+
+
 def test_the_trusted_sample_is_bounded(spark):
-    docs = documents(spark, ((one, "text") for one in range(20)))
+    docs = documents(spark, ((one, "text") for one in range(500)))
 
     assert trusted_documents(docs, docs.withColumn("quality", F.lit(1)), limit=5).count() == 5
 
