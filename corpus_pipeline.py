@@ -4,6 +4,9 @@ A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the fold
 tables. All but the last return the columns they were given, and one that rewrites ``text`` keeps
 ``n_chars`` true. Each result is stored as Parquet in the shared folder before the next stage reads
 it, so a lost executor never costs more than part of one stage.
+
+Every stage takes texts whole, however long, and gives an empty table for an empty one. Extra
+columns pass through untouched, with their nulls, even where an operator uses the same names.
 """
 
 from __future__ import annotations

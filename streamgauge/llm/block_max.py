@@ -75,7 +75,8 @@ def top_k(
     Both sides are as :func:`quantize` returns them. Ties go to the smaller id, and no row with the
     query's own id is found. Terms beyond a shorter vector's end weigh 0, and a score beyond 64 bits
     counts as the nearest that fits. A repeated candidate takes a rank per row. A repeated query is
-    answered once, and different queries under one id are answered each on its own.
+    answered once, and different queries under one id are answered each on its own. Other columns
+    are ignored, and if either side is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -55,7 +55,8 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add each whole text's ``token_ids``, with no special tokens around them, and ``n_tokens``.
 
     A null or empty text has no tokens. Every row is encoded on its own, without a shuffle, so ids
-    and repeated rows do not matter.
+    and repeated rows do not matter. Other columns stay, unless a result takes their name, and an
+    empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
     encode = text_function(docs.sparkSession, lambda texts: shared.value.encode(texts), "binary")

@@ -33,8 +33,9 @@ def pack_documents(docs: DataFrame, codec: BytePairCodec, length: int, end_id: i
     ``token_ids`` from ``start`` on, and lies at ``offset`` in sequence ``sequence_id``. Sequences
     count from 0, and all but the last are full. Documents follow in the order of the input.
 
-    A null or empty text is the end token alone. Every row is packed, also one whose id is null or
-    repeated; other columns are left out. An empty table has no pieces.
+    A null or empty text is the end token alone, and a long one spans many sequences. Every row is
+    packed, also one whose id is null or repeated; other columns are left out. An empty table has no
+    pieces.
     """
     if length < 1:
         raise ValueError("length must be at least 1")

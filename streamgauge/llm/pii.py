@@ -55,7 +55,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Add the ``spans`` that :func:`find_spans` finds, and the ``masked_text`` without them.
 
     A null text is empty and has no spans. Every row is searched whole and on its own, without a
-    shuffle, so ids and repeated rows do not matter.
+    shuffle, so ids and repeated rows do not matter. Other columns stay, unless a result takes their
+    name, and an empty table stays empty.
     """
     return with_fields(docs, text_function(docs.sparkSession, _search, _RESULT)(whole_text()))
 

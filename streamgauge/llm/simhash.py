@@ -43,7 +43,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and the component
     is the least ``doc_id`` that links lead to. Null and wordless texts have fingerprint 0 and are
     linked like any other. Repeated rows and ids each keep their row. A row with a null id links
-    others too, and a component that has no id at all is null.
+    others too, and a component that has no id at all is null. Long texts count whole, other columns
+    are left out, and an empty table has no groups.
     """
     return _grouped(docs, shingle, radius).select(
         "doc_id", "fingerprint", "text_hash", F.col("leader.doc_id").alias("component_id")

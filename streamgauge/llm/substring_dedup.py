@@ -52,7 +52,8 @@ def remove_repeated_windows(
     A null text is empty, and one with fewer than ``window`` words stays whole. A null id comes
     after all others. Repeated rows all get the same result, as none is earlier than its copy, and
     different texts under one id are ordered by a checksum. A task holds the windows of about
-    ``bucket_bytes`` of text at a time, or of one text if that is longer.
+    ``bucket_bytes`` of text at a time, or of one text if that is longer. Other columns stay, unless
+    a result takes their name, and an empty table stays empty.
     """
     if window < 1 or fan_out < 2:
         raise ValueError("window must be at least 1, and fan_out at least 2")

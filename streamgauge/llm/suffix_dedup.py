@@ -60,7 +60,8 @@ def remove_repeated_bytes(
 
     A null text is empty, and one shorter than ``min_length`` stays whole. Ids play no part in
     matching: they may be null or repeat, and repeated rows remove each other. A task holds the
-    suffixes of about ``bucket_bytes`` of text at a time, or of one text if that is longer.
+    suffixes of about ``bucket_bytes`` of text at a time, or of one text if that is longer. Other
+    columns stay, unless a result takes their name, and an empty table stays empty.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")

@@ -57,7 +57,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1: that of the worst among overlapping windows over the whole text.
 
     Null, empty and blank texts score 0. Every row is scored on its own, without a shuffle, so ids
-    and repeated rows do not matter.
+    and repeated rows do not matter. Other columns than ``score`` stay, and an empty table stays
+    empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text_function(docs.sparkSession, lambda texts: shared.value.score(texts), "double")
