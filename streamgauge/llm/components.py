@@ -2,47 +2,55 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.llm.tasks import settle
+from streamgauge.llm.tasks import settle, ship_library
 from streamgauge.operators.lookup import lookup
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     """Each linked ``node`` with the ``root`` of its component, which is its least node.
 
-    ``links`` has two columns of nodes. Roots themselves get no row. Large-star and small-star steps
-    (Kiveris et al., 2014) alternate until every component is a star. They never add a link, cut
-    long chains in half, and are stored as they finish, so a lost executor costs one step at most.
+    ``links`` has two long columns of nodes. Roots themselves get no row. Small-star and large-star
+    steps (Kiveris et al., 2014) alternate until every component is a star. They never add a link,
+    cut long chains in half, and are stored as they finish, so a lost executor costs one at most.
     """
-    ends = links.toDF("left", "right").where(F.col("left") != F.col("right"))
-    stars = settle(
-        ends.select(
-            F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root")
-        ).distinct()
-    )
-    while not _are_stars(stars):
-        stars = settle(_small_star(settle(_large_star(stars))))
+    ship_library(links.sparkSession)
+    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
+    links = settle(links.select(*ends))
+    tasks = max(1, math.ceil(links.count() / links_per_task))
+    while not _are_stars(stars := settle(_small_star(links, tasks))):
+        links = _large_star(stars)
     return stars
 
 
-def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand every node's greater neighbours to its least one."""
-    joined = lookup(links, _least_neighbours(links, "root"), "root", spread_by=["node"])
+    """Hand every node's greater neighbours to its least one. A node with very many is salted."""
+    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+    joined = lookup(links, least, "root", spread_by=["node"])
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hand every node, with its lesser neighbours, to the least of those."""
-    joined = lookup(links, _least_neighbours(links, "node"), "node", spread_by=["root"])
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
+    """Hand every node and its lesser neighbours to the least node that their task can reach.
+
+    Links are dealt out by their greater end, so those of a large component's root stay apart.
+    """
+    return links.repartition(tasks, "node").mapInArrow(_contract, "node long, root long")
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.stack([batch["node"], batch["root"]]) for batch in batches]
+    if ends:
+        nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
+        roots = nodes[local_roots(len(nodes), *numbers)]
+        yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
 def _are_stars(links: DataFrame) -> bool:

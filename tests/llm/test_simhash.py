@@ -73,7 +73,7 @@ def test_a_long_chain_becomes_one_star(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = table(spark, [*zip(chain, chain[1:]), (200, 201), (201, 200), (7, 7)], "a long, b long")
 
-    roots = dict(connected_components(links).collect())
+    roots = dict(connected_components(links, links_per_task=15).collect())
 
     assert roots == {201: 200} | dict.fromkeys(range(1, 100), 0)
 
