@@ -9,6 +9,7 @@ it scores far below 0, where everything else lies.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from streamgauge.llm.corpus import drawn_by_id, with_fields
 from streamgauge.operators.lookup import heavy_keys, with_pieces
 
 # In Java's patterns, white space is only that of ASCII.
-_WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
 _TOKEN = r"\p{javaLetterOrDigit}+|\p{Punct}+|\S"
 _SMOOTHING = 2.0
@@ -96,13 +97,12 @@ def log_ratio(text: Column, weights: Sequence[float]) -> Column:
     """The mean weight of a text's n-grams: each token, and its pair with the next or the end."""
     table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
 
-    def add(total: Column, pair: Column) -> Column:
-        single, double = _buckets(pair["0"], pair["1"], len(weights))
-        return total + table[single] + table[double]
+    def weigh(token: Column, successor: Column) -> Column:
+        single, double = _buckets(token, successor, len(weights))
+        return table[single] + table[double]
 
     def mean(tokens: Column) -> Column:
-        pairs = F.arrays_zip(F.slice(tokens, 1, F.size(tokens)), _successors(tokens))
-        total = F.aggregate(pairs, F.lit(0.0), add)
+        total = F.aggregate(F.zip_with(tokens, _successors(tokens), weigh), F.lit(0.0), add)
         return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
     return F.round(_once(_tokens(text), mean), 6)
@@ -126,7 +126,7 @@ def text_measures(text: Column) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    return _once(F.array_remove(F.split(text, _WHITE_SPACE), ""), measures)
+    return _once(F.regexp_extract_all(text, F.lit(_WORD), 0), measures)
 
 
 def _repeat_words(words: Column) -> Column:
