@@ -4,7 +4,7 @@ Each step of the network is one word, given twice: as a vocabulary entry, and as
 n-grams, which carry over to unseen spellings. Both have a learned embedding and a fixed *evidence*,
 the log odds of being in a toxic example. That lets a small network find rare insults in few steps.
 
-Labels belong to whole documents. A document is as toxic as its worst window, so training scores all
+Labels belong to whole documents. A document is as toxic as its worst window, so training scores the
 windows of an example and learns from the highest. Among many windows some look bad by chance, so
 that window's logit is lowered a little with the logarithm of their number.
 """
@@ -23,6 +23,7 @@ from streamgauge.llm.arrays import byte_view, eight_bytes_at, offsets_of, owners
 from streamgauge.llm.words import Words
 
 _PUNCTUATION = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~«»¡¿“”„‘’…"""
+_LONGEST_WORD = 40
 _GRAM_BYTES = (4, 7)
 _GRAM_BITS = 19
 _GRAM_MASKS = np.array([(1 << 8 * size) - 1 for size in range(8)], np.uint64)
@@ -34,7 +35,11 @@ _FOLDS = 8
 
 @dataclass(frozen=True)
 class Settings:
-    """The network's size and schedule. Windows of ``window`` words start every ``stride`` words."""
+    """The network's size and schedule.
+
+    Windows of ``window`` words start every ``stride`` words. Scoring takes them all, while one
+    training step takes ``windows_per_example`` of a long example, from a new place each time.
+    """
 
     window: int = 64
     stride: int = 48
@@ -42,6 +47,7 @@ class Settings:
     hidden: int = 8
     steps: int = 240
     examples_per_step: int = 32
+    windows_per_example: int = 64
     rate: float = 0.03
     embedding_rate: float = 0.3
     seed: int = 0
@@ -59,7 +65,11 @@ class Reading:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Reading:
+        """A run too long to be a word, as in scripts without spaces, is read as several."""
         split = Words.of(texts)
+        if pc.binary_length(split.values).to_numpy().max(initial=0) > _LONGEST_WORD:
+            run = rf"[^\x20\x09-\x0D]{{{_LONGEST_WORD}}}"
+            split = Words.of(pc.replace_substring_regex(texts, run, r"\0 "))
         spellings, places = split.distinct()
         lowered = pc.utf8_lower(spellings.cast("string"))
         plain = pc.utf8_trim(lowered, _PUNCTUATION).dictionary_encode()
@@ -80,13 +90,17 @@ class Reading:
         counts = self.gram_offsets[words + 1] - starts
         return self.grams[ranges(starts, counts)], counts
 
-    def windows(self, texts: np.ndarray, settings: Settings) -> tuple[np.ndarray, ...]:
-        """Overlapping windows that cover the texts: each one's text, words and mask."""
+    def windows(
+        self, texts: np.ndarray, settings: Settings, random: np.random.Generator | None = None
+    ) -> tuple[np.ndarray, ...]:
+        """Each window's text, words and mask: all windows, or with ``random`` a training step's."""
         first, beyond = self.offsets[texts], self.offsets[texts + 1]
         excess = np.maximum(beyond - first - settings.window, 0)
         counts = np.where(beyond > first, 1 - excess // -settings.stride, 0)
-        owner = owners(counts)
-        starts = first[owner] + np.minimum(ranges(0, counts) * settings.stride, excess[owner])
+        taken = np.minimum(counts, settings.windows_per_example) if random else counts
+        numbers = ranges(random.integers(counts - taken + 1) if random else 0, taken)
+        owner = owners(taken)
+        starts = first[owner] + np.minimum(numbers * settings.stride, excess[owner])
         positions = starts + np.arange(settings.window)[:, None]
         mask = positions < beyond[owner]
         return owner, self.places[np.where(mask, positions, starts)], mask
@@ -175,7 +189,7 @@ class ToxicityModel:
 
         for step in range(settings.steps):
             examples = np.concatenate([random.choice(side, half) for side in sides])
-            owner, places, mask = reading.windows(examples, settings)
+            owner, places, mask = reading.windows(examples, settings, random)
             pairs, rows = np.unique(_FOLDS * places + folds[examples][owner], return_inverse=True)
             words, fold = np.divmod(pairs, _FOLDS)
             features = np.hstack([evidence[fold, words], self._vectors(reading, entries, words)])

@@ -75,6 +75,15 @@ def test_windows_overlap_and_reach_the_end(words, starts):
     assert set(places[mask]) == set(range(words))
 
 
+def test_a_training_step_is_bounded_for_endless_words_and_texts():
+    reading = Reading.of(pa.array(["é" * 400_001]))
+
+    owner, _, _ = reading.windows(np.array([0]), Settings(), np.random.default_rng(0))
+
+    assert (reading.words.to_pylist(), len(reading.places)) == (["é" * 40, "é"], 10_001)
+    assert len(owner) == Settings().windows_per_example
+
+
 def test_unseen_documents_are_told_apart_wherever_the_insults_are(spark, model):
     toxic = [insulting(one, 80) for one in range(30)] + [f"{prose(1, 20_000)} {insulting(1, 20)}"]
     rows = [*((1, text) for text in toxic), *((0, prose(one, 300)) for one in range(30))]
