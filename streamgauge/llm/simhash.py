@@ -83,11 +83,10 @@ def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     distinct = settle(prints.groupBy("fingerprint").agg(F.min(rank).alias("leader")))
     stars = connected_components(fingerprint_links(distinct, radius))
-    members = stars.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root")
-    members = settle(members.distinct().join(distinct, "fingerprint"))
-    leaders = members.groupBy("root").agg(F.min("leader").alias("leader"))
-    linked = lookup(members.drop("leader"), leaders, "root", spread_by=["fingerprint"]).drop("root")
-    led = distinct.unionByName(linked).groupBy("fingerprint").agg(F.min("leader").alias("leader"))
+    joined = distinct.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = settle(joined.withColumn("root", F.coalesce("root", "fingerprint")))
+    leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
+    led = lookup(rooted.drop("leader"), leaders, "root", spread_by=["fingerprint"]).drop("root")
     return lookup(prints, settle(led), "fingerprint", spread_by=["doc_id", "text_hash"])
 
 
