@@ -21,5 +21,8 @@ def exact_part_sql(job: Callable) -> str | None:
 
 
 def _beside(job: Callable, name: str) -> str | None:
-    file = files(job.__module__.rpartition(".")[0]) / "sql" / name
+    package, _, _ = job.__module__.rpartition(".")
+    if not package:
+        return None
+    file = files(package) / "sql" / name
     return file.read_text(encoding="utf-8") if file.is_file() else None
