@@ -20,6 +20,7 @@ from streamgauge.llm.corpus import whole_text, with_fields
 from streamgauge.llm.tasks import text_function
 
 _SCHEMES = "http https ftp sftp ssh postgres postgresql mysql mongodb redis".split()
+_STREETS = "street avenue road lane boulevard st. ave. rd.".split()
 
 # Each kind of personal data with its parser and its anchors, which match in any case of A-Z.
 _DETECTORS = {
@@ -27,15 +28,19 @@ _DETECTORS = {
     "ip": (parsers.ipv4, list(digits)),
     "card": (parsers.card, list(digits)),
     "phone": (parsers.phone, [f"+{digit}" for digit in digits]),
+    "run_on_card": (parsers.run_on_card, list(digits)),
+    "run_on_phone": (parsers.run_on_phone, [f"+{digit}" for digit in digits]),
     "veiled_email": (parsers.email, ["[at]", "(at)", " [at] ", " (at) "]),
     "local_phone": (parsers.local_phone, ["tel:", "tel.", "phone", "telephone", "mobile", "fax"]),
     "ipv6": (parsers.ipv6, [":"]),
     "url": (parsers.personal_url, [f"{scheme}://" for scheme in _SCHEMES]),
+    "street_address": (parsers.street_address, [f" {street}" for street in _STREETS]),
     "handle": (parsers.handle, ["@"]),
-    "iban": (parsers.iban, ["iban"]),
+    "iban": (parsers.iban, ["iban", *digits]),
     "account": (parsers.account, ["account", "acct", "ssn", "passport", "social security"]),
     "secret": (parsers.secret, ["password", "passwd", "secret", "token", "api_key", "apikey"]),
     "access_key": (parsers.access_key, ["akia", "ghp_", "sk_live_", "xoxb-"]),
+    "private_key": (parsers.private_key, ["-----begin "]),
 }
 KINDS = tuple(_DETECTORS)
 

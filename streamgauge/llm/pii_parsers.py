@@ -28,7 +28,12 @@ _PERSONAL_URL = re.compile(
     re.IGNORECASE,
 )
 _NUMBER_LEAD_IN = re.compile(r"\.? ?(number|no\b\.?|nr\b\.?|id\b)?[ :#=]{0,4}", re.IGNORECASE)
+_CARD_LAYOUT = re.compile(r"(?:\d{13,19}|[3-6]\d{3}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)", re.ASCII)
+_GROUP_BREAK = re.compile(r"[0-9][ -][0-9]")
+_HOUSE_AND_STREET = re.compile(r"(?<![\w.,])[0-9]{1,5}[A-Za-z]?( [A-Z0-9][\w'-]*){1,4}\Z")
+_KEY_FENCE = re.compile(r"-----(BEGIN|END) [A-Z ]{0,20}PRIVATE KEY( BLOCK)?-----")
 _LONGEST_IBAN = 34
+_LONGEST_STREET = 60
 
 
 class Parse(NamedTuple):
@@ -63,12 +68,32 @@ def card(text: str, start: int, end: int, floor: int) -> Parse:
     return Parse(start, end, 12 <= len(number) <= 19 and checksum % 10 == 0)
 
 
+def run_on_card(text: str, start: int, end: int, floor: int) -> Parse:
+    """A card in one group or in four of four, whose chain of digits a neighbouring number joins."""
+    if found := _CARD_LAYOUT.match(text, start):
+        joined = any(_GROUP_BREAK.match(text, at) for at in (start - 2, found.end() - 1))
+        if joined and card(found[0], 0, 1, 0).valid:
+            return Parse(start, found.end(), True)
+    return Parse(start, _run_end(text, end, _DIGITS), False)
+
+
 def phone(text: str, start: int, end: int, floor: int) -> Parse:
     """A plus sign and 9 to 15 digits, grouped by spaces, dots, hyphens or brackets."""
     end, count = _phone_end(text, start + 1)
     return Parse(start, end, 9 <= count <= 15)
 
 
+def run_on_phone(text: str, start: int, end: int, floor: int) -> Parse:
+    """A phone number that runs into the next number: its whole groups within 15 digits."""
+    last, count = _phone_end(text, start + 1)
+    if count > 15:
+        too_far = [at for at in range(start, last) if text[at] in _DIGITS][15]
+        found = phone(text[start:too_far].rpartition(" ")[0], 0, 2, 0)
+        if found.valid:
+            return Parse(start, start + found.end, True)
+    return Parse(start, last, False)
+
+
 def local_phone(text: str, start: int, end: int, floor: int) -> Parse:
     """7 to 15 digits without a plus sign, after a word that announces a telephone number."""
     first = _NUMBER_LEAD_IN.match(text, end).end()
@@ -95,6 +120,14 @@ def personal_url(text: str, start: int, end: int, floor: int) -> Parse:
     return Parse(start, end + len(rest), bool(_PERSONAL_URL.search(rest)))
 
 
+def street_address(text: str, start: int, end: int, floor: int) -> Parse:
+    """A house number and up to four capitalised names, before a capitalised kind of street."""
+    if text[start + 1].isupper() and not text[end : end + 1].isalnum():
+        if found := _HOUSE_AND_STREET.search(text, max(floor, start - _LONGEST_STREET), start):
+            return Parse(found.start(), end, True)
+    return Parse(start, end, False)
+
+
 def handle(text: str, start: int, end: int, floor: int) -> Parse:
     """An account name of 3 to 30 characters after an at-sign that follows a space."""
     last = _run_end(text, end, _NAME)
@@ -103,8 +136,12 @@ def handle(text: str, start: int, end: int, floor: int) -> Parse:
 
 
 def iban(text: str, start: int, end: int, floor: int) -> Parse:
-    """After its cue, the fewest space-separated groups that make a bank account passing mod 97."""
-    first = last = _NUMBER_LEAD_IN.match(text, end).end()
+    """The fewest space-separated groups that make a bank account passing mod 97.
+
+    The anchor is a cue before it, or its first check digit. Without a cue it must be in capitals.
+    """
+    cued = text[start] not in _DIGITS
+    first = last = _NUMBER_LEAD_IN.match(text, end).end() if cued else max(start - 2, floor)
     number = ""
     while (stop := _run_end(text, last, _ALPHANUMERIC)) > last:
         number += text[last:stop]
@@ -112,7 +149,8 @@ def iban(text: str, start: int, end: int, floor: int) -> Parse:
             break
         as_digits = "".join(str(int(char, 36)) for char in number[4:] + number[:4])
         if len(number) >= 15 and int(as_digits) % 97 == 1:
-            return Parse(first, stop, _starts_word(text, start))
+            stands_out = _starts_word(text, min(start, first)) and (cued or number.isupper())
+            return Parse(first, stop, stands_out)
         last = stop + (text[stop : stop + 1] == " ")
     return Parse(start, _run_end(text, end, _ALPHANUMERIC), False)
 
@@ -142,6 +180,15 @@ def access_key(text: str, start: int, end: int, floor: int) -> Parse:
     return Parse(start, last, _starts_word(text, start) and last - start >= 20 and mixed)
 
 
+def private_key(text: str, start: int, end: int, floor: int) -> Parse:
+    """An armoured private key, from the line that opens it to the one that closes it."""
+    if opening := _KEY_FENCE.match(text, start):
+        dashes = text.find("-----", opening.end())
+        if dashes > 0 and (closing := _KEY_FENCE.match(text, dashes)) and closing[1] == "END":
+            return Parse(start, closing.end(), True)
+    return Parse(start, end, False)
+
+
 def _run_end(text: str, position: int, allowed: frozenset[str]) -> int:
     while text[position : position + 1] in allowed:
         position += 1
