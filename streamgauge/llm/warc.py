@@ -41,7 +41,13 @@ _NUMERIC_BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _RFC_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 _REPORT = pa.schema(
-    {"source": pa.string(), "archive": pa.string(), "records": pa.int64(), "error": pa.string()}
+    {
+        "source": pa.string(),
+        "archive": pa.string(),
+        "records": pa.int64(),
+        "skipped_bytes": pa.int64(),
+        "error": pa.string(),
+    }
 )
 _INDEX = "archive string, offset long, length long, type string, record_id string, uri string"
 _FIELDS = pa.map_(pa.string(), pa.string())
@@ -136,10 +142,11 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
     """Rewrite each gzipped archive below ``source`` into the empty folder ``target``, indexed.
 
     Records keep their bytes. Returns a row per file: its ``source``, the new ``archive``, the
-    number of ``records``, and an ``error`` if the file broke off, in which case those before the
-    fault are kept. Files that already have several members are taken too. A task streams one file
-    at a time under a hidden name and publishes it when done, so a task that is run again does no
-    harm.
+    number of ``records``, and the first ``error``, if any. Lines between records that cannot be
+    read count as ``skipped_bytes`` and cost no later record; a file that breaks off keeps those
+    before the break. Files that already have several members are taken too. A task streams one
+    file at a time under a hidden name, holding one deflated record, and publishes it when done, so
+    a task that is run again does no harm.
     """
     ship_library(spark)
     folder = Location(spark, target)
@@ -197,14 +204,19 @@ def _normalise_file(source: str, target: str, level: int) -> dict:
     stem = posixpath.basename(source).partition(".")[0]
     name = f"{stem}-{xxh64_hexdigest(source.encode())}.warc.gz"
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    report = {"source": source, "archive": f"{target}/{name}", "records": 0, "error": None}
+    report = {"source": source, "archive": f"{target}/{name}", "records": 0, "skipped_bytes": 0}
     with (
         source_system.open_input_stream(source_path, compression=None) as packed,
         system.open_output_stream(draft, None, SLICE_BYTES) as archive,
         system.open_output_stream(draft + INDEX_SUFFIX, None, SLICE_BYTES) as index,
     ):
         try:
-            for fields, chunks in warc_format.records(gzip.GzipFile(fileobj=packed, mode="rb")):
+            for found in warc_format.records(gzip.GzipFile(fileobj=packed, mode="rb")):
+                if isinstance(found, warc_format.Damage):
+                    report["skipped_bytes"] += found.size
+                    report.setdefault("error", found.reason)
+                    continue
+                fields, chunks = found
                 entry = {
                     "archive": name,
                     "offset": archive.tell(),
@@ -216,7 +228,7 @@ def _normalise_file(source: str, target: str, level: int) -> dict:
                 index.write(f"{json.dumps(entry)}\n".encode())
                 report["records"] += 1
         except (warc_format.MalformedArchiveError, gzip.BadGzipFile, zlib.error, EOFError) as fault:
-            report["error"] = str(fault)
+            report.setdefault("error", str(fault))
     for suffix in ("", INDEX_SUFFIX):
         system.move(draft + suffix, f"{folder}/{name}{suffix}")
     return report

@@ -9,6 +9,9 @@ from typing import BinaryIO, NamedTuple
 RECORD_END = b"\r\n\r\n"
 
 _CHUNK_BYTES = 1 << 20
+_HEADER_ENDS = (b"\n\r\n", b"\n\n")
+_LONGEST_HEADER = 16 << 20
+_LENGTH_DIGITS = 20
 _GZIP_CONTAINER = 16 + zlib.MAX_WBITS
 
 
@@ -23,23 +26,43 @@ class Record(NamedTuple):
     chunks: Iterator[bytes]
 
 
-def records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an inflated archive. Only their stated lengths say where they end."""
+class Damage(NamedTuple):
+    """A stretch of ``size`` bytes that belongs to no readable record."""
+
+    reason: str
+    size: int
+
+
+def records(stream: BinaryIO) -> Iterator[Record | Damage]:
+    """The records of an inflated archive. Only their stated lengths say where they end.
+
+    After damage, reading goes on at the next line that starts as a record does.
+    """
     while line := stream.readline(_CHUNK_BYTES):
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
-            raise MalformedArchiveError(f"a record starts with {line[:20]!r}")
-        lines = [line]
-        while line not in (b"\r\n", b"\n"):
-            if not (line := stream.readline()):
-                raise MalformedArchiveError("the archive ends inside a record's header")
-            lines.append(line)
-        header = b"".join(lines)
+            yield Damage(f"a record starts with {line[:20]!r}", len(line))
+            continue
+        header = _header(line, stream)
         fields = header_fields(header)
-        if not (length := fields.get("content-length", "")).isdecimal():
-            raise MalformedArchiveError(f"a record has the length {length!r}")
-        yield Record(fields, _chunks(header, stream, int(length)))
+        length = fields.get("content-length", "")
+        if not header.endswith(_HEADER_ENDS):
+            yield Damage("a record's header has no end", len(header))
+        elif not length.isdecimal() or len(length) > _LENGTH_DIGITS:
+            yield Damage(f"a record has the length {length[:30]!r}", len(header))
+        else:
+            yield Record(fields, _chunks(header, stream, int(length)))
+
+
+def _header(first_line: bytes, stream: BinaryIO) -> bytes:
+    """The lines up to an empty one, unless the stream or the room for a header ends first."""
+    header = bytearray(first_line)
+    while not header.endswith(_HEADER_ENDS):
+        if not (line := stream.readline(_LONGEST_HEADER - len(header))):
+            break
+        header += line
+    return bytes(header)
 
 
 def _chunks(header: bytes, stream: BinaryIO, length: int) -> Iterator[bytes]:

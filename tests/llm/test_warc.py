@@ -76,6 +76,26 @@ def test_a_broken_file_keeps_its_whole_records_and_is_reported(spark, tmp_path):
     assert [row.payload for row in found] == [b"good"] * 5
 
 
+def test_damage_between_records_costs_no_later_record(spark, tmp_path):
+    # All of these are corrupted on purpose.
+    damage = {
+        "noise": b"\x00\xffnoise\nmore\n",
+        "no_length": b"WARC/1.0\r\n\r\nblock\r\n",
+        "absurd_length": b"WARC/1.0\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\n",
+        "endless_header": b"WARC/1.0\r\nName: " + b"x" * (17 << 20) + b"\n",
+    }
+    before, after = record(0, b"before"), record(1, b"after")
+    files = {name: gzip.compress(before + noise + after, 1) for name, noise in damage.items()}
+
+    reports, target = normalise(spark, tmp_path, **files)
+
+    for name, noise in damage.items():
+        assert (reports[name].records, reports[name].skipped_bytes) == (2, len(noise))
+        assert reports[name].error
+        content = (target / Path(reports[name].archive).name).read_bytes()
+        assert gzip.decompress(content) == before + after
+
+
 def test_a_folder_in_use_is_refused(spark, tmp_path):
     (tmp_path / "precious").touch()
 
