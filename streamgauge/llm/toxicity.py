@@ -16,6 +16,7 @@ from streamgauge.llm.words import Words, xxh64
 from streamgauge.sources.tables import union_all
 
 _SKETCH_SIZE = 8
+_OUTSIZED_SHARE = 1 / 16
 
 
 def fit_toxicity(
@@ -26,31 +27,43 @@ def fit_toxicity(
     max_examples: int = 3000,
     max_bytes: int = 6 << 20,
 ) -> ToxicityModel:
-    """Train on documents that ``labels`` marks as ``toxic`` 1 or 0. Only their texts are inputs.
+    """Train on the :func:`training_examples`. Only their texts are inputs.
+
+    Copies and near copies count once, so that the words of one much-copied text do not pass for
+    evidence.
+    """
+    sample = training_examples(docs, labels, max_examples, max_bytes).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in ("toxic", "before", "doc_id")])
+    sample = sample.filter(_is_novel(sample["text"].combine_chunks(), sample["toxic"].to_numpy()))
+    return ToxicityModel(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+
+
+def training_examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
+) -> DataFrame:
+    """A bounded sample of the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
     Per label, whole documents are drawn by a hash of their id until there are ``max_examples`` or
-    their text has reached ``max_bytes``. Null ids and labels, and labels without a document, are
-    ignored; an id with both labels is toxic. Copies and near copies count once, so that the words
-    of one much-copied text do not pass for evidence.
+    the bytes ``before`` the next have reached ``max_bytes``. Outsized texts come last, so that they
+    crowd out no others, and one longer than ``max_bytes`` is never taken: a label has less than
+    twice that. Null ids and labels, and labels without a document, are ignored; an id with both
+    labels is toxic.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    by_lot = [F.xxhash64("doc_id"), "doc_id"]
     sides = (present.where(F.col("toxic") == side) for side in (0, 1))
     drawn = union_all(drawn_by_id(side, max_examples) for side in sides)
     examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     size = F.octet_length("text")
-    before = F.sum(size).over(Window.partitionBy("toxic").orderBy(*by_lot)) - size
-    sample = (
-        examples.groupBy("doc_id", "toxic")
+    turn = [size > max_bytes * _OUTSIZED_SHARE, F.xxhash64("doc_id"), "doc_id"]
+    before = F.sum(size).over(Window.partitionBy("toxic").orderBy(*turn)) - size
+    return (
+        examples.where(size <= max_bytes)
+        .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
         .withColumn("before", before)
         .where(F.col("before") < max_bytes)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("before", "ascending"), ("doc_id", "ascending")])
     )
-    sample = sample.filter(_is_novel(sample["text"].combine_chunks(), sample["toxic"].to_numpy()))
-    return ToxicityModel(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

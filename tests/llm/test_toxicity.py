@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from streamgauge.llm import gru
-from streamgauge.llm.toxicity import fit_toxicity, score_toxicity
+from streamgauge.llm.toxicity import fit_toxicity, score_toxicity, training_examples
 from streamgauge.llm.toxicity_model import Reading, Settings
 from tests.llm.samples import documents, in_any_order, odd_documents, prose, table
 
@@ -84,6 +84,16 @@ def test_a_training_step_is_bounded_for_endless_words_and_texts():
     assert len(owner) == Settings().windows_per_example
 
 
+def test_outsized_examples_neither_break_the_bound_nor_crowd_out_others(spark):
+    sizes = [10] * 40 + [900] * 10 + [50_000] * 10
+    docs = documents(spark, ((one, "x" * size) for one, size in enumerate(sizes)))
+    labels = table(spark, ((one, 1) for one in range(len(sizes))), LABELS)
+
+    examples = training_examples(docs, labels, max_examples=100, max_bytes=1000).collect()
+
+    assert sorted(len(row.text) for row in examples) == [10] * 40 + [900]
+
+
 def test_unseen_documents_are_told_apart_wherever_the_insults_are(spark, model):
     toxic = [insulting(one, 80) for one in range(30)] + [f"{prose(1, 20_000)} {insulting(1, 20)}"]
     rows = [*((1, text) for text in toxic), *((0, prose(one, 300)) for one in range(30))]
