@@ -2,8 +2,8 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the corpus's
 tables. All but the last return the columns they were given, and one that rewrites ``text`` keeps
-``n_chars`` true. Each result is stored as Parquet in the shared folder before the next stage reads
-it, so a lost executor never costs more than part of one stage.
+``n_chars`` true. Each result is stored as Parquet before the next stage reads it, so a lost
+executor never costs more than part of one stage.
 
 Every stage takes texts whole, however long, and gives an empty table for an empty one. Extra
 columns pass through untouched, with their nulls, even where an operator uses the same names.
@@ -11,17 +11,24 @@ columns pass through untouched, with their nulls, even where an operator uses th
 
 from __future__ import annotations
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgauge.llm import jobs
 from streamgauge.llm.packing import assemble_sequences, pack_documents
 from streamgauge.llm.pii import mask_personal_data
 from streamgauge.llm.quality import judge_quality, trusted_documents
+from streamgauge.llm.results import StageResults
 from streamgauge.llm.simhash import drop_near_duplicates
 from streamgauge.llm.stages import keep_documents, rewrite_texts
 from streamgauge.llm.substring_dedup import remove_repeated_windows
-from streamgauge.llm.tasks import settle
-from streamgauge.sources.tables import read_as_stored
+from streamgauge.session import build_session
+from streamgauge.sources.tables import read_as_stored, table_location
+from streamgauge.sources.workspace import job_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +77,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training sequences made from the ``documents`` table; none if that is empty."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The training sequences made from the ``documents`` table; none if that is empty.
+
+    With ``output_dir``, each stage's table stays in ``corpus_pipeline/NAME`` below it, and another
+    run goes on after the last finished stage. That run is refused if the input files have changed.
+    """
+    inputs = (table_location(spark, sf_dir, name) for name in ("documents", "labels"))
+    results = StageResults(job_folder(spark, "corpus_pipeline", output_dir), inputs)
     rows = read_as_stored(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = settle(stage(spark, rows, sf_dir))
+    for name, stage in STAGES:
+        rows = results.of(name, partial(stage, spark, rows, sf_dir))
     return rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training sequences, or finish a run that was cut short."""
+    parser = ArgumentParser(description=main.__doc__)
+    option = partial(parser.add_argument, required=True, metavar="FOLDER")
+    option("--data", help="holds documents.parquet and labels.parquet")
+    option("--output-dir", help="gets a table per stage")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("streamgauge").setLevel(logging.INFO)
+    run(SparkSession.getActiveSession() or build_session(), args.data, args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
