@@ -58,6 +58,34 @@ def test_every_stage_leaves_its_mark_on_the_sequences(spark, corpus_dir, library
     assert found == {doc_id: [*library.encode(text).ids, 2] for doc_id, text in left.items()}
 
 
+def test_a_run_that_was_cut_short_goes_on_unless_its_input_changed(
+    spark, corpus_dir, output_dir, monkeypatch
+):
+    docs, calls = documents(spark, [(1, "one"), (2, "two")]), []
+    docs.write.parquet(f"{corpus_dir}/documents.parquet")
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id = 2")
+
+    def fails_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.withColumn("text", F.raise_error("lost")) if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", fails_once)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, corpus_dir, output_dir)
+    corpus_pipeline.main(["--data", corpus_dir, "--output-dir", output_dir])
+    finished = corpus_pipeline.run(spark, corpus_dir, output_dir)
+
+    assert calls == ["first", "second", "second"]
+    stored = spark.read.parquet(f"{output_dir}/corpus_pipeline/second")
+    assert finished.collect() == stored.collect() == docs.where("doc_id = 2").collect()
+    docs.write.parquet(f"{corpus_dir}/documents.parquet", mode="append")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, corpus_dir, output_dir)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus_dir):
     documents(spark, []).write.parquet(f"{corpus_dir}/documents.parquet")
 
