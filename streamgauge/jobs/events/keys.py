@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import HOUR, MINUTE, floor_to
@@ -19,6 +19,9 @@ PARTITION_COUNTS = (4, 8, 200)
 TRACKED_IDS = 3_000
 SKETCH_MARGIN = 0.0025
 
+# About one in this many ordinary ids, at worst, shares its cell with a hot one.
+CELLS_PER_HOT_ID = 128
+
 
 def rank_ids(events: DataFrame, places: int = 3) -> DataFrame:
     """The ids with the most events in each minute, and their share of that minute's events."""
@@ -34,24 +37,37 @@ def top_ids_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_ids(read_tables(spark, data_dir, ERROR_TABLES))
 
 
+def _in_heavy_cells(events: DataFrame, one_in: int) -> DataFrame:
+    """The events whose id may be hot, each with the number of its ``table_rows``.
+
+    Ids are counted in a fixed number of cells, by their hash. A cell has at least the rows of each
+    of its ids, so no hot id is lost, and at most ``one_in`` cells of a table are broadcast.
+    """
+    cell = F.pmod(F.xxhash64("id"), F.lit(max(one_in, 1) * CELLS_PER_HOT_ID))
+    heavy = (
+        events.groupBy(F.col("table_name").alias("heavy_table"), cell.alias("heavy_cell"))
+        .count()
+        .withColumn("table_rows", F.sum("count").over(Window.partitionBy("heavy_table")))
+        .where(F.col("count") * one_in >= F.col("table_rows"))
+    )
+    same_cell = (F.col("table_name") == F.col("heavy_table")) & (cell == F.col("heavy_cell"))
+    rows = events.select("table_name", "id", "event_time")
+    return rows.join(F.broadcast(heavy), same_cell).select(*rows.columns, "table_rows")
+
+
 def find_hot_ids(events: DataFrame, one_in: int = 200) -> DataFrame:
     """The ids with at least one in ``one_in`` of their table's rows, and their peak minute."""
     start, rows = F.col("start"), F.col("count")
     busiest_first = F.struct((-rows).alias("negated_rows"), start)
-    ids = (
-        events.groupBy("table_name", "id", window_start().alias("start"))
+    return (
+        _in_heavy_cells(events, one_in)
+        .groupBy("table_name", "table_rows", "id", window_start().alias("start"))
         .count()
-        .groupBy("table_name", "id")
+        .groupBy("table_name", "table_rows", "id")
         .agg(
             F.sum(rows).alias("row_count"),
             F.min(F.when(start.isNotNull(), busiest_first)).alias("peak"),
         )
-    )
-    # No more than ``one_in`` ids can be that large, so the rest need not meet the totals.
-    largest = top_rows(ids, ["table_name"], [F.desc("row_count"), "id"], one_in)
-    totals = events.groupBy("table_name").agg(F.count("*").alias("table_rows"))
-    return (
-        largest.join(totals, "table_name")
         .where(F.col("row_count") * one_in >= F.col("table_rows"))
         .select(
             "table_name",

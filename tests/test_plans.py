@@ -12,11 +12,11 @@ from streamgauge.jobs.events.backfill import on_dates
 from streamgauge.jobs.telemetry.alerts import GrowthWatch, state_sizes
 from streamgauge.operators.lookup import lookup
 from streamgauge.operators.windows import count_per_window
-from streamgauge.sources.schemas import EVENT_KIND
+from streamgauge.sources.schemas import EVENT_KIND, EVENT_TABLES
 from streamgauge.sources.tables import read_table, read_tables, stream_table
 from streamgauge.streaming.runner import Stream
 from tests.support.metrics import task_metrics
-from tests.support.tables import add_rows, at, report
+from tests.support.tables import add_rows, at, event, report, tuples
 
 REPORTS = jobs_of(events, health)
 
@@ -97,3 +97,16 @@ def test_the_growth_alerts_read_each_batch_once(spark, data_dir, folder):
     query = Stream("read_once", sizes, folder).drain(GrowthWatch(folder, sizes))
 
     assert query.lastProgress.numInputRows == 11
+
+
+def test_the_minutes_of_ordinary_ids_are_not_shuffled_to_find_hot_ones(spark, data_dir):
+    """Id 0 has exactly one in 200 of the rows, and id 1 one row less."""
+    rows = [event(id, minute) for id in range(2, 396) for minute in range(50)]
+    rows += [event(0, 3)] * 100 + [event(1, 3)] * 99 + [event(None, None, 3)] * 101
+    data = add_rows(data_dir, **dict.fromkeys(EVENT_TABLES, ()) | {"input_table": rows})
+
+    with task_metrics(spark) as tasks:
+        hot = tuples(events.hot_key_report(spark, data).drop("table_name", "share"))
+
+    assert hot == [(None, 101, None, None), (0, 100, at(minutes=3), 100)]
+    assert 0 < sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < len(rows) / 10
