@@ -4,13 +4,15 @@
    bits, stands for it there. Buckets are added as the corpus grows, so the chance that a window is
    mistaken for another stays near 1e-13 at any size.
 2. Equal windows are counted first within a slice of the input and then per bucket, so even a
-   passage that is in every document reaches its bucket only once per slice.
+   passage that is in every document reaches its bucket only once per slice. The buckets are filled
+   in a few passes over the texts, and each pass frees its shuffle before the next one starts.
 3. All but the earliest occurrence go to their document, and merge there into maximal intervals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -30,13 +32,19 @@ from streamgauge.llm.arrays import (
 )
 from streamgauge.llm.corpus import INTERVALS, Corpus, whole_text
 from streamgauge.llm.parcels import PARCELS, Route
-from streamgauge.llm.tasks import bucket_count, settle, text_function, text_slices
+from streamgauge.llm.tasks import bucket_count, freeing_shuffles, settle, text_function, text_slices
 from streamgauge.llm.words import Words, xxh64
+from streamgauge.sources.tables import union_all
+from streamgauge.sources.workspace import temporary_table
 
 # Odd, and so invertible modulo 2 ** 64.
 _IDENTITY_BASE = 0x9E3779B97F4A7C15
 _BUCKET_BASE = 0xD1342543DE82EF95
 
+# The windows take about three times the space of their text, so a pass shuffles about the text's.
+_PASSES = 3
+
+_REMOVALS = f"id long, variant long, removed {INTERVALS}"
 _RESULT = f"n_words long, n_removed long, removed {INTERVALS}, kept_text string"
 
 
@@ -59,13 +67,20 @@ def remove_repeated_windows(
         raise ValueError("window must be at least 1, and fan_out at least 2")
     spark, corpus = docs.sparkSession, Corpus.of(docs)
     route = Route(bucket_count(spark, corpus.text_bytes, bucket_bytes), fan_out)
-    windows = corpus.texts().mapInArrow(partial(_send_windows, route, window), PARCELS)
-    repeats = route.deliver(windows, partial(_send_repeats, route), PARCELS)
-    removals = route.deliver(
-        repeats, partial(_merge_windows, window), f"id long, variant long, removed {INTERVALS}"
-    )
+    passes = _PASSES if corpus.text_bytes > bucket_bytes else 1
+    pass_route = Route(bucket_count(spark, corpus.text_bytes, bucket_bytes * passes), fan_out)
+
+    def repeats_of(turn: int) -> DataFrame:
+        send = partial(_send_windows, pass_route, window, turn, passes)
+        windows = corpus.texts().mapInArrow(send, PARCELS)
+        return pass_route.deliver(windows, partial(_send_repeats, route), PARCELS)
+
+    with freeing_shuffles(spark), ExitStack() as held:
+        repeats = [held.enter_context(temporary_table(repeats_of(turn))) for turn in range(passes)]
+        merge = partial(_merge_windows, window)
+        removals = settle(route.deliver(union_all(repeats), merge, _REMOVALS))
     cut = text_function(spark, _cut_words, _RESULT)
-    return corpus.with_findings(settle(removals), lambda found: cut(whole_text(), found["removed"]))
+    return corpus.with_findings(removals, lambda found: cut(whole_text(), found["removed"]))
 
 
 def rolling_hashes(values: np.ndarray, starts: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -82,9 +97,9 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, window: int, base: in
 
 
 def _send_windows(
-    route: Route, window: int, batches: Iterator[pa.RecordBatch]
+    route: Route, window: int, turn: int, passes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Records of (settled, hash, id, variant, start); settled ones are known to be repeats."""
+    """One pass's records of (settled, hash, id, variant, start); settled ones are known repeats."""
     for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         words = Words.of(docs["text"])
         vocabulary, places = words.distinct()
@@ -92,11 +107,14 @@ def _send_windows(
         counts = np.maximum(words.counts - window + 1, 0)
         doc, start = owners(counts), ranges(0, counts)
         position = words.offsets[doc] + start
+        spread = _high_bits(rolling_hashes(values, position, window, _BUCKET_BASE))
+        due = np.flatnonzero(spread % passes == turn)
+        doc, start, position, spread = (field[due] for field in (doc, start, position, spread))
         hashes = rolling_hashes(values, position, window, _IDENTITY_BASE).view(np.int64)
         place = docs["id"].to_numpy()[doc], docs["variant"].to_numpy()[doc], start
         first, later = _count_windows(hashes, *place)
 
-        bucket = _bucket(route, rolling_hashes(values, position[first], window, _BUCKET_BASE))
+        bucket = spread[first] // passes % route.buckets
         fields = (field[first] for field in (hashes, *place))
         yield from route.pack(bucket, np.zeros_like(bucket), *fields).to_batches()
 
@@ -125,12 +143,12 @@ def _count_windows(hashes: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray,
     return first, later
 
 
-def _bucket(route: Route, hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(24)).view(np.int64) % route.buckets
+def _high_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(24)).view(np.int64)
 
 
 def _home_bucket(route: Route, ids: np.ndarray, variants: np.ndarray) -> np.ndarray:
-    return _bucket(route, (ids ^ variants).view(np.uint64) * np.uint64(_IDENTITY_BASE))
+    return _high_bits((ids ^ variants).view(np.uint64) * np.uint64(_IDENTITY_BASE)) % route.buckets
 
 
 def _merge_windows(window: int, *place: np.ndarray) -> pa.Table:

@@ -10,6 +10,7 @@ import pytest
 from streamgauge.llm.substring_dedup import remove_repeated_windows, rolling_hashes
 from tests.llm import plain
 from tests.llm.samples import documents, in_any_order, odd_documents
+from tests.support.metrics import task_metrics
 
 
 def assert_matches_definition(spark, rows, window, **options):
@@ -38,6 +39,18 @@ def test_many_buckets_are_reached_through_relays(spark, window):
     assert_matches_definition(spark, rows, window, bucket_bytes=150, fan_out=3)
 
 
+def test_no_shuffle_holds_most_of_the_windows(spark):
+    draw = random.Random(0)
+    rows = [(one, " ".join(draw.choices("abcdefgh", k=1000))) for one in range(30)]
+    docs = documents(spark, rows).coalesce(1)
+
+    with task_metrics(spark) as tasks:
+        remove_repeated_windows(docs, bucket_bytes=10_000)
+
+    written = [task.shuffleWriteMetrics().bytesWritten() for task in tasks]
+    assert 0 < max(written) < sum(written) / 2
+
+
 def test_the_first_occurrence_and_the_layout_stay(spark):
     docs = documents(spark, [(2, "x\ty\n\na b c d  z\n"), (1, "a b  c\nd")])
 
