@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import timedelta
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -201,3 +202,28 @@ def test_state_moves_to_other_partitions_and_carries_on_there(spark, data_dir, f
     assert resumed == [(at(), 1, 1, 2), (at(minutes=5), None, 1, 2), (at(minutes=61), 2, 0, 1)]
     stores = (folder / f"resize_stream_state/{age}/checkpoint/state/0" for age in ("old", "new"))
     assert [len(store.names()) for store in stores] == [5, 2]
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (streams.settings_benchmark, {"trials": [Trial("only", "append", CLUSTER_WIDE)]}),
+    ],
+)
+def test_a_large_hour_is_replayed_from_several_ordered_files(
+    spark, data_dir, tmp_path, monkeypatch, job, options
+):
+    monkeypatch.setattr("streamgauge.sources.replay._LANE_BYTES", 1)
+    ids = range(-300, 700)
+    data = add_rows(data_dir, error_events=[event(id, 0) for id in ids], late_error_events=[])
+
+    with conf_overrides(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        figures = job(spark, data, str(tmp_path / "output"), **options)
+
+    paths = tmp_path.glob("output/*/arrivals/released/0/*/*.parquet")
+    files = [pq.ParquetFile(path).read()["id"].to_pylist() for path in paths]
+    assert len(files) > 1
+    assert sorted(id for file in files for id in file) == list(ids)
+    for file in files:
+        assert file == sorted(file, key=lambda id: id.to_bytes(8, "little", signed=True))
+    assert set(tuples(figures.select("input_rows"))) == {(len(ids),)}
