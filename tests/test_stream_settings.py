@@ -248,3 +248,13 @@ def test_a_complete_count_spills_full_hash_tables_and_loses_nothing(spark, few_e
         (at(minutes=60), None, 2),
         (at(minutes=120), 2, 2),
     ]
+
+
+def test_the_suite_spills_full_hash_tables_and_loses_nothing(spark, few_events):
+    assert tuples(after_spilling(spark, streams.run_stream_suite, few_events)) == [
+        ("complete", 5, 3, 4, 3),
+        ("plain", 5, 5, 5, 0),
+        ("timed", 5, 5, 5, 0),
+        ("union_append", 10, 2, 6, 1),
+        ("union_complete", 10, 3, 8, 3),
+    ]
