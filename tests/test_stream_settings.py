@@ -230,10 +230,10 @@ def test_a_large_hour_is_replayed_from_several_ordered_files(
     assert set(tuples(figures.select("input_rows"))) == {(len(ids),)}
 
 
-def after_spilling(spark, job, data: str):
+def after_spilling(spark, job, data: str, **options):
     """The job's result when a hash table may take only one row, which must make its state spill."""
     with patch("streamgauge.streaming.runner.ROWS_PER_HASH_TABLE", 1), task_metrics(spark) as tasks:
-        result = job(spark, data, settings=StreamSettings(shuffle_partitions=1))
+        result = job(spark, data, settings=StreamSettings(shuffle_partitions=1), **options)
 
     after_shuffle = [task for task in tasks if task.shuffleReadMetrics().recordsRead()]
     assert any(task.diskBytesSpilled() for task in after_shuffle)
@@ -258,3 +258,10 @@ def test_the_suite_spills_full_hash_tables_and_loses_nothing(spark, few_events):
         ("union_append", 10, 2, 6, 1),
         ("union_complete", 10, 3, 8, 3),
     ]
+
+
+def test_carried_counts_spill_from_full_hash_tables_and_lose_nothing(spark, few_events):
+    old = StreamSettings("default", 5)
+    moved = after_spilling(spark, streams.resize_stream_state, few_events, old_settings=old)
+
+    assert tuples(moved.drop("start")) == [(None, 2, 2), (1, 4, 4), (2, 0, 2)]
