@@ -127,7 +127,8 @@ def join_errors_to_logins(
     grids = AppendTable(folder / "grids", StructType.fromDDL(_GRIDS))
     extend_grids(grids, history, settings.partitions(spark))
     pairs = pair_with_logins(*replay.streams(), grids.read(), history)
-    return Stream(name, pairs, folder, "append", settings, replay).drain_to_table()
+    stream = Stream(name, pairs, folder, "append", settings, replay, count_keys=False)
+    return stream.drain_to_table()
 
 
 def _period() -> Column:

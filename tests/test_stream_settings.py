@@ -265,3 +265,27 @@ def test_carried_counts_spill_from_full_hash_tables_and_lose_nothing(spark, few_
     moved = after_spilling(spark, streams.resize_stream_state, few_events, old_settings=old)
 
     assert tuples(moved.drop("start")) == [(None, 2, 2), (1, 4, 4), (2, 0, 2)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.join_errors_to_logins,
+    ],
+)
+def test_jobs_that_report_no_state_size_do_not_pay_for_counting_keys(
+    spark, few_events, data_dir, job
+):
+    add_rows(data_dir, login_events=[event(1, 0)])
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    start, seen = DataStreamWriter.start, set()
+
+    def noting_start(writer: DataStreamWriter):
+        seen.add(spark.conf.get(setting, None))
+        return start(writer)
+
+    with patch.object(DataStreamWriter, "start", noting_start):
+        job(spark, few_events)
+
+    assert seen == {"false"}
+    assert spark.conf.get(setting, None) is None
