@@ -58,7 +58,10 @@ def output_mode_validation(
     def verdict(case: tuple[str, str]) -> dict:
         definition, mode = case
         name = f"{definition}_{mode}"
-        rows, reason = attempt(Stream(name, definitions[definition], folder / name, mode, settings))
+        stream = Stream(
+            name, definitions[definition], folder / name, mode, settings, count_keys=False
+        )
+        rows, reason = attempt(stream)
         return {
             "definition": definition,
             "output_mode": mode,

@@ -271,6 +271,7 @@ def test_carried_counts_spill_from_full_hash_tables_and_lose_nothing(spark, few_
     "job",
     [
         streams.join_errors_to_logins,
+        streams.output_mode_validation,
     ],
 )
 def test_jobs_that_report_no_state_size_do_not_pay_for_counting_keys(
@@ -289,3 +290,14 @@ def test_jobs_that_report_no_state_size_do_not_pay_for_counting_keys(
 
     assert seen == {"false"}
     assert spark.conf.get(setting, None) is None
+
+
+def test_tried_streams_spill_full_hash_tables_and_lose_nothing(spark, few_events):
+    verdicts = after_spilling(spark, streams.output_mode_validation, few_events)
+
+    assert tuples(verdicts.where("accepted").drop("accepted", "reason")) == [
+        ("count", "complete", 3),
+        ("passthrough", "append", 10),
+        ("watermarked_count", "append", 2),
+        ("watermarked_count", "complete", 3),
+    ]
