@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from streamgauge.functions.clock import HOUR, MINUTE
-from streamgauge.jobs import streams
+from streamgauge.jobs import streams, telemetry
 from streamgauge.jobs.streams.standard import Counting
 from streamgauge.jobs.streams.tuning import Trial, one_change_each
 from streamgauge.operators.windows import count_per_start
@@ -209,6 +209,7 @@ def test_state_moves_to_other_partitions_and_carries_on_there(spark, data_dir, f
     ("job", "options"),
     [
         (streams.settings_benchmark, {"trials": [Trial("only", "append", CLUSTER_WIDE)]}),
+        (telemetry.output_mode_dashboard, {}),
     ],
 )
 def test_a_large_hour_is_replayed_from_several_ordered_files(
