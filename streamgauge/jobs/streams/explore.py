@@ -61,7 +61,7 @@ def explore_stream_settings(
         definition = STANDARD_STREAMS["union_append"].named(f"{name}_{number}").counting(choice)
         stream = definition.over(replay.stream, folder / definition.name, settings)
         emitted = AppendTable(stream.result, stream.rows.schema)
-        replace(stream, replay=replay).drain(appending(emitted))
+        replace(stream, replay=replay, count_keys=False).drain(appending(emitted))
         return sum_up_emissions(emitted.read()).select(
             F.lit(definition.output_mode).alias("output_mode"),
             F.lit(definition.window // MINUTE).alias("window_minutes"),

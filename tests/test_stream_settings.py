@@ -273,6 +273,7 @@ def test_carried_counts_spill_from_full_hash_tables_and_lose_nothing(spark, few_
     [
         streams.join_errors_to_logins,
         streams.output_mode_validation,
+        streams.explore_stream_settings,
     ],
 )
 def test_jobs_that_report_no_state_size_do_not_pay_for_counting_keys(
