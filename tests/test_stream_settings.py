@@ -303,3 +303,16 @@ def test_tried_streams_spill_full_hash_tables_and_lose_nothing(spark, few_events
         ("watermarked_count", "append", 2),
         ("watermarked_count", "complete", 3),
     ]
+
+
+def test_a_replayed_hour_spills_full_hash_tables_and_loses_nothing(spark, few_events, data_dir):
+    add_rows(data_dir, error_events=[event(id, 0) for id in (4, 5, 6)])
+    one_row = patch("streamgauge.streaming.runner.ROWS_PER_REPLAYED_HASH_TABLE", 1)
+    with one_row, task_metrics(spark) as tasks:
+        report = streams.run_stream_suite(
+            spark, few_events, settings=StreamSettings(shuffle_partitions=1)
+        )
+
+    after_shuffle = [task for task in tasks if task.shuffleReadMetrics().recordsRead()]
+    assert any(task.diskBytesSpilled() for task in after_shuffle)
+    assert tuples(report.where("stream_name = 'union_append'")) == [("union_append", 13, 5, 9, 1)]
