@@ -62,7 +62,10 @@ def resize_stream_state(
         return stream_files(loads.location, loads.schema, paced=False, only=f"{COMMIT}={numbers}")
 
     counts = count_per_window(loaded("0"))
-    old = Stream("before_resizing", counts, folder / "old", "complete", old_settings)
+    # Left loaded, the old stream's whole state would fill the heap that the new one needs.
+    old = Stream(
+        "before_resizing", counts, folder / "old", "complete", old_settings, unload_state=True
+    )
     carried = AppendTable(folder / "carried", counts.schema)
     if not carried.commits():
         old_settings.confirm(spark, old.drain(DISCARD))

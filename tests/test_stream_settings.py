@@ -316,3 +316,26 @@ def test_a_replayed_hour_spills_full_hash_tables_and_loses_nothing(spark, few_ev
     after_shuffle = [task for task in tasks if task.shuffleReadMetrics().recordsRead()]
     assert any(task.diskBytesSpilled() for task in after_shuffle)
     assert tuples(report.where("stream_name = 'union_append'")) == [("union_append", 13, 5, 9, 1)]
+
+
+def test_the_old_state_does_not_stay_in_memory_while_it_is_moved(spark, few_events):
+    state = spark._jvm.org.apache.spark.sql.execution.streaming.state
+    old, drain, loaded = StreamSettings("default", 5), Stream.drain, {}
+
+    def noting_drain(stream: Stream, sink):
+        query = drain(stream, sink)
+        root = f"{query._jsq.streamingQuery().resolvedCheckpointRoot()}/state"
+        stores = (
+            state.StateStoreProviderId(
+                state.StateStoreId(root, 0, partition, "default"), query._jsq.runId()
+            )
+            for partition in range(stream.settings.shuffle_partitions)
+        )
+        loaded[stream.name] = sum(map(state.StateStore.isLoaded, stores))
+        return query
+
+    with patch.object(Stream, "drain", noting_drain):
+        moved = streams.resize_stream_state(spark, few_events, old_settings=old)
+
+    assert loaded["before_resizing"] == 0
+    assert tuples(moved.drop("start")) == [(None, 2, 2), (1, 4, 4), (2, 0, 2)]
