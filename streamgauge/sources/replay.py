@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import HOUR, micros
-from streamgauge.session import conf_overrides
 from streamgauge.sources.files import Location
 from streamgauge.sources.ledger import Backlog, claim_new_rows, with_file
 from streamgauge.sources.tables import batch_bytes, file_stream_reader, union_all
@@ -27,9 +26,6 @@ _SOURCE = "source"
 _LANE = "lane"
 _LANE_BYTES = 1 << 20
 
-# With several files open at once, a task need not sort its rows by folder before writing them.
-_KEEPING_ORDER = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
-
 Cut = Callable[[Backlog], range]
 
 
@@ -115,8 +111,7 @@ class Replay:
         start = instant - F.pmod(instant - starts.start, F.lit(starts.step))
         sliced = backlog.rows.select(*self._schema.names, start.alias(_SLICE), _SOURCE)
         writer = _laid_out(sliced, backlog.file_bytes / len(starts)).write
-        with conf_overrides(draft.spark, _KEEPING_ORDER):
-            writer.parquet(draft.path, mode="append", partitionBy=[_SLICE, _SOURCE])
+        writer.parquet(draft.path, mode="append", partitionBy=[_SLICE, _SOURCE])
         draft.rename(self._staged / f"load={len(loads)}")
 
 
@@ -130,11 +125,13 @@ def _laid_out(sliced: DataFrame, slice_bytes: float) -> DataFrame:
     cores = sliced.sparkSession.sparkContext.defaultParallelism
     lanes = min(cores, math.ceil(slice_bytes / _LANE_BYTES))
     low_bytes = (F.shiftright("id", 8 * place).bitwiseAND(0xFF) for place in range(7))
+    key_order = reduce(lambda key, byte: key * 256 + byte, low_bytes)
+    # Rows that come folder by folder are not sorted again by the writer, and open each file once.
     return (
         sliced.withColumn(_LANE, F.pmod(F.xxhash64("id"), F.lit(lanes)))
         .hint("rebalance", _SLICE, _SOURCE, _LANE)
         .drop(_LANE)
-        .sortWithinPartitions(reduce(lambda key, byte: key * 256 + byte, low_bytes))
+        .sortWithinPartitions(_SLICE, _SOURCE, key_order)
     )
 
 
